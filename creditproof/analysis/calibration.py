@@ -144,20 +144,20 @@ def scaling_adjustment(portfolio: DataFrame) -> DataFrame:
     because that fit makes the mean fitted PD equal the default rate.
     """
     rows = with_overall(with_proper_pd(portfolio).select("segment", "predicted_pd", "default_12m"))
-    pd, flag, factor = F.col("predicted_pd"), F.col("default_12m"), F.col("odds_factor")
+    pd, flag, factor = F.col("predicted_pd"), F.col("default_12m"), F.exp("intercept")
     fits = fit_logistic(rows, logit(pd), flag, ["segment"], fit_slope=False)
-    factors = fits.select("segment", F.exp("intercept").alias("odds_factor"))
-    scaled = factor * pd / (1 - pd + factor * pd)
+    # The direction is taken from the bias, so that rounding cannot put the factor on the wrong side of 1.
+    log_factor = F.signum(F.avg(flag) - F.avg(pd)) * F.abs(F.first("intercept"))
     adjustments = (
-        lookup_join(rows, factors, ["segment"], "left")
+        lookup_join(rows, fits, ["segment"], "left")
         .groupBy("segment")
         .agg(
             F.count("*").alias("n_obs"),
             F.avg(flag).alias("observed_dr"),
             F.avg(pd).alias("mean_pd"),
-            F.first(factor).alias("odds_factor"),
-            F.avg((flag - pd) * (flag - pd)).alias("brier_before"),
-            F.avg((flag - scaled) * (flag - scaled)).alias("brier_after"),
+            F.exp(log_factor).alias("odds_factor"),
+            F.avg((flag - pd) ** 2).alias("brier_before"),
+            F.avg((flag - factor * pd / (1 - pd + factor * pd)) ** 2).alias("brier_after"),
         )
     )
     return keep_overall(adjustments, ["n_obs"])

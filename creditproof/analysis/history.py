@@ -46,7 +46,7 @@ def count_findings(history: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_findings"), F.count_if(F.col("closed_date").isNull()).alias("n_open"))
     )
     # A rollup of no rows has no grand total, so it is given a row that counts for nothing.
-    nothing = history.sparkSession.range(0, 1, 1, 1).select(F.col("id").alias("n_findings"), F.col("id").alias("n_open"))
+    nothing = history.sparkSession.sql("SELECT 0L AS n_findings, 0L AS n_open")
     level_names = F.lit(["MODULE", "SEVERITY", "RAG", "TOTAL"])
     return (
         per_model.unionByName(nothing, allowMissingColumns=True)

@@ -45,6 +45,7 @@ def stressed_loss(portfolio: DataFrame, scenarios: DataFrame, policy: Policy = S
     A missing shock is no shock. If a scenario lists a segment twice, its last row counts.
     """
     shocks = latest_per_key(scenarios, ["scenario", "segment"], ["scenario_row_id"]).select(
+        "scenario_row_id",
         "scenario",
         "segment",
         F.coalesce(finite("pd_multiplier"), F.lit(1.0)).alias("multiplier"),
@@ -55,10 +56,11 @@ def stressed_loss(portfolio: DataFrame, scenarios: DataFrame, policy: Policy = S
     ead = _exposure(clamp(F.col("predicted_ccf") + F.col("add_on"), *policy.ccf_bounds))
     years = (
         lookup_join(_exposures(portfolio), shocks, ["segment"])
-        .groupBy("scenario", "segment", "obs_year")
-        .agg(*_base_sums(), F.first("haircut").alias("haircut"), F.sum(pd * ead).alias("stressed_ead"))
+        .groupBy("scenario_row_id", "obs_year")
+        .agg(*_base_sums(), F.sum(pd * ead).alias("stressed_ead"))
+        .join(shocks, "scenario_row_id")
     )
-    lgd = _segment_lgd("scenario", "segment")
+    lgd = _segment_lgd("scenario_row_id")
     return years.select(
         "scenario",
         "segment",
@@ -88,6 +90,6 @@ def _base_sums() -> list[Column]:
     ]
 
 
-def _segment_lgd(*keys: str) -> Column:
-    all_years = Window.partitionBy(*keys)
+def _segment_lgd(key: str) -> Column:
+    all_years = Window.partitionBy(key)
     return F.try_divide(F.sum("lgd_sum").over(all_years), F.sum("n_lgds").over(all_years))

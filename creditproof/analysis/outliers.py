@@ -16,6 +16,7 @@ from creditproof.operators.ranking import double_array, exact_quantiles
 from creditproof.session import task_count
 from creditproof.sources.workspace import materialize
 
+_QUARTILES = {"q1": 0.25, "q3": 0.75}
 # Approximate quartiles miss their rank by at most one in this many rows.
 _SKETCH_ACCURACY = 2500
 
@@ -27,46 +28,54 @@ def measures_of(table: DataFrame) -> list[str]:
 
 def exact_outliers(table: DataFrame, columns: Sequence[str], policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Per column: its exact quartiles, the fences, and the graded share of values outside them."""
-    values = table.unpivot([], list(columns), "variable", "value").where(is_finite("value"))
-    found = exact_quantiles(values, "value", {"q1": 0.25, "q3": 0.75}, by=["variable"])
-    quartiles = {row.variable: [row.q1, row.q3] for row in found.collect()}
-    checks = [_check(name, double_array(quartiles.get(name, [None, None])), policy) for name in columns]
-    return _graded(table.agg(F.array(*checks).alias("checks")))
+    values = table.select(F.posexplode(F.array(*columns)).alias("position", "value")).where(is_finite("value"))
+    found = exact_quantiles(values, "value", _QUARTILES, by=["position"]).collect()
+    quartiles = {row.position: [row.q1, row.q3] for row in found}
+    pairs = F.array(*(double_array(quartiles.get(i, [None, None])) for i in range(len(columns))))
+    counts = table.withColumn("quartiles", pairs).agg(*_counts(columns, policy))
+    return _graded(counts.withColumn("quartiles", pairs), columns, [], policy)
 
 
 def approximate_outliers(
     table: DataFrame, columns: Sequence[str], by: Sequence[str], policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Like :func:`exact_outliers` for each ``by`` group and column with values, from sketched quartiles."""
-    quartiles = {name: f"_quartiles_{name}" for name in columns}
-    sketches = [
-        F.percentile_approx(finite(name), [0.25, 0.75], _SKETCH_ACCURACY).alias(alias)
-        for name, alias in quartiles.items()
+    rows = table.select(*by, *columns)
+    sketches = [F.percentile_approx(finite(name), list(_QUARTILES.values()), _SKETCH_ACCURACY) for name in columns]
+    sketched = rows.coalesce(task_count(table.sparkSession)).groupBy(*by).agg(F.array(*sketches).alias("quartiles"))
+    quartiles = materialize(sketched)
+    counts = lookup_join(rows, quartiles, by).groupBy(*by).agg(*_counts(columns, policy))
+    return _graded(lookup_join(counts, quartiles, by), columns, by, policy).where("n_valid > 0")
+
+
+def _fences(quartiles: Column, policy: Policy) -> tuple[Column, Column]:
+    reach = policy.outlier_iqr_multiple * (quartiles[1] - quartiles[0])
+    return quartiles[0] - reach, quartiles[1] + reach
+
+
+def _counts(columns: Sequence[str], policy: Policy) -> list[Column]:
+    """Aggregates: the values and the outliers of each column, given an array with a pair of ``quartiles`` each."""
+    outside = [~finite(name).between(*_fences(F.col("quartiles")[i], policy)) for i, name in enumerate(columns)]
+    return [
+        F.array(*(F.count(finite(name)) for name in columns)).alias("n_valid"),
+        F.array(*map(F.count_if, outside)).alias("n_outliers"),
     ]
-    per_group = materialize(table.coalesce(task_count(table.sparkSession)).groupBy(*by).agg(*sketches))
-    checks = [_check(name, F.col(alias), policy) for name, alias in quartiles.items()]
-    rows = lookup_join(table.select(*by, *columns), per_group, by)
-    return _graded(rows.groupBy(*by).agg(F.array(*checks).alias("checks")), by).where("n_valid > 0")
-
-
-def _check(name: str, quartiles: Column, policy: Policy) -> Column:
-    """Aggregate: one column's result row, given quartiles that are the same throughout the group."""
-    value, q1, q3 = finite(name), quartiles[0], quartiles[1]
-    reach = policy.outlier_iqr_multiple * (q3 - q1)
-    n_outliers = F.count_if((value < q1 - reach) | (value > q3 + reach))
-    share = percent(n_outliers, F.count(value))
-    return F.struct(
-        F.lit(name).alias("variable"),
-        F.count(value).alias("n_valid"),
-        F.first(q1).alias("q1"),
-        F.first(q3).alias("q3"),
-        F.first(q1 - reach).alias("lower_fence"),
-        F.first(q3 + reach).alias("upper_fence"),
-        n_outliers.alias("n_outliers"),
+
+
+def _graded(counts: DataFrame, columns: Sequence[str], by: Sequence[str], policy: Policy) -> DataFrame:
+    """One result row for each position in the arrays of quartiles and counts."""
+    entries = F.inline(F.arrays_zip("variable", "quartiles", "n_valid", "n_outliers"))
+    rows = counts.withColumn("variable", F.lit(list(columns))).select(*by, entries)
+    lower, upper = _fences(F.col("quartiles"), policy)
+    share = percent(F.col("n_outliers"), F.col("n_valid"))
+    return rows.select(
+        *by,
+        "variable",
+        "n_valid",
+        *(F.col("quartiles")[i].alias(name) for i, name in enumerate(_QUARTILES)),
+        lower.alias("lower_fence"),
+        upper.alias("upper_fence"),
+        "n_outliers",
         share.alias("pct_outliers"),
         F.when(share > policy.outlier_warning_pct, WARNING).when(share.isNotNull(), PASS).alias("result"),
     )
-
-
-def _graded(checked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return checked.select(*by, F.inline("checks"))

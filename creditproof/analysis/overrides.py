@@ -9,8 +9,7 @@ from creditproof.analysis.populations import rankable
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.numeric import finite
 from creditproof.operators.delong import compare_aucs
-from creditproof.operators.ranking import balanced_cuts
-from creditproof.operators.scopes import keep_overall, with_overall
+from creditproof.operators.scopes import keep_overall
 
 
 def is_overridden() -> Column:
@@ -57,9 +56,7 @@ def override_direction(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -
 
 def override_auc_test(portfolio: DataFrame, critical_z: float = 1.96) -> DataFrame:
     """DeLong's paired test of whether the overrides changed the AUC, overall and by segment."""
-    rows = rankable(portfolio).select("segment", "default_12m", "predicted_pd", final_pd().alias("final_pd"))
-    both_pds = rows.select(F.explode(F.array("predicted_pd", "final_pd")).alias("pd"))
-    tests = compare_aucs(with_overall(rows), "predicted_pd", "final_pd", ["segment"], balanced_cuts(both_pds, "pd"))
+    tests = compare_aucs(rankable(portfolio), F.col("predicted_pd"), final_pd(), F.col("default_12m"))
     z_score = F.try_divide(F.col("auc_after") - F.col("auc_before"), F.col("std_error"))
     return keep_overall(tests).select(
         "segment",

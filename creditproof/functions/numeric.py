@@ -21,8 +21,8 @@ def finite(column: Column | str) -> Column:
 
 
 def clamp(value: Column, lower: float, upper: float) -> Column:
-    """``value`` held within the bounds. Unlike with ``greatest`` and ``least``, null stays null."""
-    return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
+    """``value`` held within the bounds; null stays null."""
+    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(lower)), F.lit(upper)))
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -19,60 +19,59 @@ from creditproof.functions.numeric import clamp, finite, is_finite, logit, sigmo
 from creditproof.models.features import level_of, utilization
 from creditproof.models.scorecard import train_scorecard
 
-_FACILITY_INPUTS = (*DIMENSIONS, "credit_limit", "current_drawn")
-_PD_MARGIN = 1e-6
+_PD_BOUNDS = Bounds(1e-6, 1 - 1e-6)
+_LGD_BOUNDS = Bounds(0.0, 1.0)
+_UTILIZATION_BOUNDS = Bounds(0.0, 1.5)
 
 
 def challenge_pd(portfolio: DataFrame, cutoff: date, policy: Policy = STANDARD_POLICY) -> DataFrame:
-    """Every record from ``cutoff`` on with its ``default_12m`` and a ``challenger_pd``."""
+    """Every record from ``cutoff`` on, with its ``default_12m`` and a ``challenger_pd``."""
     pd, floor = F.col("predicted_pd"), policy.pd_bounds.lower
-    numbers = _facility_numbers() | {
+    numbers = {
         "pd_log_odds": F.when(pd.between(0, 1), logit(clamp(pd, floor, 1 - floor))),
-        "pd_score": F.col("pd_score").cast("double"),
+        "points": F.col("pd_score").cast("double"),
     }
-    categories = _categories(numbers)
-    earlier, later = _split(portfolio, cutoff, "pd_score", "predicted_pd", "default_12m")
-    card = train_scorecard(earlier.where(has_outcome()), F.col("default_12m"), numbers, categories, logistic=True)
-    estimate = F.least(F.greatest(sigmoid(card.score(numbers, categories)), F.lit(_PD_MARGIN)), F.lit(1 - _PD_MARGIN))
-    return later.select("record_id", "default_12m", estimate.alias("challenger_pd")).distinct()
+    scored = _train_and_score(portfolio, cutoff, F.when(has_outcome(), F.col("default_12m")), numbers, logistic=True)
+    estimate = clamp(sigmoid(F.col("score")), *_PD_BOUNDS)
+    return scored.select("record_id", "default_12m", estimate.alias("challenger_pd")).distinct()
 
 
 def challenge_lgd(portfolio: DataFrame, cutoff: date) -> DataFrame:
     """Every default from ``cutoff`` on that has a predicted LGD, with ``realized_lgd`` and ``challenger_lgd``."""
     defaults = portfolio.where(is_default()).withColumn("realized_lgd", finite("realized_lgd"))
-    return _correct_estimates(defaults, "lgd", cutoff, Bounds(0.0, 1.0))
+    return _correct_estimates(defaults, "lgd", cutoff, _LGD_BOUNDS)
 
 
 def challenge_ccf(portfolio: DataFrame, cutoff: date, policy: Policy = STANDARD_POLICY) -> DataFrame:
-    """Every default from ``cutoff`` on with limit left and a predicted CCF, with ``realized_ccf`` and
-    ``challenger_ccf``.
-    """
+    """Every drawdown from ``cutoff`` on that has a predicted CCF, with ``realized_ccf`` and ``challenger_ccf``."""
     return _correct_estimates(drawdowns(portfolio, policy), "ccf", cutoff, policy.ccf_bounds)
 
 
 def _correct_estimates(rows: DataFrame, measure: str, cutoff: date, bounds: Bounds) -> DataFrame:
     """Learn the error of the model in use, so that with little evidence the challenger stays close to it."""
-    predicted, realized = f"predicted_{measure}", f"realized_{measure}"
-    numbers = _facility_numbers() | {predicted: F.col(predicted)}
-    categories = _categories(numbers)
-    earlier, later = _split(rows.where(is_finite(predicted)), cutoff, predicted, realized)
-    card = train_scorecard(earlier.dropna(subset=realized), F.col(realized) - F.col(predicted), numbers, categories)
-    corrected = F.col(predicted) + card.score(numbers, categories)
-    estimate = F.least(F.greatest(corrected, F.lit(bounds.lower)), F.lit(bounds.upper))
-    return later.select("record_id", realized, estimate.alias(f"challenger_{measure}")).distinct()
-
-
-def _split(rows: DataFrame, cutoff: date, *columns: str) -> tuple[DataFrame, DataFrame]:
-    """The distinct records before ``cutoff``, and the rows from it on, which are cheaper to dedupe once scored."""
-    is_earlier, needed = F.col("obs_date") < cutoff, ["record_id", *_FACILITY_INPUTS, *columns]
-    return rows.where(is_earlier).select(*needed).distinct(), rows.where(~is_earlier).select(*needed)
+    predicted, realized = F.col(f"predicted_{measure}"), F.col(f"realized_{measure}")
+    scored = _train_and_score(rows.where(is_finite(predicted)), cutoff, realized - predicted, {"estimate": predicted})
+    corrected = clamp(predicted + F.col("score"), *bounds)
+    return scored.select("record_id", realized, corrected.alias(f"challenger_{measure}")).distinct()
 
 
-def _facility_numbers() -> dict[str, Column]:
-    return {"utilization": clamp(utilization(), 0.0, 1.5), "log_limit": F.log(finite("credit_limit"))}
+def _train_and_score(
+    rows: DataFrame, cutoff: date, label: Column, own_numbers: Mapping[str, Column], *, logistic: bool = False
+) -> DataFrame:
+    """Learn ``label`` from the records before ``cutoff`` that have one, and give the later rows a ``score``.
 
-
-def _categories(numbers: Mapping[str, Column]) -> dict[str, Column]:
-    """The portfolio's dimensions and, as it can be telling, whether each number is known."""
-    known = {f"has_{name}": number.isNotNull().cast("string") for name, number in numbers.items()}
-    return {name: level_of(name) for name in DIMENSIONS} | known
+    Copies are left among the scored rows, as they are cheaper to drop once only the score remains.
+    """
+    numbers = {
+        "utilization": clamp(utilization(), *_UTILIZATION_BOUNDS),
+        "log_limit": F.log(finite("credit_limit")),
+        **own_numbers,
+    }
+    # That a number is unknown can itself be telling.
+    categories = {f"has_{name}": F.col(name).isNotNull().cast("string") for name in numbers}
+    categories |= {name: level_of(name) for name in DIMENSIONS}
+    inputs = rows.withColumns({"label": label, **numbers}).withColumns(categories)
+    is_earlier = F.col("obs_date") < cutoff
+    examples = inputs.where(is_earlier & label.isNotNull()).select("record_id", "label", *numbers, *categories)
+    card = train_scorecard(examples.distinct(), F.col("label"), list(numbers), list(categories), logistic=logistic)
+    return inputs.where(~is_earlier).withColumn("score", card.score())

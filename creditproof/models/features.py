@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditproof.functions.labels import tidy_label
 from creditproof.functions.numeric import finite
-from creditproof.operators.rows import to_long
 
 MISSING_LEVEL = "(missing)"
 
@@ -24,21 +23,20 @@ def level_of(column: str) -> Column:
     return F.coalesce(tidy_label(F.col(column).cast("string")), F.lit(MISSING_LEVEL))
 
 
-def common_levels(
-    rows: DataFrame, categories: Mapping[str, Column], max_levels: int, min_rows: int = 1
-) -> dict[str, list[str]]:
-    """For each category, the most frequent levels, which a model gives terms of their own.
+def common_levels(rows: DataFrame, columns: Sequence[str], max_levels: int, min_rows: int = 1) -> dict[str, list[str]]:
+    """The most frequent levels of each text column, which a model gives terms of their own.
 
     Rows with any other level still take part; they share one term.
     """
-    by_frequency = Window.partitionBy("category").orderBy(F.desc("count"), "level")
+    combinations = rows.groupBy(*columns).count()
+    by_frequency = Window.partitionBy("name").orderBy(F.desc("n_rows"), "level")
     common = (
-        to_long(rows, categories, "category", "level")
-        .groupBy("category", "level")
-        .count()
-        .where(F.col("count") >= min_rows)
+        combinations.unpivot("count", list(columns), "name", "level")
+        .groupBy("name", "level")
+        .agg(F.sum("count").alias("n_rows"))
+        .where(F.col("n_rows") >= min_rows)
         .withColumn("place", F.row_number().over(by_frequency))
         .where(F.col("place") <= max_levels)
         .collect()
     )
-    return {name: sorted(row.level for row in common if row.category == name) for name in categories}
+    return {name: sorted(row.level for row in common if row.name == name) for name in columns}

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from creditproof.functions.numeric import clamp
 from creditproof.models.features import common_levels
+from creditproof.session import in_parallel
 from creditproof.sources.workspace import cached
 
 _MAX_LEVELS = 64
@@ -20,90 +22,109 @@ _MIN_LEVEL_ROWS = 50
 # Numbers further from their mean than this many standard deviations count as that far.
 _MAX_DEVIATIONS = 4.0
 # A linear term is shrunk as if this many more rows had shown it to have no effect.
-_PRIOR_ROWS = 50
+_PRIOR_ROWS = 100
 _LOGISTIC_PENALTY = 1e-3
-# Sums are added up in varying order, so coefficients are rounded to make reruns agree exactly.
+# For the logistic fit, numbers are rounded to this many steps per standard deviation.
+_STEPS_PER_DEVIATION = 3
+# Sums are added up in varying order, so what is learnt is rounded to make reruns agree exactly.
 _DECIMALS = 7
 
 
+class Scale(NamedTuple):
+    """A number's mean and standard deviation in training."""
+
+    mean: float
+    spread: float
+
+    def standardize(self, column: str) -> Column:
+        """The number in standard deviations from the mean, held within bounds; 0 if it is missing."""
+        deviations = clamp((F.col(column) - self.mean) / self.spread, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+        return F.coalesce(deviations, F.lit(0.0))
+
+
 @dataclass(frozen=True)
 class Scorecard:
     """An intercept, ``slopes`` on standardized numbers, and ``points`` for the levels of categories."""
 
     intercept: float
-    scales: Mapping[str, tuple[float, float]]
-    slopes: Mapping[str, float]
-    points: Mapping[str, Mapping[str, float]]
+    scales: Mapping[str, Scale] = field(default_factory=dict)
+    slopes: Mapping[str, float] = field(default_factory=dict)
+    points: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
 
-    def score(self, numbers: Mapping[str, Column], categories: Mapping[str, Column]) -> Column:
+    def score(self) -> Column:
         """The sum of a row's terms. Missing numbers and unseen levels add nothing, so it is never null."""
-        terms = [slope * _standardized(numbers[name], *self.scales[name]) for name, slope in self.slopes.items()]
+        terms = [slope * self.scales[name].standardize(name) for name, slope in self.slopes.items()]
         for name, points in self.points.items():
             table = F.map_from_arrays(F.lit(list(points)), F.lit(list(points.values())))
-            terms.append(F.coalesce(F.try_element_at(table, categories[name]), F.lit(0.0)))
+            terms.append(F.coalesce(F.try_element_at(table, F.col(name)), F.lit(0.0)))
         return sum(terms, F.lit(self.intercept))
 
 
 def train_scorecard(
-    rows: DataFrame,
-    label: Column,
-    numbers: Mapping[str, Column],
-    categories: Mapping[str, Column],
-    *,
-    logistic: bool = False,
+    rows: DataFrame, label: Column, numbers: Sequence[str], categories: Sequence[str], *, logistic: bool = False
 ) -> Scorecard:
     """Fit ``label`` by ridge regression, or with ``logistic`` the log-odds of a 0/1 label.
 
-    Both solve the normal equations, which takes one pass for the former and a handful for the latter.
     With no rows or a constant label there is nothing to learn but the intercept.
     """
-    inputs = {"label": label.cast("double"), **numbers, **categories}
-    with cached(rows.select(*(column.alias(name) for name, column in inputs.items()))) as examples:
-        moments = [F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in ["label", *numbers]]
-        summary = examples.agg(F.count("*").alias("n_rows"), *moments).first()
-        n_rows, (label_mean, label_spread) = summary.n_rows, summary.label
-        scales = {name: tuple(round(moment, _DECIMALS) for moment in summary[name]) for name in numbers if summary[name][1]}
-        scales = {name: scale for name, scale in scales.items() if scale[1]}
-        levels = common_levels(examples, {name: F.col(name) for name in categories}, _MAX_LEVELS, _MIN_LEVEL_ROWS)
-        terms = [(name, level) for name, found in levels.items() if len(found) > 1 for level in found]
-        if not label_spread or not (scales or terms):
-            return Scorecard(_constant(label_mean or 0.0, n_rows, logistic), {}, {}, {})
-
+    with cached(rows.select(label.cast("double").alias("label"), *numbers, *categories)) as examples:
+        n_rows = examples.count()
+        scales, levels = in_parallel(
+            rows.sparkSession,
+            [
+                lambda: _scales(examples, ["label", *numbers]),
+                lambda: common_levels(examples, categories, _MAX_LEVELS, _MIN_LEVEL_ROWS),
+            ],
+        )
+        outcome = scales.pop("label")
+        scales = {name: scale for name, scale in scales.items() if 0 < scale.spread < math.inf}
+        levels = {name: found for name, found in levels.items() if len(found) > 1}
+        if not outcome.spread or not (scales or levels):
+            events = outcome.mean * n_rows
+            return Scorecard(math.log((events + 0.5) / (n_rows - events + 0.5)) if logistic else outcome.mean)
+        standardized = examples.withColumns({name: scale.standardize(name) for name, scale in scales.items()})
         if logistic:
-            learner = GeneralizedLinearRegression(family="binomial", regParam=_LOGISTIC_PENALTY, tol=1e-3)
+            fitted = _fit_logistic(standardized, list(scales), levels)
         else:
             # MLlib divides the penalty by the label's spread.
-            penalty = label_spread * _PRIOR_ROWS / n_rows
-            learner = LinearRegression(solver="normal", standardization=False, regParam=penalty)
-        model = learner.fit(_with_features(examples, scales, terms))
-
-    weights = [round(float(weight), _DECIMALS) for weight in model.coefficients]
-    points: dict[str, dict[str, float]] = {}
-    for (name, level), weight in zip(terms, weights[len(scales) :]):
-        points.setdefault(name, {})[level] = weight
-    return Scorecard(round(model.intercept, _DECIMALS), scales, dict(zip(scales, weights)), points)
-
-
-def _with_features(
-    examples: DataFrame, scales: Mapping[str, tuple[float, float]], terms: list[tuple[str, str]]
-) -> DataFrame:
-    """Add the ``features`` vector: the standardized numbers, then an indicator for each term."""
-    examples = examples.withColumns({name: _standardized(F.col(name), *scale) for name, scale in scales.items()})
-    parts = list(scales)
-    if terms:
-        tokens = F.array(*(F.concat(F.lit(f"{name}="), name) for name in dict(terms)))
-        vocabulary = [f"{name}={level}" for name, level in terms]
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="indicators")
-        examples = encoder.transform(examples.withColumn("tokens", tokens))
-        parts.append("indicators")
-    return VectorAssembler(inputCols=parts, outputCol="features").transform(examples).select("label", "features")
+            fitted = _fit_linear(standardized, list(scales), levels, outcome.spread * _PRIOR_ROWS / n_rows)
 
+    weights = (round(float(weight), _DECIMALS) for weight in fitted)
+    intercept, slopes = next(weights), dict(zip(scales, weights))
+    return Scorecard(intercept, scales, slopes, {name: dict(zip(found, weights)) for name, found in levels.items()})
 
-def _standardized(number: Column, mean: float, spread: float) -> Column:
-    return F.coalesce(clamp((number - mean) / spread, -_MAX_DEVIATIONS, _MAX_DEVIATIONS), F.lit(0.0))
 
+def _scales(examples: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
+    moments = examples.agg(*(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in columns)).first()
+    return {name: Scale(*(round(moment or 0.0, _DECIMALS) for moment in moments[name])) for name in columns}
 
-def _constant(mean: float, n_rows: int, logistic: bool) -> float:
-    if not logistic:
-        return mean
-    return math.log((mean * n_rows + 0.5) / ((1 - mean) * n_rows + 0.5))
+
+def _fit_linear(
+    examples: DataFrame, numbers: list[str], levels: Mapping[str, list[str]], penalty: float
+) -> list[float]:
+    """The intercept and the coefficients, from the normal equations."""
+    learner = LinearRegression(solver="normal", standardization=False, regParam=penalty)
+    with cached(_vectorized(examples, numbers, levels, keep=["label"])) as vectors:
+        model = learner.fit(vectors)
+    return [model.intercept, *model.coefficients]
+
+
+def _fit_logistic(examples: DataFrame, numbers: list[str], levels: Mapping[str, list[str]]) -> list[float]:
+    """The intercept and the coefficients. The iterations run on weighted cells, whose number levels off."""
+    coarse = {name: F.rint(F.col(name) * _STEPS_PER_DEVIATION) / _STEPS_PER_DEVIATION for name in numbers}
+    cells = examples.withColumns(coarse).groupBy("label", *numbers, *levels).count()
+    learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=_LOGISTIC_PENALTY, tol=0.05)
+    with cached(_vectorized(cells, numbers, levels, keep=["label", "count"])) as vectors:
+        model = learner.fit(vectors)
+    return [model.intercept, *model.coefficients]
+
+
+def _vectorized(rows: DataFrame, numbers: list[str], levels: Mapping[str, list[str]], keep: list[str]) -> DataFrame:
+    """The ``features`` vector of each row: the numbers, then an indicator for each level of each category."""
+    parts = numbers
+    if levels:
+        tokens = F.array(*(F.concat(F.lit(f"{name}="), name) for name in levels))
+        vocabulary = [f"{name}={level}" for name, found in levels.items() for level in found]
+        encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="indicators")
+        rows, parts = encoder.transform(rows.withColumn("tokens", tokens)), [*numbers, "indicators"]
+    return VectorAssembler(inputCols=parts, outputCol="features").transform(rows).select(*keep, "features")

@@ -8,21 +8,20 @@ to 1 bit. One scan counts the rows behind all the classifiers.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from functools import partial
-from itertools import combinations
-from typing import NamedTuple
+from itertools import combinations_with_replacement, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditproof.analysis.stability import from_year, in_base_year
 from creditproof.config import DIMENSIONS, STANDARD_POLICY, Policy
-from creditproof.functions.numeric import is_finite
+from creditproof.functions.numeric import finite
 from creditproof.models.features import MISSING_LEVEL, common_levels, level_of, utilization
 from creditproof.operators import ranking
 from creditproof.operators.kernels import cross_tabulate
-from creditproof.operators.rows import to_long
 from creditproof.session import in_parallel
 
 _CATEGORIES = (*DIMENSIONS, "source_system", "override_flag")
@@ -37,13 +36,6 @@ _PRIOR_ROWS = 100
 _COUNTS = ("learn_base", "learn_later", "test_base", "test_later")
 
 
-class _Coding(NamedTuple):
-    """A characteristic as a small whole number, and what each number stands for."""
-
-    code: Column
-    labels: list[str]
-
-
 def explain_shift(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Rank every CHARACTERISTIC and INTERACTION by its ``importance`` for the shift since the base year.
 
@@ -51,103 +43,106 @@ def explain_shift(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> Dat
     members, so it is high where a combination moved. ``largest_change`` names the levels whose share moved
     most, from ``base_share`` to ``later_share``. Without rows in both periods there is no output.
     """
-    rows = portfolio.where(from_year(policy.base_year)).withColumn("utilization", utilization())
-    categories, numbers = in_parallel(
-        rows.sparkSession, [partial(_code_categories, rows), partial(_code_numbers, rows, policy)]
-    )
-    codings = categories | numbers
-    scored = _score_classifiers(_count_cells(rows, codings, policy))
+    coded, labels = _encode(portfolio.where(from_year(policy.base_year)), policy)
+    classifiers = _score_classifiers(_count_cells(coded, labels, policy))
 
-    is_pair, gain = F.col("first") != F.col("second"), F.col("holdout_gain")
-    everything = Window.partitionBy()
-    own_gains = F.map_from_entries(
-        F.collect_list(F.when(~is_pair, F.struct("first", F.greatest(gain, F.lit(0.0))))).over(everything)
-    )
-    of_members = F.when(is_pair, own_gains[F.col("first")] + own_gains[F.col("second")]).otherwise(0.0)
-    names, labels = F.lit(list(codings)), F.lit([coding.labels for coding in codings.values()])
+    first, second, gain = F.col("first"), F.col("second"), F.col("holdout_gain")
+    is_pair, everything = first != second, Window.partitionBy()
+    singles = F.collect_list(F.when(~is_pair, F.struct(first, F.greatest(gain, F.lit(0.0))))).over(everything)
+    gain_of_members = F.when(is_pair, F.col("own_gains")[first] + F.col("own_gains")[second]).otherwise(0.0)
+    names, levels = F.lit(list(labels)), F.lit(list(labels.values()))
 
-    def described(first: Column, second: Column) -> Column:
-        return F.concat_ws(" x ", first, F.when(is_pair, second))
+    def joined(of_first: Column, of_second: Column) -> Column:
+        return F.concat_ws(" x ", of_first, F.when(is_pair, of_second))
 
-    ranked = scored.select(
-        described(names[F.col("first")], names[F.col("second")]).alias("characteristics"),
+    described = classifiers.withColumn("own_gains", F.map_from_entries(singles)).select(
+        joined(names[first], names[second]).alias("characteristics"),
         F.when(is_pair, "INTERACTION").otherwise("CHARACTERISTIC").alias("kind"),
-        F.greatest(gain - of_members, F.lit(0.0)).alias("importance"),
+        F.greatest(gain - gain_of_members, F.lit(0.0)).alias("importance"),
         gain,
         "holdout_auc",
-        described(*(labels[F.col(side)][F.col(f"mover.{side}_code")] for side in ("first", "second"))).alias("largest_change"),
-        "mover.base_share",
-        "mover.later_share",
+        joined(levels[first][F.col("first_code")], levels[second][F.col("second_code")]).alias("largest_change"),
+        "base_share",
+        "later_share",
     )
     rank = F.row_number().over(everything.orderBy(F.desc("importance"), "kind", "characteristics"))
-    return ranked.select(rank.alias("rank"), "*")
-
+    return described.select(rank.alias("rank"), "*")
 
-def _code_categories(rows: DataFrame) -> dict[str, _Coding]:
-    levels = common_levels(rows, {name: level_of(name) for name in _CATEGORIES}, _MAX_LEVELS)
-    return {
-        name: _Coding(F.array_position(F.lit(found).cast("array<string>"), level_of(name)), [_OTHER_LEVEL, *found])
-        for name, found in levels.items()
-    }
 
+def _encode(rows: DataFrame, policy: Policy) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The rows with each characteristic as a small code, and each characteristic's labels by code.
 
-def _code_numbers(rows: DataFrame, policy: Policy) -> dict[str, _Coding]:
-    """Each number by the rank group of the base year that it falls into."""
-    values = {name: F.col(name).cast("double") for name in _NUMBERS}
-    base = to_long(rows.where(in_base_year(policy)), values, "name", "value")
-    ceilings = dict(ranking.rank_group_ceilings(base, "value", policy.n_bins, ["name"]).collect())
-    codings = {}
-    for name, value in values.items():
+    A number is coded by the rank group of the base year that it falls into.
+    """
+    rows = rows.withColumn("utilization", utilization()).withColumns(
+        {name: level_of(name) for name in _CATEGORIES} | {name: finite(name).cast("double") for name in _NUMBERS}
+    )
+    base = rows.where(in_base_year(policy)).unpivot([], list(_NUMBERS), "name", "value")
+    levels, ceilings = in_parallel(
+        rows.sparkSession,
+        [
+            partial(common_levels, rows, _CATEGORIES, _MAX_LEVELS),
+            lambda: dict(ranking.rank_group_ceilings(base, "value", policy.n_bins, ["name"]).collect()),
+        ],
+    )
+    labels = {name: [_OTHER_LEVEL, *found] for name, found in levels.items()}
+    coded = rows.withColumns(
+        {name: F.array_position(F.lit(found).cast("array<string>"), F.col(name)) for name, found in levels.items()}
+    )
+    for name in _NUMBERS:
         edges = [edge for edge in ceilings.get(name, [])[:-1] if edge is not None]
-        group = ranking.edges_below(value, ranking.double_array(edges), len(edges))
-        bounds = ["-inf", *(f"{edge:.6g}" for edge in edges), "inf"]
-        labels = [f"({lower}, {upper}]" for lower, upper in zip(bounds, bounds[1:])]
-        codings[name] = _Coding(F.when(is_finite(value), group + 1).otherwise(0), [MISSING_LEVEL, *labels])
-    return codings
+        bounds = [-math.inf, *edges, math.inf]
+        labels[name] = [MISSING_LEVEL, *(f"({lower:.6g}, {upper:.6g}]" for lower, upper in pairwise(bounds))]
+        grouped = ranking.with_range(coded, name, [math.nextafter(edge, math.inf) for edge in edges], name)
+        coded = grouped.withColumn(name, F.zeroifnull(F.col(name) + 1))
+    return coded, labels
 
 
-def _count_cells(rows: DataFrame, codings: Mapping[str, _Coding], policy: Policy) -> DataFrame:
+def _count_cells(coded: DataFrame, labels: Mapping[str, list[str]], policy: Policy) -> DataFrame:
     """The ``_COUNTS`` per pair of characteristics and pair of codes; a single one is paired with itself."""
     held_out = F.pmod(F.xxhash64("facility_id"), F.lit(_HELD_OUT_ONE_IN)) == 0
     kind = 2 * held_out.cast("int") + (~in_base_year(policy)).cast("int")
-    coded = rows.select(*(c.cast("tinyint") for c in [*(coding.code for coding in codings.values()), kind]))
-    positions = range(len(codings))
-    pairs = [*zip(positions, positions), *combinations(positions, 2)]
-    n_codes = max(len(coding.labels) for coding in codings.values())
     cell = ["first", "second", "first_code", "second_code"]
+    tabulate = partial(
+        cross_tabulate,
+        pairs=list(combinations_with_replacement(range(len(labels)), 2)),
+        n_codes=max(map(len, labels.values())),
+        names=[*cell, *_COUNTS],
+    )
     schema = ", ".join([*(f"{name} int" for name in cell), *(f"{name} bigint" for name in _COUNTS)])
-    tabulate = partial(cross_tabulate, pairs=pairs, n_codes=n_codes, names=[*cell, *_COUNTS])
-    per_task = coded.toDF(*codings, "kind").mapInArrow(tabulate, schema)
+    per_task = coded.select(*labels, kind.alias("kind")).mapInArrow(tabulate, schema)
     return per_task.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
 def _score_classifiers(cells: DataFrame) -> DataFrame:
     """Per classifier: its ``holdout_gain``, its ``holdout_auc`` and the cell that moved most."""
     classifier = Window.partitionBy("first", "second")
-    count = {name: F.col(name) for name in _COUNTS}
-    total = {name: F.col(f"all_{name}") for name in _COUNTS}
-    share = {name: F.try_divide(count[name], total[name]) for name in _COUNTS}
-    prior = F.try_divide(F.lit(_PRIOR_ROWS), total["learn_base"] + total["learn_later"])
-    odds = F.col("odds")
-    period_shares = {
-        f"{period}_share": F.try_divide(
-            count[f"learn_{period}"] + count[f"test_{period}"], total[f"learn_{period}"] + total[f"test_{period}"]
-        )
-        for period in ("base", "later")
-    }
-    by_odds = classifier.orderBy(odds)
-    base_below = F.sum(share["test_base"]).over(by_odds) - F.sum(share["test_base"]).over(by_odds.rangeBetween(0, 0)) / 2
-    loss = share["test_later"] * F.log2(1 + 1 / odds) + share["test_base"] * F.log2(1 + odds)
-    change = F.abs(F.col("later_share") - F.col("base_share"))
+    learn_base, learn_later, test_base, test_later = map(F.col, _COUNTS)
+
+    def share(count: Column) -> Column:
+        return F.try_divide(count, F.sum(count).over(classifier))
+
+    prior = F.try_divide(F.lit(_PRIOR_ROWS), F.sum(learn_base + learn_later).over(classifier))
+    shares = cells.withColumns(
+        {
+            "odds": (share(learn_later) + prior) / (share(learn_base) + prior),
+            "base_share": share(learn_base + test_base),
+            "later_share": share(learn_later + test_later),
+            "base_weight": share(test_base),
+            "later_weight": share(test_later),
+        }
+    )
+    odds, base_weight, later_weight = F.col("odds"), F.col("base_weight"), F.col("later_weight")
+    loss = later_weight * F.log2(1 + 1 / odds) + base_weight * F.log2(1 + odds)
+    change = F.abs(F.col("later_share") - F.col("base_share")).alias("change")
     return (
-        cells.withColumns({f"all_{name}": F.sum(name).over(classifier) for name in _COUNTS})
-        .withColumns({"odds": (share["learn_later"] + prior) / (share["learn_base"] + prior), **period_shares})
-        .where(change.isNotNull())
-        .withColumn("base_below", base_below)
+        shares.where(change.isNotNull())
+        .withColumn("base_below", ranking.sum_below(base_weight, classifier.orderBy(odds), tie_weight=0.5))
         .groupBy("first", "second")
         .agg(
             (1 - F.sum(loss) / 2).alias("holdout_gain"),
-            F.sum(share["test_later"] * F.col("base_below")).alias("holdout_auc"),
-            F.max(F.struct(change, "first_code", "second_code", *period_shares)).alias("mover"),
+            F.sum(later_weight * F.col("base_below")).alias("holdout_auc"),
+            F.max(F.struct(change, "first_code", "second_code", "base_share", "later_share")).alias("mover"),
         )
+        .select("first", "second", "holdout_gain", "holdout_auc", "mover.*")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditproof.functions.numeric import finite
-from creditproof.operators.ranking import RANGE, balanced_cuts, with_range
+from creditproof.operators.ranking import RANGE, balanced_cuts, sum_below, with_range
 
 
 def pd_cells(rows: DataFrame, by: Sequence[str] = (), cuts: Sequence[float] | None = None) -> DataFrame:
@@ -33,7 +33,8 @@ def pd_cells(rows: DataFrame, by: Sequence[str] = (), cuts: Sequence[float] | No
         F.sum(flag).alias("flag_sum"),
     )
     cuts = balanced_cuts(rows, "predicted_pd") if cuts is None else cuts
-    return with_range(cells, "pd", cuts).repartition(RANGE)
+    # Sorting on one number is cheap, and it leaves the later sort by group and PD little to do.
+    return with_range(cells, "pd", cuts).repartition(RANGE).sortWithinPartitions("pd")
 
 
 def pd_performance(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -59,8 +60,9 @@ def count_wins(cells: DataFrame, by: Sequence[str], split_by: Sequence[str] = ()
     separately for each value of these columns.
     """
     sums = {"defaults": F.col("defaults"), "survivors": F.col("survivors"), "wins": F.col("wins"), **sums}
+    beaten = sum_below("survivors", Window.partitionBy(RANGE, *by).orderBy("pd"), tie_weight=0.5)
     ranges = (
-        cells.withColumn("wins", F.col("defaults") * _survivors_below([*by, RANGE], "pd", tie_weight=0.5))
+        cells.withColumn("wins", F.col("defaults") * beaten)
         .groupBy(*by, *split_by, RANGE)
         .agg(*(F.sum(column).alias(name) for name, column in sums.items()))
     )
@@ -70,7 +72,7 @@ def count_wins(cells: DataFrame, by: Sequence[str], split_by: Sequence[str] = ()
 def add_up_ranges(ranges: DataFrame, by: Sequence[str], split_by: Sequence[str] = ()) -> DataFrame:
     """Total per-range counts by group, adding the wins of defaults over the survivors of lower ranges."""
     keys = [*by, *split_by]
-    across = F.col("defaults") * _survivors_below(by, RANGE, tie_weight=0.0)
+    across = F.col("defaults") * sum_below("survivors", Window.partitionBy(*by).orderBy(RANGE), tie_weight=0.0)
     totals = [F.sum(name).alias(name) for name in ranges.columns if name not in (*keys, RANGE)]
     return ranges.withColumn("wins", F.col("wins") + across).groupBy(*keys).agg(*totals)
 
@@ -78,10 +80,3 @@ def add_up_ranges(ranges: DataFrame, by: Sequence[str], split_by: Sequence[str]
 def share_of_wins() -> Column:
     """The AUC of a row of totals; null without both classes. Pairs can outnumber a bigint, hence doubles."""
     return F.try_divide(F.col("wins"), F.col("defaults").cast("double") * F.col("survivors"))
-
-
-def _survivors_below(keys: Sequence[str], order: str, tie_weight: float) -> Column:
-    ordered = Window.partitionBy(*keys).orderBy(order)
-    up_to = F.sum("survivors").over(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    tied = F.sum("survivors").over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
-    return up_to - (1 - tie_weight) * tied

@@ -13,7 +13,6 @@ A pair that belongs to another view is either tied or in different strips, so it
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import pandas as pd
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditproof.operators.kernels import count_ordered_pairs
-from creditproof.operators.ranking import balanced_cuts, with_range
+from creditproof.operators.ranking import balanced_cuts, with_isolating_range, with_range
 
 _RANGES_PER_BLOCK = 128
 
@@ -58,14 +57,13 @@ def concordance(rows: DataFrame, x: str, y: str, by: Sequence[str], strip_rows:
 
 
 def _strip_cells(rows: DataFrame, x: str, y: str, by: Sequence[str], strip_rows: int) -> DataFrame:
-    # A frequent x is always a cut. It gets a range to itself, in which all pairs tie, so y is not needed.
-    x_cuts = balanced_cuts(rows, x, strip_rows)
-    ranged = with_range(rows, x, [*x_cuts, *(math.nextafter(cut, math.inf) for cut in x_cuts)], "x_range")
+    ranged = with_isolating_range(rows, x, balanced_cuts(rows, x, strip_rows), "x_range")
     ranged = with_range(ranged, y, balanced_cuts(rows, y, strip_rows), "y_range")
     x_range, y_range = F.col("x_range"), F.col("y_range")
     block = F.floor(x_range / _RANGES_PER_BLOCK)
     views = F.array(
-        _view(1, x_range, F.col(x), F.when(F.col(x).isin(x_cuts), 0.0).otherwise(F.col(y))),
+        # Where a range is one frequent x, all its pairs tie, so it shrinks to a single point.
+        _view(1, x_range, F.col(x), F.when(F.col("is_single_value"), 0.0).otherwise(F.col(y))),
         _view(2, y_range, x_range, F.col(y)),
         _view(3, block, x_range, y_range),
         _view(4, F.lit(0), block, y_range),

@@ -1,111 +1,104 @@
 """The paired comparison of two AUCs on the same rows (DeLong, DeLong and Clarke-Pearson, 1988).
 
-The test needs, for every row and under both scores, how many rows of the other class rank below it. That
-depends only on the score, so it is worked out once per distinct score. Rows whose two scores are equal
-find both counts in one place; only rows whose score changed have to look theirs up.
+The test needs, for every row and under both scores, how many rows of the other class rank below it. All
+scores are laid on one number line, cut into ranges. A row whose two scores are equal *visits* the line
+once and reads off both counts. Any other row visits it twice, and its visits are put together again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditproof.operators.joins import lookup_join
-from creditproof.operators.ranking import RANGE, sum_before, with_range
+from creditproof.operators.ranking import RANGE, balanced_cuts, sum_before, sum_below, with_isolating_range
+from creditproof.operators.scopes import with_overall
+from creditproof.session import task_count
 from creditproof.sources.workspace import materialize
 
 _SIDES = ("before", "after")
-_OTHER_CLASS = {1: 0, 0: 1}
-# Rows at a score: ``before_1`` counts the defaults whose first score it is, and so on.
-_COUNTS = tuple(f"{side}_{label}" for side in _SIDES for label in _OTHER_CLASS)
+_LABELS = (0, 1)
 
 
-def compare_aucs(rows: DataFrame, before: str, after: str, by: Sequence[str], cuts: Sequence[float]) -> DataFrame:
-    """Per group: ``auc_before``, ``auc_after`` and the ``std_error`` of their difference.
+def compare_aucs(rows: DataFrame, before: Column, after: Column, label: Column) -> DataFrame:
+    """Overall and per segment: ``auc_before``, ``auc_after`` and the ``std_error`` of their difference.
 
-    Both scores must be finite, ``default_12m`` 0 or 1 and ``by`` not null. ``cuts`` should suit both scores.
+    Both scores must be finite, and ``label`` 0 or 1.
     """
-    rows = rows.select(
-        *by, F.col("default_12m").alias("label"), F.col(before).alias("before"), F.col(after).alias("after")
-    )
-    n, shift = F.col("n"), F.col("below_after") - F.col("below_before")
+    rows = rows.select("segment", label.alias("label"), before.alias("before"), after.alias("after"))
+    n = F.col("n")
+    shift = (F.col("wins_after") - F.col("wins_before")) / n
+    squares = F.greatest(F.sum(n * shift * shift) - F.pow(F.sum(n * shift), 2) / F.sum(n), F.lit(0.0))
     classes = (
-        _placements(rows, by, cuts)
-        .groupBy(*by, "label")
+        _bundles(_placed_visits(rows))
+        .groupBy("segment", "label")
         .agg(
-            F.sum(n).alias("n"),
-            *(F.sum(n * F.col(f"below_{side}")).alias(f"wins_{side}") for side in _SIDES),
+            *(F.sum(name).alias(name) for name in ("n", "wins_before", "wins_after")),
             # Equal shifts have no spread at all, whatever the rounding of the sums.
-            F.when(F.min(shift) == F.max(shift), 0.0)
-            .otherwise(F.sum(n * shift * shift) - F.pow(F.sum(n * shift), 2) / F.sum(n))
-            .alias("squares"),
+            F.when(F.min(shift) == F.max(shift), 0.0).otherwise(squares).alias("squares"),
         )
     )
 
-    def of_class(label: int, value: Column) -> Column:
-        return F.max(F.when(F.col("label") == label, value)).cast("double")
+    def of_class(number: int, value: Column) -> Column:
+        return F.max(F.when(F.col("label") == number, value)).cast("double")
 
-    pairs = of_class(1, n) * of_class(0, n)
-    spread = F.try_divide(n * F.greatest(F.col("squares"), F.lit(0.0)), n - 1)
-    return classes.groupBy(*by).agg(
+    pairs, spread = of_class(1, n) * of_class(0, n), F.try_divide(n * F.col("squares"), n - 1)
+    return classes.groupBy("segment").agg(
         *((of_class(1, F.col(f"wins_{side}")) / pairs).alias(f"auc_{side}") for side in _SIDES),
         (F.sqrt(of_class(1, spread) + of_class(0, spread)) / pairs).alias("std_error"),
     )
 
 
-def _placements(rows: DataFrame, by: Sequence[str], cuts: Sequence[float]) -> DataFrame:
-    """Bundles of ``n`` rows of one ``label``, with the other class's rows below them under each score."""
-    is_changed = F.col("before") != F.col("after")
-    scores = materialize(_place_scores(_count_scores(rows, by), by, cuts))
-    moved = rows.where(is_changed).groupBy(*by, "label", *_SIDES).agg(F.count("*").alias("n"))
-    for side in _SIDES:
-        places = scores.where("needed").select(*by, "label", F.col("score").alias(side), f"below_{side}")
-        moved = lookup_join(moved, places, [*by, "label", side])
-    return scores.where("n > 0").drop("score", "needed").unionByName(moved.drop(*_SIDES))
+def _placed_visits(rows: DataFrame) -> DataFrame:
+    """Each visit of ``n`` equal rows with the other class's rows ``below_before`` and ``below_after`` it."""
+    cuts = balanced_cuts(_visits(rows), "score")
+    weights = {
+        f"{side}_{label}": F.when(F.col(f"is_{side}") & (F.col("label") == label), F.col("n")).otherwise(0)
+        for side in _SIDES
+        for label in _LABELS
+    }
+    across = Window.partitionBy("segment").orderBy(RANGE)
+    ranges = (
+        with_overall(with_isolating_range(_visits(rows.withColumn("n", F.lit(1))), "score", cuts))
+        .groupBy("segment", RANGE)
+        .agg(*(F.sum(weight).alias(f"range_{name}") for name, weight in weights.items()))
+        .withColumns({f"offset_{name}": sum_before(f"range_{name}", across) for name in weights})
+    )
 
+    # A range of one value needs no sorting, so its visits can be spread out however many they are.
+    is_single = F.col("is_single_value")
+    salt = F.when(is_single, F.pmod(F.xxhash64(*_SIDES), F.lit(task_count(rows.sparkSession)))).otherwise(0)
+    cells = rows.groupBy(*rows.columns).agg(F.count("*").alias("n"))
+    visits = with_isolating_range(_visits(cells), "score", cuts).withColumn("salt", salt)
+    within = Window.partitionBy(RANGE, "salt", "segment").orderBy("score")
+    counted = with_overall(visits.repartition(RANGE, "salt").sortWithinPartitions("score")).withColumns(
+        {f"within_{name}": sum_below(weight, within, tie_weight=0.5) for name, weight in weights.items()}
+    )
 
-def _count_scores(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and distinct score, the ``_COUNTS`` and how many rows of each class kept that score."""
-    is_changed = F.col("before") != F.col("after")
-    visits = rows.withColumn("is_first", F.explode(F.when(is_changed, F.lit([True, False])).otherwise(F.lit([True]))))
-    is_first = F.col("is_first")
-    kinds = {"before": is_first, "after": ~is_first | ~is_changed, "kept": ~is_changed}
-    return visits.groupBy(*by, F.when(is_first, F.col("before")).otherwise(F.col("after")).alias("score")).agg(
-        *(
-            F.count_if(is_kind & (F.col("label") == label)).alias(f"{kind}_{label}")
-            for kind, is_kind in kinds.items()
-            for label in _OTHER_CLASS
-        )
+    def below(name: str) -> Column:
+        in_range = F.when(is_single, F.col(f"range_{name}") / 2).otherwise(F.col(f"within_{name}"))
+        return F.col(f"offset_{name}") + in_range
+
+    is_default = F.col("label") == 1
+    return lookup_join(counted, materialize(ranges), ["segment", RANGE]).withColumns(
+        {f"below_{side}": F.when(is_default, below(f"{side}_0")).otherwise(below(f"{side}_1")) for side in _SIDES}
     )
 
 
-def _place_scores(counts: DataFrame, by: Sequence[str], cuts: Sequence[float]) -> DataFrame:
-    """Per score and class found there: the other class's rows below it, ties counting half.
+def _visits(rows: DataFrame) -> DataFrame:
+    is_changed, is_before = F.col("before") != F.col("after"), F.col("is_before")
+    visits = rows.withColumn("is_before", F.explode(F.when(is_changed, F.lit([True, False])).otherwise(F.lit([True]))))
+    score = F.when(is_before, F.col("before")).otherwise(F.col("after"))
+    return visits.withColumns({"is_after": ~(is_before & is_changed), "score": score})
 
-    ``n`` rows kept the score, and ``needed`` says whether a changed row will look it up.
-    """
-    keys = [*by, RANGE]
-    ranged = with_range(counts, "score", cuts)
-    across, within = Window.partitionBy(*by).orderBy(RANGE), Window.partitionBy(*keys).orderBy("score")
-    offsets = (
-        ranged.groupBy(*keys)
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        .select(*keys, *(sum_before(name, across).alias(f"offset_{name}") for name in _COUNTS))
-    )
-    placed = ranged.withColumns({f"lower_{name}": sum_before(name, within) for name in _COUNTS}).join(offsets, keys)
 
-    def below(name: str) -> Column:
-        return F.col(f"offset_{name}") + F.col(f"lower_{name}") + F.col(name) / 2
-
-    entries = [
-        F.struct(
-            F.lit(label).alias("label"),
-            F.col(f"kept_{label}").alias("n"),
-            (F.greatest(f"before_{label}", f"after_{label}") > F.col(f"kept_{label}")).alias("needed"),
-            *(below(f"{side}_{other}").alias(f"below_{side}") for side in _SIDES),
-        )
-        for label, other in _OTHER_CLASS.items()
-    ]
-    return placed.select(*by, "score", F.inline(F.array(*entries))).where("n > 0 OR needed")
+def _bundles(visits: DataFrame) -> DataFrame:
+    """Bundles of ``n`` rows whose count shifts equally, with their summed counts under each score."""
+    is_changed = F.col("before") != F.col("after")
+    scores = [F.when(is_changed, F.col(side)).alias(side) for side in _SIDES]
+    shift = F.when(~is_changed, F.col("below_after") - F.col("below_before")).alias("shift")
+    n_under = {side: F.when(F.col(f"is_{side}"), F.col("n")) for side in _SIDES}
+    return visits.groupBy("segment", "label", *scores, shift).agg(
+        F.sum(n_under["before"]).alias("n"),
+        *(F.sum(n * F.col(f"below_{side}")).alias(f"wins_{side}") for side, n in n_under.items()),
+    )

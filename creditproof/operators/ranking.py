@@ -26,7 +26,7 @@ from creditproof.sources.workspace import materialize
 RANGE = "value_range"
 
 _RANGES_PER_TASK = 8
-_FEWEST_RANGES, _MOST_RANGES = 256, 8192
+_FEWEST_RANGES, _MOST_RANGES = 1024, 8192
 
 
 def balanced_cuts(rows: DataFrame, value: str, min_rows: int = 1) -> list[float]:
@@ -54,19 +54,39 @@ def double_array(values: Sequence[float | None]) -> Column:
 
 
 def with_range(rows: DataFrame, value: str, cuts: Sequence[float], name: str = RANGE) -> DataFrame:
-    """Add the number of ``cuts`` at or below each row's value; null for a null value."""
-    # Bucketizer needs at least one cut and tells -0.0 from 0.0; adding 0.0 removes that sign.
-    splits = sorted({-math.inf, *(cut + 0.0 for cut in cuts or [0.0]), math.inf})
+    """Add the number of distinct ``cuts`` at or below each row's finite value; null for a null value."""
+    if not cuts:
+        return rows.withColumn(name, F.when(F.col(value).isNotNull(), 0))
+    # Bucketizer tells -0.0 from 0.0; adding 0.0 removes that sign.
+    splits = sorted({-math.inf, *(cut + 0.0 for cut in cuts), math.inf})
     bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket", handleInvalid="keep")
     bucketed = bucketizer.transform(rows.withColumn("_value", F.col(value) + 0.0))
     return bucketed.withColumn(name, F.col("_bucket").cast("int")).drop("_value", "_bucket")
 
 
+def with_isolating_range(rows: DataFrame, value: str, cuts: Sequence[float], name: str = RANGE) -> DataFrame:
+    """Like :func:`with_range`, but each cut is a range of its own, marked by ``is_single_value``.
+
+    A frequent value is always among the :func:`balanced_cuts`, so all the other ranges hold few rows.
+    """
+    splits = sorted({*cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
+    singles = set(cuts)
+    single_value = F.get(double_array([None, *(split if split in singles else None for split in splits)]), name)
+    return with_range(rows, value, splits, name).withColumn("is_single_value", single_value.isNotNull())
+
+
 def sum_before(column: Column | str, ordered: WindowSpec) -> Column:
     """The sum of a column over the earlier rows of a window; 0 if there are none."""
     return F.coalesce(F.sum(column).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
+def sum_below(column: Column | str, ordered: WindowSpec, tie_weight: float) -> Column:
+    """The sum of a column over the rows of a window that sort lower, plus a share of those that tie."""
+    up_to = F.sum(column).over(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    tied = F.sum(column).over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
+    return up_to - (1 - tie_weight) * tied
+
+
 def sorted_runs(
     rows: DataFrame,
     value: str,

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditproof.analysis.exposure import CCF_COLUMNS, EAD_COLUMNS, drawdown_accuracy
+from creditproof.analysis.exposure import CCF_COLUMNS, EAD_COLUMNS, could_draw, drawdown_accuracy
 from creditproof.analysis.populations import select_roles
 from creditproof.config import STANDARD_POLICY, STANDARD_ROLES, ColumnRoles, Policy
 from creditproof.operators.scopes import OVERALL
-from creditproof.plans.findings import Check, ModuleResult, compute_tables
+from creditproof.plans.findings import Check, ModuleResult
+from creditproof.sources.workspace import cached, materialize
 
 _ROLES = ("default_12m", "credit_limit", "current_drawn", "predicted_ccf", "ead_at_default")
 
@@ -25,12 +26,9 @@ def assess_exposure(
     table: DataFrame, roles: ColumnRoles = STANDARD_ROLES, policy: Policy = STANDARD_POLICY
 ) -> ModuleResult:
     """Run the CCF and EAD tests. The overview has one OVERALL row and one SEGMENT row per segment."""
-    rows = select_roles(table, roles, *_ROLES)
-    overall, segments = compute_tables(
-        table.sparkSession,
-        overall=lambda: drawdown_accuracy(rows, [], policy),
-        segments=lambda: drawdown_accuracy(rows, ["segment"], policy),
-    ).values()
+    with cached(select_roles(table, roles, *_ROLES).where(could_draw())) as defaults:
+        overall = materialize(drawdown_accuracy(defaults, [], policy))
+        segments = materialize(drawdown_accuracy(defaults, ["segment"], policy))
     tables = {
         "ccf_accuracy": overall.select(*CCF_COLUMNS),
         "ccf_by_segment": segments.select("segment", *CCF_COLUMNS),

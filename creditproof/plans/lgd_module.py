@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditproof.analysis import lgd
-from creditproof.analysis.populations import select_roles
+from creditproof.analysis.populations import resolved_defaults, select_roles
 from creditproof.config import STANDARD_POLICY, STANDARD_ROLES, ColumnRoles, Policy
 from creditproof.operators.rows import union_all
 from creditproof.operators.scopes import OVERALL
 from creditproof.plans.findings import Check, ModuleResult, compute_tables
+from creditproof.sources.workspace import cached, materialize
 
 _ROLES = ("obs_date", "default_12m", "predicted_lgd", "realized_lgd", "recovery_months")
 
@@ -24,15 +25,16 @@ _ACCURACY = Check(
 
 def assess_lgd(table: DataFrame, roles: ColumnRoles = STANDARD_ROLES, policy: Policy = STANDARD_POLICY) -> ModuleResult:
     """Run the LGD tests. The overview stacks the five result tables by ``sheet`` and ``label``."""
-    rows = select_roles(table, roles, *_ROLES)
-    tables = compute_tables(
-        table.sparkSession,
-        lgd_accuracy_overall=lambda: lgd.lgd_accuracy(rows, policy),
-        lgd_accuracy_by_segment=lambda: lgd.lgd_by_segment(rows),
-        lgd_backtest_horizon=lambda: lgd.lgd_by_horizon(rows),
-        lgd_by_year=lambda: lgd.lgd_by_year(rows),
-    )
-    overall = tables["lgd_accuracy_overall"]
+    # Defaults are a small part of the portfolio. The first table picks them out, and the others reuse them.
+    with cached(resolved_defaults(select_roles(table, roles, *_ROLES))) as defaults:
+        overall = materialize(lgd.lgd_accuracy(defaults, policy))
+        tables = compute_tables(
+            table.sparkSession,
+            lgd_accuracy_by_segment=lambda: lgd.lgd_by_segment(defaults),
+            lgd_backtest_horizon=lambda: lgd.lgd_by_horizon(defaults),
+            lgd_by_year=lambda: lgd.lgd_by_year(defaults),
+        )
+    tables["lgd_accuracy_overall"] = overall.drop("avg_months")
     tables["lgd_stress_test"] = lgd.lgd_stress_test(overall, policy)
     overview = union_all(
         _section("Overall", overall, F.lit(OVERALL), F.col("rag_status")),

@@ -12,10 +12,11 @@ from creditproof.analysis.restatements import SNAPSHOT_KEY, VERSION_ORDER
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.labels import tidy_label
 from creditproof.functions.numeric import finite
+from creditproof.operators.joins import lookup_join
 from creditproof.operators.rows import repeat_rows, union_all
 from creditproof.sources.extract import FIELDS, OK, parse_lines
 from creditproof.sources.tables import write_table, write_tables
-from creditproof.sources.workspace import cached
+from creditproof.sources.workspace import cached, materialize
 
 _LABELS = ("segment", "industry", "region")
 
@@ -46,30 +47,34 @@ def clean_portfolio(portfolio: DataFrame, out_dir: str, policy: Policy = STANDAR
     """Store the latest version of each snapshot, tidied, as table ``clean_portfolio``, and return it.
 
     Every other input row goes to ``portfolio_quarantine`` as NO_DATE, REPEAT or SUPERSEDED, so that the
-    two tables together have exactly as many rows as the input.
+    two tables together have exactly as many rows as the input. Most snapshots are delivered only once.
+    They are told apart on their keys alone, and only the others are compared with each other.
     """
     is_dated, is_kept = F.col("obs_date").isNotNull(), F.col("n_versions").isNotNull()
-    with cached(_distinct_records(portfolio.where(is_dated))) as records:
+    dated = portfolio.where(is_dated)
+    contested = materialize(dated.groupBy(*SNAPSHOT_KEY).count().where("count > 1").drop("count"))
+    undisputed = lookup_join(dated, contested, SNAPSHOT_KEY, "left_anti").withColumn("n_versions", F.lit(1))
+    with cached(_count_repeats(lookup_join(dated, contested, SNAPSHOT_KEY, "left_semi"))) as records:
+        versions = _mark_latest(records.drop("n_repeats"))
         set_aside = {
             "NO_DATE": portfolio.where(~is_dated),
             "REPEAT": repeat_rows(records, "n_repeats"),
-            "SUPERSEDED": records.where(~is_kept),
+            "SUPERSEDED": versions.where(~is_kept),
         }
         reasoned = [rows.select(*portfolio.columns, F.lit(why).alias("reason")) for why, rows in set_aside.items()]
         tables = {
-            "clean_portfolio": _tidied(records.where(is_kept).select(*portfolio.columns, "n_versions"), policy),
+            "clean_portfolio": _tidied(union_all(undisputed, versions.where(is_kept)), policy),
             "portfolio_quarantine": union_all(*reasoned),
         }
         return write_tables(tables, out_dir)["clean_portfolio"]
 
 
-def _distinct_records(rows: DataFrame) -> DataFrame:
-    """Each record once, with its ``n_repeats`` and, if it is its snapshot's latest, ``n_versions``.
+def _count_repeats(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("n_repeats"))
 
-    The versions are compared on their keys alone, so the full rows are shuffled only once.
-    """
-    content = [F.first(name).alias(name) for name in rows.columns if name != "record_id"]
-    records = rows.groupBy("record_id").agg(*content, (F.count("*") - 1).alias("n_repeats"))
+
+def _mark_latest(records: DataFrame) -> DataFrame:
+    """Add ``n_versions`` to the latest record of each snapshot; it is null for the others."""
     latest = records.groupBy(*SNAPSHOT_KEY).agg(
         F.max_by("record_id", F.struct(*VERSION_ORDER)).alias("record_id"), F.count("*").alias("n_versions")
     )

@@ -19,7 +19,7 @@ from creditproof.plans.lgd_module import assess_lgd
 from creditproof.plans.pd_module import assess_pd
 from creditproof.plans.quality_module import assess_quality
 from creditproof.session import in_parallel
-from creditproof.sources.report import write_report
+from creditproof.sources.report import Report
 from creditproof.sources.tables import read_mapped_portfolio, write_tables
 from creditproof.sources.workspace import materialize
 
@@ -51,6 +51,7 @@ def run_validation(
     module: str = ALL_MODULES,
     roles: ColumnRoles = STANDARD_ROLES,
     policy: Policy = STANDARD_POLICY,
+    sheet_format: str = "parquet",
 ) -> ValidationRun:
     """Validate the Parquet portfolio at ``input_path`` as of a date and write the report to ``out_dir``.
 
@@ -62,13 +63,12 @@ def run_validation(
             raise ValueError(f"The {purpose} of the validation is not set")
     if module not in (*MODULES, ALL_MODULES):
         raise ValueError(f"Unknown module {module!r}; choose one of {', '.join(MODULES)} or {ALL_MODULES}")
+    report = Report(spark, out_dir, sheet_format)
 
     tables = assess(read_mapped_portfolio(spark, str(input_path), roles), as_of, module, roles, policy)
-    delivered = {name: tables[name] for name in _DELIVERED_TABLES if name in tables}
-    write_tables(delivered, out_dir)
-    manifest = write_report(spark, tables, out_dir)
     announce(tables["findings"])
-    return ValidationRun(tables, manifest)
+    write_tables({name: tables[name] for name in _DELIVERED_TABLES if name in tables}, out_dir)
+    return ValidationRun(tables, report.write(tables))
 
 
 def assess(

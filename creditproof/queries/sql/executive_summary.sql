@@ -8,5 +8,6 @@ SELECT 'LGD Bias', bias, rag_status FROM {{lgd_accuracy_overall}}
 UNION ALL
 SELECT 'EAD Ratio', ead_ratio, NULL FROM {{ead_accuracy}}
 UNION ALL
-SELECT 'Findings', count(*), coalesce(arg_max(rag_status, list_position(['GREEN', 'AMBER', 'RED'], rag_status)), 'GREEN')
+SELECT 'Findings', count(*),
+    coalesce(arg_max(rag_status, list_position(['GREEN', 'AMBER', 'RED'], rag_status)), 'GREEN')
 FROM {{run_full_validation}}

@@ -3,7 +3,8 @@ WITH defaults AS (
     FROM {{_scoped}}
     WHERE default_12m = 1 AND p IS NOT NULL AND r IS NOT NULL
 ), pairs AS (
-    SELECT a.segment, sign(a.p - b.p) AS agreement FROM defaults a JOIN defaults b ON a.segment = b.segment AND a.r > b.r
+    SELECT a.segment, sign(a.p - b.p) AS agreement
+    FROM defaults a JOIN defaults b ON a.segment = b.segment AND a.r > b.r
 ), sizes AS (
     SELECT segment, count(r) AS n_defaults FROM defaults FULL JOIN {{_overall}} USING (segment) GROUP BY segment
 )

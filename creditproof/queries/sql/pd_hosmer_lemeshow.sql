@@ -1,5 +1,6 @@
 WITH ranked AS (
-    SELECT *, floor(5 * (rank() OVER by_pd + count(*) OVER by_pd) / (count(*) OVER (PARTITION BY segment) + 1)) AS decile
+    SELECT *,
+        floor(5 * (rank() OVER by_pd + count(*) OVER by_pd) / (count(*) OVER (PARTITION BY segment) + 1)) AS decile
     FROM {{_scoped}}
     WHERE predicted_pd > 0 AND predicted_pd < 1 AND default_12m IN (0, 1)
     WINDOW by_pd AS (PARTITION BY segment ORDER BY predicted_pd)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,20 +68,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The status is the first that applies of FIELD_COUNT, BAD_VALUE, MISSING_KEY and OK. No line can make
     the job fail.
     """
-    texts = {name: F.col(f"_{name}") for name in FIELDS}
-    parts = {f"_{name}": F.trim(F.get("_parts", position)) for position, name in enumerate(FIELDS)}
-    unreadable = reduce(or_, (text.isNotNull() & F.col(name).isNull() for name, text in texts.items()))
+    texts = F.transform(F.split("line_text", r"\|"), lambda part: F.when(~F.trim(part).isin(*_MISSING), F.trim(part)))
+    n_read = sum(F.col(name).isNotNull().cast("int") for name in FIELDS)
     status = (
-        F.when(F.array_size("_parts") != len(FIELDS), "FIELD_COUNT")
-        .when(unreadable, "BAD_VALUE")
+        F.when(F.array_size("_texts") != len(FIELDS), "FIELD_COUNT")
+        .when(n_read < F.col("_n_filled"), "BAD_VALUE")
         .when(F.col("customer_id").isNull() | F.col("obs_date").isNull(), "MISSING_KEY")
         .otherwise(OK)
     )
     return (
         lines.where((F.col("line_no") != _HEADER_LINE) & (F.trim("line_text") != ""))
-        .withColumn("_parts", F.split("line_text", r"\|"))
-        .withColumns(parts)
-        .withColumns({name: F.when(~F.col(name).isin(*_MISSING), F.col(name)) for name in parts})
-        .withColumns({name: read(texts[name]) for name, read in FIELDS.items()})
+        .withColumn("_texts", texts)
+        .withColumn("_n_filled", F.array_size(F.array_compact("_texts")))
+        .withColumns({name: read(F.get("_texts", i)) for i, (name, read) in enumerate(FIELDS.items())})
         .select(*lines.columns, status.alias("status"), *FIELDS)
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -19,10 +20,21 @@ log = logging.getLogger(__name__)
 
 EXPORTED, EMPTY, MISSING = "EXPORTED", "EMPTY", "MISSING"
 
+# The file formats of a sheet. CSV is for spreadsheets; its options keep padded and empty labels intact.
+FORMATS = {
+    "parquet": {},
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "multiLine": True,
+        "nullValue": "#N/A",
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+}
+
 _MANIFEST = "manifest"
-_MANIFEST_SCHEMA = pa.schema(
-    {"report_group": pa.string(), "sheet": pa.string(), "n_rows": pa.int64(), "status": pa.string()}
-)
+_MANIFEST_SCHEMA = "report_group string, sheet string, n_rows bigint, status string, columns string"
 
 
 class Sheet(NamedTuple):
@@ -55,35 +67,49 @@ SHEETS = (
 )
 
 
-def write_report(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
-    """Export the result ``tables`` to their sheets and return the manifest, which is stored last.
-
-    A sheet whose table is absent (MISSING) or has no rows (EMPTY) is skipped with a warning. The tables
-    are counted before they are written, so they should be materialized.
-    """
-    exports = [partial(_export, sheet, tables.get(sheet.table), out_dir) for sheet in SHEETS]
-    entries = [dict(zip(_MANIFEST_SCHEMA.names, entry)) for entry in in_parallel(spark, exports)]
-    manifest = spark.createDataFrame(pa.Table.from_pylist(entries, _MANIFEST_SCHEMA))
-    return write_table(manifest.coalesce(1), out_dir, _MANIFEST)
-
-
-def read_sheet(spark: SparkSession, out_dir: str, group: str, name: str) -> DataFrame:
-    """A sheet of the folder's latest report. One that only an earlier run exported raises ``LookupError``."""
-    manifest = spark.read.parquet(table_path(out_dir, _MANIFEST))
-    entry = manifest.where((F.col("report_group") == group) & (F.col("sheet") == name)).first()
-    if entry is None or entry.status != EXPORTED:
-        raise LookupError(f"The latest report in {out_dir} has no sheet {group}/{name}")
-    return spark.read.parquet(table_path(f"{out_dir}/{group}", name))
-
-
-def _export(sheet: Sheet, rows: DataFrame | None, out_dir: str) -> tuple[str, str, int | None, str]:
-    if rows is None:
-        log.warning("Skipping sheet %s/%s: its module did not run", sheet.group, sheet.name)
-        return sheet.group, sheet.name, None, MISSING
-    folder, n_rows = f"{out_dir}/{sheet.group}", rows.count()
-    if not n_rows:
-        log.warning("Skipping sheet %s/%s: it has no rows", sheet.group, sheet.name)
-    # An earlier copy of a sheet that is now empty is emptied too, or its rows would pass for current.
-    if n_rows or exists(rows.sparkSession, table_path(folder, sheet.name)):
-        write_table(rows, folder, sheet.name)
-    return sheet.group, sheet.name, n_rows, EXPORTED if n_rows else EMPTY
+@dataclass(frozen=True)
+class Report:
+    """The report in ``folder``, with its sheets in one of the ``FORMATS``."""
+
+    spark: SparkSession
+    folder: str
+    file_format: str = "parquet"
+
+    def __post_init__(self) -> None:
+        if self.file_format not in FORMATS:
+            raise ValueError(f"Unknown format {self.file_format!r}; choose one of {', '.join(FORMATS)}")
+
+    def write(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """Export the result ``tables`` to their sheets and return the manifest, which is stored last.
+
+        A sheet whose table is absent (MISSING) or has no rows (EMPTY) is skipped with a warning. The
+        tables are counted before they are written, so they should be materialized.
+        """
+        entries = in_parallel(self.spark, [partial(self._export, sheet, tables.get(sheet.table)) for sheet in SHEETS])
+        manifest = self.spark.createDataFrame(pa.Table.from_pylist(entries), _MANIFEST_SCHEMA)
+        return write_table(manifest.coalesce(1), self.folder, _MANIFEST).drop("columns")
+
+    def read(self, group: str, name: str) -> DataFrame:
+        """A sheet of the latest run. One that only an earlier run exported raises ``LookupError``."""
+        manifest = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(table_path(self.folder, _MANIFEST))
+        entry = manifest.where((F.col("report_group") == group) & (F.col("sheet") == name)).first()
+        if entry is None or entry.status != EXPORTED:
+            raise LookupError(f"The latest report in {self.folder} has no sheet {group}/{name}")
+        reader = self.spark.read.schema(entry.columns).options(**FORMATS[self.file_format])
+        return reader.load(self._path(group, name), self.file_format)
+
+    def _export(self, sheet: Sheet, rows: DataFrame | None) -> dict[str, object]:
+        entry = {"report_group": sheet.group, "sheet": sheet.name}
+        if rows is None:
+            log.warning("Skipping sheet %s/%s: its module did not run", sheet.group, sheet.name)
+            return entry | {"n_rows": None, "status": MISSING, "columns": None}
+        path, n_rows = self._path(sheet.group, sheet.name), rows.count()
+        if not n_rows:
+            log.warning("Skipping sheet %s/%s: it has no rows", sheet.group, sheet.name)
+        # An earlier copy of a sheet that is now empty is emptied too, or its rows would pass for current.
+        if n_rows or exists(self.spark, path):
+            rows.write.options(**FORMATS[self.file_format]).save(path, self.file_format, mode="overwrite")
+        return entry | {"n_rows": n_rows, "status": EXPORTED if n_rows else EMPTY, "columns": rows.schema.toDDL()}
+
+    def _path(self, group: str, name: str) -> str:
+        return f"{self.folder}/{group}/{name}.{self.file_format}"

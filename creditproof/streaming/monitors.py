@@ -102,9 +102,10 @@ def monitor_stability(
     """
     baseline = _frozen_baseline(history, folder, policy)
     index = stability.stability_index(double_array(baseline.shares), stability.bin_shares("counts", policy))
+    edges, has_base = double_array(baseline.edges), F.lit(baseline.n_obs >= policy.min_base_records)
     months = (
-        snapshots.where(stability.from_year(policy.base_year + 1) & F.lit(baseline.n_obs >= policy.min_base_records))
-        .select(F.trunc("obs_date", "month").alias("obs_month"), stability.score_bin(double_array(baseline.edges), policy))
+        snapshots.where(stability.from_year(policy.base_year + 1) & has_base)
+        .select(F.trunc("obs_date", "month").alias("obs_month"), stability.score_bin(edges, policy))
         .groupBy("obs_month")
         .agg(stability.bin_counts(policy).alias("counts"))
         .select("obs_month", stability.total_of("counts").alias("n_obs"), index.alias("psi"))

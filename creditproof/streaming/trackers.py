@@ -29,7 +29,7 @@ _MATCHES_SCHEMA = """default_id bigint, record_id bigint, facility_id bigint, ob
 
 
 def facility_ratings(n_parts: int = 16, policy: Policy = STANDARD_POLICY) -> KeyedTable:
-    """The table of current ratings. It also keeps what is needed to judge late versions of two snapshots.
+    """The table of current ratings. It keeps the version of both snapshots, to weigh late rows against.
 
     ``n_parts`` must stay the same for the life of the table.
     """
@@ -65,9 +65,8 @@ def _current_ratings(snapshots: DataFrame, policy: Policy) -> DataFrame:
         .where("recency <= 2")
         .withColumns({kept: F.lead(name).over(newest_first) for name, kept in _PREVIOUS.items()})
         .where("recency = 1")
-        .withColumns(
-            {"predicted_pd": finite("predicted_pd"), "downgraded": (both_valid & (grade > previous_grade)).eqNullSafe(True)}
-        )
+        .withColumn("predicted_pd", finite("predicted_pd"))
+        .withColumn("downgraded", (both_valid & (grade > previous_grade)).eqNullSafe(True))
         .drop("recency")
     )
 

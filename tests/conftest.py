@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from creditproof.operators import joins
 from creditproof.session import build_session
 from tests.tables import awkward_tables, write_tables
 
@@ -30,6 +31,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """The sample bank of about 180,000 snapshots, which has enough defaults to train loss models on."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small tables full of nulls, NaN, ties, copies and hot keys."""
@@ -40,3 +47,18 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Every table, without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_tables(), ()))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The sample, awkward and empty tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def without_broadcasts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Make every table count as too large to broadcast, as it may be on a real cluster."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

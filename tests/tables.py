@@ -84,7 +84,8 @@ class _Dice(random.Random):
 @cache
 def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
     dice = _Dice(seed)
-    segments, metrics = ["RETAIL", "SME", "OVERALL", "NO_DEFAULTS", "UNUSED"], ["AUC", "PD_BIAS", "LGD_BIAS", "CCF_BIAS"]
+    segments = ["RETAIL", "SME", "OVERALL", "NO_DEFAULTS", "UNUSED"]
+    metrics = ["AUC", "PD_BIAS", "LGD_BIAS", "CCF_BIAS"]
     return {
         "raw_portfolio": dice.with_copies([_snapshot(dice, i) for i in range(2400)]),
         "portfolio_extract": [_extract_line(dice, i) for i in range(600)],
