@@ -15,11 +15,14 @@ COST_TYPE = "COST"
 _DAYS_PER_YEAR = 365
 
 
-def money_movements(cashflows: DataFrame) -> DataFrame:
-    """The bookings that moved a known amount for a known case; write-offs move no money."""
+def money_movements(cashflows: DataFrame, *extra: Column) -> DataFrame:
+    """The bookings that moved a known amount for a known case, with any ``extra`` columns.
+
+    Write-offs move no money.
+    """
     moves_money = F.col("flow_type").isin(*RECOVERY_TYPES, COST_TYPE) & is_finite("amount")
     return cashflows.where(moves_money & F.col("default_id").isNotNull()).select(
-        "cashflow_id", "default_id", "value_date", (F.col("flow_type") == COST_TYPE).alias("is_cost"), "amount"
+        "cashflow_id", "default_id", "value_date", (F.col("flow_type") == COST_TYPE).alias("is_cost"), "amount", *extra
     )
 
 

@@ -151,9 +151,3 @@ def cross_tabulate(
     occupied = np.nonzero(counts.any(axis=-1))
     keys = [*np.array(pairs)[occupied[0]].T, *occupied[1:]]
     yield pa.record_batch([*(key.astype(np.int32) for key in keys), *counts[occupied].T], names=list(names))
-
-
-def drop_copies_in_batch(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Keep one row per key in each Arrow batch."""
-    for batch in batches:
-        yield batch.take(np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)[1])

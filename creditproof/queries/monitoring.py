@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditproof.sources.tables import read_portfolio, read_table, stream_table
 from creditproof.sources.workspace import output_folder
-from creditproof.streaming import monitors, trackers
+from creditproof.streaming import matching, monitors, trackers
 
 
 def stream_calibration_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly calibration by segment, kept current as snapshots arrive."""
     folder = output_folder(spark, out_dir)
     monitors.monitor_calibration(_snapshots(spark, data_dir), folder).awaitTermination()
-    return monitors.MONTHLY_CALIBRATION.read(spark, folder)
+    return monitors.MONTHLY_CALIBRATION.read(spark, folder).drop("n_flags", "n_pds", "pd_sum")
 
 
 def stream_dq_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -27,7 +27,7 @@ def stream_psi_monitor(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Each month's score drift from the frozen base year."""
     folder, history = output_folder(spark, out_dir), read_portfolio(spark, data_dir)
     monitors.monitor_stability(_snapshots(spark, data_dir), history, folder).awaitTermination()
-    return monitors.MONTHLY_STABILITY.read(spark, folder)
+    return monitors.MONTHLY_STABILITY.read(spark, folder).drop("bin_counts")
 
 
 def stream_facility_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,14 +35,14 @@ def stream_facility_state(spark: SparkSession, data_dir: str, out_dir: str | Non
     folder = output_folder(spark, out_dir)
     trackers.track_ratings(_snapshots(spark, data_dir), folder).awaitTermination()
     ratings = trackers.facility_ratings().read(spark, folder)
-    return ratings.drop("loaded_at", "previous_loaded_at", "previous_record_id")
+    return ratings.drop("previous_pd", "loaded_at", "previous_loaded_at", "previous_record_id")
 
 
 def stream_default_matching(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each reported default paired with the estimates made for its facility in the year before."""
     folder, defaults = output_folder(spark, out_dir), stream_table(spark, data_dir, "default_register")
-    trackers.match_defaults(_snapshots(spark, data_dir), defaults, folder).awaitTermination()
-    return trackers.read_matches(spark, folder)
+    matching.match_defaults(_snapshots(spark, data_dir), defaults, folder).awaitTermination()
+    return matching.read_matches(spark, folder)
 
 
 def stream_workout_tracker(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

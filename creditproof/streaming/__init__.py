@@ -1,6 +1,9 @@
 """Structured Streaming jobs that keep a stored table current as deliveries arrive.
 
 Each job takes its input streams and a folder, in which it keeps its table and its checkpoint. Started
-again with the same folder, it resumes without losing or doubling a row. Deliveries may be any time late,
-so no watermark is set and the state is kept in RocksDB, where it may outgrow memory.
+again with the same folder, it resumes without losing or doubling a row.
+
+Deliveries may be any time late, so no watermark could ever let a job forget a record. What a job has to
+remember therefore lies in Parquet tables, not in a state store: they are joined in bulk, are read only
+where a batch can concern them, and are not tied to the number of partitions that the job began with.
 """

@@ -1,26 +1,30 @@
-"""Calibration, data quality and score drift, kept current between two validations."""
+"""Calibration, data quality and score drift, kept current between two validations.
+
+Each table holds the counts and sums behind its figures, so that a batch only has to be added to them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditproof.analysis import stability
-from creditproof.analysis.calibration import calibration_by
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.grading import FAIL, PASS, WARNING, rag_at_most, rag_of_bias
 from creditproof.functions.numeric import finite, percent
 from creditproof.operators.ranking import double_array
 from creditproof.sources.tables import table_path, write_table
 from creditproof.sources.workspace import exists
-from creditproof.streaming.runtime import checkpoint_path, once_per_key
+from creditproof.streaming.runtime import checkpoint_path
 from creditproof.streaming.upsert import KeyedTable
 
 MONTHLY_CALIBRATION = KeyedTable(
     "monthly_calibration",
     """segment string, obs_month date, n_obs bigint, n_defaults bigint, predicted_pd_pct double,
-    observed_dr_pct double, bias_pct double, rag_status string""",
+    observed_dr_pct double, bias_pct double, rag_status string, n_flags bigint, n_pds bigint, pd_sum double""",
     key=("segment", "obs_month"),
     partition="year(obs_month)",
 )
@@ -33,7 +37,7 @@ DAILY_QUALITY = KeyedTable(
 )
 MONTHLY_STABILITY = KeyedTable(
     "monthly_stability",
-    "obs_month date, n_obs bigint, psi double, rag_status string",
+    "obs_month date, n_obs bigint, psi double, rag_status string, bin_counts array<bigint>",
     key=("obs_month",),
     partition="year(obs_month)",
 )
@@ -45,48 +49,72 @@ def monitor_calibration(
     snapshots: DataFrame, folder: str, interval: str | None = None, policy: Policy = STANDARD_POLICY
 ) -> StreamingQuery:
     """Keep ``MONTHLY_CALIBRATION`` current. Each record counts once, and a late one revises its month."""
+    table = MONTHLY_CALIBRATION
     records = snapshots.dropna(subset="obs_date").select(
-        "record_id", "segment", F.trunc("obs_date", "month").alias("obs_month"), "predicted_pd", "default_12m"
+        "record_id", _load_date(), "segment", _obs_month(), finite("predicted_pd").alias("pd"), "default_12m"
     )
-    months = calibration_by(once_per_key(records, "record_id"), MONTHLY_CALIBRATION.key)
-    graded = months.withColumn("rag_status", rag_of_bias("bias_pct", policy.pd_bias))
-    return MONTHLY_CALIBRATION.follow(graded, folder, interval)
+    seen = table.ledger(records, folder)
+    totals = {
+        "n_obs": F.count("*"),
+        "n_defaults": F.sum("default_12m"),
+        "n_flags": F.count("default_12m"),
+        "n_pds": F.count("pd"),
+        "pd_sum": F.sum("pd"),
+    }
+
+    def entries(batch: DataFrame, batch_id: int) -> DataFrame:
+        unseen = seen.admit(batch, batch_id, ["record_id"], "load_date")
+        return unseen.groupBy(*table.key).agg(*(total.alias(name) for name, total in totals.items()))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return (
+            _add_up(rows, table, totals)
+            .withColumn("predicted_pd_pct", 100 * F.try_divide("pd_sum", "n_pds"))
+            .withColumn("observed_dr_pct", 100 * F.try_divide("n_defaults", "n_flags"))
+            .withColumn("bias_pct", F.col("observed_dr_pct") - F.col("predicted_pd_pct"))
+            .withColumn("rag_status", rag_of_bias("bias_pct", policy.pd_bias))
+        )
+
+    return table.maintain(records, folder, interval, entries, merge)
 
 
 def monitor_quality(
     snapshots: DataFrame, folder: str, interval: str | None = None, policy: Policy = STANDARD_POLICY
 ) -> StreamingQuery:
     """Keep ``DAILY_QUALITY`` current: each feed's repeats, missing or impossible PDs and late rows per day."""
-    key, pd = DAILY_QUALITY.key, finite("predicted_pd")
-    rows = snapshots.withColumn("load_date", F.col("loaded_at").cast("date"))
-    # A stream cannot count distinct values, so each record's first arrival enters the count as an extra row.
-    arrivals = once_per_key(rows.select(*key, "record_id"), "record_id").select(*key)
-    deliveries = rows.select(
-        *key,
-        F.lit(True).alias("is_delivery"),
-        pd.isNull().alias("is_missing"),
-        (~pd.between(*policy.pd_bounds)).alias("is_out_of_range"),
-        (F.datediff("load_date", "obs_date") > policy.late_after_days).alias("is_late"),
-    )
-    days = (
-        deliveries.unionByName(arrivals, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(
-            F.count("is_delivery").alias("n_rows"),
-            (F.count("is_delivery") - F.count_if(F.col("is_delivery").isNull())).alias("n_repeats"),
-            F.count_if("is_missing").alias("n_missing_pd"),
-            F.count_if("is_out_of_range").alias("n_out_of_range"),
-            F.count_if("is_late").alias("n_late"),
-        )
-    )
+    table, pd = DAILY_QUALITY, finite("predicted_pd")
+    deliveries = snapshots.select("record_id", "source_system", _load_date(), "obs_date", "predicted_pd")
+    identity = ["record_id", *table.key]
+    seen = table.ledger(deliveries.select(*identity), folder)
+    totals = {
+        "n_rows": F.count("*"),
+        "n_repeats": F.count("*"),
+        "n_missing_pd": F.count_if(pd.isNull()),
+        "n_out_of_range": F.count_if(~pd.between(*policy.pd_bounds)),
+        "n_late": F.count_if(F.datediff("load_date", "obs_date") > policy.late_after_days),
+    }
+
+    def entries(batch: DataFrame, batch_id: int) -> DataFrame:
+        # Every row is booked as a repeat, and each record's first arrival takes one back.
+        rows = batch.groupBy(*table.key).agg(*(total.alias(name) for name, total in totals.items()))
+        unseen = seen.admit(batch.select(*identity), batch_id, ["record_id"], "load_date")
+        firsts = unseen.groupBy(*table.key).agg((-F.count("*")).alias("n_repeats"))
+        return rows.unionByName(firsts, allowMissingColumns=True)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return _add_up(rows, table, totals).withColumn("result", _delivery_result(policy))
+
+    return table.maintain(deliveries, folder, interval, entries, merge)
+
+
+def _delivery_result(policy: Policy) -> Column:
     repeated, missing = (percent(F.col(count), F.col("n_rows")) for count in ("n_repeats", "n_missing_pd"))
-    fails = (repeated > policy.duplicate_fail_pct) | (missing > policy.missing_fail_pct)
-    result = (
-        F.when((F.col("n_out_of_range") > 0) | fails, FAIL)
+    too_many = (repeated > policy.duplicate_fail_pct) | (missing > policy.missing_fail_pct)
+    return (
+        F.when((F.col("n_out_of_range") > 0) | too_many, FAIL)
         .when((repeated > 0) | (missing > policy.missing_warning_pct), WARNING)
         .otherwise(PASS)
     )
-    return DAILY_QUALITY.follow(days.withColumn("result", result), folder, interval)
 
 
 def monitor_stability(
@@ -101,17 +129,25 @@ def monitor_stability(
     The base is frozen when the job first starts. If it is too small, the table stays empty.
     """
     baseline = _frozen_baseline(history, folder, policy)
-    index = stability.stability_index(double_array(baseline.shares), stability.bin_shares("counts", policy))
-    edges, has_base = double_array(baseline.edges), F.lit(baseline.n_obs >= policy.min_base_records)
-    months = (
-        snapshots.where(stability.from_year(policy.base_year + 1) & has_base)
-        .select(F.trunc("obs_date", "month").alias("obs_month"), stability.score_bin(edges, policy))
-        .groupBy("obs_month")
-        .agg(stability.bin_counts(policy).alias("counts"))
-        .select("obs_month", stability.total_of("counts").alias("n_obs"), index.alias("psi"))
-        .withColumn("rag_status", rag_at_most(F.col("psi"), *policy.psi))
+    has_base = F.lit(baseline.n_obs >= policy.min_base_records)
+    binned = snapshots.where(stability.from_year(policy.base_year + 1) & has_base).select(
+        _obs_month(), stability.score_bin(double_array(baseline.edges), policy)
     )
-    return MONTHLY_STABILITY.follow(months, folder, interval)
+
+    def entries(batch: DataFrame, _batch_id: int) -> DataFrame:
+        return batch.groupBy("obs_month").agg(stability.bin_counts(policy).alias("bin_counts"))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        counts = F.array(*(F.sum(F.col("bin_counts")[i]) for i in range(len(baseline.shares))))
+        index = stability.stability_index(double_array(baseline.shares), stability.bin_shares("bin_counts", policy))
+        return (
+            rows.groupBy("obs_month")
+            .agg(counts.alias("bin_counts"))
+            .withColumns({"n_obs": stability.total_of("bin_counts"), "psi": index})
+            .withColumn("rag_status", rag_at_most(F.col("psi"), *policy.psi))
+        )
+
+    return MONTHLY_STABILITY.maintain(binned, folder, interval, entries, merge)
 
 
 def _frozen_baseline(history: DataFrame, folder: str, policy: Policy) -> Row:
@@ -125,3 +161,15 @@ def _frozen_baseline(history: DataFrame, folder: str, policy: Policy) -> Row:
         "n_obs", edges.alias("edges"), stability.bin_shares("counts", policy).alias("shares")
     )
     return write_table(baseline, folder, _BASELINE).first()
+
+
+def _add_up(rows: DataFrame, table: KeyedTable, columns: Iterable[str]) -> DataFrame:
+    return rows.groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in columns))
+
+
+def _obs_month() -> Column:
+    return F.trunc("obs_date", "month").alias("obs_month")
+
+
+def _load_date() -> Column:
+    return F.col("loaded_at").cast("date").alias("load_date")

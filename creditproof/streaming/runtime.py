@@ -1,53 +1,24 @@
-"""What the streaming jobs share: starting a query, and counting every record once."""
+"""Starting a streaming job."""
 
 from __future__ import annotations
 
-import threading
-from functools import partial
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from creditproof.operators.kernels import drop_copies_in_batch
-
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_settings_lock = threading.Lock()
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 
 def checkpoint_path(folder: str, name: str) -> str:
-    """Where the job that keeps table ``name`` in ``folder`` records its progress."""
+    """Where the job that keeps table ``name`` in ``folder`` records its progress and its state."""
     return f"{folder}/{name}.checkpoint"
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start a query that looks for input every ``interval``, or without one stops when it has caught up.
+def follow(
+    stream: DataFrame, take: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Hand each batch and its number to ``take``, every ``interval`` or, without one, until caught up.
 
-    A query copies the session's settings as it starts, so the state settings that the session does not
-    make itself are set for just that moment.
+    After a stop Spark repeats the last batch with the same number and rows, so ``take`` must be idempotent.
     """
-    triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _settings_lock:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, _STATE_SETTINGS[name])
-            return triggered.option("checkpointLocation", checkpoint).start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
-def thin_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Drop most copies of a heavily repeated record before the shuffle, so that they cannot swamp one task."""
-    return stream.mapInArrow(partial(drop_copies_in_batch, key=key), stream.schema)
-
-
-def once_per_key(stream: DataFrame, key: str) -> DataFrame:
-    """Each record of a stream once, however late and however often it comes again."""
-    return thin_copies(stream, key).dropDuplicates([key])
+    writer = stream.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

@@ -1,8 +1,13 @@
-"""Single facilities and defaults, followed as their records arrive."""
+"""Single facilities and defaults, followed as their records arrive.
+
+Their tables are split by a hash of the key into ``n_parts``, which must stay the same for a table's life.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,57 +15,40 @@ from creditproof.analysis.restatements import VERSION_ORDER, current_snapshots
 from creditproof.analysis.workout import money_movements, usable_exposure
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.numeric import finite
-from creditproof.sources.tables import table_path
-from creditproof.streaming.runtime import checkpoint_path, once_per_key, start, thin_copies
 from creditproof.streaming.upsert import KeyedTable
 
 # The columns of a facility's previous snapshot, by the snapshot column that each holds.
 _PREVIOUS = {
     "obs_date": "previous_date",
     "rating_grade": "previous_grade",
-    "loaded_at": "previous_loaded_at",
-    "record_id": "previous_record_id",
+    "predicted_pd": "previous_pd",
+    **{name: f"previous_{name}" for name in VERSION_ORDER},
 }
-_SNAPSHOT = ("facility_id", "obs_date", "rating_grade", "predicted_pd", *VERSION_ORDER)
-
-_MATCHES = "default_matches"
-_MATCHES_SCHEMA = """default_id bigint, record_id bigint, facility_id bigint, obs_date date, default_date date,
-    days_to_default int, rating_grade bigint, predicted_pd double"""
-
-
-def facility_ratings(n_parts: int = 16, policy: Policy = STANDARD_POLICY) -> KeyedTable:
-    """The table of current ratings. It keeps the version of both snapshots, to weigh late rows against.
 
-    ``n_parts`` must stay the same for the life of the table.
-    """
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = stored.join(changes, "facility_id", "left_anti")
-        rivals = stored.join(changes, "facility_id", "left_semi").unionByName(changes)
-        previous = rivals.select("facility_id", *(F.col(kept).alias(name) for name, kept in _PREVIOUS.items()))
-        snapshots = rivals.select(*_SNAPSHOT).unionByName(previous, allowMissingColumns=True)
-        return unchanged.unionByName(_current_ratings(snapshots, policy))
 
+def facility_ratings(n_parts: int = 16) -> KeyedTable:
+    """The table of current ratings. It keeps the version of both snapshots, to weigh late rows against."""
     schema = """facility_id bigint, obs_date date, record_id bigint, rating_grade bigint, predicted_pd double,
-        previous_date date, previous_grade bigint, downgraded boolean, loaded_at timestamp_ntz,
-        previous_loaded_at timestamp_ntz, previous_record_id bigint"""
-    return KeyedTable("facility_ratings", schema, ["facility_id"], f"pmod(hash(facility_id), {n_parts})", combine)
+        previous_date date, previous_grade bigint, downgraded boolean, previous_pd double,
+        loaded_at timestamp_ntz, previous_loaded_at timestamp_ntz, previous_record_id bigint"""
+    return KeyedTable("facility_ratings", schema, ["facility_id"], f"pmod(hash(facility_id), {n_parts})")
 
 
 def track_ratings(
     snapshots: DataFrame, folder: str, interval: str | None = None, n_parts: int = 16, policy: Policy = STANDARD_POLICY
 ) -> StreamingQuery:
-    """Keep :func:`facility_ratings` current. The table is the job's only state."""
-    table = facility_ratings(n_parts, policy)
-    return table.follow(snapshots.select(*_SNAPSHOT), folder, interval, lambda batch: _current_ratings(batch, policy))
+    """Keep :func:`facility_ratings` current. Repeats change nothing, so the table is the job's only state."""
+    rows, merge = snapshots.select("facility_id", *_PREVIOUS), partial(_latest_two_snapshots, policy=policy)
+    return facility_ratings(n_parts).maintain(rows, folder, interval, lambda batch, _batch_id: batch, merge)
 
 
-def _current_ratings(snapshots: DataFrame, policy: Policy) -> DataFrame:
+def _latest_two_snapshots(rows: DataFrame, policy: Policy) -> DataFrame:
+    both = F.array(F.struct(*_PREVIOUS), F.struct(*(F.col(kept).alias(name) for name, kept in _PREVIOUS.items())))
     newest_first = Window.partitionBy("facility_id").orderBy(F.desc("obs_date"))
     grade, previous_grade = F.col("rating_grade"), F.col("previous_grade")
     both_valid = grade.between(*policy.grade_bounds) & previous_grade.between(*policy.grade_bounds)
     return (
-        current_snapshots(snapshots)
+        current_snapshots(rows.select("facility_id", F.inline(both)))
         .withColumn("recency", F.row_number().over(newest_first))
         .where("recency <= 2")
         .withColumns({kept: F.lead(name).over(newest_first) for name, kept in _PREVIOUS.items()})
@@ -72,7 +60,7 @@ def _current_ratings(snapshots: DataFrame, policy: Policy) -> DataFrame:
 
 
 def workout_cases(n_parts: int = 16) -> KeyedTable:
-    """The table of recoveries per default. ``n_parts`` must stay the same for the life of the table."""
+    """The table of recoveries per default."""
     schema = """default_id bigint, registered boolean, n_flows bigint, recovered double, costs double,
         last_value_date date, recovery_rate double"""
     return KeyedTable("workout_cases", schema, ["default_id"], f"pmod(hash(default_id), {n_parts})")
@@ -82,61 +70,31 @@ def track_workouts(
     cashflows: DataFrame, register: DataFrame, folder: str, interval: str | None = None, n_parts: int = 16
 ) -> StreamingQuery:
     """Keep :func:`workout_cases` current from a stream of cash flows and a fixed register of defaults."""
-    amount, is_cost = F.col("amount"), F.col("is_cost")
-    totals = (
-        once_per_key(money_movements(cashflows), "cashflow_id")
-        .groupBy("default_id")
-        .agg(
-            F.count("*").alias("n_flows"),
-            F.sum(F.when(is_cost, 0.0).otherwise(amount)).alias("recovered"),
-            F.sum(F.when(is_cost, amount).otherwise(0.0)).alias("costs"),
-            F.max("value_date").alias("last_value_date"),
-        )
-    )
+    table = workout_cases(n_parts)
+    flows = money_movements(cashflows, F.col("booked_at").cast("date").alias("booking_date"))
+    seen = table.ledger(flows, folder)
     cases = register.select("default_id", F.lit(True).alias("known"), usable_exposure().alias("exposure")).distinct()
-    rated = {
-        "registered": F.col("known").isNotNull(),
-        "recovery_rate": (F.col("recovered") - F.col("costs")) / F.col("exposure"),
-    }
-
-    def with_register(batch: DataFrame) -> DataFrame:
-        return batch.join(cases, "default_id", "left").withColumns(rated).drop("known", "exposure")
 
-    return workout_cases(n_parts).follow(totals, folder, interval, with_register)
-
-
-def match_defaults(
-    snapshots: DataFrame,
-    defaults: DataFrame,
-    folder: str,
-    interval: str | None = None,
-    n_salts: int = 16,
-    policy: Policy = STANDARD_POLICY,
-) -> StreamingQuery:
-    """Append each pair of a default and an estimate made for its facility within the horizon before it.
-
-    A pair is written once, whichever side comes first. Each facility's snapshots are spread over
-    ``n_salts`` join keys, so that no facility is left to one task; it must stay the same across restarts.
-    """
-    records = snapshots.dropna(subset="obs_date").select(
-        "record_id", "facility_id", "obs_date", "rating_grade", finite("predicted_pd").alias("predicted_pd")
-    )
-    cases = defaults.dropna(subset="default_date").select("default_id", "facility_id", "default_date")
-    salted_records = thin_copies(records, "record_id").withColumn("salt", F.pmod(F.hash("record_id"), F.lit(n_salts)))
-    salted_cases = once_per_key(cases, "default_id").withColumn("salt", F.explode(F.lit(list(range(n_salts)))))
-    days = F.datediff("default_date", "obs_date")
-    # Copies of snapshots are dropped after the join, where there are far fewer rows to remember.
-    pairs = (
-        salted_records.join(salted_cases, ["facility_id", "salt"])
-        .where(days.between(1, policy.horizon_days))
-        .withColumn("days_to_default", days)
-        .dropDuplicates(["default_id", "record_id"])
-        .drop("salt")
-    )
-    writer = pairs.writeStream.format("parquet").option("path", table_path(folder, _MATCHES))
-    return start(snapshots.sparkSession, writer, checkpoint_path(folder, _MATCHES), interval)
+    def entries(batch: DataFrame, batch_id: int) -> DataFrame:
+        amount, is_cost = F.col("amount"), F.col("is_cost")
+        return seen.admit(batch, batch_id, ["cashflow_id"], "booking_date").select(
+            "default_id",
+            F.lit(1).alias("n_flows"),
+            F.when(is_cost, 0.0).otherwise(amount).alias("recovered"),
+            F.when(is_cost, amount).otherwise(0.0).alias("costs"),
+            F.col("value_date").alias("last_value_date"),
+        )
 
+    def merge(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy("default_id").agg(
+            *(F.sum(name).alias(name) for name in ("n_flows", "recovered", "costs")),
+            F.max("last_value_date").alias("last_value_date"),
+        )
+        return (
+            totals.join(cases, "default_id", "left")
+            .withColumn("registered", F.col("known").isNotNull())
+            .withColumn("recovery_rate", (F.col("recovered") - F.col("costs")) / F.col("exposure"))
+            .drop("known", "exposure")
+        )
 
-def read_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs that :func:`match_defaults` has stored so far."""
-    return spark.read.schema(_MATCHES_SCHEMA).parquet(table_path(folder, _MATCHES))
+    return table.maintain(flows, folder, interval, entries, merge)

@@ -1,4 +1,4 @@
-"""Upserting a stream into a plain, partitioned Parquet table."""
+"""Folding the batches of a stream into a plain, partitioned Parquet table, each exactly once."""
 
 from __future__ import annotations
 
@@ -11,75 +11,89 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditproof.sources.tables import table_path
 from creditproof.sources.workspace import cached, exists, make_folder
-from creditproof.streaming.runtime import checkpoint_path, start
+from creditproof.streaming.ledger import Ledger
+from creditproof.streaming.runtime import checkpoint_path, follow
+
+Merge = Callable[[DataFrame], DataFrame]
 
 _PART = "part"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per ``key``, split by a SQL expression on the key into a modest number of parts.
-
-    ``combine`` merges stored and new rows; by default a new row replaces the stored one. Applying it
-    twice with the same new rows must change nothing.
-    """
+    """A table with one row per ``key``, split into parts by ``partition``, a SQL expression on the key."""
 
     name: str
     schema: str
     key: Sequence[str]
     partition: str
-    combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The table's current rows."""
         return self._parts(spark, table_path(folder, self.name)).drop(_PART)
 
-    def follow(
+    def ledger(self, stream: DataFrame, folder: str) -> Ledger:
+        """A ledger for the rows of ``stream``, kept with the checkpoint of the table's job."""
+        return Ledger(f"{checkpoint_path(folder, self.name)}/ledger", stream.schema.toDDL())
+
+    def maintain(
         self,
         stream: DataFrame,
         folder: str,
-        interval: str | None = None,
-        prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        interval: str | None,
+        entries: Callable[[DataFrame, int], DataFrame],
+        merge: Merge,
     ) -> StreamingQuery:
-        """Start upserting a stream's updates, after ``prepare`` has turned each batch into table rows."""
+        """Start keeping the table current.
+
+        ``entries`` turns a batch and its number into rows with some of the table's columns. ``merge``
+        reduces any mix of such entries and stored rows to one complete row per key.
+        """
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            self._upsert(entries(batch, batch_id), merge, batch_id, folder)
+
         make_folder(stream.sparkSession, table_path(folder, self.name))
-        writer = stream.writeStream.outputMode("update").foreachBatch(
-            lambda batch, batch_id: self.upsert(prepare(batch), batch_id, folder)
-        )
-        return start(stream.sparkSession, writer, checkpoint_path(folder, self.name), interval)
+        return follow(stream, take, checkpoint_path(folder, self.name), interval)
 
-    def upsert(self, changes: DataFrame, batch_id: int, folder: str) -> None:
+    def _upsert(self, entries: DataFrame, merge: Merge, batch_id: int, folder: str) -> None:
         """Merge one batch into the table, rewriting only the parts that it touches.
 
         Replacing a part is not atomic, so the new parts are first staged in full beside the checkpoint. A
-        batch that is replayed after a stop finds them there and does not rely on the half-replaced table.
+        batch that is repeated after a stop finds them there, and is not merged a second time.
         """
-        spark, path = changes.sparkSession, table_path(folder, self.name)
-        changes = changes.withColumn(_PART, F.expr(self.partition).cast("int"))
+        spark, path = entries.sparkSession, table_path(folder, self.name)
+        stored = self._parts(spark, path)
+        entries = stored.drop(_PART).limit(0).unionByName(entries, allowMissingColumns=True)
         if batch_id == 0:
-            _write_parts(changes, path, "static")
+            _write_parts(self._with_part(merge(entries)), path, "static")
             return
         staging = f"{checkpoint_path(folder, self.name)}/staged"
         staged_batch = f"{staging}/batch={batch_id}"
-        with cached(changes):
-            touched = [row[_PART] for row in changes.select(_PART).distinct().collect()]
-            if not touched:
-                return
-            if not (exists(spark, staged_batch) and exists(spark, f"{staging}/_SUCCESS")):
-                stored = self._parts(spark, path).where(F.col(_PART).isin(touched))
-                merged = (self.combine or self._replace)(stored.drop(_PART), changes.drop(_PART))
-                staged = merged.withColumns({_PART: F.expr(self.partition).cast("int"), "batch": F.lit(batch_id)})
-                writer = staged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-                writer.parquet(staging, mode="overwrite", partitionBy="batch")
+        if not (exists(spark, staged_batch) and exists(spark, f"{staging}/_SUCCESS")):
+            with cached(self._with_part(entries.select(*self.key).distinct())) as keys:
+                touched = [row[_PART] for row in keys.select(_PART).distinct().collect()]
+                if not touched:
+                    return
+                parts = self._merged(stored.where(F.col(_PART).isin(touched)).drop(_PART), entries, keys, merge)
+                writer = self._with_part(parts).withColumn("batch", F.lit(batch_id)).write
+                writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+                writer.option("partitionOverwriteMode", "static").parquet(staging, "overwrite", partitionBy="batch")
         _write_parts(self._parts(spark, staged_batch), path, "dynamic")
 
+    def _merged(self, stored: DataFrame, entries: DataFrame, keys: DataFrame, merge: Merge) -> DataFrame:
+        """The stored rows with the entries merged in. Rows without an entry are only copied."""
+        changed = keys.select(F.struct(*self.key).alias("changed_key"))
+        has_entry = F.struct(*self.key) == F.col("changed_key")
+        updated = merge(stored.join(changed, has_entry, "left_semi").unionByName(entries))
+        return stored.join(changed, has_entry, "left_anti").unionByName(updated)
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PART, F.expr(self.partition).cast("int"))
+
     def _parts(self, spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(f"{self.schema}, {_PART} int").parquet(path)
 
-    def _replace(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = [stored[name].eqNullSafe(changes[name]) for name in self.key]
-        return stored.join(changes, same_key, "left_anti").unionByName(changes)
-
 
 def _write_parts(rows: DataFrame, path: str, overwrite_mode: str) -> None:
     writer = rows.hint("rebalance", _PART).write.option("partitionOverwriteMode", overwrite_mode)

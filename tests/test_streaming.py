@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from creditproof.queries import catalog, monitoring
 from creditproof.sources.tables import stream_table
-from creditproof.streaming import monitors, upsert
+from creditproof.streaming import matching, monitors, runtime, upsert
+from creditproof.streaming.ledger import Ledger
 from tests.compare import assert_matches_sql
 from tests.tables import awkward_tables, snapshots, write_tables
 
@@ -60,13 +61,44 @@ def test_stream_recovers_from_a_stop_that_left_the_table_half_written(
     assert_matches_sql(result, name, data_dir)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_batch_that_was_stored_but_not_committed_counts_once(spark, tmp_path, monkeypatch, name):
+    def follow_and_stop(stream, take, *arguments):
+        def take_and_stop(batch, batch_id):
+            take(batch, batch_id)
+            raise OSError("stopped by the test")
+
+        return runtime.follow(stream, take_and_stop, *arguments)
+
+    first, second = deliveries(name, 2)
+    query, out_dir = catalog()[name], f"{tmp_path}/out"
+    query(spark, write_tables(tmp_path / "in", first, n_files=1), out_dir)
+    data_dir = write_tables(tmp_path / "in", second, n_files=1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        patch.setattr(upsert, "follow", follow_and_stop)
+        patch.setattr(matching, "follow", follow_and_stop)
+        query(spark, data_dir, out_dir)
+    assert_matches_sql(query(spark, data_dir, out_dir), name, data_dir)
+
+
+def test_ledger_admits_each_key_once_and_gives_a_repeated_batch_the_same_rows(spark, tmp_path):
+    ledger = Ledger(str(tmp_path), "id bigint, day date")
+
+    def admitted(batch_id, ids):
+        rows = spark.createDataFrame([(i, date(2024, 1, i)) for i in ids], ledger.schema)
+        return sorted(row.id for row in ledger.admit(rows, batch_id, ["id"], "day").collect())
+
+    assert admitted(0, [1, 2, 2]) == [1, 2]
+    assert admitted(1, []) == []
+    assert admitted(2, [2, 3, 3]) == admitted(2, [2, 3, 3]) == [3]
+    assert ledger.read(spark).count() == 3
+
+
 def test_backlog_is_worked_off_in_several_batches(spark, awkward_dir, tmp_path):
     query = monitors.monitor_quality(stream_table(spark, awkward_dir, "raw_portfolio", 1), str(tmp_path))
     query.awaitTermination()
     assert query.lastProgress.batchId == 2
     assert_matches_sql(monitors.DAILY_QUALITY.read(spark, str(tmp_path)), "stream_dq_monitor", awkward_dir)
-    assert "RocksDB" in (tmp_path / "daily_quality.checkpoint/offsets/0").read_text()
-    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_late_record_rewrites_only_its_own_part_of_the_table(spark, tmp_path):
