@@ -1,21 +1,28 @@
-"""Record-level audits: gaps in a facility's history, and the portfolio against the bank's other books."""
+"""Record-level audits: gaps in a facility's history, and the portfolio against the bank's other books.
+
+Each record counts once. Its copies are dropped last, when only the few records of interest are left to shuffle.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditproof.analysis.overrides import with_approval
+from creditproof.analysis.populations import is_default
+from creditproof.analysis.workout import case_recoveries
 from creditproof.config import STANDARD_POLICY, Policy
-from creditproof.functions.labels import quarter_number, tidy_label
+from creditproof.functions.labels import quarter_number
 from creditproof.functions.numeric import finite
 from creditproof.operators.joins import as_of_join
-from creditproof.operators.rows import latest_per_key
 
+_RECORD = ("record_id", "facility_id", "obs_date")
 _SAME_PD_TOLERANCE = 0.000001
 
 
 def snapshot_gaps(portfolio: DataFrame) -> DataFrame:
     """Each pair of successive dates of a facility with a whole calendar quarter or more between them."""
+    # Once its dates are distinct, the calendar bounds a facility's rows.
     dates = portfolio.select("facility_id", F.col("obs_date").alias("last_seen")).dropna().distinct()
     history = Window.partitionBy("facility_id").orderBy("last_seen")
     return (
@@ -25,60 +32,79 @@ def snapshot_gaps(portfolio: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_default_flags(
-    portfolio: DataFrame, register: DataFrame, policy: Policy = STANDARD_POLICY
-) -> DataFrame:
+def reconcile_default_flags(portfolio: DataFrame, register: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The records whose default flag disagrees with the register of defaults.
 
     A record's match is its facility's first default after the observation, if that falls within the
     horizon. A match without a flag is an UNFLAGGED_DEFAULT, a flag without a match an UNSUPPORTED_FLAG.
     """
-    records = portfolio.select("record_id", "facility_id", "obs_date", "default_12m").dropna(subset="obs_date")
-    cases = (
-        register.dropna(subset="default_date")
-        .groupBy("facility_id", "default_date")
-        .agg(F.min("default_id").alias("default_id"))
-    )
-    days = F.datediff("default_date", "obs_date")
-    matched, flagged = (days <= policy.horizon_days).eqNullSafe(True), F.col("default_12m").eqNullSafe(1)
-    # Copies are dropped last, when only the few records with an issue are left to shuffle.
+    records, matched = portfolio.select(*_RECORD, "default_12m"), F.col("in_horizon")
     return (
-        as_of_join(records, cases, "facility_id", "obs_date", "default_date", forward=True)
-        .where(matched != flagged)
+        _with_next_default(records, register.select("facility_id", "default_date", "default_id"), policy)
+        .where(matched != is_default().eqNullSafe(True))
         .select(
             *records.columns,
             F.when(matched, "UNFLAGGED_DEFAULT").otherwise("UNSUPPORTED_FLAG").alias("issue"),
-            F.when(matched, F.col("default_id")).alias("default_id"),
-            F.when(matched, days).alias("days_to_default"),
+            *(F.when(matched, F.col(name)).alias(name) for name in ("default_id", "days_to_default")),
         )
         .distinct()
     )
 
 
-def audit_override_approvals(portfolio: DataFrame, requests: DataFrame) -> DataFrame:
-    """The verdict on each record that is overridden or has an approved override in force.
+def reconcile_realized_lgd(
+    portfolio: DataFrame, register: DataFrame, cashflows: DataFrame, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
+    """The defaulted records whose realized LGD is not borne out by their registered case and its cash flows.
 
-    Only a facility's most recently started approval counts; when it expires, older ones do not revive.
+    The issue is CASE_STILL_OPEN for a loss stated before the workout has ended, LGD_MISSING for none stated
+    after it, and LGD_DIFFERS if the loss is beyond the tolerance from that of the undiscounted flows.
     """
-    columns = ["record_id", "facility_id", "obs_date"]
-    records = portfolio.select(*columns, "override_flag", "pd_post_override").dropna(subset="obs_date")
-    approved = requests.where((tidy_label("decision") == "APPROVED") & F.col("valid_from").isNotNull()).select(
-        "facility_id", "valid_from", "valid_until", "override_id", finite("pd_post_override").alias("approved_pd")
+    stated, booked, is_closed = F.col("realized_lgd"), F.col("cashflow_lgd"), F.col("is_closed")
+    records = portfolio.where(is_default()).select(*_RECORD, finite("realized_lgd").alias("realized_lgd"))
+    cases = case_recoveries(register, cashflows, policy).select(
+        *["facility_id", "default_date", "default_id", "is_closed"],
+        (1 - F.col("net_recovery") / F.col("exposure")).alias("cashflow_lgd"),
+    )
+    issue = (
+        F.when(~is_closed & stated.isNotNull(), "CASE_STILL_OPEN")
+        .when(is_closed & stated.isNull(), "LGD_MISSING")
+        .when(F.abs(stated - booked) > policy.lgd_reconciliation_tolerance, "LGD_DIFFERS")
     )
-    approvals = latest_per_key(approved, ["facility_id", "valid_from"], ["override_id"])
+    return (
+        _with_next_default(records, cases, policy)
+        .where(F.col("in_horizon") & issue.isNotNull())
+        .select(*_RECORD, "default_id", stated, booked, issue.alias("issue"))
+        .distinct()
+    )
+
+
+def _with_next_default(records: DataFrame, cases: DataFrame, policy: Policy) -> DataFrame:
+    """The dated records with their facility's next case, the ``days_to_default`` and whether it is ``in_horizon``.
+
+    Of the cases of one day, that with the lowest id counts.
+    """
+    key = ["facility_id", "default_date"]
+    details = F.struct("default_id", *cases.drop(*key, "default_id").columns)
+    firsts = cases.dropna(subset="default_date").groupBy(*key).agg(F.min(details).alias("case")).select(*key, "case.*")
+    dated = records.where(F.col("obs_date").isNotNull())
+    joined = as_of_join(dated, firsts, "facility_id", "obs_date", "default_date", forward=True)
+    days = F.datediff("default_date", "obs_date")
+    return joined.withColumns({"days_to_default": days, "in_horizon": (days <= policy.horizon_days).eqNullSafe(True)})
 
-    overridden, has_approval = F.col("override_flag").eqNullSafe(1), F.col("override_id").isNotNull()
-    in_force = has_approval & (F.col("valid_until").isNull() | (F.col("valid_until") >= F.col("obs_date")))
+
+def audit_override_approvals(portfolio: DataFrame, requests: DataFrame) -> DataFrame:
+    """The verdict on each record that is overridden or has an approved override in force."""
+    overridden, in_force = F.col("override_flag").eqNullSafe(1), F.col("in_force")
     status = (
         F.when(~overridden, "NOT_APPLIED")
-        .when(~has_approval, "NO_APPROVAL")
+        .when(F.col("override_id").isNull(), "NO_APPROVAL")
         .when(~in_force, "EXPIRED")
         .when(F.abs(finite("pd_post_override") - F.col("approved_pd")) <= _SAME_PD_TOLERANCE, "MATCHED")
         .otherwise("PD_DIFFERS")
     )
     return (
-        as_of_join(records, approvals, "facility_id", "obs_date", "valid_from")
+        with_approval(portfolio, requests, finite("pd_post_override").alias("approved_pd"))
         .where(overridden | in_force)
-        .select(*columns, "override_id", status.alias("audit_status"))
+        .select(*_RECORD, "override_id", status.alias("audit_status"))
         .distinct()
     )

@@ -1,4 +1,4 @@
-"""PD back-tests on other cuts of the portfolio: by dimension, over time, by grade, by obligor, by slice."""
+"""PD back-tests on other cuts of the portfolio: by dimension, over time, by obligor and by slice."""
 
 from __future__ import annotations
 
@@ -6,18 +6,15 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditproof.analysis.populations import has_outcome, rankable, with_proper_pd
+from creditproof.analysis.populations import rankable, with_proper_pd
 from creditproof.config import DIMENSIONS, STANDARD_POLICY, Policy
-from creditproof.functions.distributions import binomial_tail
 from creditproof.functions.grading import rag_at_least, rag_of_bias
 from creditproof.functions.labels import month_number
-from creditproof.functions.numeric import finite
 from creditproof.operators.auc import count_wins, pd_cells, pd_performance, share_of_wins
-from creditproof.operators.joins import lookup_join
-from creditproof.operators.ranking import RANGE, balanced_cuts
+from creditproof.operators.ranges import RANGE, balanced_cuts
 from creditproof.operators.rows import to_long
 
 
@@ -94,31 +91,6 @@ def _wins_per_month_pair(rows: DataFrame, reach: int) -> DataFrame:
     return count_wins(copies, ["segment", "month"], ["default_month"], pd_sum=pd_sum)
 
 
-def grade_backtest(portfolio: DataFrame, master_scale: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
-    """Per year and grade: a one-sided binomial test of the grade's PD, and whether default rates invert."""
-    rows = portfolio.where(has_outcome() & F.col("obs_date").isNotNull()).select(
-        F.year("obs_date").alias("obs_year"), "rating_grade", "predicted_pd", "default_12m"
-    )
-    outside_band = ~finite("predicted_pd").between(F.col("pd_lower"), F.col("pd_upper"))
-    grades = (
-        lookup_join(rows, master_scale, ["rating_grade"])
-        .groupBy("obs_year", "rating_grade")
-        .agg(
-            F.count("*").alias("n_obs"),
-            F.sum("default_12m").alias("n_defaults"),
-            F.avg("default_12m").alias("observed_dr"),
-            F.first("grade_pd").alias("grade_pd"),
-            F.count_if(outside_band).alias("n_outside_band"),
-        )
-    )
-    better_grade_rate = F.lag("observed_dr").over(Window.partitionBy("obs_year").orderBy("rating_grade"))
-    return (
-        grades.withColumn("p_value", binomial_tail(F.col("n_defaults"), F.col("n_obs"), F.col("grade_pd")))
-        .withColumn("underestimated", F.col("p_value") < policy.significance)
-        .withColumn("rank_inversion", (F.col("observed_dr") < better_grade_rate).eqNullSafe(True))
-    )
-
-
 def obligor_backtest(portfolio: DataFrame) -> DataFrame:
     """Yearly AUC and bias with one observation per customer, so that many facilities do not weigh more.
 

@@ -11,17 +11,15 @@ from creditproof.analysis.populations import rankable, with_proper_pd
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.distributions import chi_square_tail
 from creditproof.functions.grading import rag_of_bias
-from creditproof.functions.numeric import finite, is_finite, logit, percent
+from creditproof.functions.numeric import double_array, finite, is_finite, logit, percent, sketched_quantiles
 from creditproof.operators import ranking
 from creditproof.operators.isotonic import isotonic_steps
 from creditproof.operators.joins import lookup_join
 from creditproof.operators.logistic import fit_logistic
+from creditproof.operators.ranges import edges_below
 from creditproof.operators.scopes import keep_overall, with_overall
 from creditproof.session import task_count
 
-# Approximate cut points miss their rank by at most one in this many rows.
-_SKETCH_ACCURACY = 4000
-
 
 def calibration_by(portfolio: DataFrame, by: Sequence[str]) -> DataFrame:
     """Mean PD against the observed default rate in each group, in percent. Each mean skips its own nulls."""
@@ -50,18 +48,14 @@ def calibration_overall(portfolio: DataFrame, policy: Policy = STANDARD_POLICY)
 def assign_deciles(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Every row's equal-frequency PD group in the whole portfolio and within its segment."""
     rows = portfolio.select("record_id", "segment", finite("predicted_pd").alias("predicted_pd"))
-    cuts = ranking.balanced_cuts(rows, "predicted_pd")
-    rows = ranking.with_rank_group(rows, "predicted_pd", policy.n_bins, "decile", cuts=cuts)
-    return ranking.with_rank_group(rows, "predicted_pd", policy.n_bins, "segment_decile", ["segment"], cuts)
+    return ranking.with_rank_groups(rows, "predicted_pd", policy.n_bins, {"decile": [], "segment_decile": ["segment"]})
 
 
-def calibration_deciles(
-    portfolio: DataFrame, policy: Policy = STANDARD_POLICY, cuts: Sequence[float] | None = None
-) -> DataFrame:
+def calibration_deciles(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Mean PD against the default rate in each PD decile, in percent. Rows without a PD form a null decile."""
     flag = F.col("default_12m")
     sums = {"n_defaults": flag, "n_flags": flag.isNotNull().cast("int")}
-    deciles = ranking.rank_group_totals(portfolio, "predicted_pd", policy.n_bins, sums=sums, cuts=cuts)
+    deciles = ranking.rank_group_totals(portfolio, "predicted_pd", policy.n_bins, sums=sums)
     predicted = percent(F.col("value_sum"), F.col("n"))
     observed = percent(F.col("n_defaults"), F.col("n_flags"))
     return deciles.select(
@@ -79,10 +73,10 @@ def calibration_deciles(
 def approximate_deciles(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The decile table from sketched cut points, in two scans. Deciles that ties leave empty are listed."""
     rows, n_bins = portfolio.where(is_finite("predicted_pd")), policy.n_bins
-    sketch = F.percentile_approx("predicted_pd", [i / n_bins for i in range(1, n_bins)], _SKETCH_ACCURACY)
+    sketch = sketched_quantiles(F.col("predicted_pd"), [i / n_bins for i in range(1, n_bins)])
     points = rows.coalesce(task_count(rows.sparkSession)).agg(sketch).first()[0]
-    cuts = ranking.double_array(points or [None] * n_bins)
-    occupied = rows.groupBy(ranking.edges_below(F.col("predicted_pd"), cuts, n_bins - 1).alias("decile")).agg(
+    cuts = double_array(points or [None] * n_bins)
+    occupied = rows.groupBy(edges_below(F.col("predicted_pd"), cuts, n_bins - 1).alias("decile")).agg(
         F.count("*").alias("n_obs"),
         F.sum("default_12m").alias("n_defaults"),
         (100 * F.avg("predicted_pd")).alias("predicted_pd"),
@@ -133,8 +127,8 @@ def hosmer_lemeshow(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> D
 
 
 def _deciles_by_segment(rows: DataFrame, policy: Policy) -> DataFrame:
-    cuts, sums = ranking.balanced_cuts(rows, "predicted_pd"), {"defaults": F.col("default_12m")}
-    return ranking.rank_group_totals(with_overall(rows), "predicted_pd", policy.n_bins, ["segment"], sums, cuts)
+    sums = {"defaults": F.col("default_12m")}
+    return ranking.rank_group_totals(with_overall(rows), "predicted_pd", policy.n_bins, ["segment"], sums)
 
 
 def scaling_adjustment(portfolio: DataFrame) -> DataFrame:

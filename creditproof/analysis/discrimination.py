@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from creditproof.analysis.populations import is_default, rankable
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.grading import rag_at_least
-from creditproof.functions.numeric import clamp
+from creditproof.functions.numeric import clamp, double_array
 from creditproof.operators import ranking
-from creditproof.operators.auc import add_up_ranges, pd_cells, pd_performance, share_of_wins
+from creditproof.operators.auc import add_up_ranges, count_wins, pd_cells, pd_performance, share_of_wins
 from creditproof.operators.joins import lookup_join
 from creditproof.operators.kernels import resample_wins
 from creditproof.operators.logistic import fit_logistic
+from creditproof.operators.ranges import RANGE, with_range, with_sorted_position
 from creditproof.operators.scopes import OVERALL, keep_overall, with_overall
 from creditproof.session import task_count
-from creditproof.sources.workspace import materialize
+from creditproof.sources.workspace import materialize, materialize_all
 
 # With these, under 0.3% of a group's defaults lie strictly between two neighbouring cut points.
 _APPROXIMATE_INTERVALS = 400
@@ -97,15 +98,18 @@ def roc_curve(portfolio: DataFrame, n_points: int = 100) -> DataFrame:
 def logistic_fit(portfolio: DataFrame) -> DataFrame:
     """The logistic regression of default on PD and its c-statistic, overall and by segment."""
     rows = rankable(portfolio)
-    fits = fit_logistic(with_overall(rows), F.col("predicted_pd"), F.col("default_12m"), ["segment"])
-    performance = pd_performance(with_overall(pd_cells(rows, ["segment"])), ["segment"])
-    auc, slope = F.col("auc"), F.col("slope")
+    fits, performance = materialize_all(
+        rows.sparkSession,
+        fits=lambda: fit_logistic(with_overall(rows), F.col("predicted_pd"), F.col("default_12m"), ["segment"]),
+        performance=lambda: count_wins(with_overall(pd_cells(rows, ["segment"])), ["segment"]),
+    ).values()
+    auc, slope = share_of_wins(), F.col("slope")
     return (
-        keep_overall(performance, ["n_rows"])
+        keep_overall(performance, ["defaults", "survivors"])
         .join(fits.withColumn("has_fit", F.lit(True)), "segment", "left")
         .select(
             "segment",
-            F.col("n_rows").alias("n_obs"),
+            (F.col("defaults") + F.col("survivors")).alias("n_obs"),
             F.col("has_fit").isNotNull().alias("has_fit"),
             "intercept",
             "slope",
@@ -122,17 +126,17 @@ def approximate_auc(portfolio: DataFrame) -> DataFrame:
     tied on a cut point, are decided exactly. The bounds count the remaining pairs as lost or as won.
     """
     rows = rankable(portfolio).select("segment", "predicted_pd", "default_12m")
-    shares = ranking.double_array([i / _APPROXIMATE_INTERVALS for i in range(_APPROXIMATE_INTERVALS + 1)])
+    shares = double_array([i / _APPROXIMATE_INTERVALS for i in range(_APPROXIMATE_INTERVALS + 1)])
     defaults = with_overall(rows.where(is_default()).coalesce(task_count(rows.sparkSession)))
     sketch = F.percentile_approx("predicted_pd", shares, _SKETCH_ACCURACY)
     cuts = materialize(defaults.groupBy("segment").agg(sketch.alias("cuts")))
 
     joined = lookup_join(with_overall(rows), cuts, ["segment"], "left")
-    placed = ranking.with_sorted_position(joined, "predicted_pd", "cuts", _APPROXIMATE_INTERVALS + 1, "position")
+    placed = with_sorted_position(joined, "predicted_pd", "cuts", _APPROXIMATE_INTERVALS + 1, "position")
     on_cut = F.get("cuts", F.col("position")).eqNullSafe(F.col("predicted_pd")).cast("int")
-    bins = placed.groupBy("segment", (2 * F.col("position") + on_cut).alias(ranking.RANGE)).agg(*_class_counts())
+    bins = placed.groupBy("segment", (2 * F.col("position") + on_cut).alias(RANGE)).agg(*_class_counts())
     half_of_pairs = F.col("defaults") * (F.col("survivors") / 2)
-    doubt = F.when(F.col(ranking.RANGE) % 2 == 0, half_of_pairs).otherwise(0.0)
+    doubt = F.when(F.col(RANGE) % 2 == 0, half_of_pairs).otherwise(0.0)
     totals = add_up_ranges(bins.withColumns({"wins": half_of_pairs, "doubt": doubt}), ["segment"])
 
     pairs = F.col("defaults").cast("double") * F.col("survivors")
@@ -154,14 +158,18 @@ def bootstrap_auc(portfolio: DataFrame, n_resamples: int = 1000, seed: int = 1)
     so resampling costs the same at every scale. The resampled deviations are centred on the exact AUC.
     """
     rows = rankable(portfolio)
+    resamples, exact, facilities = materialize_all(
+        rows.sparkSession,
+        resamples=lambda: _resampled_wins(rows, n_resamples, seed),
+        exact=lambda: pd_performance(pd_cells(rows)).select("auc"),
+        facilities=lambda: rows.agg(F.count_distinct("facility_id")),
+    ).values()
     binned_auc, is_resample = share_of_wins(), F.col("resample") > 0
-    spread = _resampled_wins(rows, n_resamples, seed).agg(
+    spread = resamples.agg(
         F.max(F.when(~is_resample, binned_auc)).alias("centre"),
         F.stddev(F.when(is_resample, binned_auc)).alias("std_error"),
         F.percentile(F.when(is_resample, binned_auc), [0.025, 0.975]).alias("limits"),
     )
-    exact = pd_performance(pd_cells(rows)).select("auc")
-    facilities = rows.agg(F.count_distinct("facility_id"))
     shift = F.col("auc") - F.col("centre")
     return spread.withColumn("auc", exact.scalar()).select(
         facilities.scalar().alias("n_facilities"),
@@ -183,13 +191,13 @@ def _resampled_wins(rows: DataFrame, n_resamples: int, seed: int) -> DataFrame:
     cuts = [cut for group in groups for cut in (group.lowest, math.nextafter(group.highest, math.inf))]
     panel = F.pmod(F.xxhash64("facility_id", F.lit(seed)), F.lit(_PANELS))
     per_block = (
-        ranking.with_range(rows, "predicted_pd", cuts, "bin")
+        with_range(rows, "predicted_pd", cuts, "bin")
         .groupBy(panel.alias("panel"), "bin")
         .agg(*_class_counts())
         .groupBy(F.floor(F.col("bin") / _BINS_PER_TASK))
         .applyInPandas(resample, "resample int, block int, defaults double, survivors double, wins double")
     )
-    return add_up_ranges(per_block.withColumnRenamed("block", ranking.RANGE), ["resample"])
+    return add_up_ranges(per_block.withColumnRenamed("block", RANGE), ["resample"])
 
 
 def _class_counts() -> list[Column]:

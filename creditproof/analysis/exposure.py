@@ -14,6 +14,7 @@ from creditproof.analysis.populations import is_default
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.grading import rag_of_bias
 from creditproof.functions.numeric import clamp, correlation, finite, is_finite
+from creditproof.operators.concordance import somers_d
 
 CCF_COLUMNS = ("n_defaults", "predicted_ccf", "realized_ccf", "bias", "mae", "correlation", "rag_status")
 EAD_COLUMNS = ("n_defaults", "avg_ead_predicted", "avg_ead_realized", "avg_ead_bias", "ead_ratio")
@@ -95,3 +96,9 @@ def ccf_by_utilization(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -
         .withColumn("bias", F.col("realized_ccf") - F.col("predicted_ccf"))
         .withColumn("rag_status", rag_of_bias("bias", policy.ccf_bias))
     )
+
+
+def ccf_concordance(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """Somers' D of predicted on realized CCF over all pairs of defaults, overall and by segment."""
+    columns = ["predicted_ccf", "realized_ccf"]
+    return somers_d(drawdowns(portfolio, policy).dropna(subset=columns), *columns)

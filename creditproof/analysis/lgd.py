@@ -11,7 +11,7 @@ from creditproof.analysis.populations import has_outcome, is_default, resolved_d
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.grading import rag_of_bias
 from creditproof.functions.numeric import correlation, finite, is_finite, percent
-from creditproof.operators.concordance import concordance
+from creditproof.operators.concordance import somers_d
 from creditproof.operators.rows import to_long
 from creditproof.operators.scopes import keep_overall, with_overall
 
@@ -91,7 +91,7 @@ def lgd_mape(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFram
     It is undefined for defaults without a loss, which are counted apart.
     """
     realized = F.col("realized_lgd")
-    errors = _predicted_defaults(portfolio).groupBy("segment").agg(
+    errors = with_overall(_predicted_defaults(portfolio)).groupBy("segment").agg(
         F.count_if(realized != 0).alias("n_used"),
         F.count_if(realized == 0).alias("n_zero_loss"),
         F.avg(F.abs(F.try_divide(realized - F.col("predicted_lgd"), realized))).alias("mape"),
@@ -102,17 +102,11 @@ def lgd_mape(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFram
 
 def lgd_concordance(portfolio: DataFrame) -> DataFrame:
     """Somers' D of predicted on realized LGD over all pairs of defaults, overall and by segment."""
-    pairs = concordance(_predicted_defaults(portfolio), "predicted_lgd", "realized_lgd", ["segment"])
-    somers_d = F.try_divide(F.col("n_concordant") - F.col("n_discordant"), F.col("n_pairs"))
-    return (
-        keep_overall(pairs, pairs.drop("segment").columns)
-        .withColumnRenamed("n_rows", "n_defaults")
-        .withColumns({"somers_d": somers_d, "generalized_auc": (1 + somers_d) / 2})
-    )
+    return somers_d(_predicted_defaults(portfolio), "predicted_lgd", "realized_lgd")
 
 
 def _predicted_defaults(portfolio: DataFrame) -> DataFrame:
-    return with_overall(resolved_defaults(portfolio).where(is_finite("predicted_lgd")))
+    return resolved_defaults(portfolio).where(is_finite("predicted_lgd"))
 
 
 def downturn_periods(portfolio: DataFrame, min_rows: int = 100) -> DataFrame:

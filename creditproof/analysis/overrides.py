@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditproof.analysis.populations import rankable
+from creditproof.analysis.populations import rankable, with_proper_pd
 from creditproof.config import STANDARD_POLICY, Policy
+from creditproof.functions.labels import tidy_label
 from creditproof.functions.numeric import finite
 from creditproof.operators.delong import compare_aucs
+from creditproof.operators.joins import as_of_join
+from creditproof.operators.rows import latest_per_key
 from creditproof.operators.scopes import keep_overall
 
 
@@ -66,3 +69,43 @@ def override_auc_test(portfolio: DataFrame, critical_z: float = 1.96) -> DataFra
         z_score.alias("z_score"),
         (F.abs(z_score) > critical_z).alias("significant"),
     )
+
+
+def with_approval(portfolio: DataFrame, requests: DataFrame, *details: Column) -> DataFrame:
+    """The dated snapshots with the ``override_id`` and ``details`` of their approval, and if it is ``in_force``.
+
+    Only a facility's most recently started approval counts; when it expires, older ones do not revive.
+    """
+    approved = requests.where((tidy_label("decision") == "APPROVED") & F.col("valid_from").isNotNull())
+    approved = approved.select("facility_id", "valid_from", "valid_until", "override_id", *details)
+    approvals = latest_per_key(approved, ["facility_id", "valid_from"], ["override_id"])
+    dated = portfolio.where(F.col("obs_date").isNotNull())
+    joined = as_of_join(dated, approvals, "facility_id", "obs_date", "valid_from")
+    has_expired = (F.col("valid_until") < F.col("obs_date")).eqNullSafe(True)
+    return joined.withColumn("in_force", F.col("override_id").isNotNull() & ~has_expired)
+
+
+def outcomes_by_reason(portfolio: DataFrame, requests: DataFrame) -> DataFrame:
+    """Which reasons for an override are borne out: the Brier score of the model's and of the final PD.
+
+    Each overridden record counts once, under the reason of its approval in force or else as UNAPPROVED.
+    """
+    reason = F.when(F.col("in_force"), F.coalesce("reason", F.lit("NOT_GIVEN"))).otherwise("UNAPPROVED")
+    overridden = with_proper_pd(portfolio).where(is_overridden() & final_pd().between(0, 1))
+    records = with_approval(overridden, requests, tidy_label("reason_code").alias("reason")).select(
+        "record_id", reason.alias("reason"), "default_12m", "predicted_pd", final_pd().alias("final_pd")
+    )
+    flag = F.col("default_12m")
+    return (
+        records.distinct()
+        .groupBy("reason")
+        .agg(
+            F.count("*").alias("n_overrides"),
+            (100 * F.avg(flag)).alias("default_rate_pct"),
+            (100 * F.avg("predicted_pd")).alias("avg_original_pd"),
+            (100 * F.avg("final_pd")).alias("avg_final_pd"),
+            F.avg((flag - F.col("predicted_pd")) ** 2).alias("brier_model"),
+            F.avg((flag - F.col("final_pd")) ** 2).alias("brier_final"),
+        )
+        .withColumn("improved", F.col("brier_final") < F.col("brier_model"))
+    )

@@ -9,7 +9,7 @@ from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.grading import rag_of_bias
 from creditproof.functions.numeric import finite
 from creditproof.operators.auc import pd_cells, pd_performance
-from creditproof.operators.ranking import balanced_cuts
+from creditproof.operators.ranges import balanced_cuts
 from creditproof.operators.rows import latest_per_key
 
 SNAPSHOT_KEY = ("facility_id", "obs_date")

@@ -12,14 +12,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditproof.analysis.populations import is_default
 from creditproof.config import DIMENSIONS, STANDARD_POLICY, Binning, Policy
 from creditproof.functions.grading import AMBER, GREEN, RED, rag_at_most
 from creditproof.functions.labels import quarter_label
-from creditproof.functions.numeric import finite
+from creditproof.functions.numeric import double_array, finite
 from creditproof.operators import ranking
 from creditproof.operators.joins import lookup_join
-from creditproof.operators.rows import latest_per_key, to_long
+from creditproof.operators.ranges import edges_below
+from creditproof.operators.rows import to_long
 from creditproof.sources.workspace import materialize
 
 NOT_AVAILABLE = "N/A"
@@ -43,15 +43,15 @@ def from_year(year: int) -> Column:
     return F.col("obs_date") >= date(year, 1, 1)
 
 
-def base_edges(portfolio: DataFrame, policy: Policy, cuts: Sequence[float] | None = None) -> list[float | None]:
+def base_edges(portfolio: DataFrame, policy: Policy) -> list[float | None]:
     """The highest PD of each rank group of the base year; None for an empty group."""
     base = portfolio.where(in_base_year(policy))
-    return ranking.rank_group_ceilings(base, "predicted_pd", policy.n_bins, cuts=cuts).first().ceilings
+    return ranking.rank_group_ceilings(base, "predicted_pd", policy.n_bins).first().ceilings
 
 
 def score_bin(edges: Column, policy: Policy) -> Column:
     """A row's bin on fixed edges. The top group's edge is ignored, so that the last bin is open-ended."""
-    return ranking.edges_below(finite("predicted_pd"), edges, policy.n_bins - 1).alias("score_bin")
+    return edges_below(finite("predicted_pd"), edges, policy.n_bins - 1).alias("score_bin")
 
 
 def bin_counts(policy: Policy, weight: Column | int = 1) -> Column:
@@ -101,12 +101,10 @@ def psi_detail(portfolio: DataFrame, binning: Binning, policy: Policy = STANDARD
     )
 
 
-def psi_summary(
-    portfolio: DataFrame, binning: Binning, policy: Policy = STANDARD_POLICY, cuts: Sequence[float] | None = None
-) -> DataFrame:
+def psi_summary(portfolio: DataFrame, binning: Binning, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The graded index of each year after the base year, or a single N/A row if the base is too small."""
     is_base = F.col("obs_year") == policy.base_year
-    history = _yearly_counts(portfolio, binning, policy, cuts).agg(
+    history = _yearly_counts(portfolio, binning, policy).agg(
         F.max(F.when(is_base, F.col("counts"))).alias("base_counts"),
         F.collect_list(F.when(~is_base, F.struct("obs_year", "counts"))).alias("later_years"),
     )
@@ -150,16 +148,14 @@ def psi_by_segment_quarter(portfolio: DataFrame, policy: Policy = STANDARD_POLIC
     )
 
 
-def _yearly_counts(
-    portfolio: DataFrame, binning: Binning, policy: Policy, cuts: Sequence[float] | None = None
-) -> DataFrame:
+def _yearly_counts(portfolio: DataFrame, binning: Binning, policy: Policy) -> DataFrame:
     """One row per ``obs_year`` from the base year on, with its bin ``counts``."""
     rows = portfolio.where(from_year(policy.base_year)).withColumn("obs_year", F.year("obs_date"))
     if binning is Binning.INDEPENDENT:
-        groups = ranking.rank_group_totals(rows, "predicted_pd", policy.n_bins, ["obs_year"], cuts=cuts)
+        groups = ranking.rank_group_totals(rows, "predicted_pd", policy.n_bins, ["obs_year"])
         binned = groups.withColumnRenamed("rank_group", "score_bin")
     else:
-        edges = ranking.double_array(base_edges(portfolio, policy, cuts))
+        edges = double_array(base_edges(portfolio, policy))
         binned = rows.select("obs_year", score_bin(edges, policy), F.lit(1).alias("n"))
     return binned.groupBy("obs_year").agg(bin_counts(policy, F.col("n")).alias("counts"))
 
@@ -206,30 +202,3 @@ def characteristic_stability(
         .agg(F.count("*").alias("n_categories"), F.sum(component).alias("csi"))
         .withColumn("rag_status", rag_at_most(F.col("csi"), *policy.csi))
     )
-
-
-def rating_migration(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
-    """How facilities move from their last grade of a year: to next year's grade, to DEFAULT, or to EXIT."""
-    order = ["obs_date", "loaded_at", "record_id"]
-    rated = portfolio.where(F.col("obs_date").isNotNull() & F.col("rating_grade").between(*policy.grade_bounds))
-    rows = rated.select(
-        "facility_id", F.year("obs_date").alias("from_year"), F.col("rating_grade").alias("from_grade"),
-        "default_12m", *order,
-    )
-    history = Window.partitionBy("facility_id").orderBy("from_year")
-    seen_next_year = F.lead("from_year").over(history) == F.col("from_year") + 1
-    next_grade = F.lead("from_grade").over(history).cast("string")
-    moves = (
-        latest_per_key(rows, ["facility_id", "from_year"], order)
-        .withColumn("to_state", F.when(is_default(), "DEFAULT").when(seen_next_year, next_grade).otherwise("EXIT"))
-        .groupBy("from_year", "from_grade", "to_state")
-        .agg(F.count("*").alias("n_facilities"))
-    )
-    last_year = F.max("from_year").over(Window.partitionBy())
-    from_same_grade = F.sum("n_facilities").over(Window.partitionBy("from_year", "from_grade"))
-    return (
-        moves.withColumn("last_year", last_year)
-        .withColumn("share", F.col("n_facilities") / from_same_grade)
-        .where("from_year < last_year")
-        .drop("last_year")
-    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from creditproof.analysis.exposure import could_draw, raw_ccf
 from creditproof.analysis.populations import is_default
 from creditproof.config import STANDARD_POLICY, Policy
+from creditproof.functions.distributions import chi_square_tail
 from creditproof.functions.grading import rag_at_least, rag_at_most
 from creditproof.functions.numeric import clamp, finite, is_finite
 from creditproof.operators.auc import pd_cells, pd_performance
@@ -61,6 +62,35 @@ def grade_under_profiles(portfolio: DataFrame, profiles: DataFrame, policy: Poli
     )
 
 
+def loss_bias_significance(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """A one-sided z-test of whether LGD and CCF are underestimated by more than chance, overall and by segment.
+
+    A default shows in several snapshots, which are not independent, so each facility enters with its mean
+    error. ``bias`` is realized minus predicted; it and its ``std_error`` are in percentage points.
+    """
+    errors = {
+        "LGD": finite("realized_lgd") - finite("predicted_lgd"),
+        "CCF": F.when(could_draw(), clamp(raw_ccf(), *policy.ccf_bounds) - finite("predicted_ccf")),
+    }
+    rows = to_long(portfolio.where(is_default()), errors, "parameter", "error", keep=["segment", "facility_id"])
+    z_score = F.col("z_score")
+    tail = chi_square_tail(z_score * z_score, F.lit(1)) / 2
+    return (
+        with_overall(rows.dropna(subset="error"))
+        .groupBy("parameter", "segment", "facility_id")
+        .agg((100 * F.avg("error")).alias("error"))
+        .groupBy("parameter", "segment")
+        .agg(
+            F.count("*").alias("n_facilities"),
+            F.avg("error").alias("bias"),
+            (F.stddev("error") / F.sqrt(F.count("*"))).alias("std_error"),
+        )
+        .withColumn("z_score", F.try_divide("bias", "std_error"))
+        .withColumn("p_value", F.when(z_score > 0, tail).otherwise(1 - tail))
+        .withColumn("underestimated", F.col("p_value") < policy.significance)
+    )
+
+
 def _main_metrics(rows: DataFrame, cells: DataFrame, policy: Policy) -> DataFrame:
     def bias(population: Column, realized: Column, predicted: str) -> Column:
         return F.avg(F.when(population, realized)) - F.avg(F.when(population, finite(predicted)))

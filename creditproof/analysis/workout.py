@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditproof.config import STANDARD_POLICY, Policy
-from creditproof.functions.labels import month_number
+from creditproof.functions.labels import month_number, tidy_label
 from creditproof.functions.numeric import finite, is_finite
 
 RECOVERY_TYPES = ("PAYMENT", "COLLATERAL")
 COST_TYPE = "COST"
+OUTCOMES = ("CURED", "SETTLED", "WRITTEN_OFF")
 
 _DAYS_PER_YEAR = 365
 
@@ -33,6 +36,12 @@ def usable_exposure() -> Column:
 
 def economic_lgd(register: DataFrame, cashflows: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Each case's net recovery, its value on the day of default, and the uncapped LGD that follows."""
+    lgd = 1 - F.col("discounted_recovery") / F.col("exposure")
+    return case_recoveries(register, cashflows, policy).withColumn("economic_lgd", lgd).drop("default_date", "exposure")
+
+
+def case_recoveries(register: DataFrame, cashflows: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """Each case with its usable ``exposure``, its ``net_recovery`` and its ``discounted_recovery``."""
     cases = register.select(
         "default_id",
         "facility_id",
@@ -51,8 +60,6 @@ def economic_lgd(register: DataFrame, cashflows: DataFrame, policy: Policy = STA
             F.coalesce(F.sum("net"), F.lit(0.0)).alias("net_recovery"),
             F.when(F.col("default_date").isNotNull(), present_value).alias("discounted_recovery"),
         )
-        .withColumn("economic_lgd", 1 - F.col("discounted_recovery") / F.col("exposure"))
-        .drop("default_date", "exposure")
     )
 
 
@@ -98,6 +105,37 @@ def recovery_curves(register: DataFrame, cashflows: DataFrame) -> DataFrame:
     )
 
 
+def resolution_curve(register: DataFrame, as_of: date) -> DataFrame:
+    """The share of defaults that is still open, and that has ended in each outcome, by months since default.
+
+    Closed cases alone favour quick and cheap workouts. So every case counts for as long as it had been
+    observed on the day ``as_of`` (the Aalen-Johansen estimator). A month is listed if an observation ends in it.
+    """
+    cases = register.select("default_id", "default_date", "closed_date", tidy_label("outcome").alias("outcome"))
+    is_closed, last_seen = F.col("closed_date") <= as_of, F.least("closed_date", F.lit(as_of))
+    age = F.greatest(month_number(last_seen) - month_number("default_date"), F.lit(0))
+    months = (
+        cases.where(F.col("default_date") <= as_of)
+        .distinct()
+        .groupBy(age.alias("months_since_default"))
+        .agg(
+            F.count("*").alias("n_leaving"),
+            F.count_if(is_closed).alias("n_closed"),
+            *(F.count_if(is_closed & (F.col("outcome") == outcome)).alias(outcome) for outcome in OUTCOMES),
+        )
+    )
+    # These windows see one row per month.
+    so_far = Window.orderBy("months_since_default")
+    at_risk, open_before = F.col("n_at_risk"), F.lag("share_open", default=1.0).over(so_far)
+    ended = [F.sum(F.col("weight") * F.col(name)).over(so_far).alias(f"share_{name.lower()}") for name in OUTCOMES]
+    return (
+        months.withColumn("n_at_risk", F.sum("n_leaving").over(Window.orderBy(F.desc("months_since_default"))))
+        .withColumn("share_open", F.product(1 - F.col("n_closed") / at_risk).over(so_far))
+        .withColumn("weight", open_before / at_risk)
+        .select("months_since_default", "n_at_risk", "n_closed", "share_open", *ended)
+    )
+
+
 def _net_flows(cashflows: DataFrame, period: Column) -> DataFrame:
     """Dated flows without their copies, netted per case and period. The calendar bounds a case's rows."""
     net = F.when(F.col("is_cost"), -F.col("amount")).otherwise(F.col("amount"))

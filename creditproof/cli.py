@@ -8,6 +8,9 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+
 from creditproof.config import STANDARD_POLICY, STANDARD_ROLES, load_settings
 from creditproof.plans.validation import ALL_MODULES, MODULES, run_validation
 from creditproof.queries import catalog
@@ -20,10 +23,14 @@ _ROWS_SHOWN = 50
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -56,9 +63,9 @@ def _validate(options: argparse.Namespace) -> None:
     )
     for name in ("dq_record_summary", "dq_report", "executive_summary"):
         if name in run.tables:
-            run.tables[name].show(_ROWS_SHOWN, truncate=False)
+            _show(run.tables[name])
     listed = ["finding_id", "module_name", "test_name", "segment", "severity", "rag_status", "finding_text"]
-    run.findings.select(*listed).show(_ROWS_SHOWN, truncate=False)
+    _show(run.findings.select(*listed))
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -67,9 +74,13 @@ def _query(options: argparse.Namespace) -> None:
     result = query(build_session(), options.data, **({"out_dir": options.output} if stores_tables else {}))
     if options.output:
         result = write_table(result, options.output, options.name)
-    result.show(_ROWS_SHOWN, truncate=False)
+    _show(result)
+
+
+def _show(rows: DataFrame) -> None:
+    rows.orderBy(*rows.columns).show(_ROWS_SHOWN, truncate=False)
 
 
 def _list(_options: argparse.Namespace) -> None:
     for name, query in catalog().items():
-        print(f"{name:30}{inspect.getdoc(query)}")
+        print(f"{name:32}{inspect.getdoc(query)}")

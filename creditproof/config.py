@@ -94,6 +94,7 @@ class Policy:
     # LGD
     lgd_bias: Limits = Limits(0.05, 0.10)
     lgd_mape: float = 0.20
+    lgd_reconciliation_tolerance: float = 0.10
     discount_rate: float = 0.05
     recovery_haircuts: tuple[tuple[str, float], ...] = (
         ("Base Case", 0.0),

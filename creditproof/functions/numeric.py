@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,3 +47,17 @@ def correlation(x: Column, y: Column) -> Column:
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
+def double_array(values: Sequence[float | None]) -> Column:
+    """A constant array, sent to Spark in one piece where ``lit`` would send it number by number."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
+
+
+def sketched_quantiles(value: Column, shares: Sequence[float], sketch_size: int = 8192) -> Column:
+    """Aggregate: an array of approximate quantiles, each one of the values; null without values.
+
+    At the default size of the KLL sketch, their ranks are off by under 0.04% in 99 cases of 100.
+    """
+    sketch = F.kll_sketch_agg_double(value, sketch_size)
+    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, double_array(shares)))

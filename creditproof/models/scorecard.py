@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from creditproof.functions.numeric import clamp
 from creditproof.models.features import common_levels
 from creditproof.session import in_parallel
-from creditproof.sources.workspace import cached
+from creditproof.sources.workspace import materialize
 
 _MAX_LEVELS = 64
 _MIN_LEVEL_ROWS = 50
@@ -67,36 +67,36 @@ def train_scorecard(
 
     With no rows or a constant label there is nothing to learn but the intercept.
     """
-    with cached(rows.select(label.cast("double").alias("label"), *numbers, *categories)) as examples:
-        n_rows = examples.count()
-        scales, levels = in_parallel(
-            rows.sparkSession,
-            [
-                lambda: _scales(examples, ["label", *numbers]),
-                lambda: common_levels(examples, categories, _MAX_LEVELS, _MIN_LEVEL_ROWS),
-            ],
-        )
-        outcome = scales.pop("label")
-        scales = {name: scale for name, scale in scales.items() if 0 < scale.spread < math.inf}
-        levels = {name: found for name, found in levels.items() if len(found) > 1}
-        if not outcome.spread or not (scales or levels):
-            events = outcome.mean * n_rows
-            return Scorecard(math.log((events + 0.5) / (n_rows - events + 0.5)) if logistic else outcome.mean)
-        standardized = examples.withColumns({name: scale.standardize(name) for name, scale in scales.items()})
-        if logistic:
-            fitted = _fit_logistic(standardized, list(scales), levels)
-        else:
-            # MLlib divides the penalty by the label's spread.
-            fitted = _fit_linear(standardized, list(scales), levels, outcome.spread * _PRIOR_ROWS / n_rows)
-
+    examples = materialize(rows.select(label.cast("double").alias("label"), *numbers, *categories))
+    (n_rows, scales), levels = in_parallel(
+        rows.sparkSession,
+        [
+            lambda: _size_and_scales(examples, ["label", *numbers]),
+            lambda: common_levels(examples, categories, _MAX_LEVELS, _MIN_LEVEL_ROWS),
+        ],
+    )
+    outcome = scales.pop("label")
+    scales = {name: scale for name, scale in scales.items() if 0 < scale.spread < math.inf}
+    levels = {name: found for name, found in levels.items() if len(found) > 1}
+    if not outcome.spread or not (scales or levels):
+        events = outcome.mean * n_rows
+        return Scorecard(math.log((events + 0.5) / (n_rows - events + 0.5)) if logistic else outcome.mean)
+
+    standardized = examples.withColumns({name: scale.standardize(name) for name, scale in scales.items()})
+    if logistic:
+        fitted = _fit_logistic(standardized, list(scales), levels)
+    else:
+        # MLlib divides the penalty by the label's spread.
+        fitted = _fit_linear(standardized, list(scales), levels, outcome.spread * _PRIOR_ROWS / n_rows)
     weights = (round(float(weight), _DECIMALS) for weight in fitted)
     intercept, slopes = next(weights), dict(zip(scales, weights))
     return Scorecard(intercept, scales, slopes, {name: dict(zip(found, weights)) for name, found in levels.items()})
 
 
-def _scales(examples: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
-    moments = examples.agg(*(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in columns)).first()
-    return {name: Scale(*(round(moment or 0.0, _DECIMALS) for moment in moments[name])) for name in columns}
+def _size_and_scales(examples: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, Scale]]:
+    moments = [F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in columns]
+    found = examples.agg(F.count("*").alias("n_rows"), *moments).first()
+    return found.n_rows, {name: Scale(*(round(moment or 0.0, _DECIMALS) for moment in found[name])) for name in columns}
 
 
 def _fit_linear(
@@ -104,8 +104,7 @@ def _fit_linear(
 ) -> list[float]:
     """The intercept and the coefficients, from the normal equations."""
     learner = LinearRegression(solver="normal", standardization=False, regParam=penalty)
-    with cached(_vectorized(examples, numbers, levels, keep=["label"])) as vectors:
-        model = learner.fit(vectors)
+    model = learner.fit(materialize(_vectorized(examples, numbers, levels, keep=["label"])))
     return [model.intercept, *model.coefficients]
 
 
@@ -114,8 +113,7 @@ def _fit_logistic(examples: DataFrame, numbers: list[str], levels: Mapping[str,
     coarse = {name: F.rint(F.col(name) * _STEPS_PER_DEVIATION) / _STEPS_PER_DEVIATION for name in numbers}
     cells = examples.withColumns(coarse).groupBy("label", *numbers, *levels).count()
     learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=_LOGISTIC_PENALTY, tol=0.05)
-    with cached(_vectorized(cells, numbers, levels, keep=["label", "count"])) as vectors:
-        model = learner.fit(vectors)
+    model = learner.fit(materialize(_vectorized(cells, numbers, levels, keep=["label", "count"])))
     return [model.intercept, *model.coefficients]
 
 

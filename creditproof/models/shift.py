@@ -20,8 +20,9 @@ from creditproof.analysis.stability import from_year, in_base_year
 from creditproof.config import DIMENSIONS, STANDARD_POLICY, Policy
 from creditproof.functions.numeric import finite
 from creditproof.models.features import MISSING_LEVEL, common_levels, level_of, utilization
-from creditproof.operators import ranking
 from creditproof.operators.kernels import cross_tabulate
+from creditproof.operators.ranges import sum_below, with_range
+from creditproof.operators.ranking import rank_group_ceilings
 from creditproof.session import in_parallel
 
 _CATEGORIES = (*DIMENSIONS, "source_system", "override_flag")
@@ -82,7 +83,7 @@ def _encode(rows: DataFrame, policy: Policy) -> tuple[DataFrame, dict[str, list[
         rows.sparkSession,
         [
             partial(common_levels, rows, _CATEGORIES, _MAX_LEVELS),
-            lambda: dict(ranking.rank_group_ceilings(base, "value", policy.n_bins, ["name"]).collect()),
+            lambda: dict(rank_group_ceilings(base, "value", policy.n_bins, ["name"]).collect()),
         ],
     )
     labels = {name: [_OTHER_LEVEL, *found] for name, found in levels.items()}
@@ -93,7 +94,7 @@ def _encode(rows: DataFrame, policy: Policy) -> tuple[DataFrame, dict[str, list[
         edges = [edge for edge in ceilings.get(name, [])[:-1] if edge is not None]
         bounds = [-math.inf, *edges, math.inf]
         labels[name] = [MISSING_LEVEL, *(f"({lower:.6g}, {upper:.6g}]" for lower, upper in pairwise(bounds))]
-        grouped = ranking.with_range(coded, name, [math.nextafter(edge, math.inf) for edge in edges], name)
+        grouped = with_range(coded, name, [math.nextafter(edge, math.inf) for edge in edges], name)
         coded = grouped.withColumn(name, F.zeroifnull(F.col(name) + 1))
     return coded, labels
 
@@ -137,7 +138,7 @@ def _score_classifiers(cells: DataFrame) -> DataFrame:
     change = F.abs(F.col("later_share") - F.col("base_share")).alias("change")
     return (
         shares.where(change.isNotNull())
-        .withColumn("base_below", ranking.sum_below(base_weight, classifier.orderBy(odds), tie_weight=0.5))
+        .withColumn("base_below", sum_below(base_weight, classifier.orderBy(odds), tie_weight=0.5))
         .groupBy("first", "second")
         .agg(
             (1 - F.sum(loss) / 2).alias("holdout_gain"),

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditproof.functions.numeric import finite
-from creditproof.operators.ranking import RANGE, balanced_cuts, sum_below, with_range
+from creditproof.operators.ranges import RANGE, balanced_cuts, sum_below, with_range
+from creditproof.session import task_count
 
 
 def pd_cells(rows: DataFrame, by: Sequence[str] = (), cuts: Sequence[float] | None = None) -> DataFrame:
@@ -33,8 +34,10 @@ def pd_cells(rows: DataFrame, by: Sequence[str] = (), cuts: Sequence[float] | No
         F.sum(flag).alias("flag_sum"),
     )
     cuts = balanced_cuts(rows, "predicted_pd") if cuts is None else cuts
+    # Ranges are dealt out in turn, as hashing would give some tasks several and others none.
+    dealt = with_range(cells, "pd", cuts).repartitionById(min(len(cuts) + 1, task_count(rows.sparkSession)), RANGE)
     # Sorting on one number is cheap, and it leaves the later sort by group and PD little to do.
-    return with_range(cells, "pd", cuts).repartition(RANGE).sortWithinPartitions("pd")
+    return dealt.sortWithinPartitions("pd")
 
 
 def pd_performance(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:

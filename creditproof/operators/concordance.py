@@ -20,12 +20,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditproof.operators.kernels import count_ordered_pairs
-from creditproof.operators.ranking import balanced_cuts, with_isolating_range, with_range
+from creditproof.operators.ranges import balanced_cuts, with_isolating_range, with_range
+from creditproof.operators.scopes import keep_overall, with_overall
 
 _RANGES_PER_BLOCK = 128
 
 
-def concordance(rows: DataFrame, x: str, y: str, by: Sequence[str], strip_rows: int = 20_000) -> DataFrame:
+def somers_d(defaults: DataFrame, predicted: str, realized: str) -> DataFrame:
+    """Overall and by segment: the pair counts of two finite columns, Somers' D and the generalized AUC."""
+    pairs = concordance(with_overall(defaults), predicted, realized, ["segment"])
+    net_share = F.try_divide(F.col("n_concordant") - F.col("n_discordant"), F.col("n_pairs"))
+    return (
+        keep_overall(pairs, pairs.drop("segment").columns)
+        .withColumnRenamed("n_rows", "n_defaults")
+        .withColumns({"somers_d": net_share, "generalized_auc": (1 + net_share) / 2})
+    )
+
+
+def concordance(rows: DataFrame, x: str, y: str, by: Sequence[str], strip_rows: int | None = None) -> DataFrame:
     """Per group: ``n_rows``, ``n_pairs`` that differ in ``y``, ``n_concordant`` and ``n_discordant``.
 
     Both columns must be finite. Strips are not cut smaller than about ``strip_rows`` rows.
@@ -56,7 +68,7 @@ def concordance(rows: DataFrame, x: str, y: str, by: Sequence[str], strip_rows:
     return all_pairs.join(ordered_pairs, list(by))
 
 
-def _strip_cells(rows: DataFrame, x: str, y: str, by: Sequence[str], strip_rows: int) -> DataFrame:
+def _strip_cells(rows: DataFrame, x: str, y: str, by: Sequence[str], strip_rows: int | None) -> DataFrame:
     ranged = with_isolating_range(rows, x, balanced_cuts(rows, x, strip_rows), "x_range")
     ranged = with_range(ranged, y, balanced_cuts(rows, y, strip_rows), "y_range")
     x_range, y_range = F.col("x_range"), F.col("y_range")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditproof.operators.joins import lookup_join
-from creditproof.operators.ranking import RANGE, balanced_cuts, sum_before, sum_below, with_isolating_range
+from creditproof.operators.ranges import RANGE, balanced_cuts, sum_before, sum_below, with_isolating_range
 from creditproof.operators.scopes import with_overall
 from creditproof.session import task_count
 from creditproof.sources.workspace import materialize

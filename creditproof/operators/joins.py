@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from creditproof.operators.ranges import with_sorted_position
 from creditproof.session import task_count
+from creditproof.sources.workspace import materialize
 
 # A lookup table is broadcast only if it was measured to be no larger than this.
 BROADCAST_BYTES = 16 * 2**20
 
 _SMALLEST_HOT_SHARE = 1e-4
 _SALT = "_salt"
+_WORD_BYTES = 8
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,20 +43,18 @@ def as_of_join(
     """Give each row the columns of its key's latest event on or before the row's date, else nulls.
 
     With ``forward`` it gets the earliest event strictly after its date. Dates must not be null, and a
-    key may have only one event per date. Both sides are sorted into one timeline, so a row is never
-    paired with more than one event, however many its key has.
+    key may have only one event per date. So the calendar bounds a key's events; they are packed into one
+    sorted timeline, in which each row finds its place by binary search.
     """
-    payload = [name for name in events.columns if name != key]
-    rows, events = _spread_hot_keys(rows, events, [key])
-    timeline = rows.withColumn("_date", F.col(row_date)).unionByName(
-        events.select(key, _SALT, F.col(event_date).alias("_date"), F.struct(*payload).alias("_event")),
-        allowMissingColumns=True,
-    )
-    is_row = F.col("_event").isNull()
-    order = [F.desc("_date"), is_row.desc()] if forward else [F.asc("_date"), is_row.asc()]
-    so_far = Window.partitionBy(key, _SALT).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    matched = timeline.withColumn("_match", F.last("_event", ignorenulls=True).over(so_far))
-    return matched.where(is_row).select(*rows.columns, "_match.*").drop(_SALT)
+    event = F.struct(event_date, *(name for name in events.columns if name not in (key, event_date)))
+    timelines = events.groupBy(key).agg(F.sort_array(F.collect_list(event)).alias("_events"))
+    timelines = materialize(timelines.withColumn("_dates", F.col("_events")[event_date]))
+    longest = timelines.agg(F.max(F.array_size("_dates"))).first()[0] or 0
+    joined = lookup_join(rows, timelines, [key], "left").withColumn("_next_day", F.date_add(row_date, 1))
+    placed = with_sorted_position(joined, "_next_day", "_dates", longest, "_n_past")
+    match = F.get("_events", F.col("_n_past") - (0 if forward else 1))
+    # A filter cannot be pushed through a generator. Pushed into the search, it would double at every step.
+    return placed.select(*rows.columns, F.inline(F.array(match)))
 
 
 def _spread_hot_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -75,10 +76,16 @@ def _spread_hot_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) ->
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    row_size = F.lit(8 * (len(table.columns) + 1))
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_size += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, ArrayType):
-            row_size += 8 * F.zeroifnull(F.array_size(field.name))
-    return table.agg(F.sum(row_size)).first()[0] or 0
+    return table.agg(F.sum(_bytes_of(F.struct(*table.columns), table.schema))).first()[0] or 0
+
+
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    """About what a value takes in memory: a word, and the content of a text, array or struct."""
+    word = F.lit(_WORD_BYTES).cast("bigint")
+    if isinstance(data_type, StringType):
+        return word + F.zeroifnull(F.octet_length(value))
+    if isinstance(data_type, ArrayType):
+        return F.coalesce(F.aggregate(value, word, lambda n, item: n + _bytes_of(item, data_type.elementType)), word)
+    if isinstance(data_type, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in data_type), word)
+    return word

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from creditproof.functions.numeric import finite, sigmoid
 from creditproof.operators.joins import lookup_join
 from creditproof.operators.kernels import fit_logistic_to_histogram
+from creditproof.operators.ranges import magnitude_range
 from creditproof.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -55,9 +56,7 @@ def _starting_fits(points: DataFrame, by: Sequence[str], fit_slope: bool) -> Dat
             return pd.DataFrame()
         return cells[list(by)].head(1).assign(centre=fit[0], level=fit[1], slope=fit[2])
 
-    # Cells of equal relative width: their number is bounded by the range of a double, whatever the rows.
-    cell = [F.signum("x").alias("sign"), F.floor(_CELLS_PER_DOUBLING * F.log2(F.abs("x"))).alias("size")]
-    histogram = points.groupBy(*by, "y", *cell).agg(
+    histogram = points.groupBy(*by, "y", magnitude_range(F.col("x"), _CELLS_PER_DOUBLING).alias("cell")).agg(
         F.count("*").alias("n"),
         F.min("x").alias("lowest"),
         F.max("x").alias("highest"),

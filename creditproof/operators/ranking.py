@@ -1,99 +1,32 @@
-"""Exact ranks, rank groups and quantiles without a global sort.
+"""Exact rank groups and quantiles in two scans, without a global sort.
 
-The number line is cut into ranges that hold about equally many rows. Counting the rows of each range
-tells every range's place in the sorted order, and needs no shuffle of rows. Only the few ranges that
-contain a wanted rank are then opened and sorted, each in a task of its own. The cuts come from a
-sketch, but they only balance the load: results are exact whatever they are.
+The first scan counts the rows in narrow ranges of values. That tells every range's place in the sorted
+order, and shuffles no rows. The second scan opens only the few ranges that contain a wanted rank, and
+sorts their distinct values.
 """
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditproof.functions.numeric import finite
+from creditproof.functions.numeric import double_array, finite
 from creditproof.operators.joins import lookup_join
-from creditproof.session import task_count
+from creditproof.operators.ranges import RANGE, balanced_cuts, magnitude_range, sum_before, with_range
 from creditproof.sources.workspace import materialize
 
-RANGE = "value_range"
-
-_RANGES_PER_TASK = 8
-_FEWEST_RANGES, _MOST_RANGES = 1024, 8192
-
-
-def balanced_cuts(rows: DataFrame, value: str, min_rows: int = 1) -> list[float]:
-    """Points that cut the finite values of a column into ranges of similar size, from one scan.
-
-    There are several ranges for every task of the cluster, unless they would get under ``min_rows`` rows.
-    """
-    n_tasks = task_count(rows.sparkSession)
-    n_ranges = min(max(_RANGES_PER_TASK * n_tasks, _FEWEST_RANGES), _MOST_RANGES)
-    # Coalescing bounds the number of sketches to merge by the size of the cluster, not of the data.
-    values = rows.select(finite(value).cast("double").alias("value")).coalesce(n_tasks)
-    sketch = values.agg(F.kll_sketch_agg_double("value", 2 * n_ranges).alias("sketch"))
-    count = F.kll_sketch_get_n_double("sketch")
-    shares = double_array([i / n_ranges for i in range(1, n_ranges)])
-    n_rows, cuts = sketch.select(count, F.when(count > 0, F.kll_sketch_get_quantile_double("sketch", shares))).first()
-    if not n_rows:
-        return []
-    step = math.ceil(n_ranges * min_rows / n_rows)
-    return sorted(set(cuts[step - 1 :: step]))
-
-
-def double_array(values: Sequence[float | None]) -> Column:
-    """A constant array, sent to Spark in one piece where ``lit`` would send it number by number."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
-
-
-def with_range(rows: DataFrame, value: str, cuts: Sequence[float], name: str = RANGE) -> DataFrame:
-    """Add the number of distinct ``cuts`` at or below each row's finite value; null for a null value."""
-    if not cuts:
-        return rows.withColumn(name, F.when(F.col(value).isNotNull(), 0))
-    # Bucketizer tells -0.0 from 0.0; adding 0.0 removes that sign.
-    splits = sorted({-math.inf, *(cut + 0.0 for cut in cuts), math.inf})
-    bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket", handleInvalid="keep")
-    bucketed = bucketizer.transform(rows.withColumn("_value", F.col(value) + 0.0))
-    return bucketed.withColumn(name, F.col("_bucket").cast("int")).drop("_value", "_bucket")
-
-
-def with_isolating_range(rows: DataFrame, value: str, cuts: Sequence[float], name: str = RANGE) -> DataFrame:
-    """Like :func:`with_range`, but each cut is a range of its own, marked by ``is_single_value``.
-
-    A frequent value is always among the :func:`balanced_cuts`, so all the other ranges hold few rows.
-    """
-    splits = sorted({*cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
-    singles = set(cuts)
-    single_value = F.get(double_array([None, *(split if split in singles else None for split in splits)]), name)
-    return with_range(rows, value, splits, name).withColumn("is_single_value", single_value.isNotNull())
-
-
-def sum_before(column: Column | str, ordered: WindowSpec) -> Column:
-    """The sum of a column over the earlier rows of a window; 0 if there are none."""
-    return F.coalesce(F.sum(column).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-
-def sum_below(column: Column | str, ordered: WindowSpec, tie_weight: float) -> Column:
-    """The sum of a column over the rows of a window that sort lower, plus a share of those that tie."""
-    up_to = F.sum(column).over(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    tied = F.sum(column).over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
-    return up_to - (1 - tie_weight) * tied
+_RANGES_PER_DOUBLING = 256
+# A range with more rows than this is not left to one task to sort.
+_MOST_ROWS_PER_SORT = 500_000
+_PIECE = "range_piece"
 
 
 def sorted_runs(
-    rows: DataFrame,
-    value: str,
-    open_if: Column,
-    by: Sequence[str] = (),
-    sums: Mapping[str, Column] | None = None,
-    cuts: Sequence[float] | None = None,
+    rows: DataFrame, value: str, open_if: Column, by: Sequence[str] = (), sums: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Summarize each group's rows, in order of ``value``, as consecutive runs.
 
@@ -104,7 +37,7 @@ def sorted_runs(
     """
     sums = sums or {}
     values = rows.select(*by, finite(value).alias("value"), *(c.alias(name) for name, c in sums.items()))
-    ranged = with_range(values, "value", balanced_cuts(rows, value) if cuts is None else cuts)
+    ranged = values.withColumn(RANGE, magnitude_range(F.col("value"), _RANGES_PER_DOUBLING))
     keys, counted = [*by, RANGE], ["n", *sums]
     measures = [
         F.min("value").alias("lowest"),
@@ -120,15 +53,25 @@ def sorted_runs(
     ranges = ranged.groupBy(*keys).agg(*measures).withColumns(places)
     is_opened = ((F.col("lowest") < F.col("highest")) & open_if).eqNullSafe(True)
     ranges = materialize(ranges.withColumn("opened", is_opened))
-
-    in_range = Window.partitionBy(*keys).orderBy("value")
-    single_values = (
-        lookup_join(ranged, ranges.where("opened").select(*keys, *places), keys)
-        .groupBy(*keys, *places, "value")
-        .agg(*measures)
-        .withColumns({f"{name}_below": F.col(f"{name}_below") + sum_before(name, in_range) for name in counted})
+    opened, closed = ranges.where("opened"), ranges.where("NOT opened").drop("opened", RANGE)
+
+    singles = lookup_join(ranged, opened.select(*keys, *places), keys).groupBy(*keys, *places, "value").agg(*measures)
+    if not opened.where(F.col("n") > _MOST_ROWS_PER_SORT).isEmpty():
+        singles, keys = _in_pieces(materialize(singles), keys, counted), [*keys, _PIECE]
+    in_order = Window.partitionBy(*keys).orderBy("value")
+    below = {f"{name}_below": F.col(f"{name}_below") + sum_before(name, in_order) for name in counted}
+    return closed.unionByName(singles.withColumns(below).select(*closed.columns))
+
+
+def _in_pieces(singles: DataFrame, keys: Sequence[str], counted: Sequence[str]) -> DataFrame:
+    """Cut the opened ranges into pieces of equal size, and add the lower pieces to each ``<name>_below``."""
+    pieces = with_range(singles, "value", balanced_cuts(singles, "value"), _PIECE)
+    in_order = Window.partitionBy(*keys).orderBy(_PIECE)
+    totals = pieces.groupBy(*keys, _PIECE).agg(*(F.sum(name).alias(name) for name in counted))
+    offsets = totals.select(*keys, _PIECE, *(sum_before(name, in_order).alias(f"{name}_offset") for name in counted))
+    return lookup_join(pieces, materialize(offsets), [*keys, _PIECE]).withColumns(
+        {f"{name}_below": F.col(f"{name}_below") + F.col(f"{name}_offset") for name in counted}
     )
-    return ranges.where("NOT opened").drop("opened").unionByName(single_values.drop("value")).drop(RANGE)
 
 
 def rank_group_of_run(n_groups: int) -> Column:
@@ -146,18 +89,13 @@ def _group_at(position: Column, n_groups: int) -> Column:
 
 
 def rank_group_totals(
-    rows: DataFrame,
-    value: str,
-    n_groups: int,
-    by: Sequence[str] = (),
-    sums: Mapping[str, Column] | None = None,
-    cuts: Sequence[float] | None = None,
+    rows: DataFrame, value: str, n_groups: int, by: Sequence[str] = (), sums: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """One row per occupied equal-frequency ``rank_group``, with the measures of :func:`sorted_runs`.
 
     Ties share their mean rank and therefore their group. Rows without a value form a null group.
     """
-    runs = sorted_runs(rows, value, spans_rank_groups(n_groups), by, sums, cuts)
+    runs = sorted_runs(rows, value, spans_rank_groups(n_groups), by, sums)
     return runs.groupBy(*by, rank_group_of_run(n_groups).alias("rank_group")).agg(
         F.min("lowest").alias("lowest"),
         F.max("highest").alias("highest"),
@@ -165,37 +103,39 @@ def rank_group_totals(
     )
 
 
-def rank_group_ceilings(
-    rows: DataFrame, value: str, n_groups: int, by: Sequence[str] = (), cuts: Sequence[float] | None = None
-) -> DataFrame:
+def rank_group_ceilings(rows: DataFrame, value: str, n_groups: int, by: Sequence[str] = ()) -> DataFrame:
     """One row per group, whose array ``ceilings`` has each rank group's highest value, null if empty."""
-    runs = sorted_runs(rows, value, spans_rank_groups(n_groups), by, cuts=cuts)
+    runs = sorted_runs(rows, value, spans_rank_groups(n_groups), by)
     ceilings = [F.max(F.when(F.col("rank_group") == i, F.col("highest"))) for i in range(n_groups)]
     grouped = runs.withColumn("rank_group", rank_group_of_run(n_groups)).groupBy(*by)
     return grouped.agg(F.array(*ceilings).alias("ceilings"))
 
 
-def with_rank_group(
-    rows: DataFrame,
-    value: str,
-    n_groups: int,
-    name: str,
-    by: Sequence[str] = (),
-    cuts: Sequence[float] | None = None,
-) -> DataFrame:
-    """Add each row's rank group within its ``by`` group. The rows themselves are not sorted."""
-    table = rank_group_ceilings(rows, value, n_groups, by, cuts)
-    if by:
-        rows = lookup_join(rows, materialize(table), by)
-    else:
-        rows = rows.withColumn("ceilings", double_array(table.first().ceilings))
-    fits = [F.when(finite(value) <= F.col("ceilings")[i], i) for i in range(n_groups)]
-    return rows.withColumn(name, F.coalesce(*fits)).drop("ceilings")
-
-
-def exact_quantiles(
-    rows: DataFrame, value: str, shares: Mapping[str, float], by: Sequence[str] = ()
-) -> DataFrame:
+def with_rank_groups(rows: DataFrame, value: str, n_groups: int, rankings: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add a column for each of the ``rankings``: the row's rank group among those equal in the given columns.
+
+    All rankings share the same two scans, and the rows themselves are not sorted.
+    """
+    keys = sorted({key for by in rankings.values() for key in by})
+    ranking = F.col("ranking")
+    stacked = rows.select(value, *keys, F.explode(F.lit(list(rankings))).alias("ranking"))
+    for key in keys:
+        uses_key = ranking.isin([name for name, by in rankings.items() if key in by])
+        stacked = stacked.withColumn(key, F.when(uses_key, F.col(key)))
+    table = materialize(rank_group_ceilings(stacked, value, n_groups, ["ranking", *keys]))
+
+    rank_group = F.coalesce(*(F.when(finite(value) <= F.get("ceilings", i), i) for i in range(n_groups)))
+    for name, by in rankings.items():
+        ceilings = table.where(ranking == name).select(*by, "ceilings")
+        if by:
+            rows = lookup_join(rows, ceilings, by)
+        else:
+            rows = rows.withColumn("ceilings", double_array(found.ceilings if (found := ceilings.first()) else []))
+        rows = rows.withColumn(name, rank_group).drop("ceilings")
+    return rows
+
+
+def exact_quantiles(rows: DataFrame, value: str, shares: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
     """One column per entry of ``shares``, for each group that has values.
 
     The quantile at ``p`` is the ``ceil(n * p)``-th smallest value, averaged with the next one if
@@ -209,23 +149,6 @@ def exact_quantiles(
     runs = sorted_runs(rows, value, reduce(or_, (low | high for low, high in holders.values())), by)
     half = F.col("lowest") / 2
     quantiles = [
-        (F.max(F.when(low, half)) + F.max(F.when(high, half))).alias(name)
-        for name, (low, high) in holders.items()
+        (F.max(F.when(low, half)) + F.max(F.when(high, half))).alias(name) for name, (low, high) in holders.items()
     ]
     return runs.where(F.col("lowest").isNotNull()).groupBy(*by).agg(*quantiles)
-
-
-def edges_below(value: Column, edges: Column, n_edges: int) -> Column:
-    """How many of the first ``n_edges`` entries of an array lie strictly below ``value``; null for null."""
-    count = sum((F.when(edges[i] < value, 1).otherwise(0) for i in range(n_edges)), F.lit(0))
-    return F.when(value.isNotNull(), count)
-
-
-def with_sorted_position(rows: DataFrame, value: str, array: str, max_length: int, name: str) -> DataFrame:
-    """Add how many entries of a long sorted array column lie strictly below ``value``, by binary search."""
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(max_length.bit_length())):
-        step = 1 << bit
-        is_below = F.get(array, F.col(name) + (step - 1)) < F.col(value)
-        rows = rows.withColumn(name, F.col(name) + F.when(is_below, step).otherwise(0))
-    return rows

@@ -40,12 +40,17 @@ def to_long(
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as often as its column ``count`` says; a huge count is shared among many tasks."""
-    total = F.col(count)
-    chunk_starts = F.sequence(F.lit(1), total, F.lit(_COPIES_PER_CHUNK))
-    chunks = rows.where(total > 0).withColumn("_first", F.explode(chunk_starts))
-    last = F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), total)
-    return (
-        chunks.repartition(task_count(rows.sparkSession), *chunks.columns)
-        .withColumn("_copy", F.explode(F.sequence("_first", last)))
-        .drop(count, "_first", "_copy")
-    )
+
+    def repeated(table: DataFrame, times: Column, number: str) -> DataFrame:
+        return table.where(times > 0).withColumn(number, F.explode(F.sequence(F.lit(1), times)))
+
+    chunks = repeated(rows, F.floor(F.col(count) / _COPIES_PER_CHUNK), "_chunk")
+    chunks = chunks.repartition(task_count(rows.sparkSession), *chunks.columns).drop("_chunk")
+    in_chunks = repeated(chunks, F.lit(_COPIES_PER_CHUNK), "_copy")
+    return repeated(rows, F.col(count) % _COPIES_PER_CHUNK, "_copy").unionByName(in_chunks).drop(count, "_copy")
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a table that is read in too few parts to occupy the cluster; worth it before costly row work."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if rows.rdd.getNumPartitions() < n_cores else rows

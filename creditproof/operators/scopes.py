@@ -20,5 +20,7 @@ def with_overall(rows: DataFrame, label: str | None = OVERALL) -> DataFrame:
 
 def keep_overall(result: DataFrame, counts: Sequence[str] = ()) -> DataFrame:
     """Give a per-segment result its OVERALL row even if there was no input: ``counts`` 0, the rest null."""
-    overall = result.sparkSession.range(0, 1, 1, 1).select(F.lit(OVERALL).alias("segment"))
-    return result.join(overall, "segment", "full").withColumns({name: F.zeroifnull(name) for name in counts})
+    blank = result.sparkSession.range(0, 1, 1, 1).select(F.lit(OVERALL).alias("segment"))
+    figures = [F.max(name).alias(name) for name in result.columns if name != "segment"]
+    merged = result.unionByName(blank, allowMissingColumns=True).groupBy("segment").agg(*figures)
+    return merged.withColumns({name: F.zeroifnull(name) for name in counts})

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditproof.functions.grading import alert_level, severity_of
 from creditproof.operators.scopes import OVERALL
-from creditproof.session import in_parallel
 from creditproof.sources.tables import write_tables
-from creditproof.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -46,15 +44,16 @@ class Check:
         """
         metric = F.col(value).cast("double")
         subject = F.lit(OVERALL) if segment is None else F.col(segment).cast("string")
-        status = F.col("rag_status") if rag_status is None else rag_status
-        return results.select(
+        status = F.col("rag_status")
+        graded = results if rag_status is None else results.withColumn("rag_status", rag_status)
+        return graded.select(
             F.lit(self.test_name).alias("test_name"),
             subject.alias("segment"),
             (severity_of(status) if severity is None else severity).alias("severity"),
             F.lit(self.metric_name).alias("metric_name"),
             metric.alias("metric_value"),
             F.lit(float(threshold)).alias("threshold"),
-            status.alias("rag_status"),
+            status,
             F.format_string(self.statement, subject, metric).alias("finding_text"),
             F.lit(self.recommendation).alias("recommendation"),
         )
@@ -81,12 +80,6 @@ class ModuleResult:
         return self.overview
 
 
-def compute_tables(spark: SparkSession, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-    """Build and materialize independent result tables side by side."""
-    steps = [lambda build=build: materialize(build()) for build in builders.values()]
-    return dict(zip(builders, in_parallel(spark, steps)))
-
-
 def number_findings(findings: DataFrame, as_of: date) -> DataFrame:
     """The findings log: ids F001, F002 and so on in a fixed order, so that reruns give the same ids."""
     position = F.row_number().over(Window.orderBy("module_name", "test_name", "segment"))

@@ -10,8 +10,8 @@ from creditproof.analysis.populations import resolved_defaults, select_roles
 from creditproof.config import STANDARD_POLICY, STANDARD_ROLES, ColumnRoles, Policy
 from creditproof.operators.rows import union_all
 from creditproof.operators.scopes import OVERALL
-from creditproof.plans.findings import Check, ModuleResult, compute_tables
-from creditproof.sources.workspace import cached, materialize
+from creditproof.plans.findings import Check, ModuleResult
+from creditproof.sources.workspace import cached, materialize, materialize_all
 
 _ROLES = ("obs_date", "default_12m", "predicted_lgd", "realized_lgd", "recovery_months")
 
@@ -28,7 +28,7 @@ def assess_lgd(table: DataFrame, roles: ColumnRoles = STANDARD_ROLES, policy: Po
     # Defaults are a small part of the portfolio. The first table picks them out, and the others reuse them.
     with cached(resolved_defaults(select_roles(table, roles, *_ROLES))) as defaults:
         overall = materialize(lgd.lgd_accuracy(defaults, policy))
-        tables = compute_tables(
+        tables = materialize_all(
             table.sparkSession,
             lgd_accuracy_by_segment=lambda: lgd.lgd_by_segment(defaults),
             lgd_backtest_horizon=lambda: lgd.lgd_by_horizon(defaults),

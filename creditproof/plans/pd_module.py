@@ -13,10 +13,10 @@ from creditproof.analysis.populations import select_roles
 from creditproof.config import STANDARD_POLICY, STANDARD_ROLES, ColumnRoles, Policy
 from creditproof.functions.grading import HIGH, RED
 from creditproof.operators.auc import pd_cells, pd_performance
-from creditproof.operators.ranking import balanced_cuts
 from creditproof.operators.rows import union_all
 from creditproof.operators.scopes import with_overall
-from creditproof.plans.findings import Check, ModuleResult, compute_tables
+from creditproof.plans.findings import Check, ModuleResult
+from creditproof.sources.workspace import materialize_all
 
 _ROLES = ("obs_date", "predicted_pd", "default_12m", "override_flag", "pd_post_override")
 
@@ -49,15 +49,11 @@ _SCORE_STABILITY = Check(
 def assess_pd(table: DataFrame, roles: ColumnRoles = STANDARD_ROLES, policy: Policy = STANDARD_POLICY) -> ModuleResult:
     """Run the PD tests. The overview lists every graded test with the severity of its finding, if any."""
     rows = select_roles(table, roles, *_ROLES)
-    cuts = balanced_cuts(rows, "predicted_pd")
-    tables = compute_tables(
+    tables = materialize_all(
         table.sparkSession,
-        # The whole portfolio goes under the null segment here, as a real one could be named OVERALL.
-        performance=lambda: pd_performance(with_overall(pd_cells(rows, ["segment"], cuts), None), ["segment"]).select(
-            "segment", "defaults", "survivors", "auc"
-        ),
-        pd_psi_summary=lambda: stability.psi_summary(rows, policy.psi_binning, policy, cuts),
-        pd_calibration_deciles=lambda: calibration.calibration_deciles(rows, policy, cuts),
+        performance=lambda: _ranking_performance(rows),
+        pd_psi_summary=lambda: stability.psi_summary(rows, policy.psi_binning, policy),
+        pd_calibration_deciles=lambda: calibration.calibration_deciles(rows, policy),
         pd_calibration_overall=lambda: calibration.calibration_overall(rows, policy),
         pd_calibration_by_segment=lambda: calibration.calibration_by(rows, ["segment"]),
         pd_override_summary=lambda: overrides.override_summary(rows),
@@ -73,6 +69,12 @@ def assess_pd(table: DataFrame, roles: ColumnRoles = STANDARD_ROLES, policy: Pol
     return ModuleResult("PD", tables, outcomes, overview)
 
 
+def _ranking_performance(rows: DataFrame) -> DataFrame:
+    """The AUC of each segment, and of the whole portfolio under the null segment, as one could be named OVERALL."""
+    cells = with_overall(pd_cells(rows, ["segment"]), label=None)
+    return pd_performance(cells, ["segment"]).select("segment", "defaults", "survivors", "auc")
+
+
 def _outcomes(tables: Mapping[str, DataFrame], policy: Policy) -> DataFrame:
     only_if_red = F.when(F.col("rag_status") == RED, HIGH)
     return union_all(

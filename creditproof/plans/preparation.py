@@ -13,7 +13,7 @@ from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.labels import tidy_label
 from creditproof.functions.numeric import finite
 from creditproof.operators.joins import lookup_join
-from creditproof.operators.rows import repeat_rows, union_all
+from creditproof.operators.rows import on_all_cores, repeat_rows, union_all
 from creditproof.sources.extract import FIELDS, OK, parse_lines
 from creditproof.sources.tables import write_table, write_tables
 from creditproof.sources.workspace import cached, materialize
@@ -32,7 +32,8 @@ def load_extract(lines: DataFrame, out_dir: str) -> DataFrame:
     Returns each line's ``line_id`` and ``status``, and its fields if it was loaded.
     """
     is_ok = F.col("status") == OK
-    with cached(parse_lines(lines).withColumn("line_text", F.when(~is_ok, F.col("line_text")))) as parsed:
+    parsed = parse_lines(on_all_cores(lines)).withColumn("line_text", F.when(~is_ok, F.col("line_text")))
+    with cached(parsed):
         tables = {
             "extract_snapshots": parsed.where(is_ok).select("line_id", *FIELDS),
             "extract_quarantine": parsed.where(~is_ok).select(*lines.columns, "status"),
@@ -54,19 +55,19 @@ def clean_portfolio(portfolio: DataFrame, out_dir: str, policy: Policy = STANDAR
     dated = portfolio.where(is_dated)
     contested = materialize(dated.groupBy(*SNAPSHOT_KEY).count().where("count > 1").drop("count"))
     undisputed = lookup_join(dated, contested, SNAPSHOT_KEY, "left_anti").withColumn("n_versions", F.lit(1))
-    with cached(_count_repeats(lookup_join(dated, contested, SNAPSHOT_KEY, "left_semi"))) as records:
-        versions = _mark_latest(records.drop("n_repeats"))
-        set_aside = {
-            "NO_DATE": portfolio.where(~is_dated),
-            "REPEAT": repeat_rows(records, "n_repeats"),
-            "SUPERSEDED": versions.where(~is_kept),
-        }
-        reasoned = [rows.select(*portfolio.columns, F.lit(why).alias("reason")) for why, rows in set_aside.items()]
-        tables = {
-            "clean_portfolio": _tidied(union_all(undisputed, versions.where(is_kept)), policy),
-            "portfolio_quarantine": union_all(*reasoned),
-        }
-        return write_tables(tables, out_dir)["clean_portfolio"]
+    records = materialize(_count_repeats(lookup_join(dated, contested, SNAPSHOT_KEY, "left_semi")))
+    versions = materialize(_mark_latest(records.drop("n_repeats")))
+    set_aside = {
+        "NO_DATE": portfolio.where(~is_dated),
+        "REPEAT": repeat_rows(records, "n_repeats"),
+        "SUPERSEDED": versions.where(~is_kept),
+    }
+    reasoned = [rows.select(*portfolio.columns, F.lit(why).alias("reason")) for why, rows in set_aside.items()]
+    tables = {
+        "clean_portfolio": _tidied(union_all(undisputed, versions.where(is_kept)), policy),
+        "portfolio_quarantine": union_all(*reasoned),
+    }
+    return write_tables(tables, out_dir)["clean_portfolio"]
 
 
 def _count_repeats(rows: DataFrame) -> DataFrame:

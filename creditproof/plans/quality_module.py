@@ -12,7 +12,8 @@ from creditproof.analysis.outliers import exact_outliers
 from creditproof.config import STANDARD_POLICY, STANDARD_ROLES, ColumnRoles, Policy
 from creditproof.functions.grading import AMBER, FAIL, GREEN, HIGH, LOW, RED, WARNING
 from creditproof.operators.rows import union_all
-from creditproof.plans.findings import Check, ModuleResult, compute_tables
+from creditproof.plans.findings import Check, ModuleResult
+from creditproof.sources.workspace import materialize_all
 
 _SAMPLE_SIZE = Check(
     "Sample Size",
@@ -50,7 +51,7 @@ def assess_quality(
 
     The key is customer and date unless given. The overview is the report of the checks that failed.
     """
-    tables = compute_tables(
+    tables = materialize_all(
         table.sparkSession,
         dq_outliers=lambda: exact_outliers(table, [roles.predicted_pd], policy),
         dq_record_summary=lambda: quality.record_summary(table, roles.obs_date, policy),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditproof.analysis import stability
+from creditproof.analysis import grades, stability
 from creditproof.config import Binning
 from creditproof.models.shift import explain_shift
 from creditproof.sources.tables import read_portfolio
@@ -42,7 +42,12 @@ def csi_by_characteristic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How facilities move between grades, default or leave from one year to the next."""
-    return stability.rating_migration(read_portfolio(spark, data_dir))
+    return grades.rating_migration(read_portfolio(spark, data_dir))
+
+
+def rating_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year's portfolio crowds into a few rating grades."""
+    return grades.rating_concentration(read_portfolio(spark, data_dir))
 
 
 def population_shift_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

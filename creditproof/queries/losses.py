@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditproof.analysis import exposure, lgd, loss, workout
+from creditproof.analysis import exposure, lgd, loss, summary, workout
 from creditproof.models.challengers import challenge_ccf, challenge_lgd
-from creditproof.queries.dates import CHALLENGER_CUTOFF
+from creditproof.queries.dates import CHALLENGER_CUTOFF, VALIDATION_DATE
 from creditproof.sources.tables import read_portfolio, read_table
 
 
@@ -67,6 +67,11 @@ def recovery_curve_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     return workout.recovery_curves(register, read_table(spark, data_dir, "workout_cashflows"))
 
 
+def workout_resolution_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon workouts end, and in which outcome, allowing for the cases that are still open."""
+    return workout.resolution_curve(read_table(spark, data_dir, "default_register"), VALIDATION_DATE)
+
+
 def realized_ccf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each default's realized CCF, and its predicted and realized exposure."""
     columns = ["record_id", "facility_id", "undrawn", "realized_ccf", "ead_predicted", "ead_realized"]
@@ -94,11 +99,21 @@ def ccf_by_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.ccf_by_utilization(read_portfolio(spark, data_dir))
 
 
+def ccf_rank_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether higher predicted CCF goes with higher drawdown, over all pairs of defaults."""
+    return exposure.ccf_concordance(read_portfolio(spark, data_dir))
+
+
 def ccf_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later defaults scored by a CCF model trained on earlier ones."""
     return challenge_ccf(read_portfolio(spark, data_dir), CHALLENGER_CUTOFF)
 
 
+def loss_bias_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether LGD and CCF are underestimated by more than chance, overall and by segment."""
+    return summary.loss_bias_significance(read_portfolio(spark, data_dir))
+
+
 def expected_loss_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected loss from PD, LGD and EAD against realized loss, by segment and year."""
     return loss.expected_loss_backtest(read_portfolio(spark, data_dir))

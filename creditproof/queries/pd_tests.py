@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditproof.analysis import backtests, calibration, discrimination, overrides
+from creditproof.analysis import backtests, calibration, discrimination, grades, overrides
 from creditproof.models.challengers import challenge_pd
 from creditproof.queries.dates import CHALLENGER_CUTOFF
 from creditproof.sources.tables import read_portfolio, read_table
@@ -98,7 +98,13 @@ def pd_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def pd_grade_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A binomial test of each grade's master-scale PD in each year, and inversions between grades."""
     master_scale = read_table(spark, data_dir, "master_scale")
-    return backtests.grade_backtest(read_portfolio(spark, data_dir), master_scale)
+    return grades.grade_backtest(read_portfolio(spark, data_dir), master_scale)
+
+
+def pd_long_run_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each grade's master-scale PD covers the long-run mean of its yearly default rates."""
+    master_scale = read_table(spark, data_dir, "master_scale")
+    return grades.long_run_calibration(read_portfolio(spark, data_dir), master_scale)
 
 
 def pd_obligor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +132,12 @@ def pd_override_auc_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return overrides.override_auc_test(read_portfolio(spark, data_dir))
 
 
+def pd_override_outcomes_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For which reasons overrides brought the PD closer to what happened."""
+    requests = read_table(spark, data_dir, "pd_overrides")
+    return overrides.outcomes_by_reason(read_portfolio(spark, data_dir), requests)
+
+
 def pd_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later snapshots scored by a PD model trained on earlier ones."""
     return challenge_pd(read_portfolio(spark, data_dir), CHALLENGER_CUTOFF)

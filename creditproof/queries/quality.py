@@ -63,6 +63,13 @@ def default_flag_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return audits.reconcile_default_flags(read_portfolio(spark, data_dir), register)
 
 
+def lgd_cashflow_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records whose realized LGD disagrees with the register of defaults or the workout's cash flows."""
+    register = read_table(spark, data_dir, "default_register")
+    cashflows = read_table(spark, data_dir, "workout_cashflows")
+    return audits.reconcile_realized_lgd(read_portfolio(spark, data_dir), register, cashflows)
+
+
 def override_approval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each PD override rests on an approval in force, and each approval in force was applied."""
     requests = read_table(spark, data_dir, "pd_overrides")

@@ -108,7 +108,8 @@ class Report:
             log.warning("Skipping sheet %s/%s: it has no rows", sheet.group, sheet.name)
         # An earlier copy of a sheet that is now empty is emptied too, or its rows would pass for current.
         if n_rows or exists(self.spark, path):
-            rows.write.options(**FORMATS[self.file_format]).save(path, self.file_format, mode="overwrite")
+            ordered = rows.sortWithinPartitions(rows.columns[0])
+            ordered.write.options(**FORMATS[self.file_format]).save(path, self.file_format, mode="overwrite")
         return entry | {"n_rows": n_rows, "status": EXPORTED if n_rows else EMPTY, "columns": rows.schema.toDDL()}
 
     def _path(self, group: str, name: str) -> str:

@@ -6,13 +6,15 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from creditproof.session import in_parallel
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -47,6 +49,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_all(spark: SparkSession, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    """Build and :func:`materialize` independent tables side by side, and return them by name."""
+    steps = [lambda build=build: materialize(build()) for build in builders.values()]
+    return dict(zip(builders, in_parallel(spark, steps)))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within the block. Lost parts are recomputed from their lineage."""

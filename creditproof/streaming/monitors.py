@@ -14,8 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creditproof.analysis import stability
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.grading import FAIL, PASS, WARNING, rag_at_most, rag_of_bias
-from creditproof.functions.numeric import finite, percent
-from creditproof.operators.ranking import double_array
+from creditproof.functions.numeric import double_array, finite, percent
 from creditproof.sources.tables import table_path, write_table
 from creditproof.sources.workspace import exists
 from creditproof.streaming.runtime import checkpoint_path

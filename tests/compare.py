@@ -28,9 +28,16 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     columns, rows = run_sql(data_dir, statement(name))
     assert result.dtypes == columns
+    assert_no_cross_join(result)
     assert_same_rows(result.collect(), rows)
 
 
+def assert_no_cross_join(result: DataFrame) -> None:
+    """The optimizer turns a join on a constant into a nested loop, which the code does not show."""
+    plan = result._jdf.queryExecution().sparkPlan().toString()
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order, with floats equal to about nine digits."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

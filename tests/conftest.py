@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from creditproof.operators import joins
+from creditproof.operators import joins, ranges, ranking
 from creditproof.session import build_session
 from tests.tables import awkward_tables, write_tables
 
@@ -62,3 +62,27 @@ def without_broadcasts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) ->
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def without_coalescing(spark: SparkSession) -> Iterator[None]:
+    """Keep 64 shuffle partitions however small they are, so that it shows how rows are spread over tasks."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def small_ranges() -> Iterator[None]:
+    """Cut even the small test tables into many ranges, as large ones are."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ranges, "MIN_RANGE_ROWS", 10)
+        yield
+
+
+@pytest.fixture
+def small_sorts(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make every range count as too large for one task to sort."""
+    monkeypatch.setattr(ranking, "_MOST_ROWS_PER_SORT", 0)

@@ -195,6 +195,7 @@ def _override(dice: _Dice, override_id: int) -> dict:
         "valid_until": dice.spoil(dice.day(), rate=0.3),
         "pd_post_override": dice.spoil(dice.choice([0.045, 0.1000005, 0.10001]), *NOT_NUMBERS),
         "decision": dice.spoil("APPROVED", None, " approved ", "REJECTED", "PENDING", rate=0.4),
+        "reason_code": ["MANAGEMENT", " management", "LITIGATION", "", None][override_id % 5],
         "entered_at": dice.moment(),
     }
 
@@ -206,6 +207,7 @@ def _case(dice: _Dice, default_id: int) -> dict:
         "default_date": date(2015, 1, 1) if default_id == 69 else dice.spoil(dice.day()),
         "ead_at_default": dice.spoil(dice.uniform(1e3, 1e5), 0.0, -5.0, *NOT_NUMBERS, rate=0.15),
         "closed_date": dice.spoil(dice.day(), rate=0.4),
+        "outcome": ["CURED", "SETTLED", "WRITTEN_OFF", " cured", "SOLD", None][default_id % 6],
         "reported_at": dice.moment(),
     }
 

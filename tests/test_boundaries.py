@@ -61,7 +61,8 @@ def test_range_bounds_are_allowed(spark):
 
 def shifted_years(spark, n_base):
     pds = [i / 1000 for i in range(n_base)]
-    return portfolio(spark, obs_date=[BASE_DAY] * n_base + [LATER_DAY] * n_base, predicted_pd=pds + [p + 0.5 for p in pds])
+    days = [BASE_DAY] * n_base + [LATER_DAY] * n_base
+    return portfolio(spark, obs_date=days, predicted_pd=pds + [p + 0.5 for p in pds])
 
 
 def test_only_base_edges_show_a_shift_of_all_pds(spark):
@@ -73,7 +74,8 @@ def test_only_base_edges_show_a_shift_of_all_pds(spark):
 
 def test_stability_needs_a_hundred_base_rows_and_a_later_year(spark):
     too_few, only_base = shifted_years(spark, 99), shifted_years(spark, 100).where(F.col("obs_date") == BASE_DAY)
-    assert stability.psi_summary(too_few, Binning.BASE_EDGES).collect() == [("N/A", None, "N/A", "Insufficient base data")]
+    summary = stability.psi_summary(too_few, Binning.BASE_EDGES)
+    assert summary.collect() == [("N/A", None, "N/A", "Insufficient base data")]
     assert stability.psi_detail(too_few, Binning.INDEPENDENT).isEmpty()
     assert stability.characteristic_stability(too_few).isEmpty()
     assert stability.psi_summary(only_base, Binning.INDEPENDENT).isEmpty()

@@ -17,15 +17,6 @@ def skewed(spark):
     return spark.range(0, N_ROWS, 1, 8).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
 
 
-@pytest.fixture
-def without_coalescing(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    spark.conf.set("spark.sql.shuffle.partitions", "64")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    spark.conf.set("spark.sql.shuffle.partitions", "8")
-
-
 def task_sizes(rows):
     return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
@@ -55,7 +46,7 @@ def test_as_of_join_includes_the_same_day_only_backward(spark, forward, expected
     assert [row.mark for row in joined.orderBy("seen").collect()] == expected
 
 
-@pytest.mark.usefixtures("without_coalescing")
+@pytest.mark.usefixtures("without_broadcasts", "without_coalescing")
 def test_as_of_join_spreads_the_hot_key(spark, skewed):
     rows = skewed.fillna(0).withColumn("seen", F.lit(date(2022, 2, 1)))
     events = spark.sql("SELECT 0L AS key, DATE '2022-01-01' AS happened")
@@ -64,6 +55,15 @@ def test_as_of_join_spreads_the_hot_key(spark, skewed):
     assert max(task_sizes(joined.dropna())) < N_ROWS / 8
 
 
+def test_filter_after_an_as_of_join_does_not_multiply_the_search(spark):
+    day = F.date_add(F.lit(date(2000, 1, 1)), F.col("id").cast("int"))
+    rows = spark.range(8000).select(F.lit(1).alias("key"), day.alias("seen"))
+    events = spark.range(0, 8000, 2).select(F.lit(1).alias("key"), day.alias("happened"))
+    same_day = as_of_join(rows, events, "key", "seen", "happened").where("happened = seen")
+    assert same_day._jdf.queryExecution().optimizedPlan().toJSON().count("GetArrayItem") < 100
+    assert same_day.count() == 4000
+
+
 def test_a_row_with_very_many_copies_is_repeated_by_several_tasks(spark):
     rows = spark.sql("VALUES ('none', 0L), ('one', 1L), ('many', 1000001L) AS rows(name, copies)")
     repeated = repeat_rows(rows, "copies")

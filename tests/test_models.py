@@ -2,7 +2,6 @@
 
 from datetime import date
 
-import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -97,7 +96,7 @@ def two_periods(spark, **columns):
     """40,000 snapshots, half of them from the base year. ``columns`` may use ``later`` and three uniform numbers."""
     uniform = {name: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(10**6)) / 10**6 for name in ("u", "v", "w")}
     rows = spark.range(40_000).withColumns(uniform | {"later": F.col("id") % 2 == 1, "facility_id": F.col("id")})
-    unset = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in portfolio(spark, region=[]).schema}
+    unset = {name: f"CAST(NULL AS {kind})" for name, kind in portfolio(spark, region=[]).dtypes}
     unchanged = {"obs_date": "make_date(if(later, 2023, 2021), 6, 1)", "predicted_pd": "w", "facility_id": "id"}
     return rows.withColumns({name: F.expr(sql) for name, sql in (unset | unchanged | columns).items()})
 

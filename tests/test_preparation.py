@@ -55,7 +55,8 @@ def test_extract_line_is_read_into_typed_fields(spark):
     ("status", "corruptions"),
     [
         ("FIELD_COUNT", [("|35%", ""), ("35%", "oops|remark")]),
-        ("BAD_VALUE", [("05mar", "30feb"), ("0.03%", "0,03%"), ("35%", "35"), ("-40.5", "***"), ("17|", "9" * 20 + "|")]),
+        ("BAD_VALUE", [("05mar", "30feb"), ("0.03%", "0,03%"), ("35%", "35"), ("-40.5", "***")]),
+        ("BAD_VALUE", [("17|", "9" * 20 + "|")]),
         ("MISSING_KEY", [("17|", " . |"), ("05mar2022", "")]),
     ],
 )

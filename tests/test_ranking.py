@@ -2,6 +2,9 @@
 
 import math
 import random
+import sys
+from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -11,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from creditproof.operators import concordance, ranking
+from creditproof.operators import concordance, ranges, ranking
 from creditproof.operators.auc import pd_cells, pd_performance
 from creditproof.operators.kernels import count_ordered_pairs
 from tests import brute_force
@@ -23,14 +26,36 @@ few_examples = settings(max_examples=8, deadline=None, derandomize=True, databas
 
 
 @few_examples
-@given(values=st.lists(numbers, min_size=8, max_size=60), cuts=st.lists(numbers, max_size=5), k=st.integers(2, 12))
-def test_rank_groups_do_not_depend_on_the_cuts(spark, values, cuts, k):
+@given(
+    values=st.lists(numbers, min_size=8, max_size=60),
+    ranges_per_doubling=st.sampled_from([0.001, 0.5, 256]),
+    k=st.integers(2, 12),
+)
+def test_rank_groups_do_not_depend_on_the_ranges(spark, values, ranges_per_doubling, k):
     rows = portfolio(spark, predicted_pd=[*values, *NOT_NUMBERS])
-    grouped = ranking.with_rank_group(rows, "predicted_pd", k, "group", cuts=cuts).orderBy("record_id")
+    with patch.object(ranking, "_RANGES_PER_DOUBLING", ranges_per_doubling):
+        grouped = ranking.with_rank_groups(rows, "predicted_pd", k, {"group": []}).orderBy("record_id")
     expected = [brute_force.rank_group(value, values, k) for value in values] + [None] * len(NOT_NUMBERS)
     assert [row.group for row in grouped.collect()] == expected
 
 
+def test_ranges_by_magnitude_follow_the_order_of_all_doubles(spark):
+    sizes = [5e-324, 1e-300, 0.5, math.nextafter(1, 0), 1.0, math.nextafter(1, 2), 1e300, sys.float_info.max]
+    values = [*(-size for size in reversed(sizes)), -0.0, 0.0, *sizes]
+    numbered = portfolio(spark, predicted_pd=values).select(ranges.magnitude_range(F.col("predicted_pd"), 64))
+    found = [number for (number,) in numbered.collect()]
+    assert found == sorted(found) and found.count(0) == 2
+
+
+@pytest.mark.usefixtures("without_coalescing", "small_sorts")
+def test_dense_band_of_values_is_sorted_by_many_tasks(spark):
+    rows = spark.range(20_000).select((0.03 + F.col("id") * 1e-15).alias("pd"))
+    runs = ranking.sorted_runs(rows, "pd", open_if=F.lit(True)).select("lowest", "n_below", F.spark_partition_id())
+    _, n_below, tasks = zip(*sorted(runs.collect()))
+    assert n_below == tuple(range(20_000))
+    assert max(Counter(tasks).values()) < 2_000
+
+
 @few_examples
 @given(points=st.lists(st.tuples(numbers, st.integers(0, 1)), min_size=8, max_size=60), cuts=st.lists(numbers))
 def test_auc_does_not_depend_on_the_cuts(spark, points, cuts):
@@ -56,8 +81,8 @@ def test_quantiles_average_two_values_only_at_a_whole_rank(spark, size):
 def test_ranges_stay_small_around_a_hot_value_and_in_a_dense_band(spark):
     value = F.when(F.col("id") % 3 == 0, 0.045).otherwise(0.03 + F.col("id") * 1e-15)
     rows = spark.range(90_000).select(value.alias("pd"))
-    ranged = ranking.with_isolating_range(rows, "pd", ranking.balanced_cuts(rows, "pd"))
-    sizes = ranged.groupBy(ranking.RANGE, "is_single_value").count().orderBy(F.desc("count")).take(2)
+    ranged = ranges.with_isolating_range(rows, "pd", ranges.balanced_cuts(rows, "pd"))
+    sizes = ranged.groupBy(ranges.RANGE, "is_single_value").count().orderBy(F.desc("count")).take(2)
     assert (sizes[0].is_single_value, sizes[0]["count"]) == (True, 30_000)
     assert sizes[1]["count"] < 500
 
@@ -65,7 +90,7 @@ def test_ranges_stay_small_around_a_hot_value_and_in_a_dense_band(spark):
 def test_binary_search_counts_the_entries_strictly_below(spark):
     entries = [1.0, 2.0, 2.0, 2.0, 5.0]
     rows = portfolio(spark, predicted_pd=[0.0, 1.0, 2.0, 3.0, 5.0, 6.0]).withColumn("entries", F.lit(entries))
-    placed = ranking.with_sorted_position(rows, "predicted_pd", "entries", len(entries), "position")
+    placed = ranges.with_sorted_position(rows, "predicted_pd", "entries", len(entries), "position")
     assert [row.position for row in placed.collect()] == [0, 0, 1, 4, 4, 5]
 
 

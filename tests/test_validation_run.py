@@ -38,6 +38,8 @@ def test_every_sheet_reads_back_exactly_after_a_second_run(spark, sample_dir, aw
         assert_matches_sql(rows, STATEMENTS.get(sheet.table, sheet.table), awkward_dir)
         manifest.append((sheet.group, sheet.name, rows.count(), "EXPORTED"))
     assert_same_rows(run.manifest.collect(), manifest)
+    deciles = [row.decile for row in report.read("02_PD_Calibration", "Deciles").dropna(subset="decile").collect()]
+    assert deciles == sorted(deciles)
     for name in ("findings", "dq_report", "dq_record_summary", "executive_summary"):
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}.parquet"), STATEMENTS.get(name, name), awkward_dir)
 
@@ -62,7 +64,12 @@ def test_sheets_of_an_earlier_run_do_not_pass_for_current(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("module", "groups", "logged_as"),
-    [("PD", "01 02 04 05 07", "PD"), ("LGD", "03 04", "LGD"), ("EAD_CCF", "04 06", "EAD_CCF"), ("DQ", "04", "DATA_QUALITY")],
+    [
+        ("PD", "01 02 04 05 07", "PD"),
+        ("LGD", "03 04", "LGD"),
+        ("EAD_CCF", "04 06", "EAD_CCF"),
+        ("DQ", "04", "DATA_QUALITY"),
+    ],
 )
 def test_single_module_exports_only_its_own_sheets(spark, sample_dir, tmp_path, module, groups, logged_as):
     for entry in runs.run_module_standalone(spark, sample_dir, str(tmp_path), module).collect():
@@ -104,7 +111,8 @@ def test_misspelt_column_is_an_error(spark, awkward_dir, tmp_path):
 
 def test_finding_ids_follow_code_point_order_and_outgrow_three_digits(spark):
     segments = ["", " sme", "SME", "sme", "Ä", *(f"Ö{i:04}" for i in range(1000))]
-    findings = spark.createDataFrame([("PD", "AUC", s) for s in reversed(segments)], ["module_name", "test_name", "segment"])
+    rows = [("PD", "AUC", segment) for segment in reversed(segments)]
+    findings = spark.createDataFrame(rows, ["module_name", "test_name", "segment"])
     ids = {finding.segment: finding.finding_id for finding in number_findings(findings, AS_OF).collect()}
     assert ids == {segment: f"F{number:03}" for number, segment in enumerate(segments, start=1)}
 
@@ -123,7 +131,8 @@ def test_command_line_validates_a_portfolio_with_its_own_names_and_limits(spark,
     assert_matches_sql(report.read("02_PD_Calibration", "By_Segment"), "pd_calibration_by_segment", awkward_dir)
     assert report.read("01_PD_Discrimination", "Overall_AUC").first().rag_status == "GREEN"
     assert report.read("04_Validation_Findings", "Findings_Log").first().finding_date == date(2025, 1, 31)
-    assert [row.override_status for row in report.read("07_Override_Analysis", "Summary").collect()] == ["Not Overridden"]
+    overrides = report.read("07_Override_Analysis", "Summary")
+    assert [row.override_status for row in overrides.collect()] == ["Not Overridden"]
     assert "F001" in capsys.readouterr().out
 
 
@@ -134,6 +143,12 @@ def test_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, capsy
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/portfolio_summary.parquet"), "portfolio_summary", awkward_dir)
 
 
+def test_command_line_names_a_missing_input_in_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["validate", f"--input={tmp_path}/absent", f"--output={tmp_path}"])
+    assert "Path does not exist" in capsys.readouterr().err.splitlines()[-1]
+
+
 def test_settings_file_overrides_only_what_it_names(tmp_path):
     policy = {"psi": [0.2, 0.3], "psi_binning": "base_edges", "recovery_haircuts": [["Half", 0.5]], "base_year": 2022}
     (path := tmp_path / "settings.json").write_text(json.dumps({"policy": policy}))
