@@ -11,7 +11,7 @@ from creditproof.analysis.populations import rankable, with_proper_pd
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.distributions import chi_square_tail
 from creditproof.functions.grading import rag_of_bias
-from creditproof.functions.numeric import double_array, finite, is_finite, logit, percent, sketched_quantiles
+from creditproof.functions.numeric import double_array, finite, is_finite, logit, percent
 from creditproof.operators import ranking
 from creditproof.operators.isotonic import isotonic_steps
 from creditproof.operators.joins import lookup_join
@@ -20,6 +20,9 @@ from creditproof.operators.ranges import edges_below
 from creditproof.operators.scopes import keep_overall, with_overall
 from creditproof.session import task_count
 
+# Approximate cut points miss their rank by at most one in this many rows.
+_SKETCH_ACCURACY = 4000
+
 
 def calibration_by(portfolio: DataFrame, by: Sequence[str]) -> DataFrame:
     """Mean PD against the observed default rate in each group, in percent. Each mean skips its own nulls."""
@@ -73,7 +76,7 @@ def calibration_deciles(portfolio: DataFrame, policy: Policy = STANDARD_POLICY)
 def approximate_deciles(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The decile table from sketched cut points, in two scans. Deciles that ties leave empty are listed."""
     rows, n_bins = portfolio.where(is_finite("predicted_pd")), policy.n_bins
-    sketch = sketched_quantiles(F.col("predicted_pd"), [i / n_bins for i in range(1, n_bins)])
+    sketch = F.percentile_approx("predicted_pd", [i / n_bins for i in range(1, n_bins)], _SKETCH_ACCURACY)
     points = rows.coalesce(task_count(rows.sparkSession)).agg(sketch).first()[0]
     cuts = double_array(points or [None] * n_bins)
     occupied = rows.groupBy(edges_below(F.col("predicted_pd"), cuts, n_bins - 1).alias("decile")).agg(

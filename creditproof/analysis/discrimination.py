@@ -78,6 +78,7 @@ def roc_curve(portfolio: DataFrame, n_points: int = 100) -> DataFrame:
     widest_inside = F.greatest(
         gap + share("survivors", F.col("survivors")), share("defaults", F.col("defaults")) - gap
     )
+    # This window sees one row per range of PDs or per point of the curve, never the snapshots.
     everywhere = Window.partitionBy()
     runs = ranking.sorted_runs(
         rankable(portfolio),

@@ -16,10 +16,12 @@ from creditproof.operators.rows import latest_per_key
 def grade_backtest(portfolio: DataFrame, master_scale: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Per year and grade: a one-sided binomial test of the grade's PD, and whether default rates invert."""
     better_grade_rate = F.lag("observed_dr").over(Window.partitionBy("obs_year").orderBy("rating_grade"))
+    # Rounded, so that a probability exactly on the limit is not pushed below it by the last digit.
+    is_significant = F.round("p_value", 12) < policy.significance
     return (
         _yearly_default_rates(portfolio, master_scale)
         .withColumn("p_value", binomial_tail(F.col("n_defaults"), F.col("n_obs"), F.col("grade_pd")))
-        .withColumn("underestimated", F.col("p_value") < policy.significance)
+        .withColumn("underestimated", is_significant)
         .withColumn("rank_inversion", (F.col("observed_dr") < better_grade_rate).eqNullSafe(True))
     )
 

@@ -10,13 +10,15 @@ from pyspark.sql.types import DoubleType
 
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.grading import PASS, WARNING
-from creditproof.functions.numeric import double_array, finite, is_finite, percent, sketched_quantiles
+from creditproof.functions.numeric import double_array, finite, is_finite, percent
 from creditproof.operators.joins import lookup_join
 from creditproof.operators.ranking import exact_quantiles
 from creditproof.session import task_count
 from creditproof.sources.workspace import materialize
 
 _QUARTILES = {"q1": 0.25, "q3": 0.75}
+# Approximate quartiles miss their rank by at most one in this many rows.
+_SKETCH_ACCURACY = 2500
 
 
 def measures_of(table: DataFrame) -> list[str]:
@@ -39,7 +41,7 @@ def approximate_outliers(
 ) -> DataFrame:
     """Like :func:`exact_outliers` for each ``by`` group and column with values, from sketched quartiles."""
     rows = table.select(*by, *columns)
-    sketches = [sketched_quantiles(finite(name), list(_QUARTILES.values())) for name in columns]
+    sketches = [F.percentile_approx(finite(name), list(_QUARTILES.values()), _SKETCH_ACCURACY) for name in columns]
     sketched = rows.coalesce(task_count(table.sparkSession)).groupBy(*by).agg(F.array(*sketches).alias("quartiles"))
     quartiles = materialize(sketched)
     counts = lookup_join(rows, quartiles, by).groupBy(*by).agg(*_counts(columns, policy))

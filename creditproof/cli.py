@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from creditproof.config import STANDARD_POLICY, STANDARD_ROLES, load_settings
+from creditproof.config import STANDARD_POLICY, STANDARD_ROLES, ColumnRoles, Policy, load_settings
 from creditproof.plans.validation import ALL_MODULES, MODULES, run_validation
 from creditproof.queries import catalog
 from creditproof.session import build_session
@@ -19,6 +19,12 @@ from creditproof.sources.report import FORMATS
 from creditproof.sources.tables import write_table
 
 _ROWS_SHOWN = 50
+# The query parameter that each option sets, and what it means.
+_DATE_OPTIONS = {
+    "date": ("as_of", "the day of the validation"),
+    "start": ("start", "the first day of the validation base"),
+    "cutoff": ("cutoff", "the day from which a challenger model scores instead of learning"),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -50,6 +56,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=catalog(), metavar="NAME", help="one of those that 'list' shows")
     query.add_argument("--data", required=True, help="the folder that holds the input tables")
     query.add_argument("--output", help="a folder for the result and for the tables that the query stores")
+    query.add_argument("--settings", help="a JSON file with thresholds")
+    for option, (_, meaning) in _DATE_OPTIONS.items():
+        query.add_argument(f"--{option}", type=date.fromisoformat, help=f"YYYY-MM-DD: {meaning}")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)
@@ -57,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _validate(options: argparse.Namespace) -> None:
-    roles, policy = load_settings(options.settings) if options.settings else (STANDARD_ROLES, STANDARD_POLICY)
+    roles, policy = _settings(options)
     run = run_validation(
         build_session(), options.input, options.output, options.date, options.module, roles, policy, options.format
     )
@@ -69,14 +78,32 @@ def _validate(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    query = catalog()[options.name]
-    stores_tables = "out_dir" in inspect.signature(query).parameters
-    result = query(build_session(), options.data, **({"out_dir": options.output} if stores_tables else {}))
+    arguments = _query_arguments(options)
+    result = catalog()[options.name](build_session(), options.data, **arguments)
     if options.output:
         result = write_table(result, options.output, options.name)
     _show(result)
 
 
+def _query_arguments(options: argparse.Namespace) -> dict[str, object]:
+    """The options that the query takes. A date or a column role that it would ignore is an error."""
+    accepted = inspect.signature(catalog()[options.name]).parameters
+    roles, policy = _settings(options)
+    if roles != STANDARD_ROLES:
+        raise ValueError("Ready-made queries read the standard columns; only 'validate' takes column roles")
+    arguments = {"out_dir": options.output, "policy": policy}
+    for option, (parameter, _) in _DATE_OPTIONS.items():
+        if day := getattr(options, option):
+            if parameter not in accepted:
+                raise ValueError(f"{options.name} does not take --{option}")
+            arguments[parameter] = day
+    return {name: value for name, value in arguments.items() if name in accepted}
+
+
+def _settings(options: argparse.Namespace) -> tuple[ColumnRoles, Policy]:
+    return load_settings(options.settings) if options.settings else (STANDARD_ROLES, STANDARD_POLICY)
+
+
 def _show(rows: DataFrame) -> None:
     rows.orderBy(*rows.columns).show(_ROWS_SHOWN, truncate=False)
 

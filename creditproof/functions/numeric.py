@@ -19,7 +19,7 @@ def is_finite(column: Column | str) -> Column:
 def finite(column: Column | str) -> Column:
     """The number itself, or null for NaN and infinity."""
     value = F.col(column) if isinstance(column, str) else column
-    return F.when(F.abs(value) < math.inf, value)
+    return F.when(F.abs(value.cast("double")) < math.inf, value)
 
 
 def clamp(value: Column, lower: float, upper: float) -> Column:
@@ -52,12 +52,3 @@ def correlation(x: Column, y: Column) -> Column:
 def double_array(values: Sequence[float | None]) -> Column:
     """A constant array, sent to Spark in one piece where ``lit`` would send it number by number."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
-
-
-def sketched_quantiles(value: Column, shares: Sequence[float], sketch_size: int = 8192) -> Column:
-    """Aggregate: an array of approximate quantiles, each one of the values; null without values.
-
-    At the default size of the KLL sketch, their ranks are off by under 0.04% in 99 cases of 100.
-    """
-    sketch = F.kll_sketch_agg_double(value, sketch_size)
-    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, double_array(shares)))

@@ -14,14 +14,15 @@ A pair that belongs to another view is either tied or in different strips, so it
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditproof.operators.kernels import count_ordered_pairs
 from creditproof.operators.ranges import balanced_cuts, with_isolating_range, with_range
 from creditproof.operators.scopes import keep_overall, with_overall
+from creditproof.session import in_parallel, task_count
 
 _RANGES_PER_BLOCK = 128
 
@@ -42,16 +43,15 @@ def concordance(rows: DataFrame, x: str, y: str, by: Sequence[str], strip_rows:
 
     Both columns must be finite. Strips are not cut smaller than about ``strip_rows`` rows.
     """
-
-    def count_strip(strip: pd.DataFrame) -> pd.DataFrame:
-        concordant, discordant = count_ordered_pairs(strip)
-        return strip[list(by)].head(1).assign(n_concordant=concordant, n_discordant=discordant)
-
-    schema = f"{rows.select(*by).schema.toDDL()}, n_concordant bigint, n_discordant bigint"
+    x_cuts, y_cuts = in_parallel(rows.sparkSession, [partial(balanced_cuts, rows, axis, strip_rows) for axis in (x, y)])
+    strip_keys = [*by, "view", "strip"]
+    # Many small groups make many tiny strips, so strips are counted in bundles of about one range's size.
+    n_bundles = 2 * (len(x_cuts) + len(y_cuts)) + task_count(rows.sparkSession)
+    cells = _strip_cells(rows, x, y, by, x_cuts, y_cuts)
+    schema = f"{cells.select(*strip_keys).schema.toDDL()}, n_concordant bigint, n_discordant bigint"
     ordered_pairs = (
-        _strip_cells(rows, x, y, by, strip_rows)
-        .groupBy(*by, "view", "strip")
-        .applyInPandas(count_strip, schema)
+        cells.groupBy(F.pmod(F.xxhash64(*strip_keys), F.lit(n_bundles)))
+        .applyInPandas(lambda bundle: count_ordered_pairs(bundle, strip_keys), schema)
         .groupBy(*by)
         .agg(F.sum("n_concordant").alias("n_concordant"), F.sum("n_discordant").alias("n_discordant"))
     )
@@ -68,9 +68,10 @@ def concordance(rows: DataFrame, x: str, y: str, by: Sequence[str], strip_rows:
     return all_pairs.join(ordered_pairs, list(by))
 
 
-def _strip_cells(rows: DataFrame, x: str, y: str, by: Sequence[str], strip_rows: int | None) -> DataFrame:
-    ranged = with_isolating_range(rows, x, balanced_cuts(rows, x, strip_rows), "x_range")
-    ranged = with_range(ranged, y, balanced_cuts(rows, y, strip_rows), "y_range")
+def _strip_cells(
+    rows: DataFrame, x: str, y: str, by: Sequence[str], x_cuts: Sequence[float], y_cuts: Sequence[float]
+) -> DataFrame:
+    ranged = with_range(with_isolating_range(rows, x, x_cuts, "x_range"), y, y_cuts, "y_range")
     x_range, y_range = F.col("x_range"), F.col("y_range")
     block = F.floor(x_range / _RANGES_PER_BLOCK)
     views = F.array(

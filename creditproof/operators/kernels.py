@@ -14,25 +14,41 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def count_ordered_pairs(cells: pd.DataFrame) -> tuple[int, int]:
-    """Concordant and discordant pairs among ``n`` rows at each point ``(x, y)``, in O(n log n)."""
-    x, weight = cells["x"].to_numpy(), cells["n"].to_numpy()
-    rank = np.unique(cells["y"].to_numpy(), return_inverse=True)[1]
-    return _falling_pairs(x, rank.max() - rank, weight), _falling_pairs(x, rank, weight)
+def count_ordered_pairs(cells: pd.DataFrame, strip_keys: list[str]) -> pd.DataFrame:
+    """Per strip, the concordant and discordant pairs among ``n`` rows at each point ``(x, y)``, in O(n log n)."""
+    strip = cells.groupby(strip_keys, dropna=False).ngroup().to_numpy()
+    x, y, weight = (cells[name].to_numpy() for name in ("x", "y", "n"))
+    # Both ranks rise from strip to strip, so only pairs within a strip can fall.
+    x_rank = _rank_by_strip(strip, x)
+    counted = cells[strip_keys].assign(
+        n_concordant=weight * _weight_before_and_above(x_rank, _rank_by_strip(strip, -y), weight),
+        n_discordant=weight * _weight_before_and_above(x_rank, _rank_by_strip(strip, y), weight),
+    )
+    return counted.groupby(strip_keys, dropna=False, as_index=False).sum()
+
+
+def _rank_by_strip(strip: np.ndarray, values: np.ndarray) -> np.ndarray:
+    rank = np.unique(values, return_inverse=True)[1]
+    return np.unique(strip * len(values) + rank, return_inverse=True)[1]
 
 
-def _falling_pairs(x: np.ndarray, rank: np.ndarray, weight: np.ndarray) -> int:
-    """Pairs in which ``rank`` falls as ``x`` rises, each counted at the first bit in which its ranks differ."""
-    order, total = np.lexsort((rank, x)), 0
+def _weight_before_and_above(x: np.ndarray, rank: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """For each point, the weight of those with a lower ``x`` and a higher ``rank``.
+
+    A pair is counted at the first bit in which its ranks differ. Stable sorting on the earlier bits has by
+    then brought the points that agree in them together, still in order of ``x``.
+    """
+    order, found = np.lexsort((rank, x)), np.zeros_like(weight)
     for bit in reversed(range(int(rank.max()).bit_length())):
-        rank, weight = rank[order], weight[order]
-        is_high = (rank >> bit) & 1 == 1
-        high_before = np.cumsum(weight * is_high) - weight * is_high
-        new_prefix = np.diff(rank >> (bit + 1), prepend=-1) != 0
-        high_before -= np.maximum.accumulate(high_before * new_prefix)
-        total += int(weight[~is_high] @ high_before[~is_high])
-        order = np.argsort(is_high, kind="stable")
-    return total
+        prefix = rank[order] >> bit
+        is_high = prefix & 1 == 1
+        high_weight = weight[order] * is_high
+        high_before = np.cumsum(high_weight) - high_weight
+        starts_group = np.diff(prefix >> 1, prepend=-1) != 0
+        high_before -= np.maximum.accumulate(high_before * starts_group)
+        found[order[~is_high]] += high_before[~is_high]
+        order = np.concatenate([order[~is_high], order[is_high]])
+    return found
 
 
 def pool_adjacent_violators(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -62,23 +78,24 @@ def _pool_obvious_violators(blocks: pd.DataFrame) -> Iterator[tuple[float, float
     return zip(*(column.tolist() for column in pooled))
 
 
-def fit_logistic_to_histogram(cells: pd.DataFrame, fit_slope: bool) -> tuple[float, float, float] | None:
+def fit_logistic_to_histogram(cells: pa.Table, fit_slope: bool) -> tuple[float, float, float] | None:
     """``(centre, level, slope)`` of the best line ``logit P(y) = level + slope * (x - centre)``.
 
     A cell stands for its lowest and its highest row and for the others at their mean. That keeps the
     overlap of the classes, so the result is None exactly if the rows have no finite best fit.
     """
-    ones, zeros = cells[cells["y"] == 1], cells[cells["y"] == 0]
-    overlap = ones["highest"].max() > zeros["lowest"].min() and ones["lowest"].min() < zeros["highest"].max()
-    if ones.empty or zeros.empty or (fit_slope and not overlap):
+    y, n, lowest, highest, x_sum = (cells[name].to_numpy() for name in ("y", "n", "lowest", "highest", "x_sum"))
+    ones, zeros = y == 1, y == 0
+    if not (ones.any() and zeros.any()):
+        return None
+    if fit_slope and not (highest[ones].max() > lowest[zeros].min() and lowest[ones].min() < highest[zeros].max()):
         return None
-    n, lowest, highest = (cells[name].to_numpy(float) for name in ("n", "lowest", "highest"))
     inner = np.maximum(n - 2, 0)
-    inner_mean = np.clip((cells["x_sum"].to_numpy() - lowest - highest) / np.maximum(inner, 1), lowest, highest)
+    inner_mean = np.clip((x_sum - lowest - highest) / np.maximum(inner, 1), lowest, highest)
     x = np.concatenate([lowest, highest, inner_mean])
     weight = np.concatenate([(n - inner) / 2, (n - inner) / 2, inner])
     with np.errstate(all="ignore"):
-        return _newton_logistic(x, np.tile(cells["y"].to_numpy(float), 3), weight, fit_slope)
+        return _newton_logistic(x, np.tile(y, 3), weight, fit_slope)
 
 
 def _newton_logistic(

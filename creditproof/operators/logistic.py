@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,11 +50,9 @@ def fit_logistic(rows: DataFrame, x: Column, y: Column, by: Sequence[str], fit_s
 
 
 def _starting_fits(points: DataFrame, by: Sequence[str], fit_slope: bool) -> DataFrame:
-    def solve(cells: pd.DataFrame) -> pd.DataFrame:
-        fit = fit_logistic_to_histogram(cells, fit_slope)
-        if fit is None:
-            return pd.DataFrame()
-        return cells[list(by)].head(1).assign(centre=fit[0], level=fit[1], slope=fit[2])
+    def solve(cells: pa.Table) -> pa.Table:
+        fit = pa.array([fit_logistic_to_histogram(cells, fit_slope)], pa.list_(pa.float64()))
+        return cells.select(list(by)).slice(0, 1).append_column("fit", fit)
 
     histogram = points.groupBy(*by, "y", magnitude_range(F.col("x"), _CELLS_PER_DOUBLING).alias("cell")).agg(
         F.count("*").alias("n"),
@@ -62,10 +60,11 @@ def _starting_fits(points: DataFrame, by: Sequence[str], fit_slope: bool) -> Dat
         F.max("x").alias("highest"),
         F.sum("x").alias("x_sum"),
     )
-    schema = f"{points.select(*by).schema.toDDL()}, centre double, level double, slope double"
+    solved = histogram.groupBy(*by).applyInArrow(solve, f"{points.select(*by).schema.toDDL()}, fit array<double>")
+    line = {name: F.col("fit")[i] for i, name in enumerate(["centre", "level", "slope"])}
     unknown = F.lit(None).cast("double")
     progress = {"level_step": unknown, "slope_step": unknown, "best": unknown, "done": F.lit(False)}
-    return histogram.groupBy(*by).applyInPandas(solve, schema).withColumns(progress)
+    return solved.dropna(subset="fit").withColumns(line | progress).drop("fit")
 
 
 def _newton_pass(points: DataFrame, fits: DataFrame, by: Sequence[str], fit_slope: bool) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from creditproof.functions.numeric import double_array, finite, sketched_quantiles
+from creditproof.functions.numeric import double_array, finite
 from creditproof.session import task_count
 
 RANGE = "value_range"
@@ -45,8 +45,9 @@ def balanced_cuts(rows: DataFrame, value: str, min_rows: int | None = None) -> l
     n_ranges = min(max(_RANGES_PER_TASK * n_tasks, _FEWEST_RANGES), _MOST_RANGES)
     # Coalescing bounds the number of sketches to merge by the size of the cluster, not of the data.
     values = rows.select(finite(value).cast("double").alias("value")).coalesce(n_tasks)
-    quantiles = sketched_quantiles(F.col("value"), [i / n_ranges for i in range(1, n_ranges)], 2 * n_ranges)
-    n_rows, cuts = values.agg(F.count("value"), quantiles.alias("cuts")).first()
+    shares = double_array([i / n_ranges for i in range(1, n_ranges)])
+    quantiles = F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("value", 2 * n_ranges), shares)
+    n_rows, cuts = values.agg(F.count("value"), F.when(F.count("value") > 0, quantiles).alias("cuts")).first()
     if not n_rows:
         return []
     step = math.ceil(n_ranges * (min_rows or MIN_RANGE_ROWS) / n_rows)

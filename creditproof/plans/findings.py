@@ -82,6 +82,7 @@ class ModuleResult:
 
 def number_findings(findings: DataFrame, as_of: date) -> DataFrame:
     """The findings log: ids F001, F002 and so on in a fixed order, so that reruns give the same ids."""
+    # A test raises at most one finding per segment, year or column, so one task can number them all.
     position = F.row_number().over(Window.orderBy("module_name", "test_name", "segment"))
     return findings.select(
         F.format_string("F%03d", position).alias("finding_id"), "*", F.lit(as_of).alias("finding_date")

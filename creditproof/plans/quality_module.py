@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,16 +54,35 @@ def assess_quality(
     """
     tables = materialize_all(
         table.sparkSession,
-        dq_outliers=lambda: exact_outliers(table, [roles.predicted_pd], policy),
-        dq_record_summary=lambda: quality.record_summary(table, roles.obs_date, policy),
-        dq_missing_values=lambda: quality.missing_values(table, policy),
-        dq_duplicates=lambda: quality.duplicate_keys(table, key or (roles.customer_id, roles.obs_date), policy),
-        dq_range_checks=lambda: quality.range_checks(table, {roles.predicted_pd: policy.pd_bounds}),
+        dq_outliers=partial(exact_outliers, table, [roles.predicted_pd], policy),
+        **_checks_with_findings(table, roles, policy, key),
     )
     report = _report(tables, policy)
     return ModuleResult("DATA_QUALITY", {**tables, "dq_report": report}, _outcomes(tables, policy), report)
 
 
+def quality_findings(
+    table: DataFrame,
+    roles: ColumnRoles = STANDARD_ROLES,
+    policy: Policy = STANDARD_POLICY,
+    key: Sequence[str] | None = None,
+) -> DataFrame:
+    """Only the findings of :func:`assess_quality`. Outliers raise none, so the search for them is spared."""
+    checks = _checks_with_findings(table, roles, policy, key)
+    return _outcomes({name: check() for name, check in checks.items()}, policy)
+
+
+def _checks_with_findings(
+    table: DataFrame, roles: ColumnRoles, policy: Policy, key: Sequence[str] | None
+) -> dict[str, Callable[[], DataFrame]]:
+    return {
+        "dq_record_summary": partial(quality.record_summary, table, roles.obs_date, policy),
+        "dq_missing_values": partial(quality.missing_values, table, policy),
+        "dq_duplicates": partial(quality.duplicate_keys, table, key or (roles.customer_id, roles.obs_date), policy),
+        "dq_range_checks": partial(quality.range_checks, table, {roles.predicted_pd: policy.pd_bounds}),
+    }
+
+
 def _report(tables: Mapping[str, DataFrame], policy: Policy) -> DataFrame:
     def entries(check: str, failed: DataFrame, count: str, share: Column, detail: str) -> DataFrame:
         return failed.select(

@@ -1,8 +1,9 @@
-"""Ready-made queries over a folder of the standard tables, under the standard policy.
+"""Ready-made queries over a folder of the standard tables.
 
-Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that store tables also take ``out_dir``;
-without it they write to a new folder under ``spark.checkpoint.dir``. For other inputs or settings, call
-the functions of :mod:`creditproof.analysis` and :mod:`creditproof.plans` that they are made of.
+Each takes ``(spark, data_dir)`` and returns a DataFrame. Where a query depends on a ``policy`` or a date,
+these are further arguments with defaults. Those that store tables also take ``out_dir``; without it they
+write to a new folder under ``spark.checkpoint.dir``. For other inputs, call the functions of
+:mod:`creditproof.analysis` and :mod:`creditproof.plans` that they are made of.
 """
 
 from __future__ import annotations

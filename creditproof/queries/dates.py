@@ -1,4 +1,4 @@
-"""The dates of the current validation cycle, which the ready-made queries use."""
+"""The dates of the current validation cycle, which the ready-made queries use by default."""
 
 from datetime import date
 

@@ -5,51 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditproof.analysis import grades, stability
-from creditproof.config import Binning
+from creditproof.config import STANDARD_POLICY, Binning, Policy
 from creditproof.models.shift import explain_shift
 from creditproof.sources.tables import read_portfolio
 
 
-def pd_psi_summary_base_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_psi_summary_base_edges(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Each year's graded score drift, on bins fixed on the base year."""
-    return stability.psi_summary(read_portfolio(spark, data_dir), Binning.BASE_EDGES)
+    return stability.psi_summary(read_portfolio(spark, data_dir), Binning.BASE_EDGES, policy)
 
 
-def pd_psi_summary_independent(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_psi_summary_independent(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Each year's graded stability index as the standard report gives it, each year ranked by itself."""
-    return stability.psi_summary(read_portfolio(spark, data_dir), Binning.INDEPENDENT)
+    return stability.psi_summary(read_portfolio(spark, data_dir), Binning.INDEPENDENT, policy)
 
 
-def psi_detail_base_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def psi_detail_base_edges(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Each bin's part in each year's stability index, on bins fixed on the base year."""
-    return stability.psi_detail(read_portfolio(spark, data_dir), Binning.BASE_EDGES)
+    return stability.psi_detail(read_portfolio(spark, data_dir), Binning.BASE_EDGES, policy)
 
 
-def psi_detail_independent(spark: SparkSession, data_dir: str) -> DataFrame:
+def psi_detail_independent(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Each bin's part in each year's stability index, each year ranked by itself."""
-    return stability.psi_detail(read_portfolio(spark, data_dir), Binning.INDEPENDENT)
+    return stability.psi_detail(read_portfolio(spark, data_dir), Binning.INDEPENDENT, policy)
 
 
-def psi_by_segment_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+def psi_by_segment_quarter(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The score drift of every segment and quarter from that segment's own base year."""
-    return stability.psi_by_segment_quarter(read_portfolio(spark, data_dir))
+    return stability.psi_by_segment_quarter(read_portfolio(spark, data_dir), policy)
 
 
-def csi_by_characteristic(spark: SparkSession, data_dir: str) -> DataFrame:
+def csi_by_characteristic(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """How far the mix of segments, grades, industries and regions has moved from the base year."""
-    return stability.characteristic_stability(read_portfolio(spark, data_dir))
+    return stability.characteristic_stability(read_portfolio(spark, data_dir), policy=policy)
 
 
-def rating_migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_migration_matrix(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """How facilities move between grades, default or leave from one year to the next."""
-    return grades.rating_migration(read_portfolio(spark, data_dir))
+    return grades.rating_migration(read_portfolio(spark, data_dir), policy)
 
 
-def rating_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_concentration(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """How much of each year's portfolio crowds into a few rating grades."""
-    return grades.rating_concentration(read_portfolio(spark, data_dir))
+    return grades.rating_concentration(read_portfolio(spark, data_dir), policy)
 
 
-def population_shift_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_shift_drivers(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The characteristics and interactions that tell later snapshots from base-year ones, ranked."""
-    return explain_shift(read_portfolio(spark, data_dir))
+    return explain_shift(read_portfolio(spark, data_dir), policy)

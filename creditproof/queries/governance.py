@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditproof.analysis import history
@@ -19,9 +21,9 @@ def findings_by_rag(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.count_findings(read_table(spark, data_dir, "finding_history"))
 
 
-def findings_remediation_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def findings_remediation_status(spark: SparkSession, data_dir: str, as_of: date = VALIDATION_DATE) -> DataFrame:
     """Each model's findings against the deadlines that their severities set."""
-    return history.remediation_status(read_table(spark, data_dir, "finding_history"), VALIDATION_DATE)
+    return history.remediation_status(read_table(spark, data_dir, "finding_history"), as_of)
 
 
 def findings_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditproof.analysis import exposure, lgd, loss, summary, workout
+from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.models.challengers import challenge_ccf, challenge_lgd
 from creditproof.queries.dates import CHALLENGER_CUTOFF, VALIDATION_DATE
 from creditproof.sources.tables import read_portfolio, read_table
 
 
-def lgd_accuracy_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def lgd_accuracy_overall(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Bias, errors, correlation and status of predicted against realized LGD."""
-    return lgd.lgd_accuracy(read_portfolio(spark, data_dir)).drop("avg_months")
+    return lgd.lgd_accuracy(read_portfolio(spark, data_dir), policy).drop("avg_months")
 
 
 def lgd_accuracy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,14 +33,14 @@ def lgd_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return lgd.lgd_by_year(read_portfolio(spark, data_dir))
 
 
-def lgd_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def lgd_stress_test(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Predicted against realized LGD when recoveries fall by 10, 20 and 30 percent."""
-    return lgd.lgd_stress_test(lgd.lgd_accuracy(read_portfolio(spark, data_dir)))
+    return lgd.lgd_stress_test(lgd.lgd_accuracy(read_portfolio(spark, data_dir), policy), policy)
 
 
-def lgd_mape(spark: SparkSession, data_dir: str) -> DataFrame:
+def lgd_mape(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The LGD model's mean absolute percentage error against its limit, overall and by segment."""
-    return lgd.lgd_mape(read_portfolio(spark, data_dir))
+    return lgd.lgd_mape(read_portfolio(spark, data_dir), policy)
 
 
 def lgd_rank_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,15 +53,15 @@ def lgd_downturn_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return lgd.downturn_periods(read_portfolio(spark, data_dir))
 
 
-def lgd_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def lgd_challenger_model(spark: SparkSession, data_dir: str, cutoff: date = CHALLENGER_CUTOFF) -> DataFrame:
     """Later defaults scored by an LGD model trained on earlier ones."""
-    return challenge_lgd(read_portfolio(spark, data_dir), CHALLENGER_CUTOFF)
+    return challenge_lgd(read_portfolio(spark, data_dir), cutoff)
 
 
-def workout_lgd(spark: SparkSession, data_dir: str) -> DataFrame:
+def workout_lgd(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Each default's economic loss from its discounted cash flows."""
     register = read_table(spark, data_dir, "default_register")
-    return workout.economic_lgd(register, read_table(spark, data_dir, "workout_cashflows"))
+    return workout.economic_lgd(register, read_table(spark, data_dir, "workout_cashflows"), policy)
 
 
 def recovery_curve_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,51 +70,53 @@ def recovery_curve_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     return workout.recovery_curves(register, read_table(spark, data_dir, "workout_cashflows"))
 
 
-def workout_resolution_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def workout_resolution_curve(spark: SparkSession, data_dir: str, as_of: date = VALIDATION_DATE) -> DataFrame:
     """How soon workouts end, and in which outcome, allowing for the cases that are still open."""
-    return workout.resolution_curve(read_table(spark, data_dir, "default_register"), VALIDATION_DATE)
+    return workout.resolution_curve(read_table(spark, data_dir, "default_register"), as_of)
 
 
-def realized_ccf(spark: SparkSession, data_dir: str) -> DataFrame:
+def realized_ccf(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Each default's realized CCF, and its predicted and realized exposure."""
     columns = ["record_id", "facility_id", "undrawn", "realized_ccf", "ead_predicted", "ead_realized"]
-    return exposure.drawdowns(read_portfolio(spark, data_dir)).select(*columns)
+    return exposure.drawdowns(read_portfolio(spark, data_dir), policy).select(*columns)
 
 
-def ccf_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def ccf_accuracy(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Bias, error, correlation and status of predicted against realized CCF."""
-    return exposure.drawdown_accuracy(read_portfolio(spark, data_dir)).select(*exposure.CCF_COLUMNS)
+    return exposure.drawdown_accuracy(read_portfolio(spark, data_dir), policy=policy).select(*exposure.CCF_COLUMNS)
 
 
-def ccf_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def ccf_by_segment(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Predicted against realized CCF in each segment."""
-    accuracy = exposure.drawdown_accuracy(read_portfolio(spark, data_dir), ["segment"])
+    accuracy = exposure.drawdown_accuracy(read_portfolio(spark, data_dir), ["segment"], policy)
     return accuracy.select("segment", *exposure.CCF_COLUMNS)
 
 
-def ead_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def ead_accuracy(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Mean predicted against mean realized exposure at default."""
-    return exposure.drawdown_accuracy(read_portfolio(spark, data_dir)).select(*exposure.EAD_COLUMNS)
+    return exposure.drawdown_accuracy(read_portfolio(spark, data_dir), policy=policy).select(*exposure.EAD_COLUMNS)
 
 
-def ccf_by_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def ccf_by_utilization(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """CCF bias and the use of floor and cap, by how much of the limit was already drawn."""
-    return exposure.ccf_by_utilization(read_portfolio(spark, data_dir))
+    return exposure.ccf_by_utilization(read_portfolio(spark, data_dir), policy)
 
 
-def ccf_rank_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+def ccf_rank_concordance(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Whether higher predicted CCF goes with higher drawdown, over all pairs of defaults."""
-    return exposure.ccf_concordance(read_portfolio(spark, data_dir))
+    return exposure.ccf_concordance(read_portfolio(spark, data_dir), policy)
 
 
-def ccf_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def ccf_challenger_model(
+    spark: SparkSession, data_dir: str, cutoff: date = CHALLENGER_CUTOFF, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Later defaults scored by a CCF model trained on earlier ones."""
-    return challenge_ccf(read_portfolio(spark, data_dir), CHALLENGER_CUTOFF)
+    return challenge_ccf(read_portfolio(spark, data_dir), cutoff, policy)
 
 
-def loss_bias_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_bias_significance(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Whether LGD and CCF are underestimated by more than chance, overall and by segment."""
-    return summary.loss_bias_significance(read_portfolio(spark, data_dir))
+    return summary.loss_bias_significance(read_portfolio(spark, data_dir), policy)
 
 
 def expected_loss_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +124,7 @@ def expected_loss_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss.expected_loss_backtest(read_portfolio(spark, data_dir))
 
 
-def stressed_loss_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+def stressed_loss_by_scenario(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Expected loss under scenarios that shock PD, recoveries and drawdown."""
     scenarios = read_table(spark, data_dir, "stress_scenarios")
-    return loss.stressed_loss(read_portfolio(spark, data_dir), scenarios)
+    return loss.stressed_loss(read_portfolio(spark, data_dir), scenarios, policy)

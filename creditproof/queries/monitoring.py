@@ -4,44 +4,55 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.sources.tables import read_portfolio, read_table, stream_table
 from creditproof.sources.workspace import output_folder
 from creditproof.streaming import matching, monitors, trackers
 
 
-def stream_calibration_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_calibration_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Monthly calibration by segment, kept current as snapshots arrive."""
     folder = output_folder(spark, out_dir)
-    monitors.monitor_calibration(_snapshots(spark, data_dir), folder).awaitTermination()
+    monitors.monitor_calibration(_snapshots(spark, data_dir), folder, policy=policy).awaitTermination()
     return monitors.MONTHLY_CALIBRATION.read(spark, folder).drop("n_flags", "n_pds", "pd_sum")
 
 
-def stream_dq_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_dq_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Each feed's daily deliveries, graded for repeats and for missing or impossible PDs."""
     folder = output_folder(spark, out_dir)
-    monitors.monitor_quality(_snapshots(spark, data_dir), folder).awaitTermination()
+    monitors.monitor_quality(_snapshots(spark, data_dir), folder, policy=policy).awaitTermination()
     return monitors.DAILY_QUALITY.read(spark, folder)
 
 
-def stream_psi_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_psi_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Each month's score drift from the frozen base year."""
     folder, history = output_folder(spark, out_dir), read_portfolio(spark, data_dir)
-    monitors.monitor_stability(_snapshots(spark, data_dir), history, folder).awaitTermination()
+    monitors.monitor_stability(_snapshots(spark, data_dir), history, folder, policy=policy).awaitTermination()
     return monitors.MONTHLY_STABILITY.read(spark, folder).drop("bin_counts")
 
 
-def stream_facility_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_facility_state(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Each facility's current rating and its change since the previous snapshot."""
     folder = output_folder(spark, out_dir)
-    trackers.track_ratings(_snapshots(spark, data_dir), folder).awaitTermination()
+    trackers.track_ratings(_snapshots(spark, data_dir), folder, policy=policy).awaitTermination()
     ratings = trackers.facility_ratings().read(spark, folder)
     return ratings.drop("previous_pd", "loaded_at", "previous_loaded_at", "previous_record_id")
 
 
-def stream_default_matching(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_default_matching(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Each reported default paired with the estimates made for its facility in the year before."""
     folder, defaults = output_folder(spark, out_dir), stream_table(spark, data_dir, "default_register")
-    matching.match_defaults(_snapshots(spark, data_dir), defaults, folder).awaitTermination()
+    matching.match_defaults(_snapshots(spark, data_dir), defaults, folder, policy=policy).awaitTermination()
     return matching.read_matches(spark, folder)
 
 

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditproof.analysis import backtests, calibration, discrimination, grades, overrides
+from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.models.challengers import challenge_pd
 from creditproof.queries.dates import CHALLENGER_CUTOFF
 from creditproof.sources.tables import read_portfolio, read_table
 
 
-def pd_auc_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_auc_overall(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The exact AUC, Gini and status of the whole portfolio."""
-    return discrimination.auc_overall(read_portfolio(spark, data_dir))
+    return discrimination.auc_overall(read_portfolio(spark, data_dir), policy)
 
 
-def pd_auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_auc_by_segment(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The exact AUC, Gini and status within each segment."""
-    return discrimination.auc_by_segment(read_portfolio(spark, data_dir))
+    return discrimination.auc_by_segment(read_portfolio(spark, data_dir), policy)
 
 
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,14 +43,14 @@ def pd_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return discrimination.logistic_fit(read_portfolio(spark, data_dir))
 
 
-def rank_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_groups(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Every snapshot's PD decile in the whole portfolio and within its segment."""
-    return calibration.assign_deciles(read_portfolio(spark, data_dir))
+    return calibration.assign_deciles(read_portfolio(spark, data_dir), policy)
 
 
-def pd_calibration_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_calibration_overall(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The portfolio's mean PD against its default rate, with the graded bias."""
-    return calibration.calibration_overall(read_portfolio(spark, data_dir))
+    return calibration.calibration_overall(read_portfolio(spark, data_dir), policy)
 
 
 def pd_calibration_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,24 +58,24 @@ def pd_calibration_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.calibration_by(read_portfolio(spark, data_dir), ["segment"])
 
 
-def pd_calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_calibration_deciles(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Mean PD against the default rate in each PD decile."""
-    return calibration.calibration_deciles(read_portfolio(spark, data_dir))
+    return calibration.calibration_deciles(read_portfolio(spark, data_dir), policy)
 
 
-def approx_calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_calibration_deciles(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The decile table from approximate cut points."""
-    return calibration.approximate_deciles(read_portfolio(spark, data_dir))
+    return calibration.approximate_deciles(read_portfolio(spark, data_dir), policy)
 
 
-def pd_calibration_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_calibration_slope(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Slope and intercept of the default rate on the PD over deciles, checked against their limits."""
-    return calibration.calibration_slope(read_portfolio(spark, data_dir))
+    return calibration.calibration_slope(read_portfolio(spark, data_dir), policy)
 
 
-def pd_hosmer_lemeshow(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_hosmer_lemeshow(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The Hosmer-Lemeshow test over deciles, overall and by segment."""
-    return calibration.hosmer_lemeshow(read_portfolio(spark, data_dir))
+    return calibration.hosmer_lemeshow(read_portfolio(spark, data_dir), policy)
 
 
 def pd_scaling_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,20 +88,20 @@ def pd_isotonic_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.isotonic_recalibration(read_portfolio(spark, data_dir))
 
 
-def pd_backtest_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_backtest_by_dimension(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Discrimination and calibration by segment, grade, industry and region."""
-    return backtests.backtest_by_dimension(read_portfolio(spark, data_dir))
+    return backtests.backtest_by_dimension(read_portfolio(spark, data_dir), policy=policy)
 
 
-def pd_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_rolling_backtest(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Each segment's AUC and bias month by month, over the trailing twelve months."""
-    return backtests.rolling_backtest(read_portfolio(spark, data_dir))
+    return backtests.rolling_backtest(read_portfolio(spark, data_dir), policy=policy)
 
 
-def pd_grade_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_grade_backtest(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """A binomial test of each grade's master-scale PD in each year, and inversions between grades."""
     master_scale = read_table(spark, data_dir, "master_scale")
-    return grades.grade_backtest(read_portfolio(spark, data_dir), master_scale)
+    return grades.grade_backtest(read_portfolio(spark, data_dir), master_scale, policy)
 
 
 def pd_long_run_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +115,9 @@ def pd_obligor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.obligor_backtest(read_portfolio(spark, data_dir))
 
 
-def pd_weak_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_weak_slices(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The combinations of segment, grade, industry and region in which PD is clearly miscalibrated."""
-    return backtests.weak_slices(read_portfolio(spark, data_dir))
+    return backtests.weak_slices(read_portfolio(spark, data_dir), policy=policy)
 
 
 def pd_override_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +125,9 @@ def pd_override_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return overrides.override_summary(read_portfolio(spark, data_dir))
 
 
-def pd_override_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_override_direction(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Overrides by whether they lowered, raised or barely changed the PD."""
-    return overrides.override_direction(read_portfolio(spark, data_dir))
+    return overrides.override_direction(read_portfolio(spark, data_dir), policy)
 
 
 def pd_override_auc_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +141,8 @@ def pd_override_outcomes_by_reason(spark: SparkSession, data_dir: str) -> DataFr
     return overrides.outcomes_by_reason(read_portfolio(spark, data_dir), requests)
 
 
-def pd_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_challenger_model(
+    spark: SparkSession, data_dir: str, cutoff: date = CHALLENGER_CUTOFF, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Later snapshots scored by a PD model trained on earlier ones."""
-    return challenge_pd(read_portfolio(spark, data_dir), CHALLENGER_CUTOFF)
+    return challenge_pd(read_portfolio(spark, data_dir), cutoff, policy)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditproof.analysis import portfolio, restatements
 from creditproof.analysis.restatements import RESTATED_COLUMNS, SNAPSHOT_KEY
+from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.plans.corrections import CorrectedPortfolio
 from creditproof.plans.preparation import clean_portfolio, load_extract, store_validation_base
 from creditproof.queries.dates import BASE_START
@@ -13,9 +16,11 @@ from creditproof.sources.tables import read_portfolio, read_table
 from creditproof.sources.workspace import output_folder
 
 
-def portfolio_since(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def portfolio_since(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: date = BASE_START
+) -> DataFrame:
     """Store and return the validation base: the rows observed from its start date on, unchanged."""
-    return store_validation_base(read_portfolio(spark, data_dir), BASE_START, output_folder(spark, out_dir))
+    return store_validation_base(read_portfolio(spark, data_dir), start, output_folder(spark, out_dir))
 
 
 def portfolio_extract_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -23,9 +28,11 @@ def portfolio_extract_load(spark: SparkSession, data_dir: str, out_dir: str | No
     return load_extract(read_table(spark, data_dir, "portfolio_extract"), output_folder(spark, out_dir))
 
 
-def portfolio_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def portfolio_clean(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Keep one version per snapshot with tidy labels and a floored PD, and quarantine the other rows."""
-    clean = clean_portfolio(read_portfolio(spark, data_dir), output_folder(spark, out_dir))
+    clean = clean_portfolio(read_portfolio(spark, data_dir), output_folder(spark, out_dir), policy)
     return clean.select(
         *SNAPSHOT_KEY,
         *["record_id", "customer_id", "segment", "industry", "region"],
@@ -41,10 +48,10 @@ def portfolio_corrections_merge(spark: SparkSession, data_dir: str, out_dir: str
     return corrected.select(*SNAPSHOT_KEY, *RESTATED_COLUMNS, "origin", "correction_id")
 
 
-def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def restatement_impact(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Each year's AUC and bias before and after the corrections, to see if a validation must be reissued."""
     corrections = read_table(spark, data_dir, "portfolio_corrections")
-    return restatements.restatement_impact(read_portfolio(spark, data_dir), corrections)
+    return restatements.restatement_impact(read_portfolio(spark, data_dir), corrections, policy)
 
 
 def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +59,9 @@ def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.summarize(read_portfolio(spark, data_dir))
 
 
-def segment_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_cohort_summary(spark: SparkSession, data_dir: str, start: date = BASE_START) -> DataFrame:
     """Observations, mean PD and default rate of the validation base by segment and cohort quarter."""
-    return portfolio.summarize_cohorts(portfolio.observed_since(read_portfolio(spark, data_dir), BASE_START))
+    return portfolio.summarize_cohorts(portfolio.observed_since(read_portfolio(spark, data_dir), start))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,51 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditproof.analysis import audits, outliers, quality
+from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.operators.rows import union_all
-from creditproof.plans.quality_module import assess_quality
+from creditproof.plans.quality_module import quality_findings
 from creditproof.sources.tables import read_portfolio, read_table
 
 _CANDIDATE_KEYS = (("customer_id", "obs_date"), ("facility_id", "obs_date"), ("record_id",))
 
 
-def dq_record_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_record_summary(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The number of records and of observation dates, and whether the sample is too small."""
-    return quality.record_summary(read_portfolio(spark, data_dir))
+    return quality.record_summary(read_portfolio(spark, data_dir), policy=policy)
 
 
-def dq_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_missing_values(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The graded share of missing values in every numeric or date column."""
-    return quality.missing_values(read_portfolio(spark, data_dir))
+    return quality.missing_values(read_portfolio(spark, data_dir), policy)
 
 
-def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_duplicates(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The graded share of surplus rows on each candidate key that has any."""
     portfolio = read_portfolio(spark, data_dir)
-    return union_all(*(quality.duplicate_keys(portfolio, key) for key in _CANDIDATE_KEYS))
+    return union_all(*(quality.duplicate_keys(portfolio, key, policy) for key in _CANDIDATE_KEYS))
 
 
-def dq_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_outliers(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Values beyond three interquartile ranges in every measure, with exact quartiles."""
     portfolio = read_portfolio(spark, data_dir)
-    return outliers.exact_outliers(portfolio, outliers.measures_of(portfolio))
+    return outliers.exact_outliers(portfolio, outliers.measures_of(portfolio), policy)
 
 
-def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_outlier_fences(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Outliers in every measure of every segment, with approximate quartiles."""
     portfolio = read_portfolio(spark, data_dir)
-    fences = outliers.approximate_outliers(portfolio, outliers.measures_of(portfolio), ["segment"])
+    fences = outliers.approximate_outliers(portfolio, outliers.measures_of(portfolio), ["segment"], policy)
     return fences.drop("pct_outliers")
 
 
-def dq_range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_range_checks(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """PDs, CCFs, grades and default flags outside their allowed values."""
-    return quality.range_checks(read_portfolio(spark, data_dir), quality.standard_ranges())
+    return quality.range_checks(read_portfolio(spark, data_dir), quality.standard_ranges(policy))
 
 
-def dq_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_findings(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The findings that failed quality checks raise, with severity and traffic light."""
-    findings = assess_quality(read_portfolio(spark, data_dir)).findings
-    return findings.drop("module_name", "finding_text", "recommendation")
+    return quality_findings(read_portfolio(spark, data_dir), policy=policy).drop("finding_text", "recommendation")
 
 
 def dq_snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +57,17 @@ def dq_snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.snapshot_gaps(read_portfolio(spark, data_dir))
 
 
-def default_flag_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_flag_reconciliation(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The records whose one-year default flag disagrees with the register of defaults."""
     register = read_table(spark, data_dir, "default_register")
-    return audits.reconcile_default_flags(read_portfolio(spark, data_dir), register)
+    return audits.reconcile_default_flags(read_portfolio(spark, data_dir), register, policy)
 
 
-def lgd_cashflow_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def lgd_cashflow_reconciliation(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The records whose realized LGD disagrees with the register of defaults or the workout's cash flows."""
     register = read_table(spark, data_dir, "default_register")
     cashflows = read_table(spark, data_dir, "workout_cashflows")
-    return audits.reconcile_realized_lgd(read_portfolio(spark, data_dir), register, cashflows)
+    return audits.reconcile_realized_lgd(read_portfolio(spark, data_dir), register, cashflows, policy)
 
 
 def override_approval_audit(spark: SparkSession, data_dir: str) -> DataFrame:

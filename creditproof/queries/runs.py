@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditproof.analysis import summary
+from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.plans.exposure_module import assess_exposure
 from creditproof.plans.lgd_module import assess_lgd
 from creditproof.plans.pd_module import assess_pd
@@ -15,59 +18,90 @@ from creditproof.sources.tables import read_portfolio, read_table, table_path
 from creditproof.sources.workspace import output_folder
 
 
-def run_full_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_full_validation(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = VALIDATION_DATE,
+    policy: Policy = STANDARD_POLICY,
+) -> DataFrame:
     """Run all four modules, write the report and return the numbered findings log."""
-    return _run(spark, data_dir, out_dir, ALL_MODULES).findings
+    return _run(spark, data_dir, out_dir, ALL_MODULES, as_of, policy).findings
 
 
-def report_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def report_bundle(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = VALIDATION_DATE,
+    policy: Policy = STANDARD_POLICY,
+) -> DataFrame:
     """Run all four modules, write the report and return its manifest of 17 sheets."""
-    return _run(spark, data_dir, out_dir, ALL_MODULES).manifest
+    return _run(spark, data_dir, out_dir, ALL_MODULES, as_of, policy).manifest
 
 
 def run_module_standalone(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, module: str = "PD"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    module: str = "PD",
+    as_of: date = VALIDATION_DATE,
+    policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
     """Run one module, export its sheets and return the manifest, in which the others are MISSING."""
-    return _run(spark, data_dir, out_dir, module).manifest
+    return _run(spark, data_dir, out_dir, module, as_of, policy).manifest
 
 
-def _run(spark: SparkSession, data_dir: str, out_dir: str | None, module: str) -> ValidationRun:
+def _run(
+    spark: SparkSession, data_dir: str, out_dir: str | None, module: str, as_of: date, policy: Policy
+) -> ValidationRun:
     portfolio = table_path(data_dir, "raw_portfolio")
-    return run_validation(spark, portfolio, output_folder(spark, out_dir), VALIDATION_DATE, module)
+    return run_validation(spark, portfolio, output_folder(spark, out_dir), as_of, module, policy=policy)
 
 
-def run_data_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_data_quality(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Store the data quality tables and findings, and return the report of failed checks."""
-    return assess_quality(read_portfolio(spark, data_dir)).store(output_folder(spark, out_dir))
+    return assess_quality(read_portfolio(spark, data_dir), policy=policy).store(output_folder(spark, out_dir))
 
 
-def run_pd_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_pd_validation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Store the eight PD tables and the findings, and return every graded test."""
-    return assess_pd(read_portfolio(spark, data_dir)).store(output_folder(spark, out_dir))
+    return assess_pd(read_portfolio(spark, data_dir), policy=policy).store(output_folder(spark, out_dir))
 
 
-def run_lgd_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_lgd_validation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Store the five LGD tables and the findings, and return the tables stacked."""
-    return assess_lgd(read_portfolio(spark, data_dir)).store(output_folder(spark, out_dir))
+    return assess_lgd(read_portfolio(spark, data_dir), policy=policy).store(output_folder(spark, out_dir))
 
 
-def run_ead_ccf_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_ead_ccf_validation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Store the three CCF and EAD tables and the findings, and return the accuracy overall and by segment."""
-    return assess_exposure(read_portfolio(spark, data_dir)).store(output_folder(spark, out_dir))
+    return assess_exposure(read_portfolio(spark, data_dir), policy=policy).store(output_folder(spark, out_dir))
 
 
-def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_summary(
+    spark: SparkSession, data_dir: str, as_of: date = VALIDATION_DATE, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """The six headline figures of a validation with their traffic lights."""
-    return assess(read_portfolio(spark, data_dir), VALIDATION_DATE)["executive_summary"]
+    return assess(read_portfolio(spark, data_dir), as_of, policy=policy)["executive_summary"]
 
 
-def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_summary(
+    spark: SparkSession, data_dir: str, as_of: date = VALIDATION_DATE, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """The main metric of every module, overall and by segment, in one long dated table."""
-    return summary.validation_summary(read_portfolio(spark, data_dir), VALIDATION_DATE)
+    return summary.validation_summary(read_portfolio(spark, data_dir), as_of, policy)
 
 
-def rag_by_threshold_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def rag_by_threshold_profile(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Each segment's main metrics graded under alternative sets of limits."""
     profiles = read_table(spark, data_dir, "threshold_profiles")
-    return summary.grade_under_profiles(read_portfolio(spark, data_dir), profiles)
+    return summary.grade_under_profiles(read_portfolio(spark, data_dir), profiles, policy)

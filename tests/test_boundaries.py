@@ -6,12 +6,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from creditproof.analysis import backtests, exposure, lgd, overrides, quality, stability
+from creditproof.analysis import backtests, exposure, grades, lgd, overrides, quality, stability
 from creditproof.config import STANDARD_POLICY, Binning
 from creditproof.functions.grading import rag_at_least, rag_at_most, rag_of_bias
 from creditproof.plans.quality_module import assess_quality
 from tests.compare import assert_same_rows
-from tests.tables import portfolio
+from tests.tables import frame, portfolio
 
 BASE_DAY, LATER_DAY = date(2021, 12, 31), date(2022, 1, 1)
 
@@ -105,3 +105,15 @@ def test_ccf_is_floored_and_capped_and_needs_an_undrawn_limit(spark):
     columns = {"current_drawn": [60.0, 60.0, 60.0, 60.0, 100.0], "ead_at_default": [50.0, 80.0, 200.0, None, 120.0]}
     rows = exposure.drawdowns(portfolio(spark, default_12m=1, credit_limit=100.0, **columns))
     assert rows.select("realized_ccf", "ead_realized").collect() == [(0, 60), (0.5, 80), (1.5, 120), (None, None)]
+
+
+def test_smallest_integer_is_just_out_of_range(spark):
+    rows = portfolio(spark, rating_grade=[-(2**63)], default_12m=-(2**31))
+    checks = quality.range_checks(rows, quality.standard_ranges())
+    assert {check.variable for check in checks.collect() if check.n_below} == {"rating_grade", "default_12m"}
+
+
+def test_probability_exactly_on_the_significance_level_is_not_below_it(spark):
+    scale = frame(spark, "master_scale", [{"rating_grade": 1, "pd_lower": 0.0, "pd_upper": 1.0, "grade_pd": 0.05}])
+    test = grades.grade_backtest(portfolio(spark, obs_date=[BASE_DAY], rating_grade=1, default_12m=1), scale).first()
+    assert (test.p_value, test.underestimated) == (pytest.approx(0.05), False)

@@ -95,11 +95,14 @@ def test_binary_search_counts_the_entries_strictly_below(spark):
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 20), st.integers(1, 5)), min_size=1))
-def test_ordered_pairs_of_weighted_points(points):
-    signs = [(np.sign((x - u) * (y - v)), n * m) for x, y, n in points for u, v, m in points if x > u]
-    expected = tuple(sum(weight for sign, weight in signs if sign == wanted) for wanted in (1, -1))
-    assert count_ordered_pairs(pd.DataFrame(points, columns=["x", "y", "n"])) == expected
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 6), st.integers(0, 20), st.integers(1, 5)), min_size=1))
+def test_ordered_pairs_of_weighted_points_are_counted_within_each_strip(cells):
+    found = count_ordered_pairs(pd.DataFrame(cells, columns=["strip", "x", "y", "n"]), ["strip"])
+    assert set(found["strip"]) == {strip for strip, *_ in cells}
+    for strip, *counts in found.itertuples(index=False):
+        points = [point for home, *point in cells if home == strip]
+        signs = [(np.sign((x - u) * (y - v)), n * m) for x, y, n in points for u, v, m in points if x > u]
+        assert counts == [sum(weight for sign, weight in signs if sign == wanted) for wanted in (1, -1)]
 
 
 def test_concordance_counts_each_pair_once_across_many_strips(spark, monkeypatch):

@@ -143,6 +143,17 @@ def test_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, capsy
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/portfolio_summary.parquet"), "portfolio_summary", awkward_dir)
 
 
+def test_command_line_passes_dates_and_thresholds_to_a_query(spark, awkward_dir, tmp_path):
+    (tmp_path / "settings.json").write_text(json.dumps({"policy": {"min_records": 10**6}}))
+    shared = [f"--data={awkward_dir}", f"--output={tmp_path}", f"--settings={tmp_path}/settings.json"]
+    cli.main(["query", "dq_record_summary", *shared])
+    assert spark.read.parquet(f"{tmp_path}/dq_record_summary.parquet").first().sample_too_small
+    cli.main(["query", "portfolio_since", "--start=2024-01-01", *shared])
+    assert {row.obs_date.year for row in spark.read.parquet(f"{tmp_path}/validation_base.parquet").collect()} == {2024}
+    with pytest.raises(SystemExit):
+        cli.main(["query", "portfolio_since", "--cutoff=2024-01-01", *shared])
+
+
 def test_command_line_names_a_missing_input_in_one_line(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["validate", f"--input={tmp_path}/absent", f"--output={tmp_path}"])
