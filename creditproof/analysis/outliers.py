@@ -32,7 +32,7 @@ def exact_outliers(table: DataFrame, columns: Sequence[str], policy: Policy = ST
     found = exact_quantiles(values, "value", _QUARTILES, by=["position"]).collect()
     quartiles = {row.position: [row.q1, row.q3] for row in found}
     pairs = F.array(*(double_array(quartiles.get(i, [None, None])) for i in range(len(columns))))
-    counts = table.withColumn("quartiles", pairs).agg(*_counts(columns, policy))
+    counts = table.withColumns(_fence_columns(pairs, columns, policy)).agg(*_counts(columns))
     return _graded(counts.withColumn("quartiles", pairs), columns, [], policy)
 
 
@@ -44,7 +44,8 @@ def approximate_outliers(
     sketches = [F.percentile_approx(finite(name), list(_QUARTILES.values()), _SKETCH_ACCURACY) for name in columns]
     sketched = rows.coalesce(task_count(table.sparkSession)).groupBy(*by).agg(F.array(*sketches).alias("quartiles"))
     quartiles = materialize(sketched)
-    counts = lookup_join(rows, quartiles, by).groupBy(*by).agg(*_counts(columns, policy))
+    fences = quartiles.withColumns(_fence_columns(F.col("quartiles"), columns, policy)).drop("quartiles")
+    counts = lookup_join(rows, fences, by).groupBy(*by).agg(*_counts(columns))
     return _graded(lookup_join(counts, quartiles, by), columns, by, policy).where("n_valid > 0")
 
 
@@ -53,9 +54,18 @@ def _fences(quartiles: Column, policy: Policy) -> tuple[Column, Column]:
     return quartiles[0] - reach, quartiles[1] + reach
 
 
-def _counts(columns: Sequence[str], policy: Policy) -> list[Column]:
-    """Aggregates: the values and the outliers of each column, given an array with a pair of ``quartiles`` each."""
-    outside = [~finite(name).between(*_fences(F.col("quartiles")[i], policy)) for i, name in enumerate(columns)]
+def _fence_columns(pairs: Column, columns: Sequence[str], policy: Policy) -> dict[str, Column]:
+    """The fences ``<column>_lower`` and ``<column>_upper``, given an array with each column's pair of quartiles."""
+    return {
+        f"{name}_{side}": fence
+        for i, name in enumerate(columns)
+        for side, fence in zip(("lower", "upper"), _fences(pairs[i], policy))
+    }
+
+
+def _counts(columns: Sequence[str]) -> list[Column]:
+    """Aggregates: arrays that count each column's values, and those outside its :func:`_fence_columns`."""
+    outside = [~finite(name).between(F.col(f"{name}_lower"), F.col(f"{name}_upper")) for name in columns]
     return [
         F.array(*(F.count(finite(name)) for name in columns)).alias("n_valid"),
         F.array(*map(F.count_if, outside)).alias("n_outliers"),

@@ -18,6 +18,7 @@ from creditproof.config import DIMENSIONS, STANDARD_POLICY, Bounds, Policy
 from creditproof.functions.numeric import clamp, finite, is_finite, logit, sigmoid
 from creditproof.models.features import level_of, utilization
 from creditproof.models.scorecard import train_scorecard
+from creditproof.sources.workspace import materialize
 
 _PD_BOUNDS = Bounds(1e-6, 1 - 1e-6)
 _LGD_BOUNDS = Bounds(0.0, 1.0)
@@ -67,11 +68,11 @@ def _train_and_score(
         "log_limit": F.log(finite("credit_limit")),
         **own_numbers,
     }
-    # That a number is unknown can itself be telling.
-    categories = {f"has_{name}": F.col(name).isNotNull().cast("string") for name in numbers}
-    categories |= {name: level_of(name) for name in DIMENSIONS}
-    inputs = rows.withColumns({"label": label, **numbers}).withColumns(categories)
+    inputs = rows.withColumns({"label": label, **numbers, **{name: level_of(name) for name in DIMENSIONS}})
     is_earlier = F.col("obs_date") < cutoff
-    examples = inputs.where(is_earlier & label.isNotNull()).select("record_id", "label", *numbers, *categories)
-    card = train_scorecard(examples.distinct(), F.col("label"), list(numbers), list(categories), logistic=logistic)
-    return inputs.where(~is_earlier).withColumn("score", card.score())
+    labelled = inputs.where(is_earlier & label.isNotNull()).select("record_id", "label", *numbers, *DIMENSIONS)
+    # That a number is unknown can itself be telling.
+    flags = {f"has_{name}": F.when(F.col(name).isNull(), "no").otherwise("yes") for name in numbers}
+    examples = materialize(labelled.distinct().drop("record_id")).withColumns(flags)
+    card = train_scorecard(examples, F.col("label"), list(numbers), [*flags, *DIMENSIONS], logistic=logistic)
+    return inputs.where(~is_earlier).withColumns(flags).withColumn("score", card.score())

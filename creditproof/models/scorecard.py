@@ -65,9 +65,10 @@ def train_scorecard(
 ) -> Scorecard:
     """Fit ``label`` by ridge regression, or with ``logistic`` the log-odds of a 0/1 label.
 
-    With no rows or a constant label there is nothing to learn but the intercept.
+    With no rows or a constant label there is nothing to learn but the intercept. The rows are read several
+    times, so they should be stored or materialized.
     """
-    examples = materialize(rows.select(label.cast("double").alias("label"), *numbers, *categories))
+    examples = rows.select(label.cast("double").alias("label"), *numbers, *categories)
     (n_rows, scales), levels = in_parallel(
         rows.sparkSession,
         [

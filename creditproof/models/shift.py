@@ -111,7 +111,7 @@ def _count_cells(coded: DataFrame, labels: Mapping[str, list[str]], policy: Poli
         names=[*cell, *_COUNTS],
     )
     schema = ", ".join([*(f"{name} int" for name in cell), *(f"{name} bigint" for name in _COUNTS)])
-    per_task = coded.select(*labels, kind.alias("kind")).mapInArrow(tabulate, schema)
+    per_task = coded.select(F.array(*labels, kind).alias("codes")).mapInArrow(tabulate, schema)
     return per_task.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 

@@ -154,14 +154,14 @@ def resample_wins(cells: pd.DataFrame, n_panels: int, n_resamples: int, seed: in
 def cross_tabulate(
     batches: Iterator[pa.RecordBatch], pairs: Sequence[tuple[int, int]], n_codes: int, names: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Count a task's rows by the codes in each pair of columns, split by the kind in the last column.
+    """Count a task's rows by each pair of positions in their array of codes, split by the kind at its end.
 
     ``names`` are those of the two positions, the two codes and the count of each kind.
     """
     n_kinds = len(names) - 4
     counts = np.zeros((len(pairs), n_codes, n_codes, n_kinds), np.int64)
     for batch in batches:
-        *codes, kind = (column.to_numpy().astype(np.intp) for column in batch.columns)
+        *codes, kind = batch["codes"].flatten().to_numpy().reshape(len(batch), -1).T.copy()
         for table, (first, second) in zip(counts, pairs):
             cell = (codes[first] * n_codes + codes[second]) * n_kinds + kind
             table += np.bincount(cell, minlength=table.size).reshape(table.shape)

@@ -55,8 +55,11 @@ def sorted_runs(
     ranges = materialize(ranges.withColumn("opened", is_opened))
     opened, closed = ranges.where("opened"), ranges.where("NOT opened").drop("opened", RANGE)
 
-    singles = lookup_join(ranged, opened.select(*keys, *places), keys).groupBy(*keys, *places, "value").agg(*measures)
-    if not opened.where(F.col("n") > _MOST_ROWS_PER_SORT).isEmpty():
+    # However many groups there are, they share a bounded set of range numbers, which is cheap to filter on.
+    numbers, most_rows = opened.agg(F.collect_set(RANGE), F.zeroifnull(F.max("n"))).first()
+    inside = lookup_join(ranged.where(F.col(RANGE).isin(numbers)), opened.select(*keys, *places), keys)
+    singles = inside.groupBy(*keys, *places, "value").agg(*measures)
+    if most_rows > _MOST_ROWS_PER_SORT:
         singles, keys = _in_pieces(materialize(singles), keys, counted), [*keys, _PIECE]
     in_order = Window.partitionBy(*keys).orderBy("value")
     below = {f"{name}_below": F.col(f"{name}_below") + sum_before(name, in_order) for name in counted}

@@ -32,7 +32,8 @@ class Ledger:
         """
         unseen = rows.distinct()
         if batch_id > 0:
-            days = [row[day] for row in rows.select(day).distinct().collect()]
+            numbers = rows.select(F.unix_date(day)).distinct().collect()
+            days = [F.date_from_unix_date(F.lit(number)) for (number,) in numbers]
             seen = self.before(rows.sparkSession, batch_id).where(F.col(day).isin(days))
             unseen = unseen.join(seen, list(key), "left_anti")
         return self.record(unseen, batch_id)

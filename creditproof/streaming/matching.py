@@ -60,11 +60,13 @@ def _matches(folder: str) -> Ledger:
 
 def _within_reach(earlier: DataFrame, new: DataFrame, horizon: int) -> DataFrame:
     """The earlier arrivals whose dates could pair with a new one; the scan skips the files of the others."""
-    reach = new.agg(
-        F.array(F.min("default_date") - horizon, F.max("default_date")).alias("estimates"),
-        F.array(F.min("obs_date"), F.max("obs_date") + horizon).alias("cases"),
-    ).first()
-    return earlier.where(F.col("obs_date").between(*reach.estimates) | F.col("default_date").between(*reach.cases))
+    extremes = [pick(F.unix_date(name)) for name in ("obs_date", "default_date") for pick in (F.min, F.max)]
+    days = new.agg(*extremes).first()
+    first_seen, last_seen, first_default, last_default = (F.date_from_unix_date(F.lit(day)) for day in days)
+    return earlier.where(
+        F.col("obs_date").between(first_default - horizon, last_default)
+        | F.col("default_date").between(first_seen, last_seen + horizon)
+    )
 
 
 def _pairs(with_estimates: DataFrame, with_cases: DataFrame, horizon: int) -> DataFrame:

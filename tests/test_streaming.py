@@ -101,6 +101,31 @@ def test_backlog_is_worked_off_in_several_batches(spark, awkward_dir, tmp_path):
     assert_matches_sql(monitors.DAILY_QUALITY.read(spark, str(tmp_path)), "stream_dq_monitor", awkward_dir)
 
 
+def test_running_job_picks_up_each_new_delivery(spark, tmp_path):
+    first, second = deliveries("stream_dq_monitor", 2)
+    data_dir, out_dir = write_tables(tmp_path / "in", first, n_files=1), f"{tmp_path}/out"
+    write_tables(tmp_path / "next", second, n_files=1)
+    query = monitors.monitor_quality(stream_table(spark, data_dir, "raw_portfolio"), out_dir, "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        delivered = tmp_path / "next/raw_portfolio.parquet/part-0.parquet"
+        (tmp_path / "in/raw_portfolio.parquet/part-1.parquet").hardlink_to(delivered)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(monitors.DAILY_QUALITY.read(spark, out_dir), "stream_dq_monitor", data_dir)
+
+
+def test_placeholder_dates_at_the_ends_of_the_calendar_do_not_stop_the_matching(spark, tmp_path):
+    first, *later = snapshots(facility_id=1, obs_date=[date(2022, 1, 1), date.max, date.min])
+    days = [date(2022, 2, 1), date.min]
+    cases = [{"default_id": i, "facility_id": 1, "default_date": day} for i, day in enumerate(days)]
+    for records, defaults in (([first], []), (later, cases)):
+        data_dir = write_tables(tmp_path / "in", {"raw_portfolio": records, "default_register": defaults}, n_files=1)
+        pairs = monitoring.stream_default_matching(spark, data_dir, f"{tmp_path}/out")
+    assert [pair.days_to_default for pair in pairs.collect()] == [31]
+
+
 def test_late_record_rewrites_only_its_own_part_of_the_table(spark, tmp_path):
     first, second, late = snapshots(obs_date=[date(2021, 3, 1), date(2024, 3, 1), date(2021, 3, 9)], default_12m=1)
     untouched = []
