@@ -92,6 +92,8 @@ def loss_bias_significance(portfolio: DataFrame, policy: Policy = STANDARD_POLIC
 
 
 def _main_metrics(rows: DataFrame, cells: DataFrame, policy: Policy) -> DataFrame:
+    """Per segment: the AUC from its ``cells``, and from its ``rows`` the three biases as fractions."""
+
     def bias(population: Column, realized: Column, predicted: str) -> Column:
         return F.avg(F.when(population, realized)) - F.avg(F.when(population, finite(predicted)))
 

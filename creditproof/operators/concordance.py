@@ -71,6 +71,7 @@ def concordance(rows: DataFrame, x: str, y: str, by: Sequence[str], strip_rows:
 def _strip_cells(
     rows: DataFrame, x: str, y: str, by: Sequence[str], x_cuts: Sequence[float], y_cuts: Sequence[float]
 ) -> DataFrame:
+    """The ``n`` rows at each point ``(x, y)`` of every strip of the four views."""
     ranged = with_range(with_isolating_range(rows, x, x_cuts, "x_range"), y, y_cuts, "y_range")
     x_range, y_range = F.col("x_range"), F.col("y_range")
     block = F.floor(x_range / _RANGES_PER_BLOCK)

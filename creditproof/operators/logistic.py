@@ -50,6 +50,8 @@ def fit_logistic(rows: DataFrame, x: Column, y: Column, by: Sequence[str], fit_s
 
 
 def _starting_fits(points: DataFrame, by: Sequence[str], fit_slope: bool) -> DataFrame:
+    """Each group's line ``level + slope * (x - centre)`` from its histogram, and an empty record of progress."""
+
     def solve(cells: pa.Table) -> pa.Table:
         fit = pa.array([fit_logistic_to_histogram(cells, fit_slope)], pa.list_(pa.float64()))
         return cells.select(list(by)).slice(0, 1).append_column("fit", fit)

@@ -43,6 +43,7 @@ def track_ratings(
 
 
 def _latest_two_snapshots(rows: DataFrame, policy: Policy) -> DataFrame:
+    """One row per facility, from the current and the previous snapshot of all its rows."""
     both = F.array(F.struct(*_PREVIOUS), F.struct(*(F.col(kept).alias(name) for name, kept in _PREVIOUS.items())))
     newest_first = Window.partitionBy("facility_id").orderBy(F.desc("obs_date"))
     grade, previous_grade = F.col("rating_grade"), F.col("previous_grade")

@@ -64,6 +64,7 @@ class KeyedTable:
         """
         spark, path = entries.sparkSession, table_path(folder, self.name)
         stored = self._parts(spark, path)
+        # A union with none of the stored rows gives the entries the columns that they lack, as nulls.
         entries = stored.drop(_PART).limit(0).unionByName(entries, allowMissingColumns=True)
         if batch_id == 0:
             _write_parts(self._with_part(merge(entries)), path, "static")
@@ -83,6 +84,7 @@ class KeyedTable:
 
     def _merged(self, stored: DataFrame, entries: DataFrame, keys: DataFrame, merge: Merge) -> DataFrame:
         """The stored rows with the entries merged in. Rows without an entry are only copied."""
+        # Within a struct, null parts of a key equal each other.
         changed = keys.select(F.struct(*self.key).alias("changed_key"))
         has_entry = F.struct(*self.key) == F.col("changed_key")
         updated = merge(stored.join(changed, has_entry, "left_semi").unionByName(entries))
