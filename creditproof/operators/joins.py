@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -15,7 +17,7 @@ from creditproof.sources.workspace import materialize
 # A lookup table is broadcast only if it was measured to be no larger than this.
 BROADCAST_BYTES = 16 * 2**20
 
-_SMALLEST_HOT_SHARE = 1e-4
+_FEWEST_HOT_ROWS = 200
 _SALT = "_salt"
 _WORD_BYTES = 8
 
@@ -23,18 +25,57 @@ _WORD_BYTES = 8
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table that has one or a few rows per key. Null keys match each other.
 
-    A small lookup is broadcast, so ``rows`` are not shuffled. Otherwise both sides are shuffled, with
-    hot keys spread over many tasks. The lookup is measured first, so it should be stored or materialized.
+    A small lookup is broadcast, so ``rows`` are not shuffled; a large one gets a :func:`salted_join`.
+    The lookup is measured first, so it should be stored or materialized.
     """
-    keys = list(keys)
     if _size_in_bytes(lookup) <= BROADCAST_BYTES:
-        lookup = F.broadcast(lookup)
-    else:
-        rows, lookup = _spread_hot_keys(rows, lookup, keys)
-        keys.append(_SALT)
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(_SALT, *aliases.values())
+        return _null_safe_join(rows, F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like :func:`lookup_join`, but always by a shuffle, in which the rows of hot keys are spread over many tasks.
+
+    Only the partners of hot keys are repeated. The keys of ``rows`` are counted first, so ``rows`` should be
+    stored or materialized.
+    """
+    n_salts = salts_needed(rows, keys)
+    if n_salts is None:
+        return _null_safe_join(rows, lookup, keys, how)
+    # Equal values hash alike only if they have the same type.
+    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys})
+    # The input partition scatters even identical rows, and is the same when a lost task runs again.
+    scattered = rows.withColumn(_SALT, F.spark_partition_id() % n_salts)
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return _null_safe_join(scattered, repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def salts_needed(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Among how many tasks each key's rows should be shared, or None if one task will do for every key.
+
+    A key is hot if it has more rows than an average task. So there are fewer hot keys than tasks, and with
+    salts rounded up to a power of two they take at most twice as many salts as there are tasks.
+    """
+    key_hash = F.xxhash64(*keys)
+    fair_share = max(rows.count() / task_count(rows.sparkSession), _FEWEST_HOT_ROWS)
+    hot = rows.groupBy(key_hash).count().where(F.col("count") > fair_share).collect()
+    by_salts = defaultdict(list)
+    for key, count in hot:
+        by_salts[2 ** math.ceil(math.log2(count / fair_share))].append(key)
+    choices = [F.when(key_hash.isin(hashes), n_salts) for n_salts, hashes in by_salts.items()]
+    return F.coalesce(*choices, F.lit(1)) if choices else None
+
+
+def with_group_minimum(rows: DataFrame, key: str, spread_by: str, **values: Column) -> DataFrame:
+    """Give each row the least of each of ``values`` among the rows of its ``key``, which must not be null.
+
+    Unlike a window this never gathers a key in one task: it is cut into parts by the column ``spread_by``,
+    and only the minima of the parts meet.
+    """
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(task_count(rows.sparkSession))))
+    parts = salted.groupBy(key, _SALT).agg(*(F.min(value).alias(name) for name, value in values.items()))
+    minima = parts.withColumns({name: F.min(name).over(Window.partitionBy(key)) for name in values})
+    return salted.join(minima, [key, _SALT]).drop(_SALT)
 
 
 def as_of_join(
@@ -57,22 +98,10 @@ def as_of_join(
     return placed.select(*rows.columns, F.inline(F.array(match)))
 
 
-def _spread_hot_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Add a salt that scatters the rows of frequent keys, and repeat their partners for every salt.
-
-    The salt is the row's input partition: that scatters even identical rows, and is the same when a
-    lost task runs again. At most ``1 / _SMALLEST_HOT_SHARE`` keys count as frequent.
-    """
-    n_salts = task_count(rows.sparkSession)
-    key_hash = F.xxhash64(*keys)
-    hot_share = max(_SMALLEST_HOT_SHARE, 0.25 / n_salts)
-    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()[0])
-    # Equal values hash alike only if they have the same type.
-    other = other.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    return (
-        rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)),
-        other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))),
-    )
+def _null_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -7,7 +7,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark import StorageLevel
@@ -49,6 +49,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a new Parquet table in the shared folder, which goes when the application ends.
+
+    This costs more than :func:`materialize`, but the table is compact, can be read column by column, and tells
+    the optimizer its true size. Loops of self-joins need that: their size estimates would square at each step.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(path, compression="zstd")
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_all(spark: SparkSession, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
     """Build and :func:`materialize` independent tables side by side, and return them by name."""
     steps = [lambda build=build: materialize(build()) for build in builders.values()]
@@ -85,6 +99,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a file, which must not exist yet, and return its full address."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(location).toString()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
