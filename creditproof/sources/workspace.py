@@ -17,6 +17,8 @@ from creditproof.session import in_parallel
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _setup_lock = threading.Lock()
 
 
@@ -54,10 +56,16 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
     This costs more than :func:`materialize`, but the table is compact, can be read column by column, and tells
     the optimizer its true size. Loops of self-joins need that: their size estimates would square at each step.
+    The shuffle files that led to the table are released at once, so a long job needs disk for one step at a time.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(path, compression="zstd")
+    cleaned_up = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.mode("errorifexists").parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleaned_up)
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
