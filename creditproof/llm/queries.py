@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditproof.llm.chat import format_chats, link_replies
 from creditproof.llm.corpus import read_corpus
 from creditproof.llm.exact_dedup import DigestIndex
+from creditproof.llm.language import document_evidence, identify_languages, page_evidence, train_text_model
 from creditproof.llm.mixing import cyclic_weights, mix
 from creditproof.llm.packing import pack
+from creditproof.llm.pii import FORMATS, find_personal_data
 from creditproof.llm.quality import MAX_REPEAT_PERCENT, MIN_WORDS, judge_quality
 from creditproof.llm.simhash import near_duplicates
+from creditproof.llm.suffix_dedup import remove_repeats
 from creditproof.llm.url_filter import compile_rules, filter_urls
 from creditproof.sources.workspace import output_folder
 
@@ -64,7 +68,57 @@ def piece_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and every raw page, by a model that is trained on the documents' labels.
+
+    A row has either a ``doc_id`` or a ``page_id``.
+    """
+    docs = read_corpus(spark, data_dir)
+    model = train_text_model(docs)
+    of_pages = identify_languages(page_evidence(read_corpus(spark, data_dir, "pages")), model)
+    both = identify_languages(document_evidence(docs), model).unionByName(
+        of_pages.withColumnRenamed("doc_id", "page_id"), allowMissingColumns=True
+    )
+    return both.select("doc_id", "page_id", "language", "confidence", "kept")
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest document of its group of near duplicates."""
     grouped = near_duplicates(read_corpus(spark, data_dir))
     return grouped.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as ChatML, in order of replies and without quotes."""
+    return format_chats(link_replies(read_corpus(spark, data_dir, "conversations")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur twice, with a digest of what remains."""
+    n_removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("remainder", 256).alias("kept_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number and a digest of the spans in a strict format, and all spans as ``kind:start:end``."""
+    by_format = F.filter("spans", lambda span: span["by_format"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_format, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda span: F.format_string("%s:%d:%d", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
+
+    return find_personal_data(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        *map(count, FORMATS),
+        F.sha2(listed(by_format), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
