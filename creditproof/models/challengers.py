@@ -30,7 +30,7 @@ def challenge_pd(portfolio: DataFrame, cutoff: date, policy: Policy = STANDARD_P
     pd, floor = F.col("predicted_pd"), policy.pd_bounds.lower
     numbers = {
         "pd_log_odds": F.when(pd.between(0, 1), logit(clamp(pd, floor, 1 - floor))),
-        "points": F.col("pd_score").cast("double"),
+        "scorecard_points": F.col("pd_score").cast("double"),
     }
     scored = _train_and_score(portfolio, cutoff, F.when(has_outcome(), F.col("default_12m")), numbers, logistic=True)
     estimate = clamp(sigmoid(F.col("score")), *_PD_BOUNDS)
@@ -68,11 +68,14 @@ def _train_and_score(
         "log_limit": F.log(finite("credit_limit")),
         **own_numbers,
     }
-    inputs = rows.withColumns({"label": label, **numbers, **{name: level_of(name) for name in DIMENSIONS}})
-    is_earlier = F.col("obs_date") < cutoff
-    labelled = inputs.where(is_earlier & label.isNotNull()).select("record_id", "label", *numbers, *DIMENSIONS)
     # That a number is unknown can itself be telling.
-    flags = {f"has_{name}": F.when(F.col(name).isNull(), "no").otherwise("yes") for name in numbers}
-    examples = materialize(labelled.distinct().drop("record_id")).withColumns(flags)
-    card = train_scorecard(examples, F.col("label"), list(numbers), [*flags, *DIMENSIONS], logistic=logistic)
-    return inputs.where(~is_earlier).withColumns(flags).withColumn("score", card.score())
+    numbers |= {f"lacks_{name}": value.isNull().cast("double") for name, value in numbers.items()}
+    tidied = {f"{name}_level": level_of(name) for name in DIMENSIONS}
+    # A spelling can mark a feed, and a grade need not mean the same in every segment.
+    as_stored = ["segment", "rating_grade"] if logistic else ["segment"]
+    inputs = rows.withColumns({"label": label.cast("double"), **numbers, **tidied})
+    is_earlier = F.col("obs_date") < cutoff
+    labelled = inputs.where(is_earlier & label.isNotNull()).select("record_id", "label", *numbers, *tidied, *as_stored)
+    categories = [as_stored, *([name] for name in tidied)]
+    card = train_scorecard(materialize(labelled.distinct()), list(numbers), categories, logistic=logistic)
+    return card.score(inputs.where(~is_earlier))

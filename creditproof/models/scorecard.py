@@ -1,31 +1,33 @@
-"""Additive scorecards: trained with MLlib, applied as a plain column expression."""
+"""Scorecards: a regression, fitted by MLlib, on numbers and on the evidence that each category's level carries.
+
+A category may have any number of levels. Their evidence stays in a table that is joined to the rows.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditproof.functions.numeric import clamp
-from creditproof.models.features import common_levels
+from creditproof.functions.numeric import clamp, logit
+from creditproof.operators.joins import lookup_join
 from creditproof.session import in_parallel
 from creditproof.sources.workspace import materialize
 
-_MAX_LEVELS = 64
-_MIN_LEVEL_ROWS = 50
 # Numbers further from their mean than this many standard deviations count as that far.
 _MAX_DEVIATIONS = 4.0
-# A linear term is shrunk as if this many more rows had shown it to have no effect.
+# A term is shrunk as if this many more rows of pure noise had shown it to have no effect.
 _PRIOR_ROWS = 100
-_LOGISTIC_PENALTY = 1e-3
-# For the logistic fit, numbers are rounded to this many steps per standard deviation.
-_STEPS_PER_DEVIATION = 3
+_N_FOLDS = 10
+_MOST_ITERATIONS = 300
 # Sums are added up in varying order, so what is learnt is rounded to make reruns agree exactly.
 _DECIMALS = 7
 
@@ -42,56 +44,83 @@ class Scale(NamedTuple):
         return F.coalesce(deviations, F.lit(0.0))
 
 
+class Evidence(NamedTuple):
+    """How far the outcome at each level of some ``columns`` lies from the average, and the variance ``explained``.
+
+    The ``table`` has a level's ``points``, and in ``held_out`` those that it gets without each fold of the rows.
+    """
+
+    columns: Sequence[str]
+    table: DataFrame
+    explained: float
+
+    def attach(self, rows: DataFrame, name: str, fold: Column | None = None) -> DataFrame:
+        """Add each row's points as ``name``, 0 for an unseen level. A training row must not see its own ``fold``."""
+        stored = "points" if fold is None else "held_out"
+        joined = lookup_join(rows, self.table.select(*self.columns, F.col(stored).alias(name)), self.columns, "left")
+        return joined.withColumn(name, F.coalesce(F.col(name) if fold is None else F.col(name)[fold], F.lit(0.0)))
+
+
 @dataclass(frozen=True)
 class Scorecard:
-    """An intercept, ``slopes`` on standardized numbers, and ``points`` for the levels of categories."""
+    """An intercept and ``slopes`` on the standardized numbers and on the ``evidence`` of the categories."""
 
     intercept: float
     scales: Mapping[str, Scale] = field(default_factory=dict)
-    slopes: Mapping[str, float] = field(default_factory=dict)
-    points: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
+    evidence: Mapping[str, Evidence] = field(default_factory=dict)
+    slopes: Sequence[float] = ()
+
+    def with_terms(self, rows: DataFrame, fold: Column | None = None) -> tuple[DataFrame, list[Column]]:
+        """The rows with their evidence, and the term that belongs to each slope."""
+        for name, evidence in self.evidence.items():
+            rows = evidence.attach(rows, name, fold)
+        return rows, [*(scale.standardize(name) for name, scale in self.scales.items()), *map(F.col, self.evidence)]
 
-    def score(self) -> Column:
-        """The sum of a row's terms. Missing numbers and unseen levels add nothing, so it is never null."""
-        terms = [slope * self.scales[name].standardize(name) for name, slope in self.slopes.items()]
-        for name, points in self.points.items():
-            table = F.map_from_arrays(F.lit(list(points)), F.lit(list(points.values())))
-            terms.append(F.coalesce(F.try_element_at(table, F.col(name)), F.lit(0.0)))
-        return sum(terms, F.lit(self.intercept))
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``score``. Missing numbers and unseen levels add nothing, so it is never null."""
+        joined, terms = self.with_terms(rows)
+        total = sum((slope * term for slope, term in zip(self.slopes, terms)), F.lit(self.intercept))
+        return joined.select(*rows.columns, total.alias("score"))
 
 
 def train_scorecard(
-    rows: DataFrame, label: Column, numbers: Sequence[str], categories: Sequence[str], *, logistic: bool = False
+    examples: DataFrame, numbers: Sequence[str], categories: Sequence[Sequence[str]], *, logistic: bool = False
 ) -> Scorecard:
-    """Fit ``label`` by ridge regression, or with ``logistic`` the log-odds of a 0/1 label.
+    """Fit the column ``label`` by ridge regression, or with ``logistic`` the log-odds of a 0/1 label.
 
-    With no rows or a constant label there is nothing to learn but the intercept. The rows are read several
-    times, so they should be stored or materialized.
+    A category is one or more columns, and ``record_id`` deals the rows into folds. With no rows or a constant
+    label there is nothing to learn but the intercept. A fit that does not converge raises ``ArithmeticError``.
+    The rows are read several times, so they should be stored or materialized.
     """
-    examples = rows.select(label.cast("double").alias("label"), *numbers, *categories)
-    (n_rows, scales), levels = in_parallel(
-        rows.sparkSession,
-        [
-            lambda: _size_and_scales(examples, ["label", *numbers]),
-            lambda: common_levels(examples, categories, _MAX_LEVELS, _MIN_LEVEL_ROWS),
-        ],
-    )
+    n_rows, scales = _size_and_scales(examples, ["label", *numbers])
     outcome = scales.pop("label")
+    events = outcome.mean * n_rows
+    average = math.log((events + 0.5) / (n_rows - events + 0.5)) if logistic else outcome.mean
+    if not outcome.spread:
+        return Scorecard(average)
+
+    fold = F.pmod(F.xxhash64("record_id"), F.lit(_N_FOLDS)).cast("int")
+    weighings = [partial(_weigh_levels, examples, columns, fold, outcome, logistic) for columns in categories]
+    found = filter(None, in_parallel(examples.sparkSession, weighings))
+    evidence = {"_".join([*levels.columns, "points"]): levels for levels in found}
     scales = {name: scale for name, scale in scales.items() if 0 < scale.spread < math.inf}
-    levels = {name: found for name, found in levels.items() if len(found) > 1}
-    if not outcome.spread or not (scales or levels):
-        events = outcome.mean * n_rows
-        return Scorecard(math.log((events + 0.5) / (n_rows - events + 0.5)) if logistic else outcome.mean)
+    if not (scales or evidence):
+        return Scorecard(average)
 
-    standardized = examples.withColumns({name: scale.standardize(name) for name, scale in scales.items()})
+    joined, terms = Scorecard(average, scales, evidence).with_terms(examples, fold)
+    vectors = joined.select("label", array_to_vector(F.array(*terms)).alias("features"))
+    penalty = (1 - max((levels.explained for levels in evidence.values()), default=0)) * _PRIOR_ROWS / n_rows
     if logistic:
-        fitted = _fit_logistic(standardized, list(scales), levels)
+        learner = LogisticRegression(regParam=penalty * outcome.spread**2, maxIter=_MOST_ITERATIONS)
+        model = learner.setStandardization(False).fit(materialize(vectors))
+        if model.summary.totalIterations >= _MOST_ITERATIONS or not math.isfinite(model.intercept):
+            raise ArithmeticError(f"The scorecard did not converge in {_MOST_ITERATIONS} iterations")
     else:
         # MLlib divides the penalty by the label's spread.
-        fitted = _fit_linear(standardized, list(scales), levels, outcome.spread * _PRIOR_ROWS / n_rows)
-    weights = (round(float(weight), _DECIMALS) for weight in fitted)
-    intercept, slopes = next(weights), dict(zip(scales, weights))
-    return Scorecard(intercept, scales, slopes, {name: dict(zip(found, weights)) for name, found in levels.items()})
+        learner = LinearRegression(solver="normal", standardization=False, regParam=penalty * outcome.spread)
+        model = learner.fit(materialize(vectors))
+    intercept, *slopes = (round(float(weight), _DECIMALS) for weight in (model.intercept, *model.coefficients))
+    return Scorecard(intercept, scales, evidence, slopes)
 
 
 def _size_and_scales(examples: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, Scale]]:
@@ -100,30 +129,47 @@ def _size_and_scales(examples: DataFrame, columns: Sequence[str]) -> tuple[int,
     return found.n_rows, {name: Scale(*(round(moment or 0.0, _DECIMALS) for moment in found[name])) for name in columns}
 
 
-def _fit_linear(
-    examples: DataFrame, numbers: list[str], levels: Mapping[str, list[str]], penalty: float
-) -> list[float]:
-    """The intercept and the coefficients, from the normal equations."""
-    learner = LinearRegression(solver="normal", standardization=False, regParam=penalty)
-    model = learner.fit(materialize(_vectorized(examples, numbers, levels, keep=["label"])))
-    return [model.intercept, *model.coefficients]
-
-
-def _fit_logistic(examples: DataFrame, numbers: list[str], levels: Mapping[str, list[str]]) -> list[float]:
-    """The intercept and the coefficients. The iterations run on weighted cells, whose number levels off."""
-    coarse = {name: F.rint(F.col(name) * _STEPS_PER_DEVIATION) / _STEPS_PER_DEVIATION for name in numbers}
-    cells = examples.withColumns(coarse).groupBy("label", *numbers, *levels).count()
-    learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=_LOGISTIC_PENALTY, tol=0.05)
-    model = learner.fit(materialize(_vectorized(cells, numbers, levels, keep=["label", "count"])))
-    return [model.intercept, *model.coefficients]
-
-
-def _vectorized(rows: DataFrame, numbers: list[str], levels: Mapping[str, list[str]], keep: list[str]) -> DataFrame:
-    """The ``features`` vector of each row: the numbers, then an indicator for each level of each category."""
-    parts = numbers
-    if levels:
-        tokens = F.array(*(F.concat(F.lit(f"{name}="), name) for name in levels))
-        vocabulary = [f"{name}={level}" for name, found in levels.items() for level in found]
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="indicators")
-        rows, parts = encoder.transform(rows.withColumn("tokens", tokens)), [*numbers, "indicators"]
-    return VectorAssembler(inputCols=parts, outputCol="features").transform(rows).select(*keep, "features")
+def _weigh_levels(
+    examples: DataFrame, columns: Sequence[str], fold: Column, outcome: Scale, logistic: bool
+) -> Evidence | None:
+    """A category's evidence, or None if its levels differ by no more than chance.
+
+    Each level's mean is drawn towards the average by its credibility (Bühlmann and Straub, 1970): the less the
+    levels truly differ, compared with the noise within them, the more rows a level needs to be believed.
+    Points are in units of that true spread, on the log-odds scale if ``logistic``.
+    """
+    n, total = F.col("n"), F.col("total")
+    deviation = F.col("label") - outcome.mean
+    levels = materialize(
+        examples.groupBy(*columns, fold.alias("fold"))
+        .agg(F.count("*").alias("n"), F.sum(deviation).alias("total"))
+        .groupBy(*columns)
+        .agg(
+            F.sum(n).cast("double").alias("n"),
+            F.sum(total).alias("total"),
+            F.map_from_entries(F.collect_list(F.struct("fold", F.struct(n, total)))).alias("folds"),
+        )
+    )
+    n_levels, n_rows, size_squares, between = levels.agg(F.count(n), F.sum(n), F.sum(n * n), F.sum(total**2 / n)).first()
+    if not 1 < n_levels < n_rows:
+        return None
+    explained = min(between / (n_rows * outcome.spread**2), 1.0)
+    noise = (1 - explained) * n_rows * outcome.spread**2 / (n_rows - n_levels)
+    signal = (between - (n_levels - 1) * noise) / (n_rows - size_squares / n_rows)
+    if signal <= 0:
+        return None
+    # Log-odds need some doubt even about a level that is all of one class.
+    prior_rows = max(noise / signal, 1.0 if logistic else 1e-9)
+
+    def points(count: Column, summed: Column) -> Column:
+        effect = summed / (count + prior_rows)
+        if logistic:
+            effect = (logit(outcome.mean + effect) - logit(F.lit(outcome.mean))) * outcome.spread**2
+        return F.round(effect / math.sqrt(signal), _DECIMALS)
+
+    def without(number: Column) -> Column:
+        own = F.try_element_at("folds", number)
+        return points(n - F.zeroifnull(own["n"]), total - F.zeroifnull(own["total"]))
+
+    held_out = F.transform(F.sequence(F.lit(0), F.lit(_N_FOLDS - 1)), without).alias("held_out")
+    return Evidence(columns, levels.select(*columns, points(n, total).alias("points"), held_out), explained)

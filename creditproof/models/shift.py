@@ -3,15 +3,13 @@
 For every characteristic, and every pair of them, a small classifier learns the odds that a snapshot with
 given levels is a later one. It learns on three quarters of the facilities and is scored on the others, so
 that chance patterns earn nothing. Its *gain* is the information that it gives about the period, from 0
-to 1 bit. One scan counts the rows behind all the classifiers.
+to 1 bit. One aggregation counts the rows behind all the classifiers, at every level that occurs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from functools import partial
-from itertools import combinations_with_replacement, pairwise
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,21 +17,19 @@ from pyspark.sql import functions as F
 from creditproof.analysis.stability import from_year, in_base_year
 from creditproof.config import DIMENSIONS, STANDARD_POLICY, Policy
 from creditproof.functions.numeric import finite
-from creditproof.models.features import MISSING_LEVEL, common_levels, level_of, utilization
-from creditproof.operators.kernels import cross_tabulate
+from creditproof.models.features import MISSING_LEVEL, level_of, utilization
 from creditproof.operators.ranges import sum_below, with_range
 from creditproof.operators.ranking import rank_group_ceilings
-from creditproof.session import in_parallel
+from creditproof.operators.rows import on_all_cores
+from creditproof.sources.workspace import materialize
 
 _CATEGORIES = (*DIMENSIONS, "source_system", "override_flag")
 _NUMBERS = ("predicted_pd", "pd_score", "credit_limit", "utilization", "predicted_ccf")
+_CHARACTERISTICS = (*_CATEGORIES, *_NUMBERS)
 
-_MAX_LEVELS = 31
-_OTHER_LEVEL = "(other)"
 _HELD_OUT_ONE_IN = 4
 # A cell's odds are shrunk as if it had this many more rows that show no shift.
 _PRIOR_ROWS = 100
-# The rows of a cell, in the order of the number ``2 * held out + later``.
 _COUNTS = ("learn_base", "learn_later", "test_base", "test_later")
 
 
@@ -44,14 +40,14 @@ def explain_shift(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> Dat
     members, so it is high where a combination moved. ``largest_change`` names the levels whose share moved
     most, from ``base_share`` to ``later_share``. Without rows in both periods there is no output.
     """
-    coded, labels = _encode(portfolio.where(from_year(policy.base_year)), policy)
-    classifiers = _score_classifiers(_count_cells(coded, labels, policy))
+    levels = _with_levels(portfolio.where(from_year(policy.base_year)), policy)
+    classifiers = _score_classifiers(materialize(_count_cells(levels, policy)))
 
     first, second, gain = F.col("first"), F.col("second"), F.col("holdout_gain")
     is_pair, everything = first != second, Window.partitionBy()
     singles = F.collect_list(F.when(~is_pair, F.struct(first, F.greatest(gain, F.lit(0.0))))).over(everything)
     gain_of_members = F.when(is_pair, F.col("own_gains")[first] + F.col("own_gains")[second]).otherwise(0.0)
-    names, levels = F.lit(list(labels)), F.lit(list(labels.values()))
+    names = F.lit(list(_CHARACTERISTICS))
 
     def joined(of_first: Column, of_second: Column) -> Column:
         return F.concat_ws(" x ", of_first, F.when(is_pair, of_second))
@@ -62,7 +58,7 @@ def explain_shift(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> Dat
         F.greatest(gain - gain_of_members, F.lit(0.0)).alias("importance"),
         gain,
         "holdout_auc",
-        joined(levels[first][F.col("first_code")], levels[second][F.col("second_code")]).alias("largest_change"),
+        joined(F.col("first_level"), F.col("second_level")).alias("largest_change"),
         "base_share",
         "later_share",
     )
@@ -70,80 +66,70 @@ def explain_shift(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> Dat
     return described.select(rank.alias("rank"), "*")
 
 
-def _encode(rows: DataFrame, policy: Policy) -> tuple[DataFrame, dict[str, list[str]]]:
-    """The rows with each characteristic as a small code, and each characteristic's labels by code.
-
-    A number is coded by the rank group of the base year that it falls into.
-    """
+def _with_levels(rows: DataFrame, policy: Policy) -> DataFrame:
+    """The rows with each characteristic as a label. That of a number is the base year's rank group it falls into."""
     rows = rows.withColumn("utilization", utilization()).withColumns(
         {name: level_of(name) for name in _CATEGORIES} | {name: finite(name).cast("double") for name in _NUMBERS}
     )
     base = rows.where(in_base_year(policy)).unpivot([], list(_NUMBERS), "name", "value")
-    levels, ceilings = in_parallel(
-        rows.sparkSession,
-        [
-            partial(common_levels, rows, _CATEGORIES, _MAX_LEVELS),
-            lambda: dict(rank_group_ceilings(base, "value", policy.n_bins, ["name"]).collect()),
-        ],
-    )
-    labels = {name: [_OTHER_LEVEL, *found] for name, found in levels.items()}
-    coded = rows.withColumns(
-        {name: F.array_position(F.lit(found).cast("array<string>"), F.col(name)) for name, found in levels.items()}
-    )
+    ceilings = dict(rank_group_ceilings(base, "value", policy.n_bins, ["name"]).collect())
     for name in _NUMBERS:
         edges = [edge for edge in ceilings.get(name, [])[:-1] if edge is not None]
-        bounds = [-math.inf, *edges, math.inf]
-        labels[name] = [MISSING_LEVEL, *(f"({lower:.6g}, {upper:.6g}]" for lower, upper in pairwise(bounds))]
-        grouped = with_range(coded, name, [math.nextafter(edge, math.inf) for edge in edges], name)
-        coded = grouped.withColumn(name, F.zeroifnull(F.col(name) + 1))
-    return coded, labels
+        labels = F.lit([f"({lower:.6g}, {upper:.6g}]" for lower, upper in pairwise([-math.inf, *edges, math.inf])])
+        grouped = with_range(rows, name, [math.nextafter(edge, math.inf) for edge in edges], name)
+        rows = grouped.withColumn(name, F.coalesce(F.get(labels, F.col(name)), F.lit(MISSING_LEVEL)))
+    return rows
 
 
-def _count_cells(coded: DataFrame, labels: Mapping[str, list[str]], policy: Policy) -> DataFrame:
-    """The ``_COUNTS`` per pair of characteristics and pair of codes; a single one is paired with itself."""
+def _count_cells(rows: DataFrame, policy: Policy) -> DataFrame:
+    """The ``_COUNTS`` per pair of characteristics and pair of levels; a single one is paired with itself."""
     held_out = F.pmod(F.xxhash64("facility_id"), F.lit(_HELD_OUT_ONE_IN)) == 0
     kind = 2 * held_out.cast("int") + (~in_base_year(policy)).cast("int")
-    cell = ["first", "second", "first_code", "second_code"]
-    tabulate = partial(
-        cross_tabulate,
-        pairs=list(combinations_with_replacement(range(len(labels)), 2)),
-        n_codes=max(map(len, labels.values())),
-        names=[*cell, *_COUNTS],
-    )
-    schema = ", ".join([*(f"{name} int" for name in cell), *(f"{name} bigint" for name in _COUNTS)])
-    per_task = coded.select(F.array(*labels, kind).alias("codes")).mapInArrow(tabulate, schema)
-    return per_task.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    positions = range(len(_CHARACTERISTICS))
+    firsts, seconds = map(list, zip(*zip(positions, positions), *combinations(positions, 2)))
+    pairs = F.inline(F.arrays_zip(F.lit(firsts).alias("first"), F.lit(seconds).alias("second")))
+    paired = on_all_cores(rows.select(F.array(*_CHARACTERISTICS).alias("levels"), kind.alias("kind"))).select("*", pairs)
+    levels = [F.col("levels")[F.col(side)].alias(f"{side}_level") for side in ("first", "second")]
+    counts = [F.count_if(F.col("kind") == number).alias(name) for number, name in enumerate(_COUNTS)]
+    return paired.groupBy("first", "second", *levels).agg(*counts)
 
 
 def _score_classifiers(cells: DataFrame) -> DataFrame:
     """Per classifier: its ``holdout_gain``, its ``holdout_auc`` and the cell that moved most."""
-    classifier = Window.partitionBy("first", "second")
-    learn_base, learn_later, test_base, test_later = map(F.col, _COUNTS)
+    totals = cells.where("second = 0").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS)).first()
 
-    def share(count: Column) -> Column:
-        return F.try_divide(count, F.sum(count).over(classifier))
+    def share(*counts: str) -> Column:
+        return F.try_divide(sum(map(F.col, counts)), F.lit(sum(totals[name] for name in counts)))
 
-    prior = F.try_divide(F.lit(_PRIOR_ROWS), F.sum(learn_base + learn_later).over(classifier))
+    prior = F.try_divide(F.lit(_PRIOR_ROWS), F.lit(totals.learn_base + totals.learn_later))
     shares = cells.withColumns(
         {
-            "odds": (share(learn_later) + prior) / (share(learn_base) + prior),
-            "base_share": share(learn_base + test_base),
-            "later_share": share(learn_later + test_later),
-            "base_weight": share(test_base),
-            "later_weight": share(test_later),
+            "odds": (share("learn_later") + prior) / (share("learn_base") + prior),
+            "base_share": share("learn_base", "test_base"),
+            "later_share": share("learn_later", "test_later"),
         }
     )
+    change = F.abs(F.col("later_share") - F.col("base_share")).alias("change")
+    # However many rare cells there are, they share few odds, so little is left for one task to sort.
+    by_odds = (
+        shares.where(change.isNotNull())
+        .groupBy("first", "second", "odds")
+        .agg(
+            F.sum(share("test_base")).alias("base_weight"),
+            F.sum(share("test_later")).alias("later_weight"),
+            F.max(F.struct(change, "first_level", "second_level", "base_share", "later_share")).alias("mover"),
+        )
+    )
     odds, base_weight, later_weight = F.col("odds"), F.col("base_weight"), F.col("later_weight")
     loss = later_weight * F.log2(1 + 1 / odds) + base_weight * F.log2(1 + odds)
-    change = F.abs(F.col("later_share") - F.col("base_share")).alias("change")
+    base_below = sum_below(base_weight, Window.partitionBy("first", "second").orderBy(odds), tie_weight=0.5)
     return (
-        shares.where(change.isNotNull())
-        .withColumn("base_below", sum_below(base_weight, classifier.orderBy(odds), tie_weight=0.5))
+        by_odds.withColumn("base_below", base_below)
         .groupBy("first", "second")
         .agg(
             (1 - F.sum(loss) / 2).alias("holdout_gain"),
             F.sum(later_weight * F.col("base_below")).alias("holdout_auc"),
-            F.max(F.struct(change, "first_code", "second_code", "base_share", "later_share")).alias("mover"),
+            F.max("mover").alias("mover"),
         )
         .select("first", "second", "holdout_gain", "holdout_auc", "mover.*")
     )

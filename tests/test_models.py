@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditproof.analysis.exposure import drawdowns
+from creditproof.models import scorecard
 from creditproof.models.challengers import challenge_ccf, challenge_lgd, challenge_pd
 from creditproof.models.scorecard import train_scorecard
 from creditproof.models.shift import explain_shift
@@ -86,18 +87,52 @@ def test_challengers_without_training_data_still_score(spark):
 
 
 def test_scorecard_shrinks_a_level_by_its_evidence(spark):
-    levels = ["up"] * 100 + ["down"] * 100
-    rows = spark.createDataFrame(pd.DataFrame({"level": levels, "y": [7.0] * 100 + [-1.0] * 100}))
-    card = train_scorecard(rows, F.col("y"), [], ["level"])
-    assert (card.intercept, card.points["level"]) == (pytest.approx(3), pytest.approx({"up": 2, "down": -2}))
-
-
-def two_periods(spark, **columns):
-    """40,000 snapshots, half of them from the base year. ``columns`` may use ``later`` and three uniform numbers."""
+    levels = {"up": [5.0, 9.0] * 500, "down": [-3.0, 1.0] * 500, "rarely up": [7.0], "rarely down": [-1.0]}
+    labelled = pd.Series(levels, name="label").explode().astype(float).rename_axis("level").reset_index()
+    card = train_scorecard(spark.createDataFrame(labelled.reset_index(names="record_id")), [], [["level"]])
+    scores = dict(card.score(spark.createDataFrame(zip([*levels, "unseen"]), ["level"])).collect())
+    # The noise has variance 4 and the two large levels 32, so a single row is believed by eight ninths.
+    expected = {"up": 7, "down": -1, "rarely up": 3 + 32 / 9, "rarely down": 3 - 32 / 9, "unseen": 3}
+    assert scores == pytest.approx(expected, abs=0.1)
+
+
+def test_scorecard_that_does_not_converge_is_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(scorecard, "_MOST_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError):
+        challenge_pd(read_portfolio(spark, awkward_dir), CUTOFF)
+
+
+@pytest.mark.parametrize("risk", ["{grade}", "if(u < 0.2, 11 - {grade}, {grade})"], ids=["alike", "one reversed"])
+def test_pd_challenger_keeps_up_where_few_inputs_have_very_many_rows(spark, risk):
+    grade = "(1 + floor(10 * v))"
+    flag = f"int(w < 0.01 * {risk.format(grade=grade)})"
+    inputs = {"segment": "string(floor(5 * u))", "rating_grade": grade, "predicted_pd": "double(NULL)"}
+    rows = two_periods(spark, 160_000, default_12m=flag, **inputs)
+    earlier, later = split(rows, challenge_pd(rows, CUTOFF))
+    later = later.merge(earlier.groupby(["segment", "rating_grade"]).default_12m.mean().rename("rate").reset_index())
+    mean_ranks = later[["challenger_pd", "rate"]].rank()[later.default_12m == 1].mean()
+    assert (mean_ranks.challenger_pd - mean_ranks.rate) / (later.default_12m == 0).sum() > -0.005
+    assert later.challenger_pd.mean() == pytest.approx(earlier.default_12m.mean(), rel=0.05)
+
+
+@pytest.mark.parametrize(("model", "n_rows", "noise"), [("lgd", 80_000, 0.4), ("ccf", 80_000, 0.4), ("lgd", 4_000, 0.03)])
+def test_challenger_corrects_each_of_120_segments(spark, model, n_rows, noise):
+    # Half of the segments differ from another only in their spelling.
+    segment, outcome = "concat(if(w < 0.5, 's', 'S'), floor(60 * u))", f"if(w < 0.5, 0.4, 0.6) + {noise} * (v - 0.5)"
+    drawing = {"credit_limit": "1D", "current_drawn": "0D", "predicted_ccf": "0.5D", "ead_at_default": outcome}
+    rows = two_periods(spark, n_rows, segment=segment, default_12m="1", predicted_lgd="0.5D", realized_lgd=outcome, **drawing)
+    earlier, later = split(rows, CHALLENGERS[model][0](rows, CUTOFF))
+    benchmark_error = later.realized_lgd - later.segment.map(earlier.groupby("segment").realized_lgd.mean())
+    assert ((later.realized_lgd - later[f"challenger_{model}"]) ** 2).mean() < 1.02**2 * (benchmark_error**2).mean()
+
+
+def two_periods(spark, n_rows=40_000, **columns):
+    """Snapshots, half of them from the base year. ``columns`` may use ``later`` and three uniform numbers."""
     uniform = {name: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(10**6)) / 10**6 for name in ("u", "v", "w")}
-    rows = spark.range(40_000).withColumns(uniform | {"later": F.col("id") % 2 == 1, "facility_id": F.col("id")})
+    rows = spark.range(n_rows).withColumns(uniform | {"later": F.col("id") % 2 == 1, "facility_id": F.col("id")})
     unset = {name: f"CAST(NULL AS {kind})" for name, kind in portfolio(spark, region=[]).dtypes}
-    unchanged = {"obs_date": "make_date(if(later, 2023, 2021), 6, 1)", "predicted_pd": "w", "facility_id": "id"}
+    unchanged = {"obs_date": "make_date(if(later, 2023, 2021), 6, 1)", "predicted_pd": "w"}
+    unchanged |= {"facility_id": "id", "record_id": "id"}
     return rows.withColumns({name: F.expr(sql) for name, sql in (unset | unchanged | columns).items()})
 
 
@@ -109,6 +144,12 @@ def test_shifted_characteristic_ranks_first(spark):
     assert second.importance < first.importance / 50
 
 
+def test_shift_among_the_smallest_of_many_levels_is_found(spark):
+    industry = "if(u < 0.8, concat('LARGE ', floor(31 * v)), concat(if(later, 'NEW ', 'OLD '), floor(10 * v)))"
+    first = explain_shift(two_periods(spark, industry=industry)).orderBy("rank").first()
+    assert first.characteristics == "industry" and first.importance > 0.15
+
+
 def test_shift_that_only_a_combination_shows_is_found(spark):
     rows = two_periods(spark, segment="if(u < 0.5, 'A', 'B')", region="if(if(later, u, v) < 0.5, 'N', 'S')")
     first, second, *_ = explain_shift(rows).orderBy("rank").collect()
