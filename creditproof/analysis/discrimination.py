@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +11,10 @@ from creditproof.functions.grading import rag_at_least
 from creditproof.functions.numeric import clamp, double_array
 from creditproof.operators import ranking
 from creditproof.operators.auc import add_up_ranges, count_wins, pd_cells, pd_performance, share_of_wins
+from creditproof.operators.bootstrap import resampled_aucs
 from creditproof.operators.joins import lookup_join
-from creditproof.operators.kernels import resample_wins
 from creditproof.operators.logistic import fit_logistic
-from creditproof.operators.ranges import RANGE, with_range, with_sorted_position
+from creditproof.operators.ranges import RANGE, with_sorted_position
 from creditproof.operators.scopes import OVERALL, keep_overall, with_overall
 from creditproof.session import task_count
 from creditproof.sources.workspace import materialize, materialize_all
@@ -26,10 +23,6 @@ from creditproof.sources.workspace import materialize, materialize_all
 _APPROXIMATE_INTERVALS = 400
 _SKETCH_ACCURACY = 10_000
 
-_PANELS = 1024
-_BOOTSTRAP_GROUPS = 256
-_BINS_PER_TASK = 64
-
 
 def graded_auc(performance: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The AUC table, with Gini and status, of per-segment :func:`pd_performance`."""
@@ -154,51 +147,23 @@ def approximate_auc(portfolio: DataFrame) -> DataFrame:
 def bootstrap_auc(portfolio: DataFrame, n_resamples: int = 1000, seed: int = 1) -> DataFrame:
     """The exact AUC with a standard error and a 95% interval that treat the facility as the sampling unit.
 
-    Facilities are dealt by hash into 1,024 panels, and whole panels are resampled (the bucketed bootstrap
-    of Chamandy et al., 2012). With PDs in fine bins this reduces any portfolio to a table of bounded size,
-    so resampling costs the same at every scale. The resampled deviations are centred on the exact AUC.
+    Every resample draws single facilities and ranks their PDs exactly; those that lack a class are ignored.
     """
     rows = rankable(portfolio)
-    resamples, exact, facilities = materialize_all(
+    resamples, facilities = materialize_all(
         rows.sparkSession,
-        resamples=lambda: _resampled_wins(rows, n_resamples, seed),
-        exact=lambda: pd_performance(pd_cells(rows)).select("auc"),
+        resamples=lambda: resampled_aucs(rows, "predicted_pd", "default_12m", "facility_id", n_resamples, seed),
         facilities=lambda: rows.agg(F.count_distinct("facility_id")),
     ).values()
-    binned_auc, is_resample = share_of_wins(), F.col("resample") > 0
-    spread = resamples.agg(
-        F.max(F.when(~is_resample, binned_auc)).alias("centre"),
-        F.stddev(F.when(is_resample, binned_auc)).alias("std_error"),
-        F.percentile(F.when(is_resample, binned_auc), [0.025, 0.975]).alias("limits"),
-    )
-    shift = F.col("auc") - F.col("centre")
-    return spread.withColumn("auc", exact.scalar()).select(
-        facilities.scalar().alias("n_facilities"),
-        "auc",
-        "std_error",
-        clamp(F.col("limits")[0] + shift, 0.0, 1.0).alias("ci_low"),
-        clamp(F.col("limits")[1] + shift, 0.0, 1.0).alias("ci_high"),
-    )
-
-
-def _resampled_wins(rows: DataFrame, n_resamples: int, seed: int) -> DataFrame:
-    """Defaults, survivors and wins on binned PDs per ``resample``; number 0 is the sample itself."""
-
-    def resample(key: tuple[int], cells: pd.DataFrame) -> pd.DataFrame:
-        return resample_wins(cells, _PANELS, n_resamples, seed).assign(block=key[0])
-
-    # The bins are the exact rank groups of the defaults and the gaps between them, so reruns agree.
-    groups = ranking.rank_group_totals(rows.where(is_default()), "predicted_pd", _BOOTSTRAP_GROUPS).collect()
-    cuts = [cut for group in groups for cut in (group.lowest, math.nextafter(group.highest, math.inf))]
-    panel = F.pmod(F.xxhash64("facility_id", F.lit(seed)), F.lit(_PANELS))
-    per_block = (
-        with_range(rows, "predicted_pd", cuts, "bin")
-        .groupBy(panel.alias("panel"), "bin")
-        .agg(*_class_counts())
-        .groupBy(F.floor(F.col("bin") / _BINS_PER_TASK))
-        .applyInPandas(resample, "resample int, block int, defaults double, survivors double, wins double")
+    resampled = F.when(F.col("resample") > 0, F.col("auc"))
+    # Summing the resamples in a fixed order makes reruns agree to the last digit.
+    spread = resamples.coalesce(1).sortWithinPartitions("resample").agg(
+        F.first("auc").alias("auc"),
+        F.stddev(resampled).alias("std_error"),
+        F.percentile(resampled, 0.025).alias("ci_low"),
+        F.percentile(resampled, 0.975).alias("ci_high"),
     )
-    return add_up_ranges(per_block.withColumnRenamed("block", RANGE), ["resample"])
+    return spread.select(facilities.scalar().alias("n_facilities"), "*")
 
 
 def _class_counts() -> list[Column]:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -13,6 +16,10 @@ from pyspark import cloudpickle
 # These functions travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_CHUNK_ROWS = 512
+# A far outlier holds the slope back for about as many steps as its logarithm.
+_MOST_NEWTON_STEPS = 3_000
+
 
 def count_ordered_pairs(cells: pd.DataFrame, strip_keys: list[str]) -> pd.DataFrame:
     """Per strip, the concordant and discordant pairs among ``n`` rows at each point ``(x, y)``, in O(n log n)."""
@@ -78,9 +85,10 @@ def _pool_obvious_violators(blocks: pd.DataFrame) -> Iterator[tuple[float, float
     return zip(*(column.tolist() for column in pooled))
 
 
-def fit_logistic_to_histogram(cells: pa.Table, fit_slope: bool) -> tuple[float, float, float] | None:
-    """``(centre, level, slope)`` of the best line ``logit P(y) = level + slope * (x - centre)``.
+def fit_logistic_to_histogram(cells: pa.Table, fit_slope: bool) -> tuple[float, ...] | None:
+    """``(centre, scale, level, slope)`` of the best line ``logit P(y) = level + slope * (x - centre)``.
 
+    ``scale`` is the spread of the rows that bear on the line; in its units no square overflows.
     A cell stands for its lowest and its highest row and for the others at their mean. That keeps the
     overlap of the classes, so the result is None exactly if the rows have no finite best fit.
     """
@@ -91,80 +99,81 @@ def fit_logistic_to_histogram(cells: pa.Table, fit_slope: bool) -> tuple[float,
     if fit_slope and not (highest[ones].max() > lowest[zeros].min() and lowest[ones].min() < highest[zeros].max()):
         return None
     inner = np.maximum(n - 2, 0)
-    inner_mean = np.clip((x_sum - lowest - highest) / np.maximum(inner, 1), lowest, highest)
-    x = np.concatenate([lowest, highest, inner_mean])
     weight = np.concatenate([(n - inner) / 2, (n - inner) / 2, inner])
     with np.errstate(all="ignore"):
-        return _newton_logistic(x, np.tile(y, 3), weight, fit_slope)
+        inner_mean = np.clip((x_sum - lowest - highest) / np.maximum(inner, 1), lowest, highest)
+        return _newton_logistic(np.concatenate([lowest, highest, inner_mean]), np.tile(y, 3), weight, fit_slope)
 
 
-def _newton_logistic(
-    x: np.ndarray, y: np.ndarray, weight: np.ndarray, fit_slope: bool
-) -> tuple[float, float, float]:
-    def loss(log_odds: np.ndarray) -> float:
-        return weight @ np.logaddexp(0, (1 - 2 * y) * log_odds)
+def _newton_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, fit_slope: bool) -> tuple[float, ...]:
+    def loss(level: float, slope: float) -> float:
+        return weight @ np.logaddexp(0, (1 - 2 * y) * (level + slope * (x - centre)))
 
-    centre, slope = float(np.median(x)), 0.0 if fit_slope else 1.0
+    x, y, weight = x[weight > 0], y[weight > 0], weight[weight > 0] / weight.sum()
+    centre, slope = float(np.sort(x)[len(x) // 2]), 0.0 if fit_slope else 1.0
     level = np.log((weight @ y) / (weight @ (1 - y)))
-    for _ in range(1000):
+    for _ in range(_MOST_NEWTON_STEPS):
         log_odds = level + slope * (x - centre)
-        p, q = 1 / (1 + np.exp(-log_odds)), 1 / (1 + np.exp(log_odds))
+        p, q = np.exp(-np.logaddexp(0, -log_odds)), np.exp(-np.logaddexp(0, log_odds))
         residual, curvature = weight * np.where(y == 1, q, -p), weight * p * q
         # Around the centre of curvature, level and slope can be stepped independently.
-        shift = curvature @ (x - centre) / curvature.sum()
-        centre, level = centre + shift, level + slope * shift
-        offset = x - centre
+        former_centre, centre = centre, curvature / curvature.sum() @ x
+        level, offset = level + slope * (centre - former_centre), x - centre
+        scale = np.hypot.reduce(np.sqrt(curvature / curvature.sum()) * offset) or 1.0
         level_step = residual.sum() / curvature.sum()
-        slope_step = residual @ offset / (curvature * offset @ offset) if fit_slope else 0.0
-        acceptable = loss(log_odds) * (1 + 1e-12)
-        while np.isfinite(level_step) and loss(log_odds + level_step + slope_step * offset) > acceptable:
+        slope_step = residual @ offset / scale / curvature.sum() / scale if fit_slope else 0.0
+        acceptable = loss(level, slope) * (1 + 1e-12)
+        while np.isfinite(level_step + slope_step) and loss(level + level_step, slope + slope_step) > acceptable:
             level_step, slope_step = level_step / 2, slope_step / 2
         level, slope = level + level_step, slope + slope_step
         if not (abs(level_step) > 1e-10 or abs(slope_step) > 1e-10 * (abs(slope) + 1 / np.ptp(x))):
             break
-    return centre, level, slope
+    return centre, scale, level, slope
 
 
-def resample_wins(cells: pd.DataFrame, n_panels: int, n_resamples: int, seed: int) -> pd.DataFrame:
-    """Defaults, survivors and wins in every resample of the panels, given counts per ``panel`` and ``bin``.
+def resample_wins(
+    batches: Iterator[pa.RecordBatch], keys: list[str], n_resamples: int, seed: int
+) -> Iterator[pa.RecordBatch]:
+    """Per range and resample, the defaults, survivors and wins among rows sorted by ``score`` and ``is_default``.
 
-    The draws depend on the seed alone, so all tasks see the same resamples. Number 0 is the sample itself.
+    The first of ``keys`` numbers the ranges. Resample 0 is the sample itself.
     """
-    picks = np.random.default_rng(seed).integers(n_panels, size=(n_resamples, n_panels))
-    times_drawn = np.stack([np.ones(n_panels), *(np.bincount(row, minlength=n_panels) for row in picks)])
-    bins, column = np.unique(cells["bin"].to_numpy(), return_inverse=True)
-
-    def resampled(name: str) -> np.ndarray:
-        counts = np.zeros((n_panels, len(bins)))
-        counts[cells["panel"].to_numpy(), column] = cells[name].to_numpy()
-        return times_drawn @ counts
-
-    defaults, survivors = resampled("defaults"), resampled("survivors")
-    wins = defaults * (survivors.cumsum(axis=1) - survivors / 2)
-    return pd.DataFrame(
-        {
-            "resample": np.arange(n_resamples + 1),
-            "defaults": defaults.sum(axis=1),
-            "survivors": survivors.sum(axis=1),
-            "wins": wins.sum(axis=1),
-        }
-    )
+    draws = _PoissonDraws(n_resamples, seed)
+    for key, chunks in groupby(_chunks(batches, keys[0]), lambda chunk: [chunk[name][0] for name in keys]):
+        defaults, survivors, wins, below_last = np.zeros((4, n_resamples + 1))
+        last_score = None
+        for chunk in chunks:
+            score, is_default, cluster = (np.asarray(chunk[name]) for name in ("score", "is_default", "cluster"))
+            passed = np.cumulative_sum(draws.of(cluster[~is_default]), axis=0, dtype=np.int32, include_initial=True)
+            # The last score is looked up too, as its ties may go on in the next chunk.
+            asked = np.append(score[is_default], score[-1])
+            below, up_to = (survivors + passed[score[~is_default].searchsorted(asked, end)] for end in ("left", "right"))
+            below[asked == last_score] = below_last
+            weight = draws.of(cluster[is_default])
+            wins = wins + (weight * (below + up_to)[:-1]).sum(axis=0) / 2
+            defaults, survivors, below_last, last_score = defaults + weight.sum(axis=0), up_to[-1], below[-1], score[-1]
+        totals = {"resample": np.arange(n_resamples + 1), "defaults": defaults, "survivors": survivors, "wins": wins}
+        yield pa.record_batch({name: pa.repeat(value, n_resamples + 1) for name, value in zip(keys, key)} | totals)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The batches in slices that have one ``key`` each and are small enough for the processor's cache."""
+    for batch in batches:
+        changes = np.flatnonzero(np.diff(batch[key])) + 1
+        for start, end in pairwise(sorted({*changes, *range(0, len(batch), _CHUNK_ROWS), len(batch)})):
+            yield batch[start:end]
 
 
-def cross_tabulate(
-    batches: Iterator[pa.RecordBatch], pairs: Sequence[tuple[int, int]], n_codes: int, names: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """Count a task's rows by each pair of positions in their array of codes, split by the kind at its end.
+class _PoissonDraws:
+    """How often each cluster is drawn in each resample, by tabulation hashing of its 64-bit hash."""
 
-    ``names`` are those of the two positions, the two codes and the count of each kind.
-    """
-    n_kinds = len(names) - 4
-    counts = np.zeros((len(pairs), n_codes, n_codes, n_kinds), np.int64)
-    for batch in batches:
-        *codes, kind = batch["codes"].flatten().to_numpy().reshape(len(batch), -1).T.copy()
-        for table, (first, second) in zip(counts, pairs):
-            cell = (codes[first] * n_codes + codes[second]) * n_kinds + kind
-            table += np.bincount(cell, minlength=table.size).reshape(table.shape)
-    occupied = np.nonzero(counts.any(axis=-1))
-    keys = [*np.array(pairs)[occupied[0]].T, *occupied[1:]]
-    yield pa.record_batch([*(key.astype(np.int32) for key in keys), *counts[occupied].T], names=list(names))
+    def __init__(self, n_resamples: int, seed: int) -> None:
+        self._tables = np.random.default_rng(seed).integers(2**16, size=(8, 256, n_resamples + 1), dtype=np.uint16)
+        distribution = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
+        self._times = distribution.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        parts = (table[byte] for table, byte in zip(self._tables, hashes.view(np.uint8).reshape(-1, 8).T))
+        times = self._times.take(reduce(np.bitwise_xor, parts))
+        times[:, 0] = 1
+        return times

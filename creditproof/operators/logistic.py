@@ -6,7 +6,6 @@ remove the histogram's error, which normally takes one pass. The coefficients st
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -19,8 +18,6 @@ from creditproof.operators.kernels import fit_logistic_to_histogram
 from creditproof.operators.ranges import magnitude_range
 from creditproof.sources.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 _CELLS_PER_DOUBLING = 128
 _MAX_PASSES = 40
 # Newton's method squares the error, so a step this small leaves one of about 1e-10.
@@ -30,7 +27,8 @@ _FINAL_STEP = 1e-5
 def fit_logistic(rows: DataFrame, x: Column, y: Column, by: Sequence[str], fit_slope: bool = True) -> DataFrame:
     """Maximum-likelihood ``intercept``, ``slope`` and ``log_likelihood`` of 0/1 ``y`` on finite ``x``.
 
-    Groups without a finite maximum get no row. Without ``fit_slope`` the slope is fixed at 1.
+    Groups without a finite maximum get no row, and all others get all three figures; a fit that does not
+    converge raises ``ArithmeticError``. Without ``fit_slope`` the slope is fixed at 1.
     """
     points = rows.select(*by, x.alias("x"), y.alias("y"))
     fits = materialize(_starting_fits(points, by, fit_slope))
@@ -38,15 +36,9 @@ def fit_logistic(rows: DataFrame, x: Column, y: Column, by: Sequence[str], fit_s
         running = fits.where("NOT done")
         fits = materialize(fits.where("done").unionByName(_newton_pass(points, running, by, fit_slope)))
         if fits.where("NOT done").isEmpty():
-            break
-    else:
-        log.warning("Some logistic fits did not converge in %d passes; their figures are null", _MAX_PASSES)
-    figures = {
-        "intercept": F.col("level") - F.col("slope") * F.col("centre"),
-        "slope": F.col("slope"),
-        "log_likelihood": F.col("best"),
-    }
-    return fits.select(*by, *(F.when(F.col("done"), finite(c)).alias(name) for name, c in figures.items()))
+            intercept = F.col("level") - F.col("slope") * F.col("centre")
+            return fits.select(*by, intercept.alias("intercept"), "slope", F.col("best").alias("log_likelihood"))
+    raise ArithmeticError(f"The logistic fit of {fits.where('NOT done').select(*by).first()} did not converge")
 
 
 def _starting_fits(points: DataFrame, by: Sequence[str], fit_slope: bool) -> DataFrame:
@@ -63,7 +55,7 @@ def _starting_fits(points: DataFrame, by: Sequence[str], fit_slope: bool) -> Dat
         F.sum("x").alias("x_sum"),
     )
     solved = histogram.groupBy(*by).applyInArrow(solve, f"{points.select(*by).schema.toDDL()}, fit array<double>")
-    line = {name: F.col("fit")[i] for i, name in enumerate(["centre", "level", "slope"])}
+    line = {name: F.col("fit")[i] for i, name in enumerate(["centre", "scale", "level", "slope"])}
     unknown = F.lit(None).cast("double")
     progress = {"level_step": unknown, "slope_step": unknown, "best": unknown, "done": F.lit(False)}
     return solved.dropna(subset="fit").withColumns(line | progress).drop("fit")
@@ -84,16 +76,20 @@ def _newton_pass(points: DataFrame, fits: DataFrame, by: Sequence[str], fit_slop
     return _derivatives(points, fits, by).select(
         *by,
         "centre",
+        "scale",
         *moved("level", level_step),
-        *moved("slope", slope_step),
+        *moved("slope", slope_step / F.col("scale")),
         F.greatest("best", "likelihood").alias("best"),
-        (~overshot & F.coalesce(step_size < _FINAL_STEP, F.lit(True))).alias("done"),
+        (~overshot & (step_size < _FINAL_STEP).eqNullSafe(True)).alias("done"),
     )
 
 
 def _derivatives(points: DataFrame, fits: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each fit with its log-likelihood, gradient ``g`` and negated Hessian ``h`` over the group's rows."""
-    offset = F.col("x") - F.col("centre")
+    """Each fit with its log-likelihood, gradient ``g`` and negated Hessian ``h`` over the group's rows.
+
+    Offsets count in units of the fit's ``scale``. They are weighted first, as a far outlier's weight is nil.
+    """
+    offset, scale = F.col("x") - F.col("centre"), F.col("scale")
     sign = 2 * F.col("y") - 1
     terms = (
         lookup_join(points, fits, by)
@@ -106,8 +102,8 @@ def _derivatives(points: DataFrame, fits: DataFrame, by: Sequence[str]) -> DataF
         *(F.first(name).alias(name) for name in fits.columns if name not in by),
         F.sum(F.least(margin, F.lit(0.0)) - F.log1p(F.exp(-F.abs(margin)))).alias("likelihood"),
         F.sum(residual).alias("g0"),
-        F.sum(residual * offset).alias("g1"),
+        F.sum(residual * offset / scale).alias("g1"),
         F.sum(curvature).alias("h00"),
-        F.sum(curvature * offset).alias("h01"),
-        F.sum(curvature * offset * offset).alias("h11"),
+        F.sum(curvature * offset / scale).alias("h01"),
+        F.sum(curvature * offset / scale * offset / scale).alias("h11"),
     )

@@ -122,6 +122,27 @@ def test_bootstrap_agrees_with_resampling_every_facility(spark, request, tables)
     assert [row.ci_low, row.ci_high] == pytest.approx(np.percentile(aucs, [2.5, 97.5]), abs=aucs.std() / 2)
 
 
+def well_separated(dice):
+    pds = np.concatenate([dice.uniform(0.01, 0.21, 8_000), dice.uniform(0.5, 0.9, 3_997), [0.0001] * 3])
+    return np.arange(12_000), pds, (np.arange(12_000) >= 8_000).astype(int)
+
+
+def dominant_facility(dice):
+    """A third of the rows are one facility's, and all its PDs are higher than the others'. Many PDs tie."""
+    facilities, risk = np.maximum(np.arange(12_000) - 4_000, 0), dice.integers(5, size=12_000) / 10
+    return facilities, risk + 0.5 * (facilities == 0), (dice.random(12_000) < risk).astype(int)
+
+
+@pytest.mark.parametrize("case", [well_separated, dominant_facility])
+def test_bootstrap_of_hard_cases(spark, case):
+    facilities, pds, outcomes = case(np.random.default_rng(1))
+    rows = portfolio(spark, facility_id=facilities.tolist(), predicted_pd=pds.tolist(), default_12m=outcomes.tolist())
+    aucs, (row,) = resampled_aucs(facilities, pds, outcomes), discrimination.bootstrap_auc(rows).collect()
+    assert row.auc == pytest.approx(brute_force.auc(pds, outcomes), rel=1e-12)
+    assert row.std_error == pytest.approx(aucs.std(), rel=0.15)
+    assert [row.ci_low, row.ci_high] == pytest.approx(np.percentile(aucs, [2.5, 97.5]), abs=aucs.std())
+
+
 def test_bootstrap_does_not_depend_on_partitioning(spark, awkward_dir):
     rows = spark.read.parquet(f"{awkward_dir}/raw_portfolio.parquet")
     assert discrimination.bootstrap_auc(rows).collect() == discrimination.bootstrap_auc(rows.repartition(5)).collect()

@@ -58,6 +58,24 @@ def test_logistic_fit_of_hard_and_separable_segments(spark):
     assert not any(fits[name].has_fit for name in SEPARABLE_CASES)
 
 
+def test_logistic_fit_with_an_absurd_pd_has_all_its_figures(spark):
+    usual = [(0.1, 0), (0.2, 1), (0.3, 0), (0.4, 1)]
+    extremes = {"none": [], "with": [(1e200, 1)], "against": [(1e200, 0)], "both ends": [(1e308, 1), (-1e308, 0)]}
+    segment, pd, flag = map(list, zip(*((name, *row) for name, extra in extremes.items() for row in usual + extra)))
+    rows = portfolio(spark, segment=segment, predicted_pd=pd, default_12m=flag)
+    fits = {fit.segment: fit for fit in discrimination.logistic_fit(rows).collect()}
+    assert all(fit.has_fit and np.isfinite(fit[3:]).all() for fit in fits.values())
+    assert fits["with"][3:6] == pytest.approx(fits["none"][3:6]) == fits["both ends"][3:6]
+    assert fits["against"].slope < 0 and fits["against"][3:] == pytest.approx((0, 0, 4 * np.log(0.5), 0.5), abs=1e-9)
+
+
+def test_logistic_fit_that_does_not_converge_is_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(logistic, "_CELLS_PER_DOUBLING", 0.1)
+    monkeypatch.setattr(logistic, "_MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError):
+        pd_tests.pd_logistic_fit(spark, awkward_dir)
+
+
 def test_logistic_fit_does_not_depend_on_its_starting_histogram(spark, awkward_dir, monkeypatch):
     from_fine_start = pd_tests.pd_logistic_fit(spark, awkward_dir).collect()
     monkeypatch.setattr(logistic, "_CELLS_PER_DOUBLING", 0.1)

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from creditproof.operators.joins import as_of_join, lookup_join
+from creditproof.operators.joins import as_of_join, lookup_join, salts_needed, with_group_minimum
 from creditproof.operators.rows import repeat_rows
 
 N_ROWS = 24_000
@@ -36,6 +36,21 @@ def test_large_lookup_spreads_the_hot_key_and_loses_nothing(spark, skewed):
     assert max(task_sizes(joined)) < N_ROWS / 8
 
 
+def test_only_hot_keys_get_salts_however_many_partitions_there_are(spark, skewed, monkeypatch):
+    monkeypatch.setattr("creditproof.operators.joins.task_count", lambda _: 8_000)
+    assert salts_needed(spark.range(399_000), ["id"]) is None
+    salted = skewed.distinct().withColumn("n_salts", salts_needed(skewed, ["key"])).where("n_salts > 1")
+    assert salted.collect() == [(None, 64)]
+
+
+@pytest.mark.usefixtures("without_broadcasts", "without_coalescing")
+def test_group_minimum_spreads_the_hot_key(spark):
+    rows = spark.range(3, N_ROWS).selectExpr("id", "if(id % 3 = 0, 3, id) AS key")
+    found = with_group_minimum(rows, "key", "id", least=F.col("id"))
+    assert found.where("least = key").count() == N_ROWS - 3
+    assert max(task_sizes(found)) < N_ROWS / 8
+
+
 @pytest.mark.parametrize(("forward", "expected"), [(False, [None, 10, 10, 20, 20]), (True, [10, 20, 20, None, None])])
 def test_as_of_join_includes_the_same_day_only_backward(spark, forward, expected):
     rows = spark.createDataFrame([(1, date(2022, 1, day)) for day in (9, 10, 11, 20, 21)], "key long, seen date")
