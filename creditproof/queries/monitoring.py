@@ -43,7 +43,7 @@ def stream_facility_state(
     """Each facility's current rating and its change since the previous snapshot."""
     folder = output_folder(spark, out_dir)
     trackers.track_ratings(_snapshots(spark, data_dir), folder, policy=policy).awaitTermination()
-    ratings = trackers.facility_ratings().read(spark, folder)
+    ratings = trackers.facility_ratings(policy=policy).read(spark, folder)
     return ratings.drop("previous_pd", "loaded_at", "previous_loaded_at", "previous_record_id")
 
 
@@ -59,8 +59,9 @@ def stream_default_matching(
 def stream_workout_tracker(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each default's recoveries, costs and recovery rate, kept current as cash flows are booked."""
     folder, cashflows = output_folder(spark, out_dir), stream_table(spark, data_dir, "workout_cashflows")
-    trackers.track_workouts(cashflows, read_table(spark, data_dir, "default_register"), folder).awaitTermination()
-    return trackers.workout_cases().read(spark, folder)
+    trackers.track_workouts(cashflows, folder).awaitTermination()
+    cases = trackers.workout_cases().read(spark, folder)
+    return trackers.with_recovery_rates(cases, read_table(spark, data_dir, "default_register"))
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

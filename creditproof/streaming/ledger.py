@@ -2,49 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_BATCH = "batch"
+from creditproof.operators.rows import union_all
+
+_PERIOD = "period"
+_PERIOD_DAYS = 92
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """A Parquet table that grows by one partition per batch. A repeated batch replaces its own partition."""
+    """Parquet tables of a stream's batches, partitioned by period of the non-null date column ``day``.
+
+    Every ``fan_in`` tables of one level are compacted into one of the next, and their places are used again, like
+    the digits of a counter. So the number of tables grows only with the logarithm of the number of batches. Which
+    tables are current follows from the batch number alone, and a repeated batch rewrites only what it wrote before.
+    """
 
     path: str
     schema: str
+    day: str
+    fan_in: int = 16
 
     def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of a batch and return them as stored."""
-        partition = f"{self.path}/{_BATCH}={batch_id}"
-        rows.write.parquet(partition, mode="overwrite")
-        return rows.sparkSession.read.schema(self.schema).parquet(partition)
+        """Store the rows of a batch and return them as stored. Every batch must be recorded, also an empty one."""
+        spark, level, number = rows.sparkSession, 0, batch_id
+        self._write(rows, level, number)
+        while (number + 1) % self.fan_in == 0:
+            full_level = union_all(*(self._read(spark, level, slot) for slot in range(self.fan_in)))
+            level, number = level + 1, number // self.fan_in
+            self._write(full_level, level, number)
+        return self._read(spark, 0, batch_id).drop(_PERIOD)
 
-    def admit(self, rows: DataFrame, batch_id: int, key: Sequence[str], day: str) -> DataFrame:
+    def admit(self, rows: DataFrame, batch_id: int, key: Sequence[str]) -> DataFrame:
         """Store and return, once each, the rows whose ``key`` no earlier batch brought.
 
-        Rows with the same key must be copies. So they agree in the non-null date column ``day``, and
-        only the batch's own days have to be looked up, however long the ledger has become.
+        Rows with the same key must be copies. So they agree in their day, and only the batch's own days
+        have to be looked up, however long the ledger has become.
         """
         unseen = rows.distinct()
         if batch_id > 0:
-            numbers = rows.select(F.unix_date(day)).distinct().collect()
-            days = [F.date_from_unix_date(F.lit(number)) for (number,) in numbers]
-            seen = self.before(rows.sparkSession, batch_id).where(F.col(day).isin(days))
+            days = self.days_of(rows)
+            on_these_days = F.col(self.day).isin([F.date_from_unix_date(F.lit(day)) for day in days])
+            seen = self.before(rows.sparkSession, batch_id, days).where(on_these_days)
             unseen = unseen.join(seen, list(key), "left_anti")
         return self.record(unseen, batch_id)
 
-    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The rows of the earlier batches, without what a stopped attempt at this one left behind."""
-        return self._partitions(spark).where(F.col(_BATCH) < batch_id).drop(_BATCH)
+    def days_of(self, rows: DataFrame) -> list[int]:
+        """The distinct days of some rows, counted from 1970. The calendar bounds their number."""
+        return [day for (day,) in rows.select(F.unix_date(self.day)).distinct().collect()]
+
+    def before(self, spark: SparkSession, batch_id: int, days: Collection[int]) -> DataFrame:
+        """The rows that earlier batches, of which there must be some, stored in the periods of these ``days``."""
+        tables, level = [], 0
+        while batch_id:
+            batch_id, n_slots = divmod(batch_id, self.fan_in)
+            tables += [self._read(spark, level, slot) for slot in range(n_slots)]
+            level += 1
+        return union_all(*tables).where(F.col(_PERIOD).isin({day // _PERIOD_DAYS for day in days})).drop(_PERIOD)
+
+    def _write(self, rows: DataFrame, level: int, number: int) -> None:
+        periods = rows.withColumn(_PERIOD, F.floor(F.unix_date(self.day) / _PERIOD_DAYS))
+        # Sorted by day, a period's files let a lookup skip the pages of its other days.
+        ordered = periods.hint("rebalance", _PERIOD).sortWithinPartitions(_PERIOD, self.day)
+        writer = ordered.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._slot(level, number), mode="overwrite", partitionBy=_PERIOD)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of all batches."""
-        return self._partitions(spark).drop(_BATCH)
+    def _read(self, spark: SparkSession, level: int, number: int) -> DataFrame:
+        return spark.read.schema(f"{self.schema}, {_PERIOD} bigint").parquet(self._slot(level, number))
 
-    def _partitions(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(f"{self.schema}, {_BATCH} bigint").parquet(self.path)
+    def _slot(self, level: int, number: int) -> str:
+        return f"{self.path}/level-{level}-slot-{number % self.fan_in}"

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.numeric import finite
 from creditproof.operators.joins import lookup_join
+from creditproof.operators.rows import union_all
+from creditproof.session import in_parallel
 from creditproof.sources.tables import table_path
 from creditproof.sources.workspace import make_folder
 from creditproof.streaming.ledger import Ledger
@@ -29,57 +31,57 @@ def match_defaults(
     interval: str | None = None,
     policy: Policy = STANDARD_POLICY,
 ) -> StreamingQuery:
-    """Store, once, each pair of a default and an estimate made for its facility within the horizon before it."""
+    """Store, once, each pair of a default and an estimate made for its facility within the horizon before it.
+
+    A batch reads only those periods of the earlier arrivals in which its own rows can have partners.
+    """
     estimates = snapshots.dropna(subset="obs_date").withColumn("predicted_pd", finite("predicted_pd"))
     cases = defaults.dropna(subset="default_date")
-    arrivals = estimates.select(*_ESTIMATE).unionByName(cases.select(*_CASE), allowMissingColumns=True)
-    checkpoint, horizon = checkpoint_path(folder, _MATCHES), policy.horizon_days
-    seen, matches = Ledger(f"{checkpoint}/ledger", arrivals.schema.toDDL()), _matches(folder)
+    estimates, cases = estimates.select(*_ESTIMATE), cases.select(*_CASE)
+    checkpoint, output, horizon = checkpoint_path(folder, _MATCHES), table_path(folder, _MATCHES), policy.horizon_days
+    seen_estimates = Ledger(f"{checkpoint}/estimates", estimates.schema.toDDL(), "obs_date")
+    seen_cases = Ledger(f"{checkpoint}/cases", cases.schema.toDDL(), "default_date")
+    seen_pairs = Ledger(f"{checkpoint}/pairs", _MATCHES_SCHEMA, "default_date")
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        new = seen.record(batch, batch_id)
-        pairs = _pairs(new, new, horizon)
+        spark, is_case = batch.sparkSession, F.col("default_id").isNotNull()
+        new_estimates, new_cases = in_parallel(
+            spark,
+            [
+                lambda: seen_estimates.record(batch.where(~is_case).select(*_ESTIMATE).distinct(), batch_id),
+                lambda: seen_cases.admit(batch.where(is_case).select(*_CASE), batch_id, ["default_id"]),
+            ],
+        )
+        pairs = _pairs(new_estimates, new_cases, horizon)
         if batch_id > 0:
-            earlier = _within_reach(seen.before(batch.sparkSession, batch_id), new, horizon)
-            pairs = pairs.unionByName(_pairs(new, earlier, horizon)).unionByName(_pairs(earlier, new, horizon))
-        # Copies of snapshots are dropped only here, where far fewer rows are left to shuffle.
-        matches.admit(pairs, batch_id, ["default_id", "record_id"], "default_date")
+            distances = range(1, horizon + 1)
+            days_before = {day - distance for day in seen_cases.days_of(new_cases) for distance in distances}
+            days_after = {day + distance for day in seen_estimates.days_of(new_estimates) for distance in distances}
+            pairs = union_all(
+                pairs,
+                _pairs(seen_estimates.before(spark, batch_id, days_before), new_cases, horizon),
+                _pairs(new_estimates, seen_cases.before(spark, batch_id, days_after), horizon),
+            )
+        unseen = seen_pairs.admit(pairs, batch_id, ["default_id", "record_id"])
+        unseen.write.parquet(f"{output}/batch={batch_id}", mode="overwrite")
 
-    make_folder(snapshots.sparkSession, matches.path)
-    return follow(arrivals, take, checkpoint, interval)
+    make_folder(snapshots.sparkSession, output)
+    return follow(estimates.unionByName(cases, allowMissingColumns=True), take, checkpoint, interval)
 
 
 def read_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs that :func:`match_defaults` has stored so far."""
-    return _matches(folder).read(spark)
-
-
-def _matches(folder: str) -> Ledger:
-    return Ledger(table_path(folder, _MATCHES), _MATCHES_SCHEMA)
+    return spark.read.schema(_MATCHES_SCHEMA).parquet(table_path(folder, _MATCHES)).drop("batch")
 
 
-def _within_reach(earlier: DataFrame, new: DataFrame, horizon: int) -> DataFrame:
-    """The earlier arrivals whose dates could pair with a new one; the scan skips the files of the others."""
-    extremes = [pick(F.unix_date(name)) for name in ("obs_date", "default_date") for pick in (F.min, F.max)]
-    days = new.agg(*extremes).first()
-    first_seen, last_seen, first_default, last_default = (F.date_from_unix_date(F.lit(day)) for day in days)
-    return earlier.where(
-        F.col("obs_date").between(first_default - horizon, last_default)
-        | F.col("default_date").between(first_seen, last_seen + horizon)
-    )
-
-
-def _pairs(with_estimates: DataFrame, with_cases: DataFrame, horizon: int) -> DataFrame:
-    """The estimates among the first arrivals, paired with the defaults among the second.
+def _pairs(estimates: DataFrame, cases: DataFrame, horizon: int) -> DataFrame:
+    """The estimates, paired with the defaults that follow them within the horizon.
 
     Time is cut into periods as long as the horizon. A default is looked up under the two that it can reach,
     so a facility's snapshots do not meet its defaults of all other years.
     """
-    estimates = with_estimates.where(F.col("record_id").isNotNull()).select(
-        *_ESTIMATE, F.floor(F.unix_date("obs_date") / horizon).alias("period")
-    )
+    estimates = estimates.withColumn("period", F.floor(F.unix_date("obs_date") / horizon))
     period = F.floor(F.unix_date("default_date") / horizon)
-    cases = with_cases.where(F.col("default_id").isNotNull()).select(*_CASE).distinct()
     cases = cases.withColumn("period", F.explode(F.array(period - 1, period)))
     return (
         lookup_join(estimates, cases, ["facility_id", "period"])

@@ -52,7 +52,7 @@ def monitor_calibration(
     records = snapshots.dropna(subset="obs_date").select(
         "record_id", _load_date(), "segment", _obs_month(), finite("predicted_pd").alias("pd"), "default_12m"
     )
-    seen = table.ledger(records, folder)
+    seen = table.ledger(records, folder, "load_date")
     totals = {
         "n_obs": F.count("*"),
         "n_defaults": F.sum("default_12m"),
@@ -62,7 +62,7 @@ def monitor_calibration(
     }
 
     def entries(batch: DataFrame, batch_id: int) -> DataFrame:
-        unseen = seen.admit(batch, batch_id, ["record_id"], "load_date")
+        unseen = seen.admit(batch, batch_id, ["record_id"])
         return unseen.groupBy(*table.key).agg(*(total.alias(name) for name, total in totals.items()))
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def monitor_quality(
     table, pd = DAILY_QUALITY, finite("predicted_pd")
     deliveries = snapshots.select("record_id", "source_system", _load_date(), "obs_date", "predicted_pd")
     identity = ["record_id", *table.key]
-    seen = table.ledger(deliveries.select(*identity), folder)
+    seen = table.ledger(deliveries.select(*identity), folder, "load_date")
     totals = {
         "n_rows": F.count("*"),
         "n_repeats": F.count("*"),
@@ -96,7 +96,7 @@ def monitor_quality(
     def entries(batch: DataFrame, batch_id: int) -> DataFrame:
         # Every row is booked as a repeat, and each record's first arrival takes one back.
         rows = batch.groupBy(*table.key).agg(*(total.alias(name) for name, total in totals.items()))
-        unseen = seen.admit(batch.select(*identity), batch_id, ["record_id"], "load_date")
+        unseen = seen.admit(batch.select(*identity), batch_id, ["record_id"])
         firsts = unseen.groupBy(*table.key).agg((-F.count("*")).alias("n_repeats"))
         return rows.unionByName(firsts, allowMissingColumns=True)
 

@@ -15,7 +15,7 @@ from creditproof.analysis.restatements import VERSION_ORDER, current_snapshots
 from creditproof.analysis.workout import money_movements, usable_exposure
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.numeric import finite
-from creditproof.streaming.upsert import KeyedTable
+from creditproof.streaming.upsert import BufferedTable, KeyedTable
 
 # The columns of a facility's previous snapshot, by the snapshot column that each holds.
 _PREVIOUS = {
@@ -26,20 +26,21 @@ _PREVIOUS = {
 }
 
 
-def facility_ratings(n_parts: int = 16) -> KeyedTable:
+def facility_ratings(n_parts: int = 16, policy: Policy = STANDARD_POLICY) -> BufferedTable:
     """The table of current ratings. It keeps the version of both snapshots, to weigh late rows against."""
     schema = """facility_id bigint, obs_date date, record_id bigint, rating_grade bigint, predicted_pd double,
         previous_date date, previous_grade bigint, downgraded boolean, previous_pd double,
         loaded_at timestamp_ntz, previous_loaded_at timestamp_ntz, previous_record_id bigint"""
-    return KeyedTable("facility_ratings", schema, ["facility_id"], f"pmod(hash(facility_id), {n_parts})")
+    table = KeyedTable("facility_ratings", schema, ["facility_id"], f"pmod(hash(facility_id), {n_parts})")
+    return BufferedTable(table, partial(_latest_two_snapshots, policy=policy))
 
 
 def track_ratings(
     snapshots: DataFrame, folder: str, interval: str | None = None, n_parts: int = 16, policy: Policy = STANDARD_POLICY
 ) -> StreamingQuery:
     """Keep :func:`facility_ratings` current. Repeats change nothing, so the table is the job's only state."""
-    rows, merge = snapshots.select("facility_id", *_PREVIOUS), partial(_latest_two_snapshots, policy=policy)
-    return facility_ratings(n_parts).maintain(rows, folder, interval, lambda batch, _batch_id: batch, merge)
+    rows = snapshots.select("facility_id", *_PREVIOUS)
+    return facility_ratings(n_parts, policy).maintain(rows, folder, interval, lambda batch, _batch_id: batch)
 
 
 def _latest_two_snapshots(rows: DataFrame, policy: Policy) -> DataFrame:
@@ -60,25 +61,21 @@ def _latest_two_snapshots(rows: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def workout_cases(n_parts: int = 16) -> KeyedTable:
+def workout_cases(n_parts: int = 16) -> BufferedTable:
     """The table of recoveries per default."""
-    schema = """default_id bigint, registered boolean, n_flows bigint, recovered double, costs double,
-        last_value_date date, recovery_rate double"""
-    return KeyedTable("workout_cases", schema, ["default_id"], f"pmod(hash(default_id), {n_parts})")
+    schema = "default_id bigint, n_flows bigint, recovered double, costs double, last_value_date date"
+    return BufferedTable(KeyedTable("workout_cases", schema, ["default_id"], f"pmod(hash(default_id), {n_parts})"), _case_totals)
 
 
-def track_workouts(
-    cashflows: DataFrame, register: DataFrame, folder: str, interval: str | None = None, n_parts: int = 16
-) -> StreamingQuery:
-    """Keep :func:`workout_cases` current from a stream of cash flows and a fixed register of defaults."""
-    table = workout_cases(n_parts)
+def track_workouts(cashflows: DataFrame, folder: str, interval: str | None = None, n_parts: int = 16) -> StreamingQuery:
+    """Keep :func:`workout_cases` current from a stream of cash flows."""
+    cases = workout_cases(n_parts)
     flows = money_movements(cashflows, F.col("booked_at").cast("date").alias("booking_date"))
-    seen = table.ledger(flows, folder)
-    cases = register.select("default_id", F.lit(True).alias("known"), usable_exposure().alias("exposure")).distinct()
+    seen = cases.table.ledger(flows, folder, "booking_date")
 
     def entries(batch: DataFrame, batch_id: int) -> DataFrame:
         amount, is_cost = F.col("amount"), F.col("is_cost")
-        return seen.admit(batch, batch_id, ["cashflow_id"], "booking_date").select(
+        return seen.admit(batch, batch_id, ["cashflow_id"]).select(
             "default_id",
             F.lit(1).alias("n_flows"),
             F.when(is_cost, 0.0).otherwise(amount).alias("recovered"),
@@ -86,16 +83,20 @@ def track_workouts(
             F.col("value_date").alias("last_value_date"),
         )
 
-    def merge(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("default_id").agg(
-            *(F.sum(name).alias(name) for name in ("n_flows", "recovered", "costs")),
-            F.max("last_value_date").alias("last_value_date"),
-        )
-        return (
-            totals.join(cases, "default_id", "left")
-            .withColumn("registered", F.col("known").isNotNull())
-            .withColumn("recovery_rate", (F.col("recovered") - F.col("costs")) / F.col("exposure"))
-            .drop("known", "exposure")
-        )
+    return cases.maintain(flows, folder, interval, entries)
+
+
+def with_recovery_rates(cases: DataFrame, register: DataFrame) -> DataFrame:
+    """Rows of :func:`workout_cases` beside the register. Readers do this, so that no batch has to read the register."""
+    exposures = register.select("default_id", F.lit(True).alias("known"), usable_exposure().alias("exposure")).distinct()
+    return cases.join(exposures, "default_id", "left").select(
+        "default_id",
+        F.col("known").isNotNull().alias("registered"),
+        *cases.drop("default_id").columns,
+        ((F.col("recovered") - F.col("costs")) / F.col("exposure")).alias("recovery_rate"),
+    )
+
 
-    return table.maintain(flows, folder, interval, entries, merge)
+def _case_totals(rows: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n_flows", "recovered", "costs")]
+    return rows.groupBy("default_id").agg(*sums, F.max("last_value_date").alias("last_value_date"))

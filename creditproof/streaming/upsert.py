@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from creditproof.sources.tables import table_path
 from creditproof.sources.workspace import cached, exists, make_folder
@@ -16,7 +17,7 @@ from creditproof.streaming.runtime import checkpoint_path, follow
 
 Merge = Callable[[DataFrame], DataFrame]
 
-_PART = "part"
+_PART, _BATCH = "part", "batch"
 
 
 @dataclass(frozen=True)
@@ -32,9 +33,9 @@ class KeyedTable:
         """The table's current rows."""
         return self._parts(spark, table_path(folder, self.name)).drop(_PART)
 
-    def ledger(self, stream: DataFrame, folder: str) -> Ledger:
+    def ledger(self, stream: DataFrame, folder: str, day: str) -> Ledger:
         """A ledger for the rows of ``stream``, kept with the checkpoint of the table's job."""
-        return Ledger(f"{checkpoint_path(folder, self.name)}/ledger", stream.schema.toDDL())
+        return Ledger(f"{checkpoint_path(folder, self.name)}/ledger", stream.schema.toDDL(), day)
 
     def maintain(
         self,
@@ -51,21 +52,19 @@ class KeyedTable:
         """
 
         def take(batch: DataFrame, batch_id: int) -> None:
-            self._upsert(entries(batch, batch_id), merge, batch_id, folder)
+            self.upsert(entries(batch, batch_id), merge, batch_id, folder)
 
         make_folder(stream.sparkSession, table_path(folder, self.name))
         return follow(stream, take, checkpoint_path(folder, self.name), interval)
 
-    def _upsert(self, entries: DataFrame, merge: Merge, batch_id: int, folder: str) -> None:
+    def upsert(self, entries: DataFrame, merge: Merge, batch_id: int, folder: str) -> None:
         """Merge one batch into the table, rewriting only the parts that it touches.
 
         Replacing a part is not atomic, so the new parts are first staged in full beside the checkpoint. A
         batch that is repeated after a stop finds them there, and is not merged a second time.
         """
         spark, path = entries.sparkSession, table_path(folder, self.name)
-        stored = self._parts(spark, path)
-        # A union with none of the stored rows gives the entries the columns that they lack, as nulls.
-        entries = stored.drop(_PART).limit(0).unionByName(entries, allowMissingColumns=True)
+        stored, entries = self._parts(spark, path), self.completed(entries)
         if batch_id == 0:
             _write_parts(self._with_part(merge(entries)), path, "static")
             return
@@ -76,13 +75,22 @@ class KeyedTable:
                 touched = [row[_PART] for row in keys.select(_PART).distinct().collect()]
                 if not touched:
                     return
-                parts = self._merged(stored.where(F.col(_PART).isin(touched)).drop(_PART), entries, keys, merge)
+                parts = self.merged(stored.where(F.col(_PART).isin(touched)).drop(_PART), entries, keys, merge)
                 writer = self._with_part(parts).withColumn("batch", F.lit(batch_id)).write
                 writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
                 writer.option("partitionOverwriteMode", "static").parquet(staging, "overwrite", partitionBy="batch")
         _write_parts(self._parts(spark, staged_batch), path, "dynamic")
 
-    def _merged(self, stored: DataFrame, entries: DataFrame, keys: DataFrame, merge: Merge) -> DataFrame:
+    def completed(self, entries: DataFrame) -> DataFrame:
+        """The entries with the table's columns and types; the columns that they lack are null."""
+        return entries.select(
+            *(
+                (F.col(field.name) if field.name in entries.columns else F.lit(None)).cast(field.dataType).alias(field.name)
+                for field in StructType.fromDDL(self.schema)
+            )
+        )
+
+    def merged(self, stored: DataFrame, entries: DataFrame, keys: DataFrame, merge: Merge) -> DataFrame:
         """The stored rows with the entries merged in. Rows without an entry are only copied."""
         # Within a struct, null parts of a key equal each other.
         changed = keys.select(F.struct(*self.key).alias("changed_key"))
@@ -97,6 +105,54 @@ class KeyedTable:
         return spark.read.schema(f"{self.schema}, {_PART} int").parquet(path)
 
 
+@dataclass(frozen=True)
+class BufferedTable:
+    """A large :class:`KeyedTable`, nearly all of whose parts even a small batch would touch.
+
+    A batch only appends one row for each of its own keys, and reads nothing. Readers ``merge`` these changes
+    with the table, and every ``fold_every`` batches they are folded into it for good.
+    """
+
+    table: KeyedTable
+    merge: Merge
+    fold_every: int = 24
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The current rows, one per key. Only the keys with pending changes are merged."""
+        stored, changes = self.table.read(spark, folder), self._changes(spark, folder)
+        if changes.isEmpty():
+            return stored
+        return self.table.merged(stored, changes, changes.select(*self.table.key), self.merge)
+
+    def maintain(
+        self, stream: DataFrame, folder: str, interval: str | None, entries: Callable[[DataFrame, int], DataFrame]
+    ) -> StreamingQuery:
+        """Start keeping the table current; see :meth:`KeyedTable.maintain`."""
+        path = self._changes_path(folder)
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            rows = self.table.completed(entries(batch, batch_id))
+            if batch_id % self.fold_every:
+                changed = self.table.completed(self.merge(rows))
+                _write_parts(changed.withColumn(_PART, F.lit(0)), f"{path}/{_BATCH}={batch_id}", "static")
+                return
+            pending = self._changes(batch.sparkSession, folder)
+            self.table.upsert(pending.unionByName(rows), self.merge, batch_id, folder)
+            if batch_id > 0:
+                _write_parts(rows.limit(0).withColumn(_PART, F.lit(0)), path, "static")
+
+        for needed in (path, table_path(folder, self.table.name)):
+            make_folder(stream.sparkSession, needed)
+        return follow(stream, take, checkpoint_path(folder, self.table.name), interval)
+
+    def _changes(self, spark: SparkSession, folder: str) -> DataFrame:
+        schema = f"{self.table.schema}, {_BATCH} bigint, {_PART} int"
+        return spark.read.schema(schema).parquet(self._changes_path(folder)).drop(_BATCH, _PART)
+
+    def _changes_path(self, folder: str) -> str:
+        return table_path(folder, f"{self.table.name}_changes")
+
+
 def _write_parts(rows: DataFrame, path: str, overwrite_mode: str) -> None:
     writer = rows.hint("rebalance", _PART).write.option("partitionOverwriteMode", overwrite_mode)
     writer.parquet(path, mode="overwrite", partitionBy=_PART)

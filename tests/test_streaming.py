@@ -2,13 +2,14 @@
 
 from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from creditproof.queries import catalog, monitoring
 from creditproof.sources.tables import stream_table
-from creditproof.streaming import matching, monitors, runtime, upsert
+from creditproof.streaming import matching, monitors, runtime, trackers, upsert
 from creditproof.streaming.ledger import Ledger
 from tests.compare import assert_matches_sql
 from tests.tables import awkward_tables, snapshots, write_tables
@@ -82,16 +83,76 @@ def test_batch_that_was_stored_but_not_committed_counts_once(spark, tmp_path, mo
 
 
 def test_ledger_admits_each_key_once_and_gives_a_repeated_batch_the_same_rows(spark, tmp_path):
-    ledger = Ledger(str(tmp_path), "id bigint, day date")
+    ledger = Ledger(str(tmp_path), "id bigint, day date", "day")
 
     def admitted(batch_id, ids):
-        rows = spark.createDataFrame([(i, date(2024, 1, i)) for i in ids], ledger.schema)
-        return sorted(row.id for row in ledger.admit(rows, batch_id, ["id"], "day").collect())
+        rows = spark.createDataFrame([(i, date(1970, 1, i)) for i in ids], ledger.schema)
+        return sorted(row.id for row in ledger.admit(rows, batch_id, ["id"]).collect())
 
     assert admitted(0, [1, 2, 2]) == [1, 2]
     assert admitted(1, []) == []
     assert admitted(2, [2, 3, 3]) == admitted(2, [2, 3, 3]) == [3]
-    assert ledger.read(spark).count() == 3
+    assert ledger.before(spark, 3, days=[0]).count() == 3
+
+
+def test_ledger_is_compacted_and_reads_only_the_periods_asked_for(spark, tmp_path):
+    ledger = Ledger(str(tmp_path), "id bigint, day date", "day", fan_in=2)
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 4, 5, 6, 7, 7, 8, 9, 10):
+        rows = spark.range(batch_id, batch_id + 1).selectExpr("id", "date_from_unix_date(int(id % 2 * 1000)) AS day")
+        ledger.record(rows, batch_id)
+    assert len(list(tmp_path.iterdir())) == 7
+    for file in tmp_path.glob("*/period=0/*.parquet"):
+        file.write_text("corrupted on purpose, so that reading this period would fail")
+    assert sorted(row.id for row in ledger.before(spark, 11, days=[1000]).collect()) == [1, 3, 5, 7, 9]
+
+
+@pytest.mark.parametrize(
+    ("name", "source", "table"),
+    [
+        ("stream_facility_state", "raw_portfolio", "facility_ratings"),
+        ("stream_workout_tracker", "workout_cashflows", "workout_cases"),
+    ],
+)
+def test_small_batch_after_a_backlog_writes_only_its_own_keys(spark, tmp_path, name, source, table):
+    data_dir, out_dir = write_tables(tmp_path / "in", awkward_tables(), n_files=1), tmp_path / "out"
+    catalog()[name](spark, data_dir, str(out_dir))
+    stored = set((out_dir / f"{table}.parquet").rglob("*"))
+    news = {"record_id": -1, "obs_date": date(2030, 1, 1), "cashflow_id": -1, "default_id": 3, "flow_type": "COST"}
+    write_tables(tmp_path / "in", {source: [awkward_tables()[source][0] | news | {"amount": 5.0}] * 2}, n_files=1)
+    assert_matches_sql(catalog()[name](spark, data_dir, str(out_dir)), name, data_dir)
+    assert set((out_dir / f"{table}.parquet").rglob("*")) == stored
+    assert spark.read.parquet(f"{out_dir}/{table}_changes.parquet").count() == 1
+
+
+def test_pending_changes_are_folded_in_once_even_if_the_fold_is_stopped(spark, tmp_path, monkeypatch):
+    name, write_parts = "stream_workout_tracker", upsert._write_parts
+
+    def stop_before_clearing(rows, path, mode):
+        if path.endswith("_changes.parquet"):
+            raise OSError("stopped by the test")
+        write_parts(rows, path, mode)
+
+    monkeypatch.setattr(trackers, "BufferedTable", partial(upsert.BufferedTable, fold_every=2))
+    for number, delivery in enumerate(deliveries(name, 4)):
+        data_dir = write_tables(tmp_path / "in", delivery, n_files=1)
+        if number == 2:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+                patch.setattr(upsert, "_write_parts", stop_before_clearing)
+                catalog()[name](spark, data_dir, f"{tmp_path}/out")
+        assert_matches_sql(catalog()[name](spark, data_dir, f"{tmp_path}/out"), name, data_dir)
+    assert [path.name for path in tmp_path.glob("out/workout_cases_changes.parquet/batch=*")] == ["batch=3"]
+
+
+def test_one_late_default_does_not_make_the_matching_read_the_years_between(spark, tmp_path):
+    records = snapshots(facility_id=1, obs_date=[date(2010, 1, 1), date(2015, 1, 1), date(2020, 1, 1)])
+    data_dir = write_tables(tmp_path / "in", {"raw_portfolio": records, "default_register": []}, n_files=1)
+    monitoring.stream_default_matching(spark, data_dir, f"{tmp_path}/out")
+    _, between, _ = sorted(tmp_path.glob("out/*.checkpoint/estimates/*/*/*.parquet"))
+    between.write_text("corrupted on purpose, so that reading this period would fail")
+    cases = [{"default_id": year, "facility_id": 1, "default_date": date(year, 1, 31)} for year in (2010, 2020)]
+    write_tables(tmp_path / "in", {"default_register": cases}, n_files=1)
+    pairs = monitoring.stream_default_matching(spark, data_dir, f"{tmp_path}/out")
+    assert [pair.days_to_default for pair in pairs.collect()] == [30, 30]
 
 
 def test_backlog_is_worked_off_in_several_batches(spark, awkward_dir, tmp_path):
