@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditproof.config import STANDARD_POLICY, Policy
@@ -31,21 +33,31 @@ def correction_fault() -> Column:
     return F.when(F.col("obs_date").isNull(), "NO_DATE").when(~known_type, "UNKNOWN_CHANGE_TYPE")
 
 
-def apply_corrections(snapshots: DataFrame, corrections: DataFrame) -> DataFrame:
+def apply_corrections(snapshots: DataFrame, corrections: DataFrame, layout: Mapping[str, Column]) -> DataFrame:
     """Update, insert and delete unique ``snapshots`` as each one's last-issued correction says.
 
     Adds ``origin`` (KEPT, UPDATED or INSERTED) and the ``correction_id`` applied. An inserted snapshot is
-    null in the columns that corrections do not carry.
+    null in the columns that corrections do not carry. The rows meet their corrections in one shuffle, which
+    leaves them partitioned by ``layout``, some named expressions of their key.
     """
+    mixed = snapshots.withColumn("delivered", F.lit(True)).unionByName(_deciding_fixes(corrections), allowMissingColumns=True)
+    snapshot_first = Window.partitionBy(*layout, *SNAPSHOT_KEY).orderBy(F.desc("delivered"))
+    paired = (
+        mixed.withColumns(dict(layout))
+        .repartition(*layout)
+        .withColumns(
+            {"fix": F.coalesce("fix", F.lead("fix").over(snapshot_first)), "place": F.row_number().over(snapshot_first)}
+        )
+    )
     is_kept = F.col("fix").isNull()
     restated = {name: F.when(is_kept, F.col(name)).otherwise(F.col("fix")[name]) for name in RESTATED_COLUMNS}
     origin = F.when(is_kept, "KEPT").when(F.col("delivered"), "UPDATED").otherwise("INSERTED")
     return (
-        _beside_corrections(snapshots, corrections)
+        paired.where("place = 1")
         .where(is_kept | (F.col("fix.change_type") == _UPSERT))
         .withColumns(restated)
         .withColumns({name: finite(name) for name in ["predicted_pd", "realized_lgd"]})
-        .select(*snapshots.columns, origin.alias("origin"), "fix.correction_id")
+        .select(*snapshots.columns, origin.alias("origin"), "fix.correction_id", *layout)
     )
 
 
@@ -83,8 +95,11 @@ def restatement_impact(portfolio: DataFrame, corrections: DataFrame, policy: Pol
 
 def _beside_corrections(snapshots: DataFrame, corrections: DataFrame) -> DataFrame:
     """Every key of either side, with ``delivered`` true if it has a snapshot and its deciding ``fix``."""
+    return snapshots.withColumn("delivered", F.lit(True)).join(_deciding_fixes(corrections), list(SNAPSHOT_KEY), "full")
+
+
+def _deciding_fixes(corrections: DataFrame) -> DataFrame:
     valid = corrections.where(correction_fault().isNull())
-    fixes = latest_per_key(valid, SNAPSHOT_KEY, ["issued_at", "correction_id"]).select(
+    return latest_per_key(valid, SNAPSHOT_KEY, ["issued_at", "correction_id"]).select(
         *SNAPSHOT_KEY, F.struct("correction_id", "change_type", *RESTATED_COLUMNS).alias("fix")
     )
-    return snapshots.withColumn("delivered", F.lit(True)).join(fixes, list(SNAPSHOT_KEY), "full")

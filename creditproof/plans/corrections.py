@@ -2,27 +2,51 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from creditproof.analysis.restatements import apply_corrections, correction_fault, current_snapshots
-from creditproof.session import in_parallel
+from creditproof.analysis.restatements import (
+    SNAPSHOT_KEY,
+    VERSION_ORDER,
+    apply_corrections,
+    correction_fault,
+    current_snapshots,
+)
+from creditproof.operators.joins import salts_needed
+from creditproof.operators.rows import latest_per_key
+from creditproof.session import in_parallel, task_count
 from creditproof.sources.schemas import SCHEMAS
 from creditproof.sources.tables import table_path, write_table
-from creditproof.sources.workspace import exists
+from creditproof.sources.workspace import exists, materialize
 
-_INITIAL, _CORRECTED = "initial_portfolio", "corrected_portfolio"
+_MONTH = "obs_month"
+_INITIAL, _CORRECTED, _STALE = "initial_portfolio", "corrected_portfolio", "stale_months"
 _ACCEPTED, _QUARANTINE = "accepted_corrections", "corrections_quarantine"
+_SCHEMAS = {
+    _INITIAL: f"{SCHEMAS['raw_portfolio']}, {_MONTH} int",
+    _CORRECTED: f"{SCHEMAS['raw_portfolio']}, origin string, correction_id bigint, {_MONTH} int",
+    # The months that await rebuilding; null stands for all of them.
+    _STALE: f"{_MONTH} int",
+    _ACCEPTED: SCHEMAS["portfolio_corrections"],
+    _QUARANTINE: SCHEMAS["portfolio_corrections"],
+}
+# A month is written by one in this many tasks, which keeps its files few and large.
+_TASKS_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
 class CorrectedPortfolio:
-    """Four tables in ``folder``: the snapshots as delivered, the corrections accepted and rejected so far,
+    """Tables in ``folder``: the snapshots as delivered, the corrections accepted and rejected so far,
     and ``corrected_portfolio``, which a validation can read.
 
-    The last is always derived from the others and never from itself. So a merge that was stopped can
-    simply be run again, and a correction that arrives late cannot undo one that was issued after it.
+    Both portfolios are partitioned by ``obs_month``, like 202403, and a merge rebuilds only the months that its new
+    corrections touch. These are noted before anything else is written, and are derived from the other tables, never
+    from themselves. So a merge that was stopped is completed by the next, and a correction that arrives late cannot
+    undo one that was issued after it.
     """
 
     spark: SparkSession
@@ -30,26 +54,66 @@ class CorrectedPortfolio:
 
     def store_initial(self, portfolio: DataFrame) -> None:
         """Store the latest delivered version of every dated snapshot."""
-        write_table(current_snapshots(portfolio), self.folder, _INITIAL)
+        self._append(self.spark.range(1, numPartitions=1).select(F.lit(None).cast("int").alias(_MONTH)), _STALE)
+        layout, n_salts = self._layout(), salts_needed(portfolio, SNAPSHOT_KEY)
+        rows = portfolio.dropna(subset="obs_date")
+        if n_salts is not None:
+            rows = rows.where(n_salts == 1).union(current_snapshots(rows.where(n_salts > 1)))
+        laid_out = rows.withColumns(layout).repartition(*layout)
+        self._write_months(latest_per_key(laid_out, [*layout, *SNAPSHOT_KEY], VERSION_ORDER), _INITIAL, "static")
 
     def merge(self, corrections: DataFrame) -> DataFrame:
         """Record the corrections not seen before, bring the corrected table up to date and return it."""
         checked = corrections.withColumn("fault", correction_fault())
-        in_parallel(
-            self.spark,
-            [
-                lambda: self._record(checked.where("fault IS NULL").drop("fault"), _ACCEPTED),
-                lambda: self._record(checked.where("fault IS NOT NULL"), _QUARANTINE),
-            ],
-        )
-        initial, accepted = self._read(_INITIAL, "raw_portfolio"), self._read(_ACCEPTED, "portfolio_corrections")
-        return write_table(apply_corrections(initial, accepted), self.folder, _CORRECTED)
-
-    def _record(self, corrections: DataFrame, name: str) -> None:
-        path, unseen = table_path(self.folder, name), corrections.distinct()
-        if exists(self.spark, path):
-            unseen = unseen.join(self._read(name, "portfolio_corrections"), "correction_id", "left_anti")
-        unseen.write.mode("append").parquet(path)
-
-    def _read(self, name: str, like: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[like]).parquet(table_path(self.folder, name))
+        steps = [
+            partial(self._accept, checked.where("fault IS NULL").drop("fault")),
+            lambda: self._append(self._unseen(checked.where("fault IS NOT NULL"), _QUARANTINE), _QUARANTINE),
+        ]
+        in_parallel(self.spark, steps)
+        if stale := {month for (month,) in self._read(_STALE).collect()}:
+            self._rebuild(stale)
+            write_table(self.spark.range(0).select(F.lit(0).alias(_MONTH)), self.folder, _STALE)
+        return self._read(_CORRECTED).drop(_MONTH)
+
+    def _accept(self, corrections: DataFrame) -> None:
+        unseen = materialize(self._unseen(corrections, _ACCEPTED))
+        self._append(unseen.select(_month().alias(_MONTH)).distinct(), _STALE)
+        self._append(unseen, _ACCEPTED)
+
+    def _rebuild(self, months: set[int | None]) -> None:
+        everything = None in months
+        is_stale = F.lit(True) if everything else F.col(_MONTH).isin(months)
+        accepted = self._read(_ACCEPTED).withColumn(_MONTH, _month()).where(is_stale)
+        corrected = apply_corrections(self._read(_INITIAL).where(is_stale).drop(_MONTH), accepted, self._layout())
+        if everything:
+            self._write_months(corrected, _CORRECTED, "static")
+            return
+        written = Observation()
+        self._write_months(corrected.observe(written, F.collect_set(_MONTH).alias("months")), _CORRECTED, "dynamic")
+        # A month that lost its last row gets no new files, so its old ones would stay.
+        no_rows = self.spark.createDataFrame([], _SCHEMAS[_CORRECTED]).drop(_MONTH).limit(0)
+        for month in months.difference(written.get["months"]):
+            no_rows.write.parquet(f"{table_path(self.folder, _CORRECTED)}/{_MONTH}={month}", mode="overwrite")
+
+    def _layout(self) -> dict[str, Column]:
+        n_slices = math.ceil(task_count(self.spark) / _TASKS_PER_SLICE)
+        return {_MONTH: _month(), "slice": F.pmod(F.xxhash64("facility_id"), F.lit(n_slices))}
+
+    def _unseen(self, corrections: DataFrame, name: str) -> DataFrame:
+        if not exists(self.spark, table_path(self.folder, name)):
+            return corrections.distinct()
+        return corrections.distinct().join(self._read(name), "correction_id", "left_anti")
+
+    def _write_months(self, rows: DataFrame, name: str, overwrite_mode: str) -> None:
+        writer = rows.drop("slice").write.option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(table_path(self.folder, name), mode="overwrite", partitionBy=_MONTH)
+
+    def _append(self, rows: DataFrame, name: str) -> None:
+        rows.write.parquet(table_path(self.folder, name), mode="append")
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(_SCHEMAS[name]).parquet(table_path(self.folder, name))
+
+
+def _month() -> Column:
+    return 100 * F.year("obs_date") + F.month("obs_date")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditproof.analysis.portfolio import observed_since
@@ -12,7 +12,7 @@ from creditproof.analysis.restatements import SNAPSHOT_KEY, VERSION_ORDER
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.labels import tidy_label
 from creditproof.functions.numeric import finite
-from creditproof.operators.joins import lookup_join
+from creditproof.operators.joins import salts_needed
 from creditproof.operators.rows import on_all_cores, repeat_rows, union_all
 from creditproof.sources.extract import FIELDS, OK, parse_lines
 from creditproof.sources.tables import write_table, write_tables
@@ -48,38 +48,44 @@ def clean_portfolio(portfolio: DataFrame, out_dir: str, policy: Policy = STANDAR
     """Store the latest version of each snapshot, tidied, as table ``clean_portfolio``, and return it.
 
     Every other input row goes to ``portfolio_quarantine`` as NO_DATE, REPEAT or SUPERSEDED, so that the
-    two tables together have exactly as many rows as the input. Most snapshots are delivered only once.
-    They are told apart on their keys alone, and only the others are compared with each other.
+    two tables together have exactly as many rows as the input. One shuffle on the snapshot's key tags all rows
+    for both tables. Only snapshots with more rows than one task should get, if there are any, go another way.
     """
-    is_dated, is_kept = F.col("obs_date").isNotNull(), F.col("n_versions").isNotNull()
-    dated = portfolio.where(is_dated)
-    contested = materialize(dated.groupBy(*SNAPSHOT_KEY).count().where("count > 1").drop("count"))
-    undisputed = lookup_join(dated, contested, SNAPSHOT_KEY, "left_anti").withColumn("n_versions", F.lit(1))
-    records = materialize(_count_repeats(lookup_join(dated, contested, SNAPSHOT_KEY, "left_semi")))
-    versions = materialize(_mark_latest(records.drop("n_repeats")))
-    set_aside = {
-        "NO_DATE": portfolio.where(~is_dated),
-        "REPEAT": repeat_rows(records, "n_repeats"),
-        "SUPERSEDED": versions.where(~is_kept),
-    }
-    reasoned = [rows.select(*portfolio.columns, F.lit(why).alias("reason")) for why, rows in set_aside.items()]
+    n_salts = salts_needed(portfolio, SNAPSHOT_KEY)
+    if n_salts is None:
+        tagged = _tag_versions(portfolio)
+    else:
+        tagged = union_all(_tag_versions(portfolio.where(n_salts == 1)), _tag_hot_versions(portfolio.where(n_salts > 1)))
+    tagged = materialize(tagged)
     tables = {
-        "clean_portfolio": _tidied(union_all(undisputed, versions.where(is_kept)), policy),
-        "portfolio_quarantine": union_all(*reasoned),
+        "clean_portfolio": _tidied(tagged.where("reason IS NULL").drop("reason"), policy),
+        "portfolio_quarantine": tagged.where("reason IS NOT NULL").drop("n_versions"),
     }
     return write_tables(tables, out_dir)["clean_portfolio"]
 
 
-def _count_repeats(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("n_repeats"))
+def _tag_versions(rows: DataFrame) -> DataFrame:
+    """Add each row's ``reason`` for the quarantine, null if it is kept, and for a kept row its ``n_versions``."""
+    oldest_first = Window.partitionBy(*SNAPSHOT_KEY).orderBy(*VERSION_ORDER)
+    successor = F.lead("record_id").over(oldest_first)
+    reason = _reason(is_repeat=successor == F.col("record_id"), is_superseded=successor.isNotNull())
+    return rows.withColumns({"reason": reason, "n_versions": F.dense_rank().over(oldest_first).cast("bigint")})
 
 
-def _mark_latest(records: DataFrame) -> DataFrame:
-    """Add ``n_versions`` to the latest record of each snapshot; it is null for the others."""
+def _tag_hot_versions(rows: DataFrame) -> DataFrame:
+    """Like :func:`_tag_versions`, but copies are merged before any shuffle and versions meet only in an aggregate."""
+    records = materialize(rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("n_repeats")))
     latest = records.groupBy(*SNAPSHOT_KEY).agg(
         F.max_by("record_id", F.struct(*VERSION_ORDER)).alias("record_id"), F.count("*").alias("n_versions")
     )
-    return records.join(latest.drop(*SNAPSHOT_KEY), "record_id", "left")
+    firsts = records.join(latest.drop(*SNAPSHOT_KEY), "record_id", "left")
+    every_row = firsts.unionByName(repeat_rows(records, "n_repeats"), allowMissingColumns=True)
+    reason = _reason(is_repeat=F.col("n_repeats").isNull(), is_superseded=F.col("n_versions").isNull())
+    return every_row.select(*rows.columns, reason.alias("reason"), "n_versions")
+
+
+def _reason(is_repeat: Column, is_superseded: Column) -> Column:
+    return F.when(F.col("obs_date").isNull(), "NO_DATE").when(is_repeat, "REPEAT").when(is_superseded, "SUPERSEDED")
 
 
 def _tidied(rows: DataFrame, policy: Policy) -> DataFrame:
