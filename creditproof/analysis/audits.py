@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditproof.analysis.outcomes import with_next_default
 from creditproof.analysis.overrides import with_approval
 from creditproof.analysis.populations import is_default
 from creditproof.analysis.workout import case_recoveries
@@ -40,7 +41,7 @@ def reconcile_default_flags(portfolio: DataFrame, register: DataFrame, policy: P
     """
     records, matched = portfolio.select(*_RECORD, "default_12m"), F.col("in_horizon")
     return (
-        _with_next_default(records, register.select("facility_id", "default_date", "default_id"), policy)
+        with_next_default(records, register.select("facility_id", "default_date", "default_id"), policy)
         .where(matched != is_default().eqNullSafe(True))
         .select(
             *records.columns,
@@ -71,27 +72,13 @@ def reconcile_realized_lgd(
         .when(F.abs(stated - booked) > policy.lgd_reconciliation_tolerance, "LGD_DIFFERS")
     )
     return (
-        _with_next_default(records, cases, policy)
+        with_next_default(records, cases, policy)
         .where(F.col("in_horizon") & issue.isNotNull())
         .select(*_RECORD, "default_id", stated, booked, issue.alias("issue"))
         .distinct()
     )
 
 
-def _with_next_default(records: DataFrame, cases: DataFrame, policy: Policy) -> DataFrame:
-    """The dated records with their facility's next case, the ``days_to_default`` and whether it is ``in_horizon``.
-
-    Of the cases of one day, that with the lowest id counts.
-    """
-    key = ["facility_id", "default_date"]
-    details = F.struct("default_id", *cases.drop(*key, "default_id").columns)
-    firsts = cases.dropna(subset="default_date").groupBy(*key).agg(F.min(details).alias("case")).select(*key, "case.*")
-    dated = records.where(F.col("obs_date").isNotNull())
-    joined = as_of_join(dated, firsts, "facility_id", "obs_date", "default_date", forward=True)
-    days = F.datediff("default_date", "obs_date")
-    return joined.withColumns({"days_to_default": days, "in_horizon": (days <= policy.horizon_days).eqNullSafe(True)})
-
-
 def audit_override_approvals(portfolio: DataFrame, requests: DataFrame) -> DataFrame:
     """The verdict on each record that is overridden or has an approved override in force."""
     overridden, in_force = F.col("override_flag").eqNullSafe(1), F.col("in_force")

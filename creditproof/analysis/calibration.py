@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditproof.analysis.populations import rankable, with_proper_pd
+from creditproof.analysis.totals import outcome_totals, pooled_percent, pooled_rows
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.distributions import chi_square_tail
 from creditproof.functions.grading import rag_of_bias
@@ -26,18 +27,29 @@ _SKETCH_ACCURACY = 4000
 
 def calibration_by(portfolio: DataFrame, by: Sequence[str]) -> DataFrame:
     """Mean PD against the observed default rate in each group, in percent. Each mean skips its own nulls."""
-    rates = portfolio.groupBy(*by).agg(
-        F.count("*").alias("n_obs"),
-        F.sum("default_12m").alias("n_defaults"),
-        (100 * F.avg(finite("predicted_pd"))).alias("predicted_pd_pct"),
-        (100 * F.avg("default_12m")).alias("observed_dr_pct"),
+    return pooled_calibration(outcome_totals(portfolio, by), by)
+
+
+def pooled_calibration(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`calibration_by` from outcome totals of these groups or of finer ones."""
+    rates = totals.groupBy(*by).agg(
+        pooled_rows().alias("n_obs"),
+        F.sum("flag_sum").alias("n_defaults"),
+        pooled_percent("pd").alias("predicted_pd_pct"),
+        pooled_percent("flag").alias("observed_dr_pct"),
     )
     return rates.withColumn("bias_pct", F.col("observed_dr_pct") - F.col("predicted_pd_pct"))
 
 
 def calibration_overall(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The portfolio's graded calibration bias and its ratio of observed to predicted defaults, in one row."""
-    return calibration_by(portfolio, []).select(
+    return graded_calibration(outcome_totals(portfolio, []), policy)
+
+
+def graded_calibration(totals: DataFrame, policy: Policy, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`calibration_overall` of each group, from outcome totals."""
+    return pooled_calibration(totals, by).select(
+        *by,
         F.col("n_obs").alias("n_total"),
         "n_defaults",
         "observed_dr_pct",
@@ -56,12 +68,20 @@ def assign_deciles(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> Da
 
 def calibration_deciles(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Mean PD against the default rate in each PD decile, in percent. Rows without a PD form a null decile."""
-    flag = F.col("default_12m")
-    sums = {"n_defaults": flag, "n_flags": flag.isNotNull().cast("int")}
-    deciles = ranking.rank_group_totals(portfolio, "predicted_pd", policy.n_bins, sums=sums)
+    return decile_table(ranking.rank_group_totals(portfolio, "predicted_pd", policy.n_bins, sums=flag_sums()))
+
+
+def flag_sums() -> dict[str, Column]:
+    """What rank groups must add up for :func:`decile_table`."""
+    return {"n_defaults": F.col("default_12m"), "n_flags": F.col("default_12m").isNotNull().cast("int")}
+
+
+def decile_table(deciles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`calibration_deciles` of each group, from the totals of its rank groups."""
     predicted = percent(F.col("value_sum"), F.col("n"))
     observed = percent(F.col("n_defaults"), F.col("n_flags"))
     return deciles.select(
+        *by,
         F.col("rank_group").alias("decile"),
         F.col("n").alias("n_obs"),
         "n_defaults",

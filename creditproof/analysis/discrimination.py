@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +26,11 @@ _APPROXIMATE_INTERVALS = 400
 _SKETCH_ACCURACY = 10_000
 
 
-def graded_auc(performance: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
+def graded_auc(performance: DataFrame, policy: Policy = STANDARD_POLICY, by: Sequence[str] = ()) -> DataFrame:
     """The AUC table, with Gini and status, of per-segment :func:`pd_performance`."""
     auc = F.col("auc")
     return performance.select(
+        *by,
         "segment",
         (F.col("defaults") + F.col("survivors")).alias("n_obs"),
         F.col("defaults").alias("n_defaults"),
@@ -37,10 +40,16 @@ def graded_auc(performance: DataFrame, policy: Policy = STANDARD_POLICY) -> Data
     )
 
 
-def overall_row(performance: DataFrame) -> DataFrame:
+def overall_row(performance: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The performance of the whole portfolio as segment OVERALL; it has its row even if it is empty."""
     counts = [F.zeroifnull(F.first(name)).alias(name) for name in ("defaults", "survivors")]
-    return performance.agg(F.lit(OVERALL).alias("segment"), *counts, F.first("auc").alias("auc"))
+    return performance.groupBy(*by).agg(F.lit(OVERALL).alias("segment"), *counts, F.first("auc").alias("auc"))
+
+
+def scored_by(table: DataFrame, score: str, target: str, higher_is_safer: bool = False) -> DataFrame:
+    """The table with any numeric ``score`` and 0/1 ``target`` in the places of the PD and the default flag."""
+    risk = F.col(score).cast("double")
+    return table.withColumns({"predicted_pd": -risk if higher_is_safer else risk, "default_12m": F.col(target)})
 
 
 def auc_overall(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,11 +26,11 @@ def after_haircut(lgd: Column, haircut: Column) -> Column:
     return 1 - (1 - lgd) * (1 - haircut)
 
 
-def lgd_accuracy(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
-    """One row with the graded bias, the absolute and squared errors and the correlation."""
+def lgd_accuracy(portfolio: DataFrame, policy: Policy = STANDARD_POLICY, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group with the graded bias, the absolute and squared errors and the correlation."""
     predicted, realized = finite("predicted_lgd"), F.col("realized_lgd")
     error = realized - predicted
-    accuracy = resolved_defaults(portfolio).agg(
+    accuracy = resolved_defaults(portfolio).groupBy(*by).agg(
         *_means(),
         (100 * F.avg(F.abs(error))).alias("mae"),
         (100 * F.sqrt(F.avg(error * error))).alias("rmse"),
@@ -38,26 +39,26 @@ def lgd_accuracy(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> Data
     return accuracy.withColumn("rag_status", rag_of_bias("bias", policy.lgd_bias))
 
 
-def lgd_by_segment(portfolio: DataFrame) -> DataFrame:
+def lgd_by_segment(portfolio: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Predicted against realized LGD in each segment."""
-    return resolved_defaults(portfolio).groupBy("segment").agg(*_means())
+    return resolved_defaults(portfolio).groupBy(*by, "segment").agg(*_means())
 
 
-def lgd_by_year(portfolio: DataFrame) -> DataFrame:
+def lgd_by_year(portfolio: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Predicted against realized LGD in each year of observation, where downturns show."""
-    return resolved_defaults(portfolio).groupBy(F.year("obs_date").alias("obs_year")).agg(*_means())
+    return resolved_defaults(portfolio).groupBy(*by, F.year("obs_date").alias("obs_year")).agg(*_means())
 
 
-def lgd_by_horizon(portfolio: DataFrame) -> DataFrame:
+def lgd_by_horizon(portfolio: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Predicted against realized LGD by the length of the workout."""
     months = F.col("recovery_months")
     unknown = F.when(months.isNull(), _UNKNOWN_HORIZON)
     horizon = reduce(lambda cases, limit: cases.when(months <= limit, _HORIZONS[limit]), _HORIZONS, unknown)
     horizon = horizon.otherwise(_LONGER_HORIZON).alias("recovery_horizon")
-    return resolved_defaults(portfolio).groupBy(horizon).agg(*_means())
+    return resolved_defaults(portfolio).groupBy(*by, horizon).agg(*_means())
 
 
-def lgd_stress_test(accuracy: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
+def lgd_stress_test(accuracy: DataFrame, policy: Policy = STANDARD_POLICY, by: Sequence[str] = ()) -> DataFrame:
     """The row of :func:`lgd_accuracy` under each recovery haircut.
 
     A haircut is linear in the LGD, so it is applied to the mean and the rows need not be read again.
@@ -65,6 +66,7 @@ def lgd_stress_test(accuracy: DataFrame, policy: Policy = STANDARD_POLICY) -> Da
     haircuts = {name: F.lit(float(haircut)) for name, haircut in policy.recovery_haircuts}
     stressed = 100 * after_haircut(F.col("realized_lgd") / 100, F.col("haircut"))
     return to_long(accuracy, haircuts, "scenario", "haircut", keep=accuracy.columns).select(
+        *by,
         "scenario",
         "n_defaults",
         "avg_months",

@@ -16,7 +16,7 @@ from creditproof.operators.ranking import exact_quantiles
 from creditproof.session import task_count
 from creditproof.sources.workspace import materialize
 
-_QUARTILES = {"q1": 0.25, "q3": 0.75}
+QUARTILES = {"q1": 0.25, "q3": 0.75}
 # Approximate quartiles miss their rank by at most one in this many rows.
 _SKETCH_ACCURACY = 2500
 
@@ -29,9 +29,15 @@ def measures_of(table: DataFrame) -> list[str]:
 def exact_outliers(table: DataFrame, columns: Sequence[str], policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Per column: its exact quartiles, the fences, and the graded share of values outside them."""
     values = table.select(F.posexplode(F.array(*columns)).alias("position", "value")).where(is_finite("value"))
-    found = exact_quantiles(values, "value", _QUARTILES, by=["position"]).collect()
+    found = exact_quantiles(values, "value", QUARTILES, by=["position"]).collect()
     quartiles = {row.position: [row.q1, row.q3] for row in found}
-    pairs = F.array(*(double_array(quartiles.get(i, [None, None])) for i in range(len(columns))))
+    return _outliers_of_table(table, [quartiles.get(i, [None, None]) for i in range(len(columns))], columns, policy)
+
+
+def _outliers_of_table(
+    table: DataFrame, quartiles: Sequence[Sequence[float | None]], columns: Sequence[str], policy: Policy
+) -> DataFrame:
+    pairs = F.array(*map(double_array, quartiles))
     counts = table.withColumns(_fence_columns(pairs, columns, policy)).agg(*_counts(columns))
     return _graded(counts.withColumn("quartiles", pairs), columns, [], policy)
 
@@ -41,9 +47,17 @@ def approximate_outliers(
 ) -> DataFrame:
     """Like :func:`exact_outliers` for each ``by`` group and column with values, from sketched quartiles."""
     rows = table.select(*by, *columns)
-    sketches = [F.percentile_approx(finite(name), list(_QUARTILES.values()), _SKETCH_ACCURACY) for name in columns]
+    sketches = [F.percentile_approx(finite(name), list(QUARTILES.values()), _SKETCH_ACCURACY) for name in columns]
     sketched = rows.coalesce(task_count(table.sparkSession)).groupBy(*by).agg(F.array(*sketches).alias("quartiles"))
-    quartiles = materialize(sketched)
+    return outliers_beyond(rows, materialize(sketched), columns, by, policy)
+
+
+def outliers_beyond(
+    rows: DataFrame, quartiles: DataFrame, columns: Sequence[str], by: Sequence[str], policy: Policy
+) -> DataFrame:
+    """The outliers of each ``by`` group, given its array ``quartiles`` with a pair for each of the ``columns``."""
+    if not by:
+        return _outliers_of_table(rows, quartiles.first().quartiles, columns, policy)
     fences = quartiles.withColumns(_fence_columns(F.col("quartiles"), columns, policy)).drop("quartiles")
     counts = lookup_join(rows, fences, by).groupBy(*by).agg(*_counts(columns))
     return _graded(lookup_join(counts, quartiles, by), columns, by, policy).where("n_valid > 0")
@@ -82,7 +96,7 @@ def _graded(counts: DataFrame, columns: Sequence[str], by: Sequence[str], policy
         *by,
         "variable",
         "n_valid",
-        *(F.col("quartiles")[i].alias(name) for i, name in enumerate(_QUARTILES)),
+        *(F.col("quartiles")[i].alias(name) for i, name in enumerate(QUARTILES)),
         lower.alias("lower_fence"),
         upper.alias("upper_fence"),
         "n_outliers",

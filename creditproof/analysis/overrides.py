@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditproof.analysis.populations import rankable, with_proper_pd
+from creditproof.analysis.totals import outcome_totals, pooled_percent, pooled_rows
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.labels import tidy_label
 from creditproof.functions.numeric import finite
@@ -27,33 +30,45 @@ def final_pd() -> Column:
 
 def override_summary(portfolio: DataFrame) -> DataFrame:
     """Default rate and mean PD before and after, in percent, of overridden and of other accounts."""
-    status = F.when(is_overridden(), "Overridden").otherwise("Not Overridden")
-    return portfolio.groupBy(status.alias("override_status")).agg(
-        F.count("*").alias("n_accounts"),
-        F.sum("default_12m").alias("n_defaults"),
-        (100 * F.avg("default_12m")).alias("default_rate_pct"),
-        (100 * F.avg(finite("predicted_pd"))).alias("avg_pd_pct"),
-        (100 * F.avg(final_pd())).alias("avg_post_pd_pct"),
-    )
+    return pooled_summary(override_totals(portfolio))
 
 
 def override_direction(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Overrides by whether they lowered, raised or barely changed the PD, with their default rates."""
+    return pooled_directions(override_totals(portfolio, policy))
+
+
+def override_totals(portfolio: DataFrame, policy: Policy = STANDARD_POLICY, by: Sequence[str] = ()) -> DataFrame:
+    """Outcome totals with the ``final_pd``, per group and ``direction``, which is null without an override."""
     model_pd = finite("predicted_pd")
     direction = (
         F.when(final_pd() < model_pd * policy.immaterial_override.lower, "Risk Downgraded")
         .when(final_pd() > model_pd * policy.immaterial_override.upper, "Risk Upgraded")
         .otherwise("No Material Change")
     )
-    return (
-        portfolio.where(is_overridden())
-        .groupBy(direction.alias("direction"))
-        .agg(
-            F.count("*").alias("n_overrides"),
-            (100 * F.avg("default_12m")).alias("default_rate_pct"),
-            (100 * F.avg(model_pd)).alias("avg_original_pd"),
-            (100 * F.avg(final_pd())).alias("avg_final_pd"),
-        )
+    return outcome_totals(portfolio, [*by, F.when(is_overridden(), direction).alias("direction")], final_pd=final_pd())
+
+
+def pooled_summary(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`override_summary` of each group, from :func:`override_totals`."""
+    status = F.when(F.col("direction").isNotNull(), "Overridden").otherwise("Not Overridden")
+    return totals.groupBy(*by, status.alias("override_status")).agg(
+        pooled_rows().alias("n_accounts"),
+        F.sum("flag_sum").alias("n_defaults"),
+        pooled_percent("flag").alias("default_rate_pct"),
+        pooled_percent("pd").alias("avg_pd_pct"),
+        pooled_percent("final_pd").alias("avg_post_pd_pct"),
+    )
+
+
+def pooled_directions(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`override_direction` of each group, from :func:`override_totals`."""
+    overridden = totals.dropna(subset="direction")
+    return overridden.groupBy(*by, "direction").agg(
+        pooled_rows().alias("n_overrides"),
+        pooled_percent("flag").alias("default_rate_pct"),
+        pooled_percent("pd").alias("avg_original_pd"),
+        pooled_percent("final_pd").alias("avg_final_pd"),
     )
 
 

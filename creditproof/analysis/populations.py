@@ -5,21 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditproof.config import ColumnRoles
 from creditproof.functions.numeric import is_finite
 
 
-def select_roles(table: DataFrame, roles: ColumnRoles, *needed: str) -> DataFrame:
-    """The segment, as text, and the columns that play the ``needed`` roles, under their standard names."""
-    columns = {role: getattr(roles, role) for role in ("segment", *needed)}
-    absent = [f"{name} (as {role})" for role, name in columns.items() if name and name not in table.columns]
-    if absent:
-        raise ValueError(f"The input lacks the columns {', '.join(absent)}")
-    unrecorded = F.lit(None).cast("double")
-    rows = table.select(*((F.col(name) if name else unrecorded).alias(role) for role, name in columns.items()))
-    return rows.withColumn("segment", F.col("segment").cast("string"))
-
-
 def is_default() -> Column:
     """Whether the facility defaulted within a year of the snapshot."""
     return F.col("default_12m") == 1

@@ -4,51 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, FractionalType, NumericType
 
 from creditproof.config import STANDARD_POLICY, Bounds, Policy
 from creditproof.functions.grading import FAIL, PASS, WARNING
 from creditproof.functions.numeric import finite, percent
-from creditproof.operators.rows import to_long
+from creditproof.sources.workspace import materialize
 
 
 def record_summary(table: DataFrame, date: str = "obs_date", policy: Policy = STANDARD_POLICY) -> DataFrame:
     """One row: the number of records, the range and number of dates, and whether the sample is too small."""
-    return table.agg(
-        F.count("*").alias("n_records"),
-        F.min(date).alias("min_date"),
-        F.max(date).alias("max_date"),
-        F.count_distinct(date).alias("n_periods"),
-    ).withColumn("sample_too_small", F.col("n_records") < policy.min_records)
+    return _graded_size(table.agg(*_size(date)), policy)
 
 
 def missing_values(table: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The graded share of null, NaN and infinite values in every numeric or date column, from one scan."""
-    filled = {
-        field.name: finite(field.name) if isinstance(field.dataType, FractionalType) else F.col(field.name)
-        for field in table.schema
-        if isinstance(field.dataType, (NumericType, DateType))
-    }
-    counts = table.agg(F.count("*").alias("_rows"), *(F.count(c).alias(name) for name, c in filled.items()))
-    missing = {name: F.col("_rows") - F.col(name) for name in filled}
-    share = F.coalesce(percent(F.col("n_missing"), F.col("_rows")), F.lit(0.0))
-    result = F.when(share > policy.missing_fail_pct, FAIL).when(share > policy.missing_warning_pct, WARNING)
-    return to_long(counts, missing, "variable", "n_missing", keep=["_rows"]).select(
-        "variable", "n_missing", share.alias("pct_missing"), result.otherwise(PASS).alias("result")
-    )
+    return _graded_gaps(table.agg(F.count("*").alias("n_records"), _gaps(table)), policy)
 
 
-def duplicate_keys(table: DataFrame, key: Sequence[str], policy: Policy = STANDARD_POLICY) -> DataFrame:
-    """One row that counts and grades the surplus rows on a key, or none if it is unique. Nulls are equal."""
-    per_key = table.groupBy(*key).agg(F.count("*").alias("_rows"))
+def range_checks(table: DataFrame, rules: Mapping[str, Bounds]) -> DataFrame:
+    """For each column in ``rules``, how many values lie below and above its bounds, from one scan."""
+    return _graded_breaches(table.agg(_breaches(rules)))
+
+
+def profile(
+    table: DataFrame, date: str, rules: Mapping[str, Bounds], policy: Policy, by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """:func:`record_summary`, :func:`missing_values` and :func:`range_checks` of each group, all from one scan."""
+    counts = materialize(table.groupBy(*by).agg(*_size(date), _gaps(table.drop(*by)), _breaches(rules)))
+    return _graded_size(counts, policy), _graded_gaps(counts, policy, by), _graded_breaches(counts, by)
+
+
+def duplicate_keys(
+    table: DataFrame, key: Sequence[str], policy: Policy = STANDARD_POLICY, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, a row that counts and grades the surplus rows on a key, or none if it is unique. Nulls are equal."""
+    per_key = table.groupBy(*dict.fromkeys([*by, *key])).agg(F.count("*").alias("_rows")).groupBy(*by)
     surplus = F.col("n_total") - F.col("n_unique")
     share = percent(surplus, F.col("n_total"))
     return (
         per_key.agg(F.sum("_rows").alias("n_total"), F.count("*").alias("n_unique"))
         .where(surplus > 0)
         .select(
+            *by,
             F.lit(" ".join(key)).alias("variable"),
             "n_total",
             "n_unique",
@@ -70,8 +70,41 @@ def standard_ranges(policy: Policy = STANDARD_POLICY) -> dict[str, Bounds]:
     }
 
 
-def range_checks(table: DataFrame, rules: Mapping[str, Bounds]) -> DataFrame:
-    """For each column in ``rules``, how many values lie below and above its bounds, from one scan."""
+def _size(date: str) -> list[Column]:
+    return [
+        F.count("*").alias("n_records"),
+        F.min(date).alias("min_date"),
+        F.max(date).alias("max_date"),
+        F.count_distinct(date).alias("n_periods"),
+    ]
+
+
+def _graded_size(counts: DataFrame, policy: Policy) -> DataFrame:
+    return counts.drop("gaps", "breaches").withColumn("sample_too_small", F.col("n_records") < policy.min_records)
+
+
+def _gaps(table: DataFrame) -> Column:
+    filled = {
+        field.name: finite(field.name) if isinstance(field.dataType, FractionalType) else F.col(field.name)
+        for field in table.schema
+        if isinstance(field.dataType, (NumericType, DateType))
+    }
+    gaps = [
+        F.struct(F.lit(name).alias("variable"), (F.count("*") - F.count(value)).alias("n_missing"))
+        for name, value in filled.items()
+    ]
+    return F.array(*gaps).alias("gaps")
+
+
+def _graded_gaps(counts: DataFrame, policy: Policy, by: Sequence[str] = ()) -> DataFrame:
+    share = F.coalesce(percent(F.col("n_missing"), F.col("n_records")), F.lit(0.0))
+    result = F.when(share > policy.missing_fail_pct, FAIL).when(share > policy.missing_warning_pct, WARNING)
+    return counts.select(*by, "n_records", F.inline("gaps")).select(
+        *by, "variable", "n_missing", share.alias("pct_missing"), result.otherwise(PASS).alias("result")
+    )
+
+
+def _breaches(rules: Mapping[str, Bounds]) -> Column:
     checks = [
         F.struct(
             F.lit(name).alias("variable"),
@@ -83,5 +116,9 @@ def range_checks(table: DataFrame, rules: Mapping[str, Bounds]) -> DataFrame:
         )
         for name, (lower, upper) in rules.items()
     ]
+    return F.array(*checks).alias("breaches")
+
+
+def _graded_breaches(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     result = F.when(F.col("n_below") + F.col("n_above") > 0, FAIL).otherwise(PASS)
-    return table.agg(F.array(*checks).alias("checks")).select(F.inline("checks")).withColumn("result", result)
+    return counts.select(*by, F.inline("breaches")).withColumn("result", result)

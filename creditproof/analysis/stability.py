@@ -6,6 +6,7 @@ base and of the compared rows. An empty bin takes a small fixed share. Missing v
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -19,9 +20,11 @@ from creditproof.functions.numeric import double_array, finite
 from creditproof.operators import ranking
 from creditproof.operators.joins import lookup_join
 from creditproof.operators.ranges import edges_below
-from creditproof.operators.rows import to_long
+from creditproof.operators.rows import to_long, union_all
 from creditproof.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 NOT_AVAILABLE = "N/A"
 
 # What each grade of a stability index is reported to mean.
@@ -67,54 +70,106 @@ def total_of(counts: Column | str) -> Column:
 
 def bin_shares(counts: Column | str, policy: Policy) -> Column:
     """An array of :func:`bin_counts` as fractions of their total."""
-    return F.transform(counts, lambda count: _share(count, total_of(counts), policy))
+    return F.transform(counts, lambda count: bin_share(count, total_of(counts), policy))
 
 
 def stability_index(base_shares: Column, shares: Column) -> Column:
     """The index between two arrays of :func:`bin_shares`."""
-    return F.aggregate(F.zip_with(base_shares, shares, _component), F.lit(0.0), lambda total, part: total + part)
+    return F.aggregate(F.zip_with(base_shares, shares, index_component), F.lit(0.0), lambda total, part: total + part)
 
 
-def _share(count: Column, total: Column | int, policy: Policy) -> Column:
+def bin_share(count: Column, total: Column | int, policy: Policy) -> Column:
+    """A bin's fraction of the rows, or the small fixed share if it has none."""
     return F.when(count > 0, count / total).otherwise(policy.empty_bin_share)
 
 
-def _component(base: Column, compared: Column) -> Column:
+def index_component(base: Column, compared: Column) -> Column:
+    """A bin's part in an index, given its two shares."""
     return (compared - base) * F.log(compared / base)
 
 
 def psi_detail(portfolio: DataFrame, binning: Binning, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Each bin's part in the index of each year after the base year; nothing if the base is too small."""
-    years = _beside_base(_yearly_counts(portfolio, binning, policy), F.col("obs_year") == policy.base_year, policy)
+    years = _beside_base(yearly_counts(portfolio, binning, policy), F.col("obs_year") == policy.base_year, policy)
+    return _by_bin(years, ["obs_year"], policy)
+
+
+def _by_bin(compared: DataFrame, keep: Sequence[str], policy: Policy) -> DataFrame:
+    """A row for each bin that is occupied in ``base_counts`` or in ``counts``."""
     slot = F.col("slot")
-    base, compared = bin_shares("base_counts", policy)[slot], bin_shares("counts", policy)[slot]
+    base, later = bin_shares("base_counts", policy)[slot], bin_shares("counts", policy)[slot]
     return (
-        years.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(policy.n_bins))))
+        compared.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(policy.n_bins))))
         .where(F.col("base_counts")[slot] + F.col("counts")[slot] > 0)
         .select(
-            "obs_year",
+            *keep,
             F.nullif(slot, F.lit(policy.n_bins)).alias("score_bin"),
             base.alias("base_pct"),
-            compared.alias("comp_pct"),
-            _component(base, compared).alias("psi_component"),
+            later.alias("comp_pct"),
+            index_component(base, later).alias("psi_component"),
+        )
+    )
+
+
+def psi_between(base: DataFrame, other: DataFrame, columns: Sequence[str], policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """Compare any two tables on numeric ``columns``: each bin's part in the graded index, under both binnings.
+
+    ``policy.n_bins`` sets the number of bins. A small base draws a warning, and an empty table gives no rows.
+    """
+    if base.count() < policy.min_base_records:
+        warn_of_small_base("The base table", policy)
+    numbers = {name: finite(F.col(name).cast("double")) for name in columns}
+    base_values, other_values = (to_long(table, numbers, "variable", "predicted_pd") for table in (base, other))
+    values = base_values.withColumn("is_base", F.lit(True)).union(other_values.withColumn("is_base", F.lit(False)))
+
+    sides = ["variable", "is_base"]
+    groups = materialize(ranking.rank_group_totals(values, "predicted_pd", policy.n_bins, sides))
+    edges = materialize(ranking.ceilings_of_groups(groups.where("is_base"), policy.n_bins, ["variable"]))
+    on_edges = lookup_join(values, edges, ["variable"]).select(*sides, score_bin(F.col("ceilings"), policy))
+    binned = {
+        Binning.INDEPENDENT: groups.select(*sides, F.col("rank_group").alias("score_bin"), "n"),
+        Binning.BASE_EDGES: on_edges.withColumn("n", F.lit(1)),
+    }
+    compared = (
+        union_all(*(rows.withColumn("binning", F.lit(binning.name)) for binning, rows in binned.items()))
+        .groupBy("variable", "binning")
+        .agg(
+            bin_counts(policy, F.when(F.col("is_base"), F.col("n")).otherwise(0)).alias("base_counts"),
+            bin_counts(policy, F.when(F.col("is_base"), 0).otherwise(F.col("n"))).alias("counts"),
         )
+        .where((total_of("base_counts") > 0) & (total_of("counts") > 0))
     )
+    bins = _by_bin(compared.withColumn("psi", _index_against_base(policy)), ["variable", "binning", "psi"], policy)
+    return bins.select(*bins.drop("psi").columns, "psi", rag_at_most(F.col("psi"), *policy.psi).alias("rag_status"))
+
+
+def warn_of_small_base(subject: str, policy: Policy) -> None:
+    """Log that there are too few rows for a stability index to mean anything."""
+    log.warning("%s has under %d rows, too few for a stability index", subject, policy.min_base_records)
 
 
 def psi_summary(portfolio: DataFrame, binning: Binning, policy: Policy = STANDARD_POLICY) -> DataFrame:
-    """The graded index of each year after the base year, or a single N/A row if the base is too small."""
+    """The graded index of each year after the base year, or a warning and one N/A row if the base is too small."""
+    if len(portfolio.where(in_base_year(policy)).select().take(policy.min_base_records)) < policy.min_base_records:
+        warn_of_small_base(f"The base year {policy.base_year}", policy)
+    return graded_years(yearly_counts(portfolio, binning, policy), policy)
+
+
+def graded_years(counts: DataFrame, policy: Policy, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`psi_summary` of each group, from its :func:`yearly_counts`. Counts without a year are ignored."""
     is_base = F.col("obs_year") == policy.base_year
-    history = _yearly_counts(portfolio, binning, policy).agg(
+    history = counts.groupBy(*by).agg(
         F.max(F.when(is_base, F.col("counts"))).alias("base_counts"),
         F.collect_list(F.when(~is_base, F.struct("obs_year", "counts"))).alias("later_years"),
     )
     has_base = (total_of("base_counts") >= policy.min_base_records).eqNullSafe(True)
-    years = history.select("base_counts", F.inline_outer(F.when(has_base, F.col("later_years"))))
+    years = history.select(*by, "base_counts", F.inline_outer(F.when(has_base, F.col("later_years"))))
     status = F.coalesce(rag_at_most(F.col("psi"), *policy.psi), F.lit(NOT_AVAILABLE))
     meanings = F.map_from_arrays(F.lit(list(_INTERPRETATIONS)), F.lit(list(_INTERPRETATIONS.values())))
     return (
         years.where(~has_base | F.col("obs_year").isNotNull())
         .select(
+            *by,
             F.coalesce(F.col("obs_year").cast("string"), F.lit(NOT_AVAILABLE)).alias("period"),
             _index_against_base(policy).alias("psi"),
         )
@@ -148,16 +203,25 @@ def psi_by_segment_quarter(portfolio: DataFrame, policy: Policy = STANDARD_POLIC
     )
 
 
-def _yearly_counts(portfolio: DataFrame, binning: Binning, policy: Policy) -> DataFrame:
-    """One row per ``obs_year`` from the base year on, with its bin ``counts``."""
+def yearly_counts(portfolio: DataFrame, binning: Binning, policy: Policy, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and ``obs_year`` from the base year on, with its bin ``counts``."""
     rows = portfolio.where(from_year(policy.base_year)).withColumn("obs_year", F.year("obs_date"))
+    years = [*by, "obs_year"]
     if binning is Binning.INDEPENDENT:
-        groups = ranking.rank_group_totals(rows, "predicted_pd", policy.n_bins, ["obs_year"])
-        binned = groups.withColumnRenamed("rank_group", "score_bin")
+        return counts_of_groups(ranking.rank_group_totals(rows, "predicted_pd", policy.n_bins, years), policy, years)
+    if by:
+        edges = ranking.rank_group_ceilings(rows.where(in_base_year(policy)), "predicted_pd", policy.n_bins, by)
+        rows = lookup_join(rows, materialize(edges), by)
     else:
-        edges = double_array(base_edges(portfolio, policy))
-        binned = rows.select("obs_year", score_bin(edges, policy), F.lit(1).alias("n"))
-    return binned.groupBy("obs_year").agg(bin_counts(policy, F.col("n")).alias("counts"))
+        rows = rows.withColumn("ceilings", double_array(base_edges(portfolio, policy)))
+    binned = rows.select(*years, score_bin(F.col("ceilings"), policy))
+    return binned.groupBy(*years).agg(bin_counts(policy).alias("counts"))
+
+
+def counts_of_groups(rank_groups: DataFrame, policy: Policy, by: Sequence[str]) -> DataFrame:
+    """The bin ``counts`` of each group whose bins are its own rank groups."""
+    binned = rank_groups.withColumnRenamed("rank_group", "score_bin")
+    return binned.groupBy(*by).agg(bin_counts(policy, F.col("n")).alias("counts"))
 
 
 def _beside_base(periods: DataFrame, is_base: Column, policy: Policy, by: Sequence[str] = ()) -> DataFrame:
@@ -194,7 +258,7 @@ def characteristic_stability(
     )
     in_base = F.try_element_at("per_year", F.lit(policy.base_year))
     in_year = F.try_element_at("per_year", F.col("obs_year"))
-    component = _component(_share(in_base, n_base, policy), _share(in_year, F.col("total"), policy))
+    component = index_component(bin_share(in_base, n_base, policy), bin_share(in_year, F.col("total"), policy))
     return (
         categories.select("characteristic", "per_year", F.explode(year_totals).alias("obs_year", "total"))
         .where(in_base.isNotNull() | in_year.isNotNull())

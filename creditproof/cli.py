@@ -13,17 +13,22 @@ from pyspark.sql import DataFrame
 
 from creditproof.config import STANDARD_POLICY, STANDARD_ROLES, ColumnRoles, Policy, load_settings
 from creditproof.plans.validation import ALL_MODULES, MODULES, run_validation
-from creditproof.queries import catalog
+from creditproof.queries import catalog, runs
 from creditproof.session import build_session
 from creditproof.sources.report import FORMATS
 from creditproof.sources.tables import write_table
 
-_ROWS_SHOWN = 50
-# The query parameter that each option sets, and what it means.
-_DATE_OPTIONS = {
-    "date": ("as_of", "the day of the validation"),
-    "start": ("start", "the first day of the validation base"),
-    "cutoff": ("cutoff", "the day from which a challenger model scores instead of learning"),
+# Results that grow with the data are only previewed; those of validation runs are listed in full.
+_ROWS_PREVIEWED = 50
+# The options that set a parameter of a query, each with the name of that parameter as its ``dest``.
+_QUERY_OPTIONS = {
+    "--date": {"dest": "as_of", "type": date.fromisoformat, "help": "YYYY-MM-DD: the day of the validation"},
+    "--start": {"dest": "start", "type": date.fromisoformat, "help": "the first day of the validation base"},
+    "--cutoff": {"dest": "cutoff", "type": date.fromisoformat, "help": "the day from which a challenger scores"},
+    "--key": {"dest": "key", "nargs": "+", "metavar": "COLUMN", "help": "the columns on which duplicates are counted"},
+    "--score": {"dest": "score", "metavar": "COLUMN", "help": "the column to rank by instead of the PD"},
+    "--target": {"dest": "target", "metavar": "COLUMN", "help": "the 0/1 column to use instead of the default flag"},
+    "--higher-is-safer": {"dest": "higher_is_safer", "action": "store_true", "help": "the score falls with the risk"},
 }
 
 
@@ -50,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     validate.add_argument("--date", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD; default today")
     validate.add_argument("--settings", help="a JSON file with column roles and thresholds")
     validate.add_argument("--format", choices=FORMATS, default="parquet", help="the file format of the sheets")
+    validate.add_argument("--key", **_QUERY_OPTIONS["--key"])
     validate.set_defaults(command=_validate)
 
     query = commands.add_parser("query", help="run a ready-made query")
@@ -57,8 +63,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="the folder that holds the input tables")
     query.add_argument("--output", help="a folder for the result and for the tables that the query stores")
     query.add_argument("--settings", help="a JSON file with thresholds")
-    for option, (_, meaning) in _DATE_OPTIONS.items():
-        query.add_argument(f"--{option}", type=date.fromisoformat, help=f"YYYY-MM-DD: {meaning}")
+    for option, definition in _QUERY_OPTIONS.items():
+        query.add_argument(option, **definition)
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)
@@ -67,9 +73,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _validate(options: argparse.Namespace) -> None:
     roles, policy = _settings(options)
-    run = run_validation(
-        build_session(), options.input, options.output, options.date, options.module, roles, policy, options.format
-    )
+    paths = options.input, options.output
+    run = run_validation(build_session(), *paths, options.date, options.module, roles, policy, options.format, options.key)
     for name in ("dq_record_summary", "dq_report", "executive_summary"):
         if name in run.tables:
             _show(run.tables[name])
@@ -78,25 +83,25 @@ def _validate(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    arguments = _query_arguments(options)
-    result = catalog()[options.name](build_session(), options.data, **arguments)
+    query, arguments = catalog()[options.name], _query_arguments(options)
+    result = query(build_session(), options.data, **arguments)
     if options.output:
         result = write_table(result, options.output, options.name)
-    _show(result)
+    _show(result, None if query.__module__ == runs.__name__ else _ROWS_PREVIEWED)
 
 
 def _query_arguments(options: argparse.Namespace) -> dict[str, object]:
-    """The options that the query takes. A date or a column role that it would ignore is an error."""
+    """The options that the query takes. Any that it would ignore, column roles included, is an error."""
     accepted = inspect.signature(catalog()[options.name]).parameters
     roles, policy = _settings(options)
-    if roles != STANDARD_ROLES:
-        raise ValueError("Ready-made queries read the standard columns; only 'validate' takes column roles")
-    arguments = {"out_dir": options.output, "policy": policy}
-    for option, (parameter, _) in _DATE_OPTIONS.items():
-        if day := getattr(options, option):
-            if parameter not in accepted:
-                raise ValueError(f"{options.name} does not take --{option}")
-            arguments[parameter] = day
+    if roles != STANDARD_ROLES and "roles" not in accepted:
+        raise ValueError(f"{options.name} reads the standard columns and does not take column roles")
+    arguments = {"out_dir": options.output, "policy": policy, "roles": roles}
+    for option, definition in _QUERY_OPTIONS.items():
+        if value := getattr(options, definition["dest"]):
+            if definition["dest"] not in accepted:
+                raise ValueError(f"{options.name} does not take {option}")
+            arguments[definition["dest"]] = value
     return {name: value for name, value in arguments.items() if name in accepted}
 
 
@@ -104,8 +109,8 @@ def _settings(options: argparse.Namespace) -> tuple[ColumnRoles, Policy]:
     return load_settings(options.settings) if options.settings else (STANDARD_ROLES, STANDARD_POLICY)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.orderBy(*rows.columns).show(_ROWS_SHOWN, truncate=False)
+def _show(rows: DataFrame, n_rows: int | None = None) -> None:
+    rows.orderBy(*rows.columns).show(n_rows or rows.count(), truncate=False)
 
 
 def _list(_options: argparse.Namespace) -> None:

@@ -1,17 +1,45 @@
-"""Tail probabilities for significance tests, meant for the few rows of an aggregated result."""
+"""The normal distribution, and tail probabilities for the significance tests of aggregated results."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Smaller probabilities are reported as 0.
 SMALLEST_P_VALUE = 1e-12
 
 _GAMMA_TERMS = 300
+# With this step and this many nodes the midpoint rule for the normal distribution is exact to rounding.
+_NORMAL_STEP, _NORMAL_NODES = 0.7, 13
+_QUANTILE_STEPS = 4
+
+
+def normal_cdf(x: Column) -> Column:
+    """The standard normal distribution function, by the midpoint rule with a pole correction (Matta and Reichel, 1971).
+
+    ``x`` is used many times, so it should be a plain column.
+    """
+    nodes = [((number + 0.5) * _NORMAL_STEP) ** 2 for number in range(_NORMAL_NODES)]
+    integral = sum(math.exp(-node / 2) / (node + x * x) for node in nodes)
+    pole = F.when(x < -2 * math.pi / _NORMAL_STEP, 0.0).otherwise(1 / (1 + F.exp(-2 * math.pi / _NORMAL_STEP * x)))
+    return pole - _NORMAL_STEP / math.pi * x * F.exp(-x * x / 2) * integral
+
+
+def with_normal_quantile(rows: DataFrame, probability: str, name: str) -> DataFrame:
+    """Add the inverse of :func:`normal_cdf`; null unless the probability is strictly between 0 and 1.
+
+    Newton steps on the logarithm of the smaller tail refine Pólya's approximation.
+    """
+    p, x, reached = F.col(probability), F.col(name), F.col("_reached")
+    tail = F.least(p, 1 - p)
+    rows = rows.withColumn(name, -F.sqrt(-math.pi / 2 * F.log(4 * tail * (1 - tail))))
+    for _ in range(_QUANTILE_STEPS):
+        step = F.log(reached / tail) * reached * math.sqrt(2 * math.pi) * F.exp(x * x / 2)
+        rows = rows.withColumn("_reached", normal_cdf(x)).withColumn(name, F.when(tail > 0, x - step))
+    return rows.withColumn(name, F.when(p > 0.5, -x).otherwise(x)).drop("_reached")
 
 
 def binomial_tail(successes: Column, trials: Column, chance: Column) -> Column:

@@ -79,19 +79,28 @@ def with_group_minimum(rows: DataFrame, key: str, spread_by: str, **values: Colu
 
 
 def as_of_join(
-    rows: DataFrame, events: DataFrame, key: str, row_date: str, event_date: str, *, forward: bool = False
+    rows: DataFrame,
+    events: DataFrame,
+    key: str,
+    row_date: str,
+    event_date: str,
+    *,
+    forward: bool = False,
+    skewed: bool = True,
 ) -> DataFrame:
     """Give each row the columns of its key's latest event on or before the row's date, else nulls.
 
     With ``forward`` it gets the earliest event strictly after its date. Dates must not be null, and a
     key may have only one event per date. So the calendar bounds a key's events; they are packed into one
-    sorted timeline, in which each row finds its place by binary search.
+    sorted timeline, in which each row finds its place by binary search. If the calendar bounds a key's rows
+    too, they are not ``skewed``, which spares the search for hot keys.
     """
     event = F.struct(event_date, *(name for name in events.columns if name not in (key, event_date)))
     timelines = events.groupBy(key).agg(F.sort_array(F.collect_list(event)).alias("_events"))
     timelines = materialize(timelines.withColumn("_dates", F.col("_events")[event_date]))
     longest = timelines.agg(F.max(F.array_size("_dates"))).first()[0] or 0
-    joined = lookup_join(rows, timelines, [key], "left").withColumn("_next_day", F.date_add(row_date, 1))
+    joined = lookup_join(rows, timelines, [key], "left") if skewed else rows.join(timelines, key, "left")
+    joined = joined.withColumn("_next_day", F.date_add(row_date, 1))
     placed = with_sorted_position(joined, "_next_day", "_dates", longest, "_n_past")
     match = F.get("_events", F.col("_n_past") - (0 if forward else 1))
     # A filter cannot be pushed through a generator. Pushed into the search, it would double at every step.

@@ -98,20 +98,28 @@ def rank_group_totals(
 
     Ties share their mean rank and therefore their group. Rows without a value form a null group.
     """
-    runs = sorted_runs(rows, value, spans_rank_groups(n_groups), by, sums)
+    return totals_of_runs(sorted_runs(rows, value, spans_rank_groups(n_groups), by, sums), n_groups, by, list(sums or {}))
+
+
+def totals_of_runs(runs: DataFrame, n_groups: int, by: Sequence[str] = (), sums: Sequence[str] = ()) -> DataFrame:
+    """:func:`rank_group_totals` from runs that were opened at least where :func:`spans_rank_groups`."""
     return runs.groupBy(*by, rank_group_of_run(n_groups).alias("rank_group")).agg(
         F.min("lowest").alias("lowest"),
         F.max("highest").alias("highest"),
-        *(F.sum(name).alias(name) for name in ["value_sum", "n", *(sums or {})]),
+        *(F.sum(name).alias(name) for name in ["value_sum", "n", *sums]),
     )
 
 
 def rank_group_ceilings(rows: DataFrame, value: str, n_groups: int, by: Sequence[str] = ()) -> DataFrame:
     """One row per group, whose array ``ceilings`` has each rank group's highest value, null if empty."""
     runs = sorted_runs(rows, value, spans_rank_groups(n_groups), by)
+    return ceilings_of_groups(runs.withColumn("rank_group", rank_group_of_run(n_groups)), n_groups, by)
+
+
+def ceilings_of_groups(parts: DataFrame, n_groups: int, by: Sequence[str]) -> DataFrame:
+    """:func:`rank_group_ceilings` from runs or totals that have a ``rank_group``."""
     ceilings = [F.max(F.when(F.col("rank_group") == i, F.col("highest"))) for i in range(n_groups)]
-    grouped = runs.withColumn("rank_group", rank_group_of_run(n_groups)).groupBy(*by)
-    return grouped.agg(F.array(*ceilings).alias("ceilings"))
+    return parts.groupBy(*by).agg(F.array(*ceilings).alias("ceilings"))
 
 
 def with_rank_groups(rows: DataFrame, value: str, n_groups: int, rankings: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -144,14 +152,23 @@ def exact_quantiles(rows: DataFrame, value: str, shares: Mapping[str, float], by
     The quantile at ``p`` is the ``ceil(n * p)``-th smallest value, averaged with the next one if
     ``n * p`` is a whole number.
     """
-    below, total = F.col("n_below"), F.col("n_total")
-    holders = {
-        name: [rank.between(below + 1, below + F.col("n")) for rank in (F.ceil(total * p), F.floor(total * p) + 1)]
-        for name, p in shares.items()
-    }
-    runs = sorted_runs(rows, value, reduce(or_, (low | high for low, high in holders.values())), by)
-    half = F.col("lowest") / 2
+    return quantiles_of_runs(sorted_runs(rows, value, holds_quantiles(shares), by), shares, by)
+
+
+def holds_quantiles(shares: Mapping[str, float]) -> Column:
+    """Whether a run has a row that one of these quantiles depends on."""
+    return reduce(or_, (low | high for low, high in map(_holds_ranks, shares.values())))
+
+
+def quantiles_of_runs(runs: DataFrame, shares: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+    """:func:`exact_quantiles` from runs that were opened at least where :func:`holds_quantiles`."""
+    half, holders = F.col("lowest") / 2, {name: _holds_ranks(share) for name, share in shares.items()}
     quantiles = [
         (F.max(F.when(low, half)) + F.max(F.when(high, half))).alias(name) for name, (low, high) in holders.items()
     ]
     return runs.where(F.col("lowest").isNotNull()).groupBy(*by).agg(*quantiles)
+
+
+def _holds_ranks(share: float) -> list[Column]:
+    below, exact = F.col("n_below"), F.col("n_total") * share
+    return [rank.between(below + 1, below + F.col("n")) for rank in (F.ceil(exact), F.floor(exact) + 1)]

@@ -5,14 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditproof.analysis.exposure import CCF_COLUMNS, EAD_COLUMNS, could_draw, drawdown_accuracy
-from creditproof.analysis.populations import select_roles
-from creditproof.config import STANDARD_POLICY, STANDARD_ROLES, ColumnRoles, Policy
+from creditproof.analysis.exposure import CCF_COLUMNS, EAD_COLUMNS, drawdown_accuracy
 from creditproof.operators.scopes import OVERALL
+from creditproof.plans.book import EXPOSURE_ROLES, Book
 from creditproof.plans.findings import Check, ModuleResult
-from creditproof.sources.workspace import cached, materialize
-
-_ROLES = ("default_12m", "credit_limit", "current_drawn", "predicted_ccf", "ead_at_default")
+from creditproof.sources.workspace import materialize_all
 
 _ACCURACY = Check(
     "CCF Accuracy",
@@ -22,19 +19,20 @@ _ACCURACY = Check(
 )
 
 
-def assess_exposure(
-    table: DataFrame, roles: ColumnRoles = STANDARD_ROLES, policy: Policy = STANDARD_POLICY
-) -> ModuleResult:
-    """Run the CCF and EAD tests. The overview has one OVERALL row and one SEGMENT row per segment."""
-    with cached(select_roles(table, roles, *_ROLES).where(could_draw())) as defaults:
-        overall = materialize(drawdown_accuracy(defaults, [], policy))
-        segments = materialize(drawdown_accuracy(defaults, ["segment"], policy))
-    tables = {
-        "ccf_accuracy": overall.select(*CCF_COLUMNS),
-        "ccf_by_segment": segments.select("segment", *CCF_COLUMNS),
-        "ead_accuracy": overall.select(*EAD_COLUMNS),
-    }
-    overview = segments.select(F.lit("SEGMENT").alias("scope"), "*").unionByName(
-        overall.withColumn("scope", F.lit(OVERALL)), allowMissingColumns=True
+def assess_exposure(book: Book, details: bool = True) -> ModuleResult:
+    """Run the CCF and EAD tests. The overview has one OVERALL row, and with ``details`` a SEGMENT row per segment."""
+    defaults, policy, by = book.defaults(*EXPOSURE_ROLES), book.policy, book.by
+    accuracy = materialize_all(
+        book.spark,
+        overall=lambda: book.for_every_group(drawdown_accuracy(defaults, by, policy), "n_defaults"),
+        **({"segments": lambda: drawdown_accuracy(defaults, [*by, "segment"], policy)} if details else {}),
     )
-    return ModuleResult("EAD_CCF", tables, _ACCURACY.outcomes(overall, "bias", 100 * policy.ccf_bias.green), overview)
+    overall = accuracy["overall"]
+    tables = {"ccf_accuracy": overall.select(*by, *CCF_COLUMNS), "ead_accuracy": overall.select(*by, *EAD_COLUMNS)}
+    overview = overall.withColumn("scope", F.lit(OVERALL))
+    if details:
+        tables["ccf_by_segment"] = accuracy["segments"].select(*by, "segment", *CCF_COLUMNS)
+        segments = accuracy["segments"].select(F.lit("SEGMENT").alias("scope"), "*")
+        overview = segments.unionByName(overview, allowMissingColumns=True)
+    outcomes = _ACCURACY.outcomes(overall, "bias", 100 * policy.ccf_bias.green, by=by)
+    return ModuleResult("EAD_CCF", tables, outcomes, overview)

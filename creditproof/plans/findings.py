@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,7 +17,6 @@ from creditproof.sources.tables import write_tables
 log = logging.getLogger(__name__)
 
 _LOG_LEVELS = {"ERROR": logging.ERROR, "WARNING": logging.WARNING, "NOTE": logging.INFO}
-_MOST_ANNOUNCED = 50
 
 
 @dataclass(frozen=True)
@@ -37,6 +36,7 @@ class Check:
         segment: str | None = None,
         rag_status: Column | None = None,
         severity: Column | None = None,
+        by: Sequence[str] = (),
     ) -> DataFrame:
         """One outcome per row of ``results``; those with a severity are findings.
 
@@ -47,6 +47,7 @@ class Check:
         status = F.col("rag_status")
         graded = results if rag_status is None else results.withColumn("rag_status", rag_status)
         return graded.select(
+            *by,
             F.lit(self.test_name).alias("test_name"),
             subject.alias("segment"),
             (severity_of(status) if severity is None else severity).alias("severity"),
@@ -80,17 +81,16 @@ class ModuleResult:
         return self.overview
 
 
-def number_findings(findings: DataFrame, as_of: date) -> DataFrame:
-    """The findings log: ids F001, F002 and so on in a fixed order, so that reruns give the same ids."""
-    # A test raises at most one finding per segment, year or column, so one task can number them all.
-    position = F.row_number().over(Window.orderBy("module_name", "test_name", "segment"))
-    return findings.select(
-        F.format_string("F%03d", position).alias("finding_id"), "*", F.lit(as_of).alias("finding_date")
-    )
+def number_findings(findings: DataFrame, as_of: date, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's findings log: ids F001, F002 and so on in a fixed order, so that reruns give the same ids."""
+    # A test raises at most one finding per segment, year or column, so one task can number a group's.
+    position = F.row_number().over(Window.partitionBy(*by).orderBy("module_name", "test_name", "segment"))
+    finding_id = F.format_string("F%03d", position).alias("finding_id")
+    return findings.select(*by, finding_id, *findings.drop(*by).columns, F.lit(as_of).alias("finding_date"))
 
 
 def announce(findings: DataFrame) -> None:
-    """Write the most severe findings to the application log; the stored table has them all."""
-    worst = findings.orderBy("severity", "module_name", "test_name", "segment")
-    for finding in worst.withColumn("level", alert_level(F.col("severity"))).take(_MOST_ANNOUNCED):
+    """Write every finding to the application log, the most severe first."""
+    worst_first = findings.coalesce(1).sortWithinPartitions("severity", "module_name", "test_name", "segment")
+    for finding in worst_first.withColumn("level", alert_level(F.col("severity"))).collect():
         log.log(_LOG_LEVELS[finding.level], "%s, %s: %s", finding.module_name, finding.test_name, finding.finding_text)

@@ -6,14 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditproof.analysis import lgd
-from creditproof.analysis.populations import resolved_defaults, select_roles
-from creditproof.config import STANDARD_POLICY, STANDARD_ROLES, ColumnRoles, Policy
 from creditproof.operators.rows import union_all
 from creditproof.operators.scopes import OVERALL
+from creditproof.plans.book import LGD_ROLES, Book
 from creditproof.plans.findings import Check, ModuleResult
-from creditproof.sources.workspace import cached, materialize, materialize_all
+from creditproof.sources.workspace import materialize_all
 
-_ROLES = ("obs_date", "default_12m", "predicted_lgd", "realized_lgd", "recovery_months")
+# Each result table with its sheet in the overview and the column that labels its rows.
+_SECTIONS = {
+    "lgd_accuracy_by_segment": ("By_Segment", "segment"),
+    "lgd_backtest_horizon": ("Recovery_Horizon", "recovery_horizon"),
+    "lgd_by_year": ("By_Year", "obs_year"),
+    "lgd_stress_test": ("Stress_Test", "scenario"),
+}
 
 _ACCURACY = Check(
     "LGD Accuracy",
@@ -23,33 +28,34 @@ _ACCURACY = Check(
 )
 
 
-def assess_lgd(table: DataFrame, roles: ColumnRoles = STANDARD_ROLES, policy: Policy = STANDARD_POLICY) -> ModuleResult:
-    """Run the LGD tests. The overview stacks the five result tables by ``sheet`` and ``label``."""
-    # Defaults are a small part of the portfolio. The first table picks them out, and the others reuse them.
-    with cached(resolved_defaults(select_roles(table, roles, *_ROLES))) as defaults:
-        overall = materialize(lgd.lgd_accuracy(defaults, policy))
-        tables = materialize_all(
-            table.sparkSession,
-            lgd_accuracy_by_segment=lambda: lgd.lgd_by_segment(defaults),
-            lgd_backtest_horizon=lambda: lgd.lgd_by_horizon(defaults),
-            lgd_by_year=lambda: lgd.lgd_by_year(defaults),
-        )
-    tables["lgd_accuracy_overall"] = overall.drop("avg_months")
-    tables["lgd_stress_test"] = lgd.lgd_stress_test(overall, policy)
-    overview = union_all(
-        _section("Overall", overall, F.lit(OVERALL), F.col("rag_status")),
-        _section("By_Segment", tables["lgd_accuracy_by_segment"], F.col("segment")),
-        _section("Recovery_Horizon", tables["lgd_backtest_horizon"], F.col("recovery_horizon")),
-        _section("By_Year", tables["lgd_by_year"], F.col("obs_year")),
-        _section("Stress_Test", tables["lgd_stress_test"], F.col("scenario")),
+def assess_lgd(book: Book, details: bool = True) -> ModuleResult:
+    """Run the LGD test, and with ``details`` its breakdowns. The overview stacks them by ``sheet`` and ``label``."""
+    defaults, policy, by = book.defaults(*LGD_ROLES), book.policy, book.by
+    breakdowns = {
+        "lgd_accuracy_by_segment": lambda: lgd.lgd_by_segment(defaults, by),
+        "lgd_backtest_horizon": lambda: lgd.lgd_by_horizon(defaults, by),
+        "lgd_by_year": lambda: lgd.lgd_by_year(defaults, by),
+    }
+    tables = materialize_all(
+        book.spark,
+        overall=lambda: book.for_every_group(lgd.lgd_accuracy(defaults, policy, by), "n_defaults"),
+        **(breakdowns if details else {}),
     )
-    return ModuleResult("LGD", tables, _ACCURACY.outcomes(overall, "bias", 100 * policy.lgd_bias.green), overview)
-
+    overall = tables.pop("overall")
+    tables["lgd_stress_test"] = lgd.lgd_stress_test(overall, policy, by)
+
+    def section(table: DataFrame, sheet: str, label: str, rag_status: Column | None = None) -> DataFrame:
+        return table.select(
+            *by,
+            F.lit(sheet).alias("sheet"),
+            F.col(label).cast("string").alias("label"),
+            *["n_defaults", "avg_months", "predicted_lgd", "realized_lgd", "bias"],
+            F.lit(rag_status).cast("string").alias("rag_status"),
+        )
 
-def _section(sheet: str, table: DataFrame, label: Column, rag_status: Column | None = None) -> DataFrame:
-    return table.select(
-        F.lit(sheet).alias("sheet"),
-        label.cast("string").alias("label"),
-        *["n_defaults", "avg_months", "predicted_lgd", "realized_lgd", "bias"],
-        F.lit(rag_status).cast("string").alias("rag_status"),
+    overview = union_all(
+        section(overall.withColumn("scope", F.lit(OVERALL)), "Overall", "scope", F.col("rag_status")),
+        *(section(table, *_SECTIONS[name]) for name, table in tables.items()),
     )
+    outcomes = _ACCURACY.outcomes(overall, "bias", 100 * policy.lgd_bias.green, by=by)
+    return ModuleResult("LGD", {**tables, "lgd_accuracy_overall": overall.drop("avg_months")}, outcomes, overview)

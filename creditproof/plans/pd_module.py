@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditproof.analysis import calibration, overrides, stability
 from creditproof.analysis.discrimination import graded_auc, overall_row
-from creditproof.analysis.populations import select_roles
-from creditproof.config import STANDARD_POLICY, STANDARD_ROLES, ColumnRoles, Policy
+from creditproof.analysis.totals import outcome_totals
+from creditproof.config import Binning
 from creditproof.functions.grading import HIGH, RED
 from creditproof.operators.auc import pd_cells, pd_performance
+from creditproof.operators.ranking import totals_of_runs
 from creditproof.operators.rows import union_all
 from creditproof.operators.scopes import with_overall
+from creditproof.plans.book import Book
 from creditproof.plans.findings import Check, ModuleResult
-from creditproof.sources.workspace import materialize_all
+from creditproof.session import in_parallel
+from creditproof.sources.workspace import materialize, materialize_all
 
 _ROLES = ("obs_date", "predicted_pd", "default_12m", "override_flag", "pd_post_override")
 
@@ -46,40 +50,65 @@ _SCORE_STABILITY = Check(
 )
 
 
-def assess_pd(table: DataFrame, roles: ColumnRoles = STANDARD_ROLES, policy: Policy = STANDARD_POLICY) -> ModuleResult:
-    """Run the PD tests. The overview lists every graded test with the severity of its finding, if any."""
-    rows = select_roles(table, roles, *_ROLES)
-    tables = materialize_all(
-        table.sparkSession,
-        performance=lambda: _ranking_performance(rows),
-        pd_psi_summary=lambda: stability.psi_summary(rows, policy.psi_binning, policy),
-        pd_calibration_deciles=lambda: calibration.calibration_deciles(rows, policy),
-        pd_calibration_overall=lambda: calibration.calibration_overall(rows, policy),
-        pd_calibration_by_segment=lambda: calibration.calibration_by(rows, ["segment"]),
-        pd_override_summary=lambda: overrides.override_summary(rows),
-        pd_override_direction=lambda: overrides.override_direction(rows, policy),
-    )
-    performance, is_whole = tables.pop("performance"), F.col("segment").isNull()
-    tables["pd_auc_overall"] = graded_auc(overall_row(performance.where(is_whole)), policy)
-    tables["pd_auc_by_segment"] = graded_auc(performance.where(~is_whole), policy)
-    outcomes = _outcomes(tables, policy)
-    overview = outcomes.select(
-        "test_name", "segment", "metric_name", "metric_value", "threshold", "rag_status", "severity"
-    )
-    return ModuleResult("PD", tables, outcomes, overview)
+def assess_pd(book: Book, details: bool = True) -> ModuleResult:
+    """Run the PD tests, and with ``details`` the breakdowns that raise no findings.
+
+    The overview lists every graded test with the severity of its finding, if any.
+    """
+    rows = book.rows(*_ROLES)
+    steps = [partial(_ranking_tables, book, rows), *(partial(step, book, rows, details) for step in (_rates, _deciles))]
+    tables = {name: table for part in in_parallel(book.spark, steps) for name, table in part.items()}
+    for group in tables["pd_psi_summary"].where("psi IS NULL").select(*book.by).toLocalIterator():
+        stability.warn_of_small_base(" of ".join([f"The base year {book.policy.base_year}", *map(str, group)]), book.policy)
+    outcomes = _outcomes(tables, book)
+    listed = ["test_name", "segment", "metric_name", "metric_value", "threshold", "rag_status", "severity"]
+    return ModuleResult("PD", tables, outcomes, outcomes.select(*book.by, *listed))
+
+
+def _ranking_tables(book: Book, rows: DataFrame) -> dict[str, DataFrame]:
+    """Both AUC tables. The whole portfolio is ranked under the null segment, as one could be named OVERALL."""
+    segments, is_whole = [*book.by, "segment"], F.col("segment").isNull()
+    cells = with_overall(pd_cells(rows, segments), label=None)
+    performance = materialize(pd_performance(cells, segments).select(*segments, "defaults", "survivors", "auc"))
+    return {
+        "pd_auc_overall": graded_auc(overall_row(performance.where(is_whole), book.by), book.policy, book.by),
+        "pd_auc_by_segment": graded_auc(performance.where(~is_whole), book.policy, book.by),
+    }
+
+
+def _rates(book: Book, rows: DataFrame, details: bool) -> dict[str, DataFrame]:
+    """The calibration and override tables, all from one grouped sum."""
+    by, segments = book.by, [*book.by, "segment"]
+    totals = materialize(overrides.override_totals(rows, book.policy, segments) if details else outcome_totals(rows, by))
+    overall = {"pd_calibration_overall": partial(calibration.graded_calibration, totals, book.policy, by)}
+    breakdowns = {
+        "pd_calibration_by_segment": partial(calibration.pooled_calibration, totals, segments),
+        "pd_override_summary": partial(overrides.pooled_summary, totals, by),
+        "pd_override_direction": partial(overrides.pooled_directions, totals, by),
+    }
+    return materialize_all(book.spark, **overall, **(breakdowns if details else {}))
 
 
-def _ranking_performance(rows: DataFrame) -> DataFrame:
-    """The AUC of each segment, and of the whole portfolio under the null segment, as one could be named OVERALL."""
-    cells = with_overall(pd_cells(rows, ["segment"]), label=None)
-    return pd_performance(cells, ["segment"]).select("segment", "defaults", "survivors", "auc")
+def _deciles(book: Book, rows: DataFrame, details: bool) -> dict[str, DataFrame]:
+    """The stability index and the decile table, from the book's sorted runs."""
+    policy, by, years, runs = book.policy, book.by, [*book.by, "obs_year"], book.pd_runs()
+    groups = totals_of_runs(runs, policy.n_bins, years, list(calibration.flag_sums()))
+    counts = stability.counts_of_groups(groups, policy, years)
+    if policy.psi_binning is Binning.BASE_EDGES:
+        counts = counts.where("obs_year IS NULL").union(stability.yearly_counts(rows, policy.psi_binning, policy, by))
+    index = {"pd_psi_summary": partial(stability.graded_years, counts, policy, by)}
+    deciles = {"pd_calibration_deciles": partial(calibration.decile_table, groups.where("obs_year IS NULL"), by)}
+    return materialize_all(book.spark, **index, **(deciles if details else {}))
 
 
-def _outcomes(tables: Mapping[str, DataFrame], policy: Policy) -> DataFrame:
-    only_if_red = F.when(F.col("rag_status") == RED, HIGH)
+def _outcomes(tables: Mapping[str, DataFrame], book: Book) -> DataFrame:
+    policy, by = book.policy, book.by
+    only_if_red, years = F.when(F.col("rag_status") == RED, HIGH), tables["pd_psi_summary"].dropna(subset="psi")
     return union_all(
-        _OVERALL_AUC.outcomes(tables["pd_auc_overall"], "auc", policy.auc.green),
-        _SEGMENT_AUC.outcomes(tables["pd_auc_by_segment"], "auc", policy.auc.amber, "segment", severity=only_if_red),
-        _CALIBRATION_BIAS.outcomes(tables["pd_calibration_overall"], "bias_pct", 100 * policy.pd_bias.green),
-        _SCORE_STABILITY.outcomes(tables["pd_psi_summary"].dropna(subset="psi"), "psi", policy.psi.green, "period"),
+        _OVERALL_AUC.outcomes(tables["pd_auc_overall"], "auc", policy.auc.green, by=by),
+        _SEGMENT_AUC.outcomes(
+            tables["pd_auc_by_segment"], "auc", policy.auc.amber, "segment", severity=only_if_red, by=by
+        ),
+        _CALIBRATION_BIAS.outcomes(tables["pd_calibration_overall"], "bias_pct", 100 * policy.pd_bias.green, by=by),
+        _SCORE_STABILITY.outcomes(years, "psi", policy.psi.green, "period", by=by),
     )

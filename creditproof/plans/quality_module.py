@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditproof.analysis import quality
-from creditproof.analysis.outliers import exact_outliers
-from creditproof.config import STANDARD_POLICY, STANDARD_ROLES, ColumnRoles, Policy
+from creditproof.analysis.outliers import QUARTILES, outliers_beyond
 from creditproof.functions.grading import AMBER, FAIL, GREEN, HIGH, LOW, RED, WARNING
+from creditproof.operators.ranking import quantiles_of_runs
 from creditproof.operators.rows import union_all
+from creditproof.plans.book import Book
 from creditproof.plans.findings import Check, ModuleResult
-from creditproof.sources.workspace import materialize_all
+from creditproof.session import in_parallel
+from creditproof.sources.workspace import materialize
 
 _SAMPLE_SIZE = Check(
     "Sample Size",
@@ -42,50 +44,34 @@ _PD_RANGE = Check(
 )
 
 
-def assess_quality(
-    table: DataFrame,
-    roles: ColumnRoles = STANDARD_ROLES,
-    policy: Policy = STANDARD_POLICY,
-    key: Sequence[str] | None = None,
-) -> ModuleResult:
-    """Profile a table and check it for missing values, duplicates on ``key``, PD outliers and PD bounds.
+def assess_quality(book: Book, details: bool = True) -> ModuleResult:
+    """Profile the book and check it for missing values, duplicates, PD bounds and, with ``details``, PD outliers.
 
-    The key is customer and date unless given. The overview is the report of the checks that failed.
+    The overview is the report of the checks that failed.
     """
-    tables = materialize_all(
-        table.sparkSession,
-        dq_outliers=partial(exact_outliers, table, [roles.predicted_pd], policy),
-        **_checks_with_findings(table, roles, policy, key),
-    )
-    report = _report(tables, policy)
-    return ModuleResult("DATA_QUALITY", {**tables, "dq_report": report}, _outcomes(tables, policy), report)
-
-
-def quality_findings(
-    table: DataFrame,
-    roles: ColumnRoles = STANDARD_ROLES,
-    policy: Policy = STANDARD_POLICY,
-    key: Sequence[str] | None = None,
-) -> DataFrame:
-    """Only the findings of :func:`assess_quality`. Outliers raise none, so the search for them is spared."""
-    checks = _checks_with_findings(table, roles, policy, key)
-    return _outcomes({name: check() for name, check in checks.items()}, policy)
-
-
-def _checks_with_findings(
-    table: DataFrame, roles: ColumnRoles, policy: Policy, key: Sequence[str] | None
-) -> dict[str, Callable[[], DataFrame]]:
-    return {
-        "dq_record_summary": partial(quality.record_summary, table, roles.obs_date, policy),
-        "dq_missing_values": partial(quality.missing_values, table, policy),
-        "dq_duplicates": partial(quality.duplicate_keys, table, key or (roles.customer_id, roles.obs_date), policy),
-        "dq_range_checks": partial(quality.range_checks, table, {roles.predicted_pd: policy.pd_bounds}),
-    }
-
-
-def _report(tables: Mapping[str, DataFrame], policy: Policy) -> DataFrame:
+    table, roles, policy = book.table, book.roles, book.policy
+    checks = [
+        partial(quality.profile, table, roles.obs_date, {roles.predicted_pd: policy.pd_bounds}, policy, book.by),
+        lambda: materialize(quality.duplicate_keys(table, book.key, policy, book.by)),
+        lambda: {"dq_outliers": materialize(_pd_outliers(book))} if details else {},
+    ]
+    profile, duplicates, tables = in_parallel(book.spark, checks)
+    tables |= dict(zip(("dq_record_summary", "dq_missing_values", "dq_range_checks"), profile), dq_duplicates=duplicates)
+    report = _report(tables, book)
+    return ModuleResult("DATA_QUALITY", {**tables, "dq_report": report}, _outcomes(tables, book), report)
+
+
+def _pd_outliers(book: Book) -> DataFrame:
+    found = quantiles_of_runs(book.pd_runs().where("obs_year IS NULL"), QUARTILES, book.by)
+    quartiles = found.select(*book.by, F.array(F.array(*QUARTILES)).alias("quartiles"))
+    pds = book.table.select(*book.by, book.roles.predicted_pd)
+    return outliers_beyond(pds, quartiles, [book.roles.predicted_pd], book.by, book.policy)
+
+
+def _report(tables: Mapping[str, DataFrame], book: Book) -> DataFrame:
     def entries(check: str, failed: DataFrame, count: str, share: Column, detail: str) -> DataFrame:
         return failed.select(
+            *book.by,
             F.lit(check).alias("check_name"),
             "variable",
             "result",
@@ -94,27 +80,31 @@ def _report(tables: Mapping[str, DataFrame], policy: Policy) -> DataFrame:
             share.cast("double").alias("pct_affected"),
         )
 
-    lower, upper = policy.pd_bounds
-    outliers = tables["dq_outliers"].where(F.col("result") == WARNING)
-    far_out = f"values lie more than {policy.outlier_iqr_multiple:g} interquartile ranges beyond the quartiles"
-    return union_all(
+    lower, upper = book.policy.pd_bounds
+    sections = [
         entries("Missing Values", _gappy_columns(tables), "n_missing", F.col("pct_missing"), "rows have no value"),
         entries("Duplicates", tables["dq_duplicates"], "n_duplicates", F.col("pct_duplicates"), "rows repeat a key"),
-        entries("Outliers", outliers, "n_outliers", F.col("pct_outliers"), far_out),
         entries("PD Range", _breaches(tables), "n_outside", F.lit(None), f"PDs are not from {lower:g} to {upper:g}"),
-    )
+    ]
+    if "dq_outliers" in tables:
+        outliers = tables["dq_outliers"].where(F.col("result") == WARNING)
+        far_out = f"values lie more than {book.policy.outlier_iqr_multiple:g} interquartile ranges beyond the quartiles"
+        sections.append(entries("Outliers", outliers, "n_outliers", F.col("pct_outliers"), far_out))
+    return union_all(*sections)
 
 
-def _outcomes(tables: Mapping[str, DataFrame], policy: Policy) -> DataFrame:
+def _outcomes(tables: Mapping[str, DataFrame], book: Book) -> DataFrame:
+    policy, by = book.policy, book.by
     small_sample = tables["dq_record_summary"].where("sample_too_small")
     return union_all(
-        _SAMPLE_SIZE.outcomes(small_sample, "n_records", policy.min_records, rag_status=F.lit(RED)),
+        _SAMPLE_SIZE.outcomes(small_sample, "n_records", policy.min_records, rag_status=F.lit(RED), by=by),
         _MISSING_VALUES.outcomes(
             _gappy_columns(tables),
             "pct_missing",
             policy.missing_fail_pct,
             segment="variable",
             rag_status=F.when(F.col("pct_missing") > policy.missing_severe_pct, RED).otherwise(AMBER),
+            by=by,
         ),
         _DUPLICATES.outcomes(
             tables["dq_duplicates"],
@@ -122,8 +112,9 @@ def _outcomes(tables: Mapping[str, DataFrame], policy: Policy) -> DataFrame:
             threshold=0,
             rag_status=F.when(F.col("result") == FAIL, AMBER).otherwise(GREEN),
             severity=F.when(F.col("pct_duplicates") > policy.duplicate_severe_pct, HIGH).otherwise(LOW),
+            by=by,
         ),
-        _PD_RANGE.outcomes(_breaches(tables), "n_outside", threshold=0, rag_status=F.lit(RED)),
+        _PD_RANGE.outcomes(_breaches(tables), "n_outside", threshold=0, rag_status=F.lit(RED), by=by),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from creditproof.config import STANDARD_POLICY, STANDARD_ROLES, ColumnRoles, Policy
 from creditproof.functions.grading import worst_rag
 from creditproof.operators.rows import union_all
+from creditproof.plans.book import Book
 from creditproof.plans.exposure_module import assess_exposure
 from creditproof.plans.findings import announce, number_findings
 from creditproof.plans.lgd_module import assess_lgd
@@ -20,15 +21,12 @@ from creditproof.plans.pd_module import assess_pd
 from creditproof.plans.quality_module import assess_quality
 from creditproof.session import in_parallel
 from creditproof.sources.report import Report
-from creditproof.sources.tables import read_mapped_portfolio, write_tables
+from creditproof.sources.tables import read_mapped_portfolio
 from creditproof.sources.workspace import materialize
 
 MODULES = {"DQ": assess_quality, "PD": assess_pd, "LGD": assess_lgd, "EAD_CCF": assess_exposure}
 ALL_MODULES = "ALL"
 
-# Stored next to the report, where the run produced them.
-_DELIVERED_TABLES = ("findings", "dq_report", "dq_record_summary", "executive_summary")
-
 
 @dataclass(frozen=True)
 class ValidationRun:
@@ -52,43 +50,37 @@ def run_validation(
     roles: ColumnRoles = STANDARD_ROLES,
     policy: Policy = STANDARD_POLICY,
     sheet_format: str = "parquet",
+    key: Sequence[str] | None = None,
 ) -> ValidationRun:
     """Validate the Parquet portfolio at ``input_path`` as of a date and write the report to ``out_dir``.
 
     ``module`` is a key of ``MODULES`` or ALL. Each run starts with an empty findings log and replaces
-    what an earlier one wrote.
+    what an earlier one wrote. Duplicates are counted on the columns ``key``, by default customer and date.
     """
-    for purpose, path in {"input": input_path, "output folder": out_dir}.items():
-        if not path or not str(path).strip():
-            raise ValueError(f"The {purpose} of the validation is not set")
+    if not input_path or not str(input_path).strip():
+        raise ValueError("The input of the validation is not set")
     if module not in (*MODULES, ALL_MODULES):
         raise ValueError(f"Unknown module {module!r}; choose one of {', '.join(MODULES)} or {ALL_MODULES}")
     report = Report(spark, out_dir, sheet_format)
 
-    tables = assess(read_mapped_portfolio(spark, str(input_path), roles), as_of, module, roles, policy)
+    tables = assess(Book(read_mapped_portfolio(spark, str(input_path), roles), roles, policy, key), as_of, module)
+    if module == ALL_MODULES:
+        tables["executive_summary"] = headline_figures(tables)
     announce(tables["findings"])
-    write_tables({name: tables[name] for name in _DELIVERED_TABLES if name in tables}, out_dir)
     return ValidationRun(tables, report.write(tables))
 
 
-def assess(
-    portfolio: DataFrame,
-    as_of: date,
-    module: str = ALL_MODULES,
-    roles: ColumnRoles = STANDARD_ROLES,
-    policy: Policy = STANDARD_POLICY,
-) -> dict[str, DataFrame]:
-    """The result tables and ``findings`` of one module; of ALL, also the ``executive_summary``."""
+def assess(book: Book, as_of: date, module: str = ALL_MODULES, details: bool = True) -> dict[str, DataFrame]:
+    """The ``findings`` and the result tables of one module or ALL; without ``details`` only the graded tables."""
     chosen = MODULES.values() if module == ALL_MODULES else [MODULES[module]]
-    results = in_parallel(portfolio.sparkSession, [partial(run, portfolio, roles, policy) for run in chosen])
-    tables = {name: table for result in results for name, table in result.tables.items()}
-    tables["findings"] = materialize(number_findings(union_all(*(result.findings for result in results)), as_of))
-    if module == ALL_MODULES:
-        tables["executive_summary"] = _executive_summary(tables)
-    return tables
+    results = in_parallel(book.spark, [partial(run, book, details) for run in chosen])
+    findings = number_findings(union_all(*(result.findings for result in results)), as_of, book.by)
+    return {name: table for result in results for name, table in result.tables.items()} | {"findings": materialize(findings)}
+
 
+def headline_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The executive summary of the graded tables of all modules."""
 
-def _executive_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     def headline(kpi: str, table: str, value: Column, status: Column) -> DataFrame:
         return tables[table].select(
             F.lit(kpi).alias("kpi"), value.cast("double").alias("kpi_value"), status.cast("string").alias("status")

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from creditproof.analysis import grades, stability
 from creditproof.config import STANDARD_POLICY, Binning, Policy
 from creditproof.models.shift import explain_shift
-from creditproof.sources.tables import read_portfolio
+from creditproof.operators.rows import on_all_cores
+from creditproof.sources.extract import OK, parse_lines
+from creditproof.sources.tables import read_portfolio, read_table
+from creditproof.sources.workspace import materialize
+
+_COMPARED_COLUMNS = ("predicted_pd", "predicted_ccf", "rating_grade", "credit_limit", "current_drawn")
 
 
 def pd_psi_summary_base_edges(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
@@ -35,6 +40,14 @@ def psi_by_segment_quarter(spark: SparkSession, data_dir: str, policy: Policy =
     return stability.psi_by_segment_quarter(read_portfolio(spark, data_dir), policy)
 
 
+def psi_between_tables(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """How far the subsidiary's delivered book lies from the validated portfolio, bin by bin on five columns."""
+    lines = parse_lines(on_all_cores(read_table(spark, data_dir, "portfolio_extract")))
+    parsed = materialize(lines.select("status", *_COMPARED_COLUMNS))
+    delivered = parsed.where(parsed.status == OK)
+    return stability.psi_between(read_portfolio(spark, data_dir), delivered, _COMPARED_COLUMNS, policy)
+
+
 def csi_by_characteristic(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """How far the mix of segments, grades, industries and regions has moved from the base year."""
     return stability.characteristic_stability(read_portfolio(spark, data_dir), policy=policy)

@@ -1,4 +1,4 @@
-"""The LGD and EAD/CCF models, and expected loss."""
+"""The LGD and EAD/CCF models, expected loss and capital."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditproof.analysis import exposure, lgd, loss, summary, workout
+from creditproof.analysis import capital, exposure, lgd, loss, summary, workout
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.models.challengers import challenge_ccf, challenge_lgd
 from creditproof.queries.dates import CHALLENGER_CUTOFF, VALIDATION_DATE
@@ -128,3 +128,17 @@ def stressed_loss_by_scenario(spark: SparkSession, data_dir: str, policy: Policy
     """Expected loss under scenarios that shock PD, recoveries and drawdown."""
     scenarios = read_table(spark, data_dir, "stress_scenarios")
     return loss.stressed_loss(read_portfolio(spark, data_dir), scenarios, policy)
+
+
+def facility_rwa(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """Every facility's quarterly risk-weighted assets under the supervisory formula."""
+    return capital.facility_rwa(*_capital_inputs(spark, data_dir), policy)
+
+
+def capital_impact(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """Risk-weighted assets under the models' estimates and under realized PD, LGD and CCF."""
+    return capital.capital_impact(*_capital_inputs(spark, data_dir), policy)
+
+
+def _capital_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("raw_portfolio", "facility_terms", "lgd_estimates")]

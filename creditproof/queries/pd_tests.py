@@ -6,21 +6,57 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditproof.analysis import backtests, calibration, discrimination, grades, overrides
+from creditproof.analysis import backtests, calibration, discrimination, grades, outcomes, overrides
+from creditproof.analysis.drivers import Direction, driver_power
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.models.challengers import challenge_pd
 from creditproof.queries.dates import CHALLENGER_CUTOFF
 from creditproof.sources.tables import read_portfolio, read_table
 
+_DRIVERS = {
+    "pd_score": Direction.LOWER_IS_RISKIER,
+    **dict.fromkeys(("predicted_pd", "rating_grade", "credit_limit", "current_drawn"), Direction.HIGHER_IS_RISKIER),
+    **dict.fromkeys(("segment", "industry", "region"), Direction.CATEGORICAL),
+}
 
-def pd_auc_overall(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
+
+def pd_auc_overall(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    score: str = "predicted_pd",
+    target: str = "default_12m",
+    higher_is_safer: bool = False,
+) -> DataFrame:
     """The exact AUC, Gini and status of the whole portfolio."""
-    return discrimination.auc_overall(read_portfolio(spark, data_dir), policy)
+    scored = discrimination.scored_by(read_portfolio(spark, data_dir), score, target, higher_is_safer)
+    return discrimination.auc_overall(scored, policy)
 
 
-def pd_auc_by_segment(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
+def pd_auc_by_segment(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    score: str = "predicted_pd",
+    target: str = "default_12m",
+    higher_is_safer: bool = False,
+) -> DataFrame:
     """The exact AUC, Gini and status within each segment."""
-    return discrimination.auc_by_segment(read_portfolio(spark, data_dir), policy)
+    scored = discrimination.scored_by(read_portfolio(spark, data_dir), score, target, higher_is_safer)
+    return discrimination.auc_by_segment(scored, policy)
+
+
+def risk_driver_power(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY, target: str = "default_12m"
+) -> DataFrame:
+    """How well each score and risk driver alone separates defaulters: AUC, Gini and information value."""
+    return driver_power(read_portfolio(spark, data_dir), target, _DRIVERS, policy)
+
+
+def default_term_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative default rates by first grade and year, against what the master scale implies."""
+    register, master_scale = (read_table(spark, data_dir, name) for name in ("default_register", "master_scale"))
+    return outcomes.default_term_structure(read_portfolio(spark, data_dir), register, master_scale)
 
 
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:

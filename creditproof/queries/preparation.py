@@ -6,13 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditproof.analysis import portfolio, restatements
+from creditproof.analysis import outcomes, portfolio, restatements
 from creditproof.analysis.restatements import RESTATED_COLUMNS, SNAPSHOT_KEY
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.plans.corrections import CorrectedPortfolio
 from creditproof.plans.preparation import clean_portfolio, load_extract, store_validation_base
-from creditproof.queries.dates import BASE_START
-from creditproof.sources.tables import read_portfolio, read_table
+from creditproof.queries.dates import BASE_START, VALIDATION_DATE
+from creditproof.sources.tables import read_portfolio, read_table, write_table
 from creditproof.sources.workspace import output_folder
 
 
@@ -48,6 +48,22 @@ def portfolio_corrections_merge(spark: SparkSession, data_dir: str, out_dir: str
     return corrected.select(*SNAPSHOT_KEY, *RESTATED_COLUMNS, "origin", "correction_id")
 
 
+def validation_sample_build(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = VALIDATION_DATE,
+    policy: Policy = STANDARD_POLICY,
+) -> DataFrame:
+    """Store the snapshots with outcomes from the default register and the cash flows, and return these outcomes."""
+    register, cashflows = (read_table(spark, data_dir, name) for name in ("default_register", "workout_cashflows"))
+    sample = outcomes.validation_sample(read_portfolio(spark, data_dir), register, cashflows, as_of, policy)
+    return write_table(sample, output_folder(spark, out_dir), "validation_sample").select(
+        *SNAPSHOT_KEY,
+        *["record_id", "predicted_pd", "default_id", "default_12m", "ead_at_default", "realized_lgd", "recovery_months"],
+    )
+
+
 def restatement_impact(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Each year's AUC and bias before and after the corrections, to see if a validation must be reissued."""
     corrections = read_table(spark, data_dir, "portfolio_corrections")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditproof.analysis import audits, outliers, quality
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.operators.rows import union_all
-from creditproof.plans.quality_module import quality_findings
+from creditproof.plans.book import Book
+from creditproof.plans.quality_module import assess_quality
 from creditproof.sources.tables import read_portfolio, read_table
 
 _CANDIDATE_KEYS = (("customer_id", "obs_date"), ("facility_id", "obs_date"), ("record_id",))
@@ -47,9 +50,12 @@ def dq_range_checks(spark: SparkSession, data_dir: str, policy: Policy = STANDAR
     return quality.range_checks(read_portfolio(spark, data_dir), quality.standard_ranges(policy))
 
 
-def dq_findings(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
+def dq_findings(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY, key: Sequence[str] | None = None
+) -> DataFrame:
     """The findings that failed quality checks raise, with severity and traffic light."""
-    return quality_findings(read_portfolio(spark, data_dir), policy=policy).drop("finding_text", "recommendation")
+    book = Book(read_portfolio(spark, data_dir), policy=policy, key=key)
+    return assess_quality(book, details=False).outcomes.drop("finding_text", "recommendation")
 
 
 def dq_snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditproof.analysis import summary
-from creditproof.config import STANDARD_POLICY, Policy
+from creditproof.config import STANDARD_POLICY, STANDARD_ROLES, ColumnRoles, Policy
+from creditproof.plans.book import Book
+from creditproof.plans.cycle import run_cycle
 from creditproof.plans.exposure_module import assess_exposure
 from creditproof.plans.lgd_module import assess_lgd
 from creditproof.plans.pd_module import assess_pd
 from creditproof.plans.quality_module import assess_quality
-from creditproof.plans.validation import ALL_MODULES, ValidationRun, assess, run_validation
+from creditproof.plans.validation import ALL_MODULES, ValidationRun, assess, headline_figures, run_validation
 from creditproof.queries.dates import VALIDATION_DATE
-from creditproof.sources.tables import read_portfolio, read_table, table_path
+from creditproof.sources.tables import read_mapped_portfolio, read_portfolio, read_table, table_path
 from creditproof.sources.workspace import output_folder
 
 
@@ -24,9 +27,10 @@ def run_full_validation(
     out_dir: str | None = None,
     as_of: date = VALIDATION_DATE,
     policy: Policy = STANDARD_POLICY,
+    key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Run all four modules, write the report and return the numbered findings log."""
-    return _run(spark, data_dir, out_dir, ALL_MODULES, as_of, policy).findings
+    return _run(spark, data_dir, out_dir, ALL_MODULES, as_of, policy, key).findings
 
 
 def report_bundle(
@@ -35,9 +39,10 @@ def report_bundle(
     out_dir: str | None = None,
     as_of: date = VALIDATION_DATE,
     policy: Policy = STANDARD_POLICY,
+    key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Run all four modules, write the report and return its manifest of 17 sheets."""
-    return _run(spark, data_dir, out_dir, ALL_MODULES, as_of, policy).manifest
+    return _run(spark, data_dir, out_dir, ALL_MODULES, as_of, policy, key).manifest
 
 
 def run_module_standalone(
@@ -47,51 +52,77 @@ def run_module_standalone(
     module: str = "PD",
     as_of: date = VALIDATION_DATE,
     policy: Policy = STANDARD_POLICY,
+    key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Run one module, export its sheets and return the manifest, in which the others are MISSING."""
-    return _run(spark, data_dir, out_dir, module, as_of, policy).manifest
+    return _run(spark, data_dir, out_dir, module, as_of, policy, key).manifest
 
 
 def _run(
-    spark: SparkSession, data_dir: str, out_dir: str | None, module: str, as_of: date, policy: Policy
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    module: str,
+    as_of: date,
+    policy: Policy,
+    key: Sequence[str] | None,
 ) -> ValidationRun:
     portfolio = table_path(data_dir, "raw_portfolio")
-    return run_validation(spark, portfolio, output_folder(spark, out_dir), as_of, module, policy=policy)
+    return run_validation(spark, portfolio, output_folder(spark, out_dir), as_of, module, policy=policy, key=key)
+
+
+def run_validation_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = VALIDATION_DATE,
+    policy: Policy = STANDARD_POLICY,
+    key: Sequence[str] | None = None,
+    roles: ColumnRoles = STANDARD_ROLES,
+) -> DataFrame:
+    """Validate and report every model, extend the history, and say which issues are new, persist or cleared."""
+    portfolio = read_mapped_portfolio(spark, table_path(data_dir, "raw_portfolio"), roles)
+    terms, history = (read_table(spark, data_dir, name) for name in ("facility_terms", "finding_history"))
+    return run_cycle(portfolio, terms, history, output_folder(spark, out_dir), as_of, roles, key, policy)
 
 
 def run_data_quality(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = STANDARD_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: Policy = STANDARD_POLICY,
+    key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store the data quality tables and findings, and return the report of failed checks."""
-    return assess_quality(read_portfolio(spark, data_dir), policy=policy).store(output_folder(spark, out_dir))
+    return assess_quality(_book(spark, data_dir, policy, key)).store(output_folder(spark, out_dir))
 
 
 def run_pd_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Store the eight PD tables and the findings, and return every graded test."""
-    return assess_pd(read_portfolio(spark, data_dir), policy=policy).store(output_folder(spark, out_dir))
+    return assess_pd(_book(spark, data_dir, policy)).store(output_folder(spark, out_dir))
 
 
 def run_lgd_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Store the five LGD tables and the findings, and return the tables stacked."""
-    return assess_lgd(read_portfolio(spark, data_dir), policy=policy).store(output_folder(spark, out_dir))
+    return assess_lgd(_book(spark, data_dir, policy)).store(output_folder(spark, out_dir))
 
 
 def run_ead_ccf_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Store the three CCF and EAD tables and the findings, and return the accuracy overall and by segment."""
-    return assess_exposure(read_portfolio(spark, data_dir), policy=policy).store(output_folder(spark, out_dir))
+    return assess_exposure(_book(spark, data_dir, policy)).store(output_folder(spark, out_dir))
 
 
 def executive_summary(
     spark: SparkSession, data_dir: str, as_of: date = VALIDATION_DATE, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """The six headline figures of a validation with their traffic lights."""
-    return assess(read_portfolio(spark, data_dir), as_of, policy=policy)["executive_summary"]
+    return headline_figures(assess(_book(spark, data_dir, policy), as_of, details=False))
 
 
 def validation_summary(
@@ -105,3 +136,7 @@ def rag_by_threshold_profile(spark: SparkSession, data_dir: str, policy: Policy
     """Each segment's main metrics graded under alternative sets of limits."""
     profiles = read_table(spark, data_dir, "threshold_profiles")
     return summary.grade_under_profiles(read_portfolio(spark, data_dir), profiles, policy)
+
+
+def _book(spark: SparkSession, data_dir: str, policy: Policy, key: Sequence[str] | None = None) -> Book:
+    return Book(read_portfolio(spark, data_dir), policy=policy, key=key)

@@ -66,6 +66,9 @@ SHEETS = (
     Sheet("07_Override_Analysis", "Direction", "pd_override_direction"),
 )
 
+# The Parquet tables that are stored beside the report's groups. The stored manifest lists them without a group.
+ANNEXES = tuple(Sheet("", name, name) for name in ("findings", "dq_report", "dq_record_summary", "executive_summary"))
+
 
 @dataclass(frozen=True)
 class Report:
@@ -76,41 +79,63 @@ class Report:
     file_format: str = "parquet"
 
     def __post_init__(self) -> None:
+        if not self.folder or not str(self.folder).strip():
+            raise ValueError("The output folder of the report is not set")
         if self.file_format not in FORMATS:
             raise ValueError(f"Unknown format {self.file_format!r}; choose one of {', '.join(FORMATS)}")
 
     def write(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """Export the result ``tables`` to their sheets and return the manifest, which is stored last.
+        """Export the result ``tables`` to their sheets and annexes, and return the manifest of the sheets.
 
-        A sheet whose table is absent (MISSING) or has no rows (EMPTY) is skipped with a warning. The
+        A sheet whose table is absent (MISSING) or has no rows (EMPTY) is skipped with a warning. An earlier
+        manifest is emptied first and the new one stored last, so nothing passes for current after a stop. The
         tables are counted before they are written, so they should be materialized.
         """
-        entries = in_parallel(self.spark, [partial(self._export, sheet, tables.get(sheet.table)) for sheet in SHEETS])
-        manifest = self.spark.createDataFrame(pa.Table.from_pylist(entries), _MANIFEST_SCHEMA)
-        return write_table(manifest.coalesce(1), self.folder, _MANIFEST).drop("columns")
+        if exists(self.spark, table_path(self.folder, _MANIFEST)):
+            write_table(self.spark.createDataFrame([], _MANIFEST_SCHEMA).limit(0), self.folder, _MANIFEST)
+        exports = [partial(self._export, sheet, tables.get(sheet.table)) for sheet in SHEETS]
+        exports += [partial(self._annex, annex, tables.get(annex.table)) for annex in ANNEXES]
+        manifest = self.spark.createDataFrame(pa.Table.from_pylist(in_parallel(self.spark, exports)), _MANIFEST_SCHEMA)
+        return write_table(manifest.coalesce(1), self.folder, _MANIFEST).where("report_group != ''").drop("columns")
 
     def read(self, group: str, name: str) -> DataFrame:
-        """A sheet of the latest run. One that only an earlier run exported raises ``LookupError``."""
+        """A sheet or annex of the latest run. One that only an earlier run exported raises ``LookupError``."""
         manifest = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(table_path(self.folder, _MANIFEST))
         entry = manifest.where((F.col("report_group") == group) & (F.col("sheet") == name)).first()
         if entry is None or entry.status != EXPORTED:
             raise LookupError(f"The latest report in {self.folder} has no sheet {group}/{name}")
+        if not group:
+            return self.spark.read.parquet(table_path(self.folder, name))
         reader = self.spark.read.schema(entry.columns).options(**FORMATS[self.file_format])
         return reader.load(self._path(group, name), self.file_format)
 
     def _export(self, sheet: Sheet, rows: DataFrame | None) -> dict[str, object]:
-        entry = {"report_group": sheet.group, "sheet": sheet.name}
-        if rows is None:
-            log.warning("Skipping sheet %s/%s: its module did not run", sheet.group, sheet.name)
-            return entry | {"n_rows": None, "status": MISSING, "columns": None}
-        path, n_rows = self._path(sheet.group, sheet.name), rows.count()
-        if not n_rows:
-            log.warning("Skipping sheet %s/%s: it has no rows", sheet.group, sheet.name)
+        entry, path = _manifest_entry(sheet, rows), self._path(sheet.group, sheet.name)
+        if entry["status"] != EXPORTED:
+            reason = "its module did not run" if rows is None else "it has no rows"
+            log.warning("Skipping sheet %s/%s: %s", sheet.group, sheet.name, reason)
         # An earlier copy of a sheet that is now empty is emptied too, or its rows would pass for current.
-        if n_rows or exists(self.spark, path):
-            ordered = rows.sortWithinPartitions(rows.columns[0])
+        if rows is not None and (entry["n_rows"] or exists(self.spark, path)):
+            ordered = rows.sortWithinPartitions(rows.columns[:2])
             ordered.write.options(**FORMATS[self.file_format]).save(path, self.file_format, mode="overwrite")
-        return entry | {"n_rows": n_rows, "status": EXPORTED if n_rows else EMPTY, "columns": rows.schema.toDDL()}
+        return entry
+
+    def _annex(self, annex: Sheet, rows: DataFrame | None) -> dict[str, object]:
+        path = table_path(self.folder, annex.name)
+        if rows is not None:
+            rows = write_table(rows, self.folder, annex.name)
+        elif exists(self.spark, f"{path}/_SUCCESS"):
+            emptied = self.spark.createDataFrame([], self.spark.read.parquet(path).schema).limit(0)
+            write_table(emptied, self.folder, annex.name)
+        return _manifest_entry(annex, rows)
 
     def _path(self, group: str, name: str) -> str:
         return f"{self.folder}/{group}/{name}.{self.file_format}"
+
+
+def _manifest_entry(sheet: Sheet, rows: DataFrame | None) -> dict[str, object]:
+    entry = {"report_group": sheet.group, "sheet": sheet.name}
+    if rows is None:
+        return entry | {"n_rows": None, "status": MISSING, "columns": None}
+    n_rows = rows.count()
+    return entry | {"n_rows": n_rows, "status": EXPORTED if n_rows else EMPTY, "columns": rows.schema.toDDL()}

@@ -42,6 +42,12 @@ SCHEMAS = {
         severity int, metric_name string, metric_value double, threshold double, rag_status string,
         finding_text string, recommendation string, finding_date date, closed_date date
     """,
+    # What the contract system knows of a facility, one row each.
+    "facility_terms": "facility_id bigint, asset_class string, maturity_date date, model_name string",
+    # An estimate of the LGD model, which holds from its date on.
+    "lgd_estimates": """
+        estimate_id bigint, facility_id bigint, estimate_date date, predicted_lgd double, received_at timestamp_ntz
+    """,
     # The PD band and the PD of a rating grade.
     "master_scale": "rating_grade bigint, pd_lower double, pd_upper double, grade_pd double",
     # The shocks that a scenario applies to a segment.

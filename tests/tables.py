@@ -113,6 +113,8 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
             {"threshold_id": i, "profile_name": f"profile {i // 5}", "metric": metric, **_limits(dice, metric)}
             for i, metric in enumerate([*metrics, "auc"] * 3)
         ],
+        "facility_terms": [_terms(dice, i) for i in range(3, _FACILITIES + 5)],
+        "lgd_estimates": dice.with_copies([_estimate(dice, i) for i in range(900)]),
     }
 
 
@@ -241,6 +243,26 @@ def _finding(dice: _Dice) -> dict:
     }
 
 
+def _terms(dice: _Dice, facility_id: int) -> dict:
+    asset_class = ["MORTGAGE", "REVOLVING", "OTHER_RETAIL", "CORPORATE"][facility_id % 4]
+    return {
+        "facility_id": facility_id,
+        "asset_class": dice.spoil(asset_class, None, "", " corporate ", "UNCLASSIFIED", rate=0.15),
+        "maturity_date": dice.spoil(dice.day() + timedelta(days=dice.choice([0, 1500])), rate=0.2),
+        "model_name": dice.spoil(f"MODEL {facility_id % 3}", None, "model 1", f"SMALL {facility_id}"),
+    }
+
+
+def _estimate(dice: _Dice, estimate_id: int) -> dict:
+    return {
+        "estimate_id": estimate_id,
+        "facility_id": dice.facility(),
+        "estimate_date": dice.spoil(dice.day()),
+        "predicted_lgd": dice.spoil(dice.random(), 0.0, 1.0, -1.0, 45.0, *NOT_NUMBERS, rate=0.15),
+        "received_at": dice.moment(),
+    }
+
+
 def _limits(dice: _Dice, metric: str) -> dict:
     green = dice.uniform(0.55, 0.7) if metric == "AUC" else dice.uniform(0, 0.1)
     return {"green_limit": green, "amber_limit": green - 0.07 if metric == "AUC" else 2 * green}

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditproof.analysis import backtests, exposure, grades, lgd, overrides, quality, stability
-from creditproof.config import STANDARD_POLICY, Binning
+from creditproof.config import STANDARD_POLICY, Binning, Policy
 from creditproof.functions.grading import rag_at_least, rag_at_most, rag_of_bias
+from creditproof.plans.book import Book
 from creditproof.plans.quality_module import assess_quality
 from tests.compare import assert_same_rows
 from tests.tables import frame, portfolio
@@ -39,7 +40,7 @@ def test_gini_of_exactly_the_minimum_is_acceptable(spark):
 def test_missing_shares_step_up_above_one_five_and_twenty_percent(spark):
     gaps = {f"missing_{n}": F.when(F.col("id") >= n, 1.0) for n in (10, 11, 50, 51, 200, 201)}
     roles = {"customer_id": F.col("id"), "obs_date": F.lit(BASE_DAY), "predicted_pd": F.lit(0.0003)}
-    result = assess_quality(spark.range(1000).withColumns(roles | gaps))
+    result = assess_quality(Book(spark.range(1000).withColumns(roles | gaps)))
     results = {row.variable: row.result for row in result.tables["dq_missing_values"].collect()}
     assert [results[name] for name in gaps] == ["PASS", "WARNING", "WARNING", "FAIL", "FAIL", "FAIL"]
     findings = result.findings.select("segment", "severity", "rag_status").collect()
@@ -49,7 +50,8 @@ def test_missing_shares_step_up_above_one_five_and_twenty_percent(spark):
 @pytest.mark.parametrize(("n_surplus", "expected"), [(1, (4, "GREEN")), (5, (4, "AMBER")), (6, (2, "AMBER"))])
 def test_duplicates_step_up_above_one_and_five_percent(spark, n_surplus, expected):
     rows = portfolio(spark, customer_id=[None] * (n_surplus + 1) + list(range(99 - n_surplus)))
-    findings = {row.test_name: (row.severity, row.rag_status) for row in assess_quality(rows).findings.collect()}
+    found = assess_quality(Book(rows)).findings.collect()
+    findings = {row.test_name: (row.severity, row.rag_status) for row in found}
     assert (findings["Duplicates"], findings["Sample Size"]) == (expected, (2, "RED"))
 
 
@@ -117,3 +119,18 @@ def test_probability_exactly_on_the_significance_level_is_not_below_it(spark):
     scale = frame(spark, "master_scale", [{"rating_grade": 1, "pd_lower": 0.0, "pd_upper": 1.0, "grade_pd": 0.05}])
     test = grades.grade_backtest(portfolio(spark, obs_date=[BASE_DAY], rating_grade=1, default_12m=1), scale).first()
     assert (test.p_value, test.underestimated) == (pytest.approx(0.05), False)
+
+
+def test_index_between_two_tables_by_hand(spark, caplog):
+    base, other = (spark.createDataFrame(zip(points), "points int") for points in ([1, 2, 3, 4], [2, 5, 6, 7]))
+    bins = stability.psi_between(base, other, ["points"], Policy(n_bins=2)).drop("variable", "psi_component")
+    shifted = [("BASE_EDGES", number, 0.5, share, math.log(3) / 4, "RED") for number, share in enumerate([0.25, 0.75])]
+    assert_same_rows(bins.collect(), shifted + [("INDEPENDENT", number, 0.5, 0.5, 0.0, "GREEN") for number in (0, 1)])
+    assert "The base table has under 100 rows" in caplog.text
+    assert stability.psi_between(base, other.limit(0), ["points"]).isEmpty()
+
+
+@pytest.mark.parametrize("n_rows", [99, 100])
+def test_small_base_year_draws_a_warning(spark, caplog, n_rows):
+    stability.psi_summary(portfolio(spark, obs_date=[date(2021, 1, 1)] * n_rows), Binning.INDEPENDENT)
+    assert ("The base year 2021 has under 100 rows" in caplog.text) == (n_rows < 100)

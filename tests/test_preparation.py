@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,7 +13,7 @@ from creditproof.queries import preparation
 from creditproof.sources.extract import FIELDS, parse_lines
 from creditproof.sources.tables import read_portfolio
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.tables import awkward_tables, frame, portfolio
+from tests.tables import awkward_tables, frame, portfolio, snapshots, write_tables
 
 # A made-up extract line; the tests below corrupt it on purpose.
 LINE = "17|05mar2022|2022Q1| SME |TRADE|Nysköve|6|0.03%|0|.||12|1,250,000|-40.5|35%"
@@ -87,3 +88,37 @@ def test_corrections_give_the_same_table_in_any_batches_and_order(spark, awkward
     invalid = {c["correction_id"] for c in corrections if not c["obs_date"] or c["change_type"] not in ("U", "D")}
     quarantine = spark.read.parquet(f"{tmp_path}/corrections_quarantine.parquet").collect()
     assert sorted(row.correction_id for row in quarantine) == sorted(invalid)
+
+
+def test_correction_rebuilds_only_its_own_month_also_after_a_stop(spark, tmp_path, monkeypatch):
+    def change(number, change_type):
+        values = {"correction_id": number, "facility_id": number, "obs_date": days[number], "segment": "NEW"}
+        return frame(spark, "portfolio_corrections", [values | {"change_type": change_type}])
+
+    days, stored = [date(2022, month, 1) for month in (1, 2, 3)], CorrectedPortfolio(spark, str(tmp_path))
+    stored.store_initial(portfolio(spark, obs_date=days, segment="OLD"))
+    stored.merge(frame(spark, "portfolio_corrections", []))
+    untouched = set(tmp_path.glob("*/obs_month=202201/*"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(CorrectedPortfolio, "_rebuild", Mock(side_effect=OSError))
+        stored.merge(change(1, "U"))
+    assert sorted(stored.merge(change(2, "D")).select("facility_id", "segment").collect()) == [(0, "OLD"), (1, "NEW")]
+    assert untouched and set(tmp_path.glob("*/obs_month=202201/*")) == untouched
+
+
+def test_snapshots_with_very_many_copies_and_versions(spark, tmp_path):
+    day, tables = date(2022, 1, 1), awkward_tables()
+    hot = snapshots(record_id=[-1] * 900 + [-2] * 900 + list(range(-900, -2)), facility_id=7, obs_date=[None] * 900 + [day] * 1798)
+    data_dir = write_tables(tmp_path / "in", tables | {"raw_portfolio": tables["raw_portfolio"] + hot})
+    for query in (preparation.portfolio_clean, preparation.portfolio_corrections_merge):
+        assert_matches_sql(query(spark, data_dir, str(tmp_path)), query.__name__, data_dir)
+    quarantine = spark.read.parquet(f"{tmp_path}/portfolio_quarantine.parquet").where("record_id < 0")
+    assert dict(quarantine.groupBy("reason").count().collect()) == {"NO_DATE": 900, "REPEAT": 899, "SUPERSEDED": 898}
+
+
+def test_validation_sample_can_be_rebuilt_and_validated(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        sample = preparation.validation_sample_build(spark, awkward_dir, str(tmp_path), as_of=date(2024, 1, 1))
+    run = run_validation(spark, f"{tmp_path}/validation_sample.parquet", f"{tmp_path}/report", date(2024, 1, 1))
+    assert run.tables["pd_calibration_overall"].first()[:2] == (sample.count(), sample.dropna(subset="default_id").count())
+    assert all((row.default_12m is None) == (row.obs_date > date(2023, 1, 1)) for row in sample.where("default_id IS NULL").collect())

@@ -1,6 +1,7 @@
-"""Queries read only the columns that they need, and hand their filters to the Parquet scan."""
+"""Queries read the portfolio few times, only the columns that they need, and with filters in the scan."""
 
 import re
+import uuid
 
 import pytest
 
@@ -32,3 +33,37 @@ def test_scan_is_pruned_and_filtered(spark, sample_dir, capsys, name, columns, p
     (schema,), (filters,) = (re.findall(rf"{heading}: (.*)", plan) for heading in ("ReadSchema", "PushedFilters"))
     assert re.findall(r"(\w+):", schema) == columns.split()
     assert pushed_filter in filters
+
+
+def executed_plans(spark, name, data_dir):
+    """The physical plans of everything that a query runs, as they were before adaptive execution changed them."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.sparkContext.setJobDescription(description := uuid.uuid4().hex)
+    try:
+        catalog()[name](spark, data_dir).collect()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(store.executionsList())
+    return [run.physicalPlanDescription() for run in executions if run.description() == description]
+
+
+def portfolio_scans(plans):
+    """The columns of each scan of the portfolio; a count that reads none is not a scan."""
+    schemas = re.findall(r"Location: .*raw_portfolio.*\n(?:PushedFilters.*\n)?ReadSchema: struct<(.+)>", "\n".join(plans))
+    return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
+
+
+def test_full_run_shares_its_scans_and_the_summary_skips_the_breakdowns(spark, sample_dir):
+    full, brief = (portfolio_scans(executed_plans(spark, name, sample_dir)) for name in ("report_bundle", "executive_summary"))
+    assert 0 < len(brief) < len(full) <= 9
+    assert not any("segment" in columns and "pd_post_override" in columns for columns in brief)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_cleaning_reads_and_shuffles_the_full_rows_once(spark, sample_dir):
+    plans = executed_plans(spark, "portfolio_clean", sample_dir)
+    assert sorted(map(len, portfolio_scans(plans))) == [2, 23]
+    assert len(re.findall(r"\) Exchange\nInput \[\d\d\]", "\n".join(plans))) == 1

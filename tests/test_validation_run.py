@@ -13,6 +13,7 @@ from creditproof.plans.validation import run_validation
 from creditproof.queries import catalog, runs
 from creditproof.sources.report import SHEETS, Report
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.tables import snapshots, write_tables
 
 AS_OF = date(2026, 6, 30)
 # The statement of each result table that is not named after its own.
@@ -62,6 +63,45 @@ def test_sheets_of_an_earlier_run_do_not_pass_for_current(spark, tmp_path):
         report.read("06_EAD_CCF_Validation", "EAD_Accuracy")
 
 
+def test_tables_beside_the_report_do_not_pass_for_current_either(spark, tmp_path):
+    report = Report(spark, str(tmp_path))
+    report.write({"findings": spark.range(3), "executive_summary": spark.range(6)})
+    assert report.read("", "executive_summary").count() == 6
+    report.write({"findings": spark.range(2)})
+    assert spark.read.parquet(f"{tmp_path}/executive_summary.parquet").isEmpty()
+    with pytest.raises(LookupError):
+        report.read("", "executive_summary")
+
+    with pytest.raises(Exception, match="stopped by the test"):
+        report.write({"ead_accuracy": spark.sql("SELECT string(raise_error('stopped by the test'))")})
+    with pytest.raises(LookupError):
+        report.read("04_Validation_Findings", "Findings_Log")
+
+
+def test_all_of_many_findings_are_logged_and_listed(spark, tmp_path, caplog, capsys):
+    segments = [f"S{number}" for number in range(60) for _ in range(2)]
+    rows = snapshots(segment=segments, predicted_pd=[0.1, 0.2] * 60, default_12m=[1, 0] * 60)
+    cli.main(["query", "run_full_validation", f"--data={write_tables(tmp_path, {'raw_portfolio': rows})}"])
+    assert caplog.text.count("the AUC is only") == capsys.readouterr().out.count("the AUC is only") == 60
+    assert "The base year 2021 has under 100 rows" in caplog.text
+
+
+def test_command_line_takes_the_duplicate_key(spark, tmp_path):
+    write_tables(tmp_path, {"raw_portfolio": snapshots(customer_id=1, facility_id=[1, 1, 2, 3])})
+    paths = [f"--input={tmp_path}/raw_portfolio.parquet", f"--output={tmp_path}/out", "--module=DQ"]
+    for key, expected in (([], ("customer_id obs_date", 3)), (["--key", "facility_id"], ("facility_id", 1))):
+        cli.main(["validate", *paths, *key])
+        duplicates = Report(spark, f"{tmp_path}/out").read("", "dq_report").where("check_name = 'Duplicates'")
+        assert duplicates.select("variable", "records_affected").collect() == [expected]
+
+
+def test_command_line_ranks_by_any_score_and_target(spark, tmp_path):
+    write_tables(tmp_path, {"raw_portfolio": snapshots(pd_score=[400, 500, 600, 700], override_flag=[1, 0, 1, 0])})
+    columns = ["--score=pd_score", "--higher-is-safer", "--target=override_flag"]
+    cli.main(["query", "pd_auc_overall", f"--data={tmp_path}", f"--output={tmp_path}", *columns])
+    assert spark.read.parquet(f"{tmp_path}/pd_auc_overall.parquet").first().auc == 0.75
+
+
 @pytest.mark.parametrize(
     ("module", "groups", "logged_as"),
     [
