@@ -15,7 +15,6 @@ from creditproof.analysis.workout import case_recoveries
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.labels import quarter_number
 from creditproof.functions.numeric import finite
-from creditproof.operators.joins import as_of_join
 
 _RECORD = ("record_id", "facility_id", "obs_date")
 _SAME_PD_TOLERANCE = 0.000001

@@ -48,7 +48,8 @@ def driver_power(
     for part in parts:
         listed = listed.unionByName(part, allowMissingColumns=True)
     n, defaults = F.col("n"), F.col("defaults")
-    component = index_component(bin_share(n - defaults, n_rows - n_defaults, policy), bin_share(defaults, n_defaults, policy))
+    shares = bin_share(n - defaults, n_rows - n_defaults, policy), bin_share(defaults, n_defaults, policy)
+    component = index_component(*shares)
     return listed.groupBy("variable").agg(
         F.zeroifnull(F.sum(F.when(F.col("has_value"), n))).alias("n_obs"),
         F.max("auc").alias("auc"),

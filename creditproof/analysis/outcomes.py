@@ -42,8 +42,8 @@ def validation_sample(
     outcomes = ["default_id", "ead_at_default", "realized_lgd", "recovery_months"]
     months = F.greatest(month_number("closed_date") - month_number("default_date"), F.lit(0))
     losses = economic_lgd(register, cashflows, policy).select("default_id", "is_closed", "economic_lgd")
-    registered = register.select("facility_id", "default_date", "default_id", "ead_at_default", "closed_date").distinct()
-    cases = registered.join(losses, "default_id").select(
+    registered = register.select("facility_id", "default_date", "default_id", "ead_at_default", "closed_date")
+    cases = registered.distinct().join(losses, "default_id").select(
         "facility_id",
         "default_date",
         "default_id",
@@ -103,5 +103,6 @@ def _watch_periods(portfolio: DataFrame, register: DataFrame, master_scale: Data
         facilities.dropna(subset="entry")
         .join(default_dates, "facility_id", "left")
         .withColumn("default_day", default_day)
-        .select("entry.rating_grade", "entry.grade_pd", "default_day", F.coalesce("default_day", watched).alias("duration"))
+        .withColumn("duration", F.coalesce("default_day", watched))
+        .select("entry.rating_grade", "entry.grade_pd", "default_day", "duration")
     )

@@ -40,7 +40,8 @@ def apply_corrections(snapshots: DataFrame, corrections: DataFrame, layout: Mapp
     null in the columns that corrections do not carry. The rows meet their corrections in one shuffle, which
     leaves them partitioned by ``layout``, some named expressions of their key.
     """
-    mixed = snapshots.withColumn("delivered", F.lit(True)).unionByName(_deciding_fixes(corrections), allowMissingColumns=True)
+    delivered = snapshots.withColumn("delivered", F.lit(True))
+    mixed = delivered.unionByName(_deciding_fixes(corrections), allowMissingColumns=True)
     snapshot_first = Window.partitionBy(*layout, *SNAPSHOT_KEY).orderBy(F.desc("delivered"))
     paired = (
         mixed.withColumns(dict(layout))

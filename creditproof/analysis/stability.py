@@ -111,7 +111,9 @@ def _by_bin(compared: DataFrame, keep: Sequence[str], policy: Policy) -> DataFra
     )
 
 
-def psi_between(base: DataFrame, other: DataFrame, columns: Sequence[str], policy: Policy = STANDARD_POLICY) -> DataFrame:
+def psi_between(
+    base: DataFrame, other: DataFrame, columns: Sequence[str], policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Compare any two tables on numeric ``columns``: each bin's part in the graded index, under both binnings.
 
     ``policy.n_bins`` sets the number of bins. A small base draws a warning, and an empty table gives no rows.

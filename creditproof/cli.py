@@ -73,8 +73,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _validate(options: argparse.Namespace) -> None:
     roles, policy = _settings(options)
-    paths = options.input, options.output
-    run = run_validation(build_session(), *paths, options.date, options.module, roles, policy, options.format, options.key)
+    spark, paths = build_session(), (options.input, options.output)
+    run = run_validation(spark, *paths, options.date, options.module, roles, policy, options.format, options.key)
     for name in ("dq_record_summary", "dq_report", "executive_summary"):
         if name in run.tables:
             _show(run.tables[name])

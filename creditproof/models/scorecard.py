@@ -150,7 +150,8 @@ def _weigh_levels(
             F.map_from_entries(F.collect_list(F.struct("fold", F.struct(n, total)))).alias("folds"),
         )
     )
-    n_levels, n_rows, size_squares, between = levels.agg(F.count(n), F.sum(n), F.sum(n * n), F.sum(total**2 / n)).first()
+    moments = levels.agg(F.count(n), F.sum(n), F.sum(n * n), F.sum(total**2 / n))
+    n_levels, n_rows, size_squares, between = moments.first()
     if not 1 < n_levels < n_rows:
         return None
     explained = min(between / (n_rows * outcome.spread**2), 1.0)

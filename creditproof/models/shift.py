@@ -88,7 +88,8 @@ def _count_cells(rows: DataFrame, policy: Policy) -> DataFrame:
     positions = range(len(_CHARACTERISTICS))
     firsts, seconds = map(list, zip(*zip(positions, positions), *combinations(positions, 2)))
     pairs = F.inline(F.arrays_zip(F.lit(firsts).alias("first"), F.lit(seconds).alias("second")))
-    paired = on_all_cores(rows.select(F.array(*_CHARACTERISTICS).alias("levels"), kind.alias("kind"))).select("*", pairs)
+    narrow = rows.select(F.array(*_CHARACTERISTICS).alias("levels"), kind.alias("kind"))
+    paired = on_all_cores(narrow).select("*", pairs)
     levels = [F.col("levels")[F.col(side)].alias(f"{side}_level") for side in ("first", "second")]
     counts = [F.count_if(F.col("kind") == number).alias(name) for number, name in enumerate(_COUNTS)]
     return paired.groupBy("first", "second", *levels).agg(*counts)

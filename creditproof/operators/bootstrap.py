@@ -22,7 +22,8 @@ def resampled_aucs(rows: DataFrame, score: str, label: str, cluster: str, n_resa
     """The ``auc`` of a finite score for a 0/1 label in each ``resample``; number 0 is the sample itself."""
     spark, hashed = rows.sparkSession, F.xxhash64(cluster).alias("cluster")
     points = rows.select(F.col(score).alias("score"), (F.col(label) == 1).alias("is_default"), hashed)
-    cuts, n_salts = in_parallel(spark, [partial(balanced_cuts, points, "score"), partial(salts_needed, points, ["score"])])
+    measures = [partial(balanced_cuts, points, "score"), partial(salts_needed, points, ["score"])]
+    cuts, n_salts = in_parallel(spark, measures)
     # All pairs within a range of one value tie, so its rows can be spread out however many they are.
     is_single = F.col("is_single_value")
     salt = F.lit(0) if n_salts is None else F.when(is_single, F.spark_partition_id() % n_salts)
@@ -34,5 +35,6 @@ def resampled_aucs(rows: DataFrame, score: str, label: str, cluster: str, n_resa
     )
     defaults, survivors = F.sum("defaults"), F.sum("survivors")
     wins = F.when(F.bool_or(is_single), defaults * survivors / 2).otherwise(F.sum("wins"))
-    ranges = parts.groupBy("resample", RANGE).agg(defaults.alias("defaults"), survivors.alias("survivors"), wins.alias("wins"))
+    totals = defaults.alias("defaults"), survivors.alias("survivors"), wins.alias("wins")
+    ranges = parts.groupBy("resample", RANGE).agg(*totals)
     return add_up_ranges(ranges, ["resample"]).select("resample", share_of_wins().alias("auc"))

@@ -147,7 +147,8 @@ def resample_wins(
             passed = np.cumulative_sum(draws.of(cluster[~is_default]), axis=0, dtype=np.int32, include_initial=True)
             # The last score is looked up too, as its ties may go on in the next chunk.
             asked = np.append(score[is_default], score[-1])
-            below, up_to = (survivors + passed[score[~is_default].searchsorted(asked, end)] for end in ("left", "right"))
+            rivals = score[~is_default]
+            below, up_to = (survivors + passed[rivals.searchsorted(asked, side)] for side in ("left", "right"))
             below[asked == last_score] = below_last
             weight = draws.of(cluster[is_default])
             wins = wins + (weight * (below + up_to)[:-1]).sum(axis=0) / 2

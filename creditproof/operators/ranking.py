@@ -98,7 +98,8 @@ def rank_group_totals(
 
     Ties share their mean rank and therefore their group. Rows without a value form a null group.
     """
-    return totals_of_runs(sorted_runs(rows, value, spans_rank_groups(n_groups), by, sums), n_groups, by, list(sums or {}))
+    runs = sorted_runs(rows, value, spans_rank_groups(n_groups), by, sums)
+    return totals_of_runs(runs, n_groups, by, list(sums or {}))
 
 
 def totals_of_runs(runs: DataFrame, n_groups: int, by: Sequence[str] = (), sums: Sequence[str] = ()) -> DataFrame:

@@ -92,5 +92,6 @@ class Book:
     def _select(self, *roles: str) -> DataFrame:
         """Roles that are not recorded, or that only a module which is not run would need, come as nulls."""
         names, unrecorded = {role: getattr(self.roles, role) for role in roles}, F.lit(None).cast("double")
-        columns = [(F.col(name) if name in self.table.columns else unrecorded).alias(role) for role, name in names.items()]
+        present = {name: F.col(name) for name in self.table.columns if name in names.values()}
+        columns = [present.get(name, unrecorded).alias(role) for role, name in names.items()]
         return self.table.select(*self.by, *columns)

@@ -56,7 +56,8 @@ def follow_up(findings: DataFrame, history: DataFrame, tested_models: DataFrame,
     """
     is_open = F.col("closed_date").isNull() | (F.col("closed_date") > as_of)
     earlier = history.where(F.col("finding_date") < as_of).select(*_ISSUE, "finding_date", "closed_date")
-    current = findings.select(*_ISSUE, F.struct("finding_id", "severity", "metric_value", "rag_status").alias("current"))
+    details = F.struct("finding_id", "severity", "metric_value", "rag_status")
+    current = findings.select(*_ISSUE, details.alias("current"))
     issues = (
         earlier.unionByName(current, allowMissingColumns=True)
         .groupBy(*_ISSUE)

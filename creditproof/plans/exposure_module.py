@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditproof.analysis.exposure import CCF_COLUMNS, EAD_COLUMNS, drawdown_accuracy

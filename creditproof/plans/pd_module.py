@@ -59,7 +59,8 @@ def assess_pd(book: Book, details: bool = True) -> ModuleResult:
     steps = [partial(_ranking_tables, book, rows), *(partial(step, book, rows, details) for step in (_rates, _deciles))]
     tables = {name: table for part in in_parallel(book.spark, steps) for name, table in part.items()}
     for group in tables["pd_psi_summary"].where("psi IS NULL").select(*book.by).toLocalIterator():
-        stability.warn_of_small_base(" of ".join([f"The base year {book.policy.base_year}", *map(str, group)]), book.policy)
+        subject = " of ".join([f"The base year {book.policy.base_year}", *map(str, group)])
+        stability.warn_of_small_base(subject, book.policy)
     outcomes = _outcomes(tables, book)
     listed = ["test_name", "segment", "metric_name", "metric_value", "threshold", "rag_status", "severity"]
     return ModuleResult("PD", tables, outcomes, outcomes.select(*book.by, *listed))
@@ -79,7 +80,8 @@ def _ranking_tables(book: Book, rows: DataFrame) -> dict[str, DataFrame]:
 def _rates(book: Book, rows: DataFrame, details: bool) -> dict[str, DataFrame]:
     """The calibration and override tables, all from one grouped sum."""
     by, segments = book.by, [*book.by, "segment"]
-    totals = materialize(overrides.override_totals(rows, book.policy, segments) if details else outcome_totals(rows, by))
+    summed = overrides.override_totals(rows, book.policy, segments) if details else outcome_totals(rows, by)
+    totals = materialize(summed)
     overall = {"pd_calibration_overall": partial(calibration.graded_calibration, totals, book.policy, by)}
     breakdowns = {
         "pd_calibration_by_segment": partial(calibration.pooled_calibration, totals, segments),

@@ -55,7 +55,8 @@ def clean_portfolio(portfolio: DataFrame, out_dir: str, policy: Policy = STANDAR
     if n_salts is None:
         tagged = _tag_versions(portfolio)
     else:
-        tagged = union_all(_tag_versions(portfolio.where(n_salts == 1)), _tag_hot_versions(portfolio.where(n_salts > 1)))
+        usual, hot = portfolio.where(n_salts == 1), portfolio.where(n_salts > 1)
+        tagged = union_all(_tag_versions(usual), _tag_hot_versions(hot))
     tagged = materialize(tagged)
     tables = {
         "clean_portfolio": _tidied(tagged.where("reason IS NULL").drop("reason"), policy),

@@ -56,7 +56,8 @@ def assess_quality(book: Book, details: bool = True) -> ModuleResult:
         lambda: {"dq_outliers": materialize(_pd_outliers(book))} if details else {},
     ]
     profile, duplicates, tables = in_parallel(book.spark, checks)
-    tables |= dict(zip(("dq_record_summary", "dq_missing_values", "dq_range_checks"), profile), dq_duplicates=duplicates)
+    tables |= zip(("dq_record_summary", "dq_missing_values", "dq_range_checks"), profile)
+    tables["dq_duplicates"] = duplicates
     report = _report(tables, book)
     return ModuleResult("DATA_QUALITY", {**tables, "dq_report": report}, _outcomes(tables, book), report)
 

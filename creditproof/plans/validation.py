@@ -75,7 +75,8 @@ def assess(book: Book, as_of: date, module: str = ALL_MODULES, details: bool = T
     chosen = MODULES.values() if module == ALL_MODULES else [MODULES[module]]
     results = in_parallel(book.spark, [partial(run, book, details) for run in chosen])
     findings = number_findings(union_all(*(result.findings for result in results)), as_of, book.by)
-    return {name: table for result in results for name, table in result.tables.items()} | {"findings": materialize(findings)}
+    tables = {name: table for result in results for name, table in result.tables.items()}
+    return tables | {"findings": materialize(findings)}
 
 
 def headline_figures(tables: Mapping[str, DataFrame]) -> DataFrame:

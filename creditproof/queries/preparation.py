@@ -60,7 +60,8 @@ def validation_sample_build(
     sample = outcomes.validation_sample(read_portfolio(spark, data_dir), register, cashflows, as_of, policy)
     return write_table(sample, output_folder(spark, out_dir), "validation_sample").select(
         *SNAPSHOT_KEY,
-        *["record_id", "predicted_pd", "default_id", "default_12m", "ead_at_default", "realized_lgd", "recovery_months"],
+        *["record_id", "predicted_pd", "default_id"],
+        *["default_12m", "ead_at_default", "realized_lgd", "recovery_months"],
     )
 
 

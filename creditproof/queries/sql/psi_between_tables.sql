@@ -5,9 +5,11 @@ WITH books AS (
     FROM {{portfolio_extract_load}}
     WHERE status = 'OK'
 ), numbers AS (
-    SELECT is_base, unnest(['predicted_pd', 'predicted_ccf', 'rating_grade', 'credit_limit', 'current_drawn']) AS variable,
-        unnest([if(isfinite(x), x, NULL) FOR x IN [predicted_pd, predicted_ccf, rating_grade, credit_limit, current_drawn]])
-            AS value
+    SELECT is_base,
+        unnest(['predicted_pd', 'predicted_ccf', 'rating_grade', 'credit_limit', 'current_drawn']) AS variable,
+        unnest([
+            if(isfinite(x), x, NULL) FOR x IN [predicted_pd, predicted_ccf, rating_grade, credit_limit, current_drawn]
+        ]) AS value
     FROM books
     WHERE (SELECT count(DISTINCT is_base) FROM books) = 2
 ), ranked AS (

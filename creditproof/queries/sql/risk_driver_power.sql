@@ -1,7 +1,8 @@
 WITH labelled AS (
     FROM {{_portfolio}} WHERE default_12m IN (0, 1)
 ), numbers AS (
-    SELECT default_12m, unnest(['pd_score', 'predicted_pd', 'rating_grade', 'credit_limit', 'current_drawn']) AS variable,
+    SELECT default_12m,
+        unnest(['pd_score', 'predicted_pd', 'rating_grade', 'credit_limit', 'current_drawn']) AS variable,
         unnest([pd_score::DOUBLE, predicted_pd, rating_grade, credit_limit, current_drawn]) AS value
     FROM labelled
 ), ranked AS (
@@ -21,7 +22,9 @@ WITH labelled AS (
     GROUP BY variable, bin
 ), information AS (
     SELECT variable, sum(n_values) AS n_obs, count(*) AS n_bins, sum((d - g) * ln(d / g)) AS information_value
-    FROM (SELECT *, if(of_defaults = 0, 0.0001, of_defaults) AS d, if(of_others = 0, 0.0001, of_others) AS g FROM shares)
+    FROM (
+        SELECT *, if(of_defaults = 0, 0.0001, of_defaults) AS d, if(of_others = 0, 0.0001, of_others) AS g FROM shares
+    )
     GROUP BY variable
 ), aucs AS (
     SELECT variable, {{_auc}} AS rising_auc FROM ranked WHERE value IS NOT NULL GROUP BY variable

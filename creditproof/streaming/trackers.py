@@ -64,7 +64,8 @@ def _latest_two_snapshots(rows: DataFrame, policy: Policy) -> DataFrame:
 def workout_cases(n_parts: int = 16) -> BufferedTable:
     """The table of recoveries per default."""
     schema = "default_id bigint, n_flows bigint, recovered double, costs double, last_value_date date"
-    return BufferedTable(KeyedTable("workout_cases", schema, ["default_id"], f"pmod(hash(default_id), {n_parts})"), _case_totals)
+    table = KeyedTable("workout_cases", schema, ["default_id"], f"pmod(hash(default_id), {n_parts})")
+    return BufferedTable(table, _case_totals)
 
 
 def track_workouts(cashflows: DataFrame, folder: str, interval: str | None = None, n_parts: int = 16) -> StreamingQuery:
@@ -88,8 +89,8 @@ def track_workouts(cashflows: DataFrame, folder: str, interval: str | None = Non
 
 def with_recovery_rates(cases: DataFrame, register: DataFrame) -> DataFrame:
     """Rows of :func:`workout_cases` beside the register. Readers do this, so that no batch has to read the register."""
-    exposures = register.select("default_id", F.lit(True).alias("known"), usable_exposure().alias("exposure")).distinct()
-    return cases.join(exposures, "default_id", "left").select(
+    exposures = register.select("default_id", F.lit(True).alias("known"), usable_exposure().alias("exposure"))
+    return cases.join(exposures.distinct(), "default_id", "left").select(
         "default_id",
         F.col("known").isNotNull().alias("registered"),
         *cases.drop("default_id").columns,

@@ -83,12 +83,9 @@ class KeyedTable:
 
     def completed(self, entries: DataFrame) -> DataFrame:
         """The entries with the table's columns and types; the columns that they lack are null."""
-        return entries.select(
-            *(
-                (F.col(field.name) if field.name in entries.columns else F.lit(None)).cast(field.dataType).alias(field.name)
-                for field in StructType.fromDDL(self.schema)
-            )
-        )
+        fields = StructType.fromDDL(self.schema)
+        filled = entries.withColumns({name: F.lit(None) for name in fields.names if name not in entries.columns})
+        return filled.select(*(F.col(field.name).cast(field.dataType) for field in fields))
 
     def merged(self, stored: DataFrame, entries: DataFrame, keys: DataFrame, merge: Merge) -> DataFrame:
         """The stored rows with the entries merged in. Rows without an entry are only copied."""

@@ -15,7 +15,9 @@ from tests.compare import assert_no_cross_join, assert_same_rows, run_sql
 
 NORMAL = NormalDist()
 POSITIONS = f"""
-    SELECT * REPLACE (nullif(upper(trim(segment, ' ')), '') AS segment, nullif(upper(trim(asset_class, ' ')), '') AS asset_class),
+    SELECT * REPLACE (
+            nullif(upper(trim(segment, ' ')), '') AS segment, nullif(upper(trim(asset_class, ' ')), '') AS asset_class
+        ),
         year(obs_date) || 'Q' || quarter(obs_date) AS obs_quarter,
         if(predicted_pd <= 1, greatest(predicted_pd, 0.0003), NULL) AS pd,
         (
@@ -24,7 +26,9 @@ POSITIONS = f"""
         ) AS lgd
     FROM ({statement("_portfolio")}) p LEFT JOIN facility_terms USING (facility_id)
     WHERE obs_date IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY facility_id, obs_quarter ORDER BY obs_date DESC, loaded_at DESC, record_id DESC) = 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY facility_id, obs_quarter ORDER BY obs_date DESC, loaded_at DESC, record_id DESC
+    )
 """
 
 
@@ -58,7 +62,8 @@ def assets(row, pd, lgd, ead):
 
 def corrected_assets(segment):
     """Each row of a segment with its exposure and its assets under no, each and all corrections."""
-    defaults, expected = [r for r in segment if r.default_12m == 1], sum(r.pd for r in segment if r.default_12m in (0, 1))
+    defaults = [r for r in segment if r.default_12m == 1]
+    expected = sum(r.pd for r in segment if r.default_12m in (0, 1))
     lgd_errors = [r.realized_lgd - r.lgd for r in defaults if r.realized_lgd is not None]
     ccf_errors = [
         within((r.ead_at_default - r.current_drawn) / (r.credit_limit - r.current_drawn), 0, 1.5) - r.predicted_ccf
@@ -85,9 +90,9 @@ def test_normal_distribution_and_its_inverse(spark):
 
 def test_facility_rwa(spark, data_dir):
     expected = [
-        (r.facility_id, r.obs_quarter, r.record_id, r.segment, r.asset_class, r.pd, r.lgd, ead, assets(r, r.pd, r.lgd, ead))
+        (r.facility_id, r.obs_quarter, r.record_id, r.segment, r.asset_class, *inputs, assets(r, *inputs))
         for r in positions(data_dir)
-        for ead in [exposure(r, r.predicted_ccf)]
+        for inputs in [(r.pd, r.lgd, exposure(r, r.predicted_ccf))]
     ]
     result = losses.facility_rwa(spark, data_dir)
     assert_no_cross_join(result)

@@ -31,7 +31,7 @@ def test_every_sheet_holds_what_each_model_would_get_alone(spark, awkward_dir, t
     smallest = min(sheets["ccf_accuracy"], key=lambda row: row.n_defaults).model_name
     assert f"2021 of {smallest} has under 100 rows" in caplog.text and "of MODEL 1 has" not in caplog.text
     for model in ("MODEL 1", UNASSIGNED, smallest):
-        own = frame(spark, "raw_portfolio", [row for row, name in zip(tables["raw_portfolio"], models) if name == model])
+        own = frame(spark, "raw_portfolio", [row for row, m in zip(tables["raw_portfolio"], models) if m == model])
         alone = assess(Book(own.checkpoint(), key=["facility_id", "obs_date"]), AS_OF)
         for name, rows in sheets.items():
             assert_same_rows([row[1:] for row in rows if row.model_name == model], alone[name].collect())
@@ -40,7 +40,8 @@ def test_every_sheet_holds_what_each_model_would_get_alone(spark, awkward_dir, t
 def test_each_group_gets_its_own_base_edges(spark, awkward_dir):
     rows = read_portfolio(spark, awkward_dir)
     book = Book(rows, policy=Policy(psi_binning=Binning.BASE_EDGES), by=["source_system"])
-    of_feed = assess_pd(book, details=False).tables["pd_psi_summary"].where("source_system = 'core'").drop("source_system")
+    by_feed = assess_pd(book, details=False).tables["pd_psi_summary"]
+    of_feed = by_feed.where("source_system = 'core'").drop("source_system")
     assert_same_rows(of_feed.collect(), psi_summary(rows.where("source_system = 'core'"), Binning.BASE_EDGES).collect())
 
 
@@ -79,7 +80,8 @@ def test_follow_up_of_each_kind_of_issue(spark, segment):
         expected += [(model, test, "F001" if is_current else None, *outcome)] if outcome else []
     tables = (frame(spark, "finding_history", rows) for rows in (current, history))
     found = follow_up(*tables, spark.sql("SELECT 'A' AS model_name"), AS_OF)
-    assert_same_rows(found.select("model_name", "test_name", "finding_id", "follow_up", "open_since").collect(), expected)
+    listed = found.select("model_name", "test_name", "finding_id", "follow_up", "open_since")
+    assert_same_rows(listed.collect(), expected)
 
 
 def test_cycle_without_rows(spark, empty_dir):

@@ -115,12 +115,15 @@ def test_pd_challenger_keeps_up_where_few_inputs_have_very_many_rows(spark, risk
     assert later.challenger_pd.mean() == pytest.approx(earlier.default_12m.mean(), rel=0.05)
 
 
-@pytest.mark.parametrize(("model", "n_rows", "noise"), [("lgd", 80_000, 0.4), ("ccf", 80_000, 0.4), ("lgd", 4_000, 0.03)])
+@pytest.mark.parametrize(
+    ("model", "n_rows", "noise"), [("lgd", 80_000, 0.4), ("ccf", 80_000, 0.4), ("lgd", 4_000, 0.03)]
+)
 def test_challenger_corrects_each_of_120_segments(spark, model, n_rows, noise):
     # Half of the segments differ from another only in their spelling.
     segment, outcome = "concat(if(w < 0.5, 's', 'S'), floor(60 * u))", f"if(w < 0.5, 0.4, 0.6) + {noise} * (v - 0.5)"
     drawing = {"credit_limit": "1D", "current_drawn": "0D", "predicted_ccf": "0.5D", "ead_at_default": outcome}
-    rows = two_periods(spark, n_rows, segment=segment, default_12m="1", predicted_lgd="0.5D", realized_lgd=outcome, **drawing)
+    losing = {"predicted_lgd": "0.5D", "realized_lgd": outcome}
+    rows = two_periods(spark, n_rows, segment=segment, default_12m="1", **losing, **drawing)
     earlier, later = split(rows, CHALLENGERS[model][0](rows, CUTOFF))
     benchmark_error = later.realized_lgd - later.segment.map(earlier.groupby("segment").realized_lgd.mean())
     assert ((later.realized_lgd - later[f"challenger_{model}"]) ** 2).mean() < 1.02**2 * (benchmark_error**2).mean()

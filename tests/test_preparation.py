@@ -108,7 +108,8 @@ def test_correction_rebuilds_only_its_own_month_also_after_a_stop(spark, tmp_pat
 
 def test_snapshots_with_very_many_copies_and_versions(spark, tmp_path):
     day, tables = date(2022, 1, 1), awkward_tables()
-    hot = snapshots(record_id=[-1] * 900 + [-2] * 900 + list(range(-900, -2)), facility_id=7, obs_date=[None] * 900 + [day] * 1798)
+    record_ids = [-1] * 900 + [-2] * 900 + list(range(-900, -2))
+    hot = snapshots(record_id=record_ids, facility_id=7, obs_date=[None] * 900 + [day] * 1798)
     data_dir = write_tables(tmp_path / "in", tables | {"raw_portfolio": tables["raw_portfolio"] + hot})
     for query in (preparation.portfolio_clean, preparation.portfolio_corrections_merge):
         assert_matches_sql(query(spark, data_dir, str(tmp_path)), query.__name__, data_dir)
@@ -120,5 +121,7 @@ def test_validation_sample_can_be_rebuilt_and_validated(spark, awkward_dir, tmp_
     for _ in range(2):
         sample = preparation.validation_sample_build(spark, awkward_dir, str(tmp_path), as_of=date(2024, 1, 1))
     run = run_validation(spark, f"{tmp_path}/validation_sample.parquet", f"{tmp_path}/report", date(2024, 1, 1))
-    assert run.tables["pd_calibration_overall"].first()[:2] == (sample.count(), sample.dropna(subset="default_id").count())
-    assert all((row.default_12m is None) == (row.obs_date > date(2023, 1, 1)) for row in sample.where("default_id IS NULL").collect())
+    n_rows, n_defaults = run.tables["pd_calibration_overall"].first()[:2]
+    assert (n_rows, n_defaults) == (sample.count(), sample.dropna(subset="default_id").count())
+    without_case = sample.where("default_id IS NULL").collect()
+    assert all((row.default_12m is None) == (row.obs_date > date(2023, 1, 1)) for row in without_case)

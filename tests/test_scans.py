@@ -52,12 +52,14 @@ def executed_plans(spark, name, data_dir):
 
 def portfolio_scans(plans):
     """The columns of each scan of the portfolio; a count that reads none is not a scan."""
-    schemas = re.findall(r"Location: .*raw_portfolio.*\n(?:PushedFilters.*\n)?ReadSchema: struct<(.+)>", "\n".join(plans))
+    scan = r"Location: .*raw_portfolio.*\n(?:PushedFilters.*\n)?ReadSchema: struct<(.+)>"
+    schemas = re.findall(scan, "\n".join(plans))
     return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
 
 
 def test_full_run_shares_its_scans_and_the_summary_skips_the_breakdowns(spark, sample_dir):
-    full, brief = (portfolio_scans(executed_plans(spark, name, sample_dir)) for name in ("report_bundle", "executive_summary"))
+    full = portfolio_scans(executed_plans(spark, "report_bundle", sample_dir))
+    brief = portfolio_scans(executed_plans(spark, "executive_summary", sample_dir))
     assert 0 < len(brief) < len(full) <= 9
     assert not any("segment" in columns and "pd_post_override" in columns for columns in brief)
 
