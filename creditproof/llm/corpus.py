@@ -6,11 +6,12 @@ import string
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import AtomicType, DataType
 
+from creditproof.session import task_count
 from creditproof.sources.tables import table_path
 
 SCHEMAS = {
@@ -69,6 +70,12 @@ def map_text(function: Callable[[bytes], object], return_type: str) -> Column:
     return of_texts.asNondeterministic()(whole_text().cast("binary"))
 
 
+def in_shards(rows: DataFrame, hashed: Column, n_shards: int) -> GroupedData:
+    """Group rows into shards by a hash. Tasks get shards in turn, as hashing would give some many and others none."""
+    sharded = rows.withColumn("shard", F.pmod(hashed, F.lit(n_shards)).cast("int"))
+    return sharded.repartitionById(min(n_shards, task_count(rows.sparkSession)), "shard").groupBy("shard")
+
+
 def hash_sample(docs: DataFrame, size: int) -> DataFrame:
     """About ``size`` distinct rows of ``docs``, or all if there are fewer; the same ones on every run."""
     n_slots = max(docs.count(), 1)

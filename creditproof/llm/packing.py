@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from creditproof.llm.corpus import whole_text
+from creditproof.llm.corpus import in_shards, whole_text
 from creditproof.llm.tokenizing import Encoder, default_tokenizer
 from creditproof.operators.joins import salts_needed
 from creditproof.sources.workspace import materialize
@@ -105,8 +105,7 @@ def pack(
             next_row += group.num_rows
             next_sequence += max(places)[0] + 1
 
-    grouped = rows.withColumn("group", F.pmod(F.xxhash64("luck", salt), F.lit(n_groups))).groupBy("group")
-    return grouped.applyInArrow(pack_group, from_arrow_schema(_PIECES))
+    return in_shards(rows, F.xxhash64("luck", salt), n_groups).applyInArrow(pack_group, from_arrow_schema(_PIECES))
 
 
 def to_sequences(pieces: DataFrame, sequence_length: int = 1024, padding_id: int = 0) -> DataFrame:

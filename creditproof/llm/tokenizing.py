@@ -8,11 +8,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 200
 
 
 def default_tokenizer() -> str:
@@ -40,13 +39,18 @@ class Encoder:
         return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[first_words[1:]])
 
     def _encode_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
-        """Encode many words per call, and tell by the tokens' lengths where the ids of each word end."""
-        calls = (words[start : start + _WORDS_PER_CALL].to_pylist() for start in range(0, len(words), _WORDS_PER_CALL))
-        encode = self._tokenizer.encode_batch_fast
-        encoded = (encode([call], is_pretokenized=True, add_special_tokens=False)[0].ids for call in calls)
+        """Encode words in lines, joined wherever the tokenizer would cut them apart again.
+
+        The tokens' lengths then tell where the ids of each word end.
+        """
+        characters, bounds = _buffers(words)
+        joins = _starts_word(characters)[bounds[:-1]] & (np.diff(bounds) > 1)
+        joins[::_WORDS_PER_CALL] = False
+        lines = _cut_at(characters, bounds[np.append(~joins, True)]).to_pylist()
+        encoded = (self._tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids for line in lines)
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        ends = self._token_bytes[ids].cumsum().searchsorted(pc.binary_length(words).to_numpy().cumsum(), "right")
-        return pa.LargeListArray.from_arrays(np.append(0, ends), ids)
+        ends = self._token_bytes[ids].cumsum().searchsorted(bounds - bounds[0], "right")
+        return pa.LargeListArray.from_arrays(ends, ids)
 
     def _splits_at_blanks(self) -> bool:
         """Whether tokens cover the text byte for byte and never reach across the blank that starts a word."""
@@ -69,17 +73,28 @@ class Encoder:
 
 
 def _split_words(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
-    """The words of all texts, without copying them, and the number of each text's first word.
-
-    A word starts at a blank next to a visible ASCII character. A byte-level tokenizer always cuts there too.
-    """
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    characters = np.frombuffer(content, np.uint8)[: bounds[-1]]
-    visible = (characters > ord(" ")) & (characters <= ord("~"))
-    is_cut = np.zeros(len(characters) + 1, bool)
-    is_cut[1:-2] = (characters[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+    """The words of all texts, without copying them, and the number of each text's first word."""
+    characters, bounds = _buffers(texts)
+    is_cut = _starts_word(characters)
     is_cut[: bounds[0]] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), cuts.searchsorted(bounds[:-1])
+    return _cut_at(characters, cuts), cuts.searchsorted(bounds[:-1])
+
+
+def _starts_word(characters: np.ndarray) -> np.ndarray:
+    """Where a blank lies next to a visible ASCII character. A byte-level tokenizer always cuts before such a blank."""
+    visible = (characters > ord(" ")) & (characters <= ord("~"))
+    starts = np.zeros(len(characters) + 1, bool)
+    starts[1:-2] = (characters[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+    return starts
+
+
+def _buffers(strings: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, content = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
+    return np.frombuffer(content, np.uint8)[: bounds[-1]], bounds
+
+
+def _cut_at(characters: np.ndarray, bounds: np.ndarray) -> pa.LargeStringArray:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(characters))
