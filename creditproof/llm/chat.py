@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditproof.llm.corpus import LARGEST_ID, whole_text
-from creditproof.operators.joins import with_group_minimum
+from creditproof.operators.joins import salted_join, with_group_minimum
+from creditproof.operators.rows import latest_per_key
 from creditproof.sources.workspace import scratch_table
 
 _QUOTE_MARKS = r"^[> \t]*"
-_SENTENCE_END = r"(?<=[.!?])\s+"
-_NOT_ALPHANUMERIC = r"[^\p{L}\p{N}]+"
+_SENTENCE_END = r"[.!?]"
+_IGNORED_CHARACTERS = r"[^a-z\p{L}\p{N}.!?]+"
 # A quoted line, or the "... wrote:" line that introduces one.
 _QUOTATION = r"(?md)^(?:[ \t]*+>.*\n?|.*\bwrote:\s*?\n(?=[ \t]*+>))"
 _WHITE_SPACE = " \t\r\n"
@@ -36,13 +37,13 @@ def link_replies(messages: DataFrame) -> DataFrame:
     empty, a null role is ``unknown``, and null ids form one conversation. Texts and conversations may be of any
     length. An empty table gives no rows, and other columns are ignored.
     """
-    numbered = scratch_table(_number_messages(messages))
+    parsed = scratch_table(_parse(messages))
+    numbers = scratch_table(_number_messages(parsed.select("message").distinct()))
     previous = F.when(F.col("seq") > 0, F.col("seq") - 1)
-    links = numbered.select(*_MESSAGE).join(_quoted_origins(numbered), _MESSAGE, "left")
-    links = scratch_table(links.select(*_MESSAGE, F.coalesce("origin", previous).alias("reply_to"), "quote_level"))
-    own_words = F.btrim(F.regexp_replace("text", _QUOTATION, ""), F.lit(_WHITE_SPACE))
-    placed = numbered.withColumn("text", own_words).join(links, _MESSAGE).join(_place_in_branches(links), _MESSAGE)
-    return placed.select("thread.conv_id", "turn", "role", "text", "seq", "reply_to", "quote_level", "branch", "depth")
+    links = numbers.join(_quoted_origins(_column_of(parsed, "sentences").join(numbers, "message")), _MESSAGE, "left")
+    links = scratch_table(links.withColumn("reply_to", F.coalesce("origin", previous)).drop("origin"))
+    placed = _column_of(parsed, "text").join(links.join(_place_in_branches(links), _MESSAGE), "message")
+    return placed.select("message.*", "text", "seq", "reply_to", "quote_level", "branch", "depth").drop("tie_break")
 
 
 def format_chats(linked: DataFrame, messages_per_part: int = 64) -> DataFrame:
@@ -69,24 +70,33 @@ def format_chats(linked: DataFrame, messages_per_part: int = 64) -> DataFrame:
     )
 
 
-def _number_messages(messages: DataFrame) -> DataFrame:
-    """Give the distinct messages of each conversation a gapless ``seq``, sorting only within blocks of turns."""
-    role = F.coalesce("role", F.lit("unknown")).alias("role")
-    # Structs are equal even where their fields are null, so joins on the thread keep null ids.
-    rows = messages.select(F.struct("conv_id").alias("thread"), "turn", role, whole_text().alias("text"))
-    tie_break = F.xxhash64("role", "text")
-    block = F.coalesce(F.floor(F.col("turn") / _TURNS_PER_BLOCK), LARGEST_ID - F.pmod(tie_break, _TURNS_PER_BLOCK))
-    rows = scratch_table(rows.distinct().withColumn("block", block))
+def _parse(messages: DataFrame) -> DataFrame:
+    """Reduce each row to a ``message`` key, its own ``text`` and its hashed ``sentences``, so quotes never move."""
+    rows = messages.withColumns({"role": F.coalesce("role", F.lit("unknown")), "text": whole_text()})
+    # Structs are equal even where their fields are null, so joins on them keep null ids and turns.
+    message = F.struct("conv_id", "turn", "role", F.xxhash64("role", "text").alias("tie_break"))
+    own_words = F.btrim(F.regexp_replace("text", _QUOTATION, ""), F.lit(_WHITE_SPACE))
+    return rows.select(message.alias("message"), own_words.alias("text"), _hashed_sentences().alias("sentences"))
+
+
+def _column_of(parsed: DataFrame, name: str) -> DataFrame:
+    """One column of the distinct messages. Repeats are dropped on both sides of the shuffle."""
+    return latest_per_key(parsed.select("message", name), ["message"], ["message"])
 
+
+def _number_messages(keys: DataFrame) -> DataFrame:
+    """Give the distinct messages of each ``thread`` a gapless ``seq``, sorting only within blocks of turns."""
+    turn, tie_break = F.col("message.turn"), F.col("message.tie_break")
+    block = F.coalesce(F.floor(turn / _TURNS_PER_BLOCK), LARGEST_ID - F.pmod(tie_break, _TURNS_PER_BLOCK))
+    rows = keys.withColumns({"thread": F.struct("message.conv_id"), "block": block})
     n_before = F.sum("count").over(Window.partitionBy("thread").orderBy("block")) - F.col("count")
     offsets = rows.groupBy("thread", "block").count().select("thread", "block", n_before.alias("n_before"))
-    place = F.row_number().over(Window.partitionBy("thread", "block").orderBy("turn", tie_break)) - 1
-    numbered = rows.join(offsets, ["thread", "block"]).withColumn("seq", F.col("n_before") + place)
-    return numbered.drop("block", "n_before")
+    place = F.row_number().over(Window.partitionBy("thread", "block").orderBy(turn, tie_break)) - 1
+    return rows.join(offsets, ["thread", "block"]).select("message", "thread", (F.col("n_before") + place).alias("seq"))
 
 
-def _hashed_sentences(numbered: DataFrame) -> DataFrame:
-    """A row per sentence: its quote ``level`` (0 for the author's own), normalised ``passage`` hash and ``weight``."""
+def _hashed_sentences() -> Column:
+    """Each sentence's quote ``level`` (0 for the author's own), normalised ``passage`` hash and ``weight``."""
 
     def level(line: Column) -> Column:
         return F.length(F.translate(F.regexp_extract(line, _QUOTE_MARKS, 0), " \t", ""))
@@ -99,24 +109,23 @@ def _hashed_sentences(numbered: DataFrame) -> DataFrame:
         opening = F.concat(F.lit("\n"), level(line).cast("string"), F.lit(":"))
         return F.concat(F.when(continues, " ").otherwise(opening), body(line))
 
-    lines = F.split("text", r"\r?\n")
+    def sentences(paragraph: Column) -> Column:
+        blankless = F.replace(F.regexp_replace(paragraph, "^[0-9]+:", ""), F.lit(" "))
+        parts = F.array_remove(F.split(F.regexp_replace(F.lower(blankless), _IGNORED_CHARACTERS, ""), _SENTENCE_END), "")
+        depth = F.substring_index(paragraph, ":", 1).cast("int").alias("level")
+        return F.transform(parts, lambda s: F.struct(depth, F.xxhash64(s).alias("passage"), F.length(s).alias("weight")))
+
+    lines = F.split(F.replace("text", F.lit("\r")), "\n")
     paragraphs = F.split(F.array_join(F.zip_with(lines, F.array_prepend(lines, ""), unwrapped), ""), "\n")
-    sentences = numbered.select(*_MESSAGE, F.explode(paragraphs).alias("paragraph")).select(
-        *_MESSAGE,
-        F.substring_index("paragraph", ":", 1).try_cast("int").alias("level"),
-        F.split(F.regexp_replace("paragraph", "^[0-9]+:", ""), _SENTENCE_END).alias("sentences"),
-    )
-    normalised = F.transform("sentences", lambda sentence: F.regexp_replace(F.lower(sentence), _NOT_ALPHANUMERIC, ""))
-    spelled = sentences.select(*_MESSAGE, "level", F.explode(normalised).alias("letters")).where("letters != ''")
-    hashed = F.xxhash64("thread", "letters").alias("passage")
-    return spelled.select(*_MESSAGE, "level", hashed, F.length("letters").alias("weight"))
+    return F.flatten(F.transform(paragraphs, sentences))
 
 
 def _quoted_origins(numbered: DataFrame) -> DataFrame:
     """For each message with a traceable quote, the ``origin`` that it answers and the ``quote_level`` showing that."""
-    sentences = scratch_table(_hashed_sentences(numbered)).withColumn("said", F.struct("thread", "passage"))
-    traced = with_group_minimum(sentences, "said", "seq", origin=F.when(F.col("level") == 0, F.col("seq")))
-    votes = traced.where("level > 0 AND origin < seq").groupBy(*_MESSAGE, "level", "origin")
+    sentences = scratch_table(numbered.select(*_MESSAGE, F.inline("sentences")))
+    originals = sentences.where("level = 0").groupBy("thread", "passage").agg(F.min("seq").alias("origin"))
+    traced = salted_join(sentences.where("level > 0"), originals, ["thread", "passage"])
+    votes = traced.where("origin < seq").groupBy(*_MESSAGE, "level", "origin")
     best = F.max_by("origin", F.struct(-F.col("level"), "weight", "origin")).alias("origin")
     return votes.agg(F.sum("weight").alias("weight")).groupBy(*_MESSAGE).agg(best, F.min("level").alias("quote_level"))
 
