@@ -9,6 +9,7 @@ orders. The bytes that all windows of a passage share are its *core*, by which s
 
 from __future__ import annotations
 
+import hashlib
 import math
 from functools import partial
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from creditproof.llm.corpus import map_text, row_key, whole_text
+from creditproof.llm.corpus import in_shards, map_text, row_key, whole_text
 from creditproof.llm.suffix_sort import SuffixArray
 from creditproof.operators.joins import lookup_join, salted_join
 from creditproof.sources.workspace import materialize, scratch_table
@@ -85,7 +86,7 @@ def _cuts_with_shared_core(docs: DataFrame, length: int) -> DataFrame:
     cuts = scratch_table(listed.select("row_key", "cuts.*").select("row_key", F.inline(F.arrays_zip(*_CUT_FIELDS))))
     shared = scratch_table(cuts.groupBy("core").agg(F.sum("copies").alias("n")).where("n > 1").select("core"))
     candidates = salted_join(cuts, shared, ["core"], "left_semi").groupBy("row_key")
-    return scratch_table(candidates.agg(F.collect_set(F.struct(*_CUT_FIELDS[1:])).alias("cuts")))
+    return scratch_table(candidates.agg(F.sort_array(F.collect_set(F.struct(*_CUT_FIELDS[1:]))).alias("cuts")))
 
 
 def _cut_passages(text: bytes, length: int) -> tuple[np.ndarray, ...]:
@@ -124,7 +125,7 @@ def _repeated_runs(passages: DataFrame, length: int, width: int, bucket_size: in
     shuffle. A bucket that is still crowded, because much quoted text has many different surroundings, is cut
     into narrower bands, whose cores are longer and so rarer. At width one the core is the window itself.
     """
-    passages = scratch_table(passages.withColumn("digest", _digest()))
+    passages = scratch_table(passages).withColumn("digest", _digest())
     core = _bytes_at("passage", F.col("lead") % width, F.lit(length - width + 1))
     distinct = passages.groupBy("passage", "lead").agg(F.sum("copies").alias("copies"))
     distinct = scratch_table(distinct.withColumn("bucket", F.xxhash64(core, F.floor(F.col("lead") / width))))
@@ -134,12 +135,9 @@ def _repeated_runs(passages: DataFrame, length: int, width: int, bucket_size: in
         return _search(shard, length)
 
     n_shards = max(math.ceil(distinct.count() / bucket_size), passages.sparkSession.sparkContext.defaultParallelism)
-    runs = (
-        lookup_join(distinct, crowded, ["bucket"], "left_anti")
-        .withColumns({"shard": F.pmod("bucket", F.lit(n_shards)), "digest": _digest()})
-        .groupBy("shard")
-        .applyInArrow(search_shard, "digest binary, skipped bigint, n_windows bigint")
-    )
+    sortable = lookup_join(distinct, crowded, ["bucket"], "left_anti")
+    shards = in_shards(sortable, F.col("bucket"), n_shards)
+    runs = shards.applyInArrow(search_shard, "digest binary, skipped bigint, n_windows bigint")
     if not crowded.isEmpty():
         narrower = math.ceil(width / _SPLIT_FACTOR)
         parts = _split_passages(lookup_join(distinct, crowded, ["bucket"], "left_semi"), length, narrower)
@@ -185,7 +183,8 @@ def _search(shard: pa.Table, length: int) -> pa.Table:
         repeated[rows, leads[rows] - lead] = True
     rows, edges = np.nonzero(np.diff(repeated, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
-    return pa.table({"digest": shard["digest"].take(rows[::2]), "skipped": starts, "n_windows": ends - starts})
+    digests = pa.array([hashlib.sha256(passages[row]).digest() for row in rows[::2]], pa.binary())
+    return pa.table({"digest": digests, "skipped": starts, "n_windows": ends - starts})
 
 
 def _merge_runs(runs: DataFrame, length: int) -> DataFrame:
