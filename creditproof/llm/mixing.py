@@ -51,7 +51,7 @@ def mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_copies: in
     tilts = solve_tilts(histogram, source_targets(histogram, weights, budget, max_copies), max_copies)
     rated = lookup_join(rows, tilts, ["source"]).withColumn("rate", _rate(max_copies))
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    rounded = _round_rates(rated, seed)
+    rounded = _top_up(_round_rates(rated, seed))
     return rounded.select("doc_id", "size", "source_size", "target", taken, "copies", "rate", "source", "row_key")
 
 
@@ -126,7 +126,7 @@ def _rate(max_copies: int) -> Column:
 def _round_rates(rated: DataFrame, seed: int) -> DataFrame:
     """Add ``copies``: the whole part of the rate, and one more for the documents that a Pareto sample draws.
 
-    Documents are drawn in an order that favours large fractions until the source has its words. The order is
+    Documents are drawn in an order that favours large fractions while the source lacks their words. The order is
     cut into as many bands as the root of the source's documents, and only the band in which the drawing stops
     is sorted, so a large source never meets in one task.
     """
@@ -149,12 +149,23 @@ def _round_rates(rated: DataFrame, seed: int) -> DataFrame:
     rows = lookup_join(rows, stops, ["source"], "left")
     in_last_band = F.coalesce(F.col("band") == F.col("last_band"), F.lit(False))
     in_turn = of_source.orderBy("turn", "row_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    brings_closer = F.sum("size").over(in_turn) - F.col("size") / 2 < F.col("lacking")
+    fits = F.sum("size").over(in_turn) <= F.col("lacking")
     settled = rows.where(~in_last_band).withColumn("drawn", F.col("band") < F.col("last_band"))
-    decided = settled.unionByName(rows.where(in_last_band).withColumn("drawn", brings_closer))
+    decided = settled.unionByName(rows.where(in_last_band).withColumn("drawn", fits))
     return decided.withColumn("copies", (whole + F.when(F.col("drawn"), 1).otherwise(0)).cast("int"))
 
 
+def _top_up(rounded: DataFrame) -> DataFrame:
+    """Round up one more document per source: that whose size comes closest to the words which are still lacking."""
+    rows = materialize(rounded.withColumn("row_no", F.monotonically_increasing_id()))
+    gap = F.first("target") - F.sum(F.col("copies") * F.col("size"))
+    undrawn = lookup_join(rows.where("copies < rate"), _compact(rows.groupBy("source").agg(gap.alias("gap"))), ["source"])
+    closest = F.min_by("row_no", F.struct(F.abs(F.col("size") - F.col("gap")), "turn", "row_no"))
+    chosen = _compact(undrawn.where("size < 2 * gap").groupBy("source").agg(closest.alias("chosen")))
+    copies = F.col("copies") + F.col("row_no").eqNullSafe(F.col("chosen")).cast("int")
+    return lookup_join(rows, chosen, ["source"], "left").withColumn("copies", copies)
+
+
 def _compact(rows: DataFrame) -> DataFrame:
     """Materialize an aggregate that loops will read often, and read it in no more tasks than its size calls for."""
     rows = materialize(rows)
