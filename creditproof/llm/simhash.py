@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from creditproof.llm.bit_slices import BITS, spanning_links
 from creditproof.llm.components import component_roots
-from creditproof.llm.corpus import XXHASH_SEED, map_text, row_key
+from creditproof.llm.corpus import XXHASH_SEED, in_shards, map_text, row_key
 from creditproof.operators.joins import lookup_join, salted_join, with_group_minimum
 from creditproof.sources.workspace import materialize
 
@@ -102,8 +102,7 @@ def close_links(distinct: DataFrame, radius: int, slice_size: int = 8_192) -> Da
         high, low = spanning_links(shard["fingerprint"].to_numpy(), shard["tile"].to_numpy(), radius)
         return pa.table({"high": high, "low": low})
 
-    shards = tiled.withColumn("shard", F.pmod("tile", F.lit(n_shards))).groupBy("shard")
-    return shards.applyInArrow(link_shard, "high bigint, low bigint")
+    return in_shards(tiled, F.col("tile"), n_shards).applyInArrow(link_shard, "high bigint, low bigint")
 
 
 def table_masks(n_fingerprints: int, radius: int) -> list[int]:
