@@ -68,7 +68,7 @@ def pack(
     tokenizer_path: str | None = None,
     sequence_length: int = 1024,
     separator_id: int = 0,
-    group_bytes: int = 12 * 2**20,
+    group_bytes: int = 8 * 2**20,
     seed: int = 0,
 ) -> DataFrame:
     """Tokenize each ``(doc_id, text)``, end it with ``separator_id`` and place it in sequences of bounded length.
@@ -84,6 +84,8 @@ def pack(
     columns are ignored.
     """
     definition = Path(tokenizer_path or default_tokenizer()).read_text(encoding="utf-8")
+    # A worker keeps its copy of a broadcast from task to task, and with it the encoder that it adds there.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     rows = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     rows = rows.withColumn("luck", F.xxhash64("doc_id", "text", F.lit(seed)))
     sizes = materialize(rows.select("luck", (F.octet_length("text") + _ROW_OVERHEAD_BYTES).alias("n_bytes")))
@@ -92,8 +94,7 @@ def pack(
     salt = F.lit(0) if n_salts is None else F.spark_partition_id() % n_salts
 
     def pack_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(definition)
+        encoder = _encoder_in(per_worker.value)
         next_row = next_sequence = key[0].as_py() * _IDS_PER_GROUP
         for group in _bounded_tables(batches, 2 * group_bytes):
             pieces = _cut(group, encoder, sequence_length, separator_id, next_row)
@@ -122,6 +123,13 @@ def to_sequences(pieces: DataFrame, sequence_length: int = 1024, padding_id: int
     return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
 
 
+def _encoder_in(state: dict) -> Encoder:
+    if "encoder" not in state:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        state["encoder"] = Encoder(state["definition"])
+    return state["encoder"]
+
+
 def _bounded_tables(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Iterator[pa.Table]:
     """A group as one table, or as several if repeated rows have swollen it."""
     held = []

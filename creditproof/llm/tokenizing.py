@@ -8,10 +8,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 _WORDS_PER_CALL = 200
+_WORDS_REMEMBERED = 500_000
 
 
 def default_tokenizer() -> str:
@@ -20,13 +22,17 @@ def default_tokenizer() -> str:
 
 
 class Encoder:
-    """A tokenizer that adds no special tokens and, where that gives the same ids, encodes each distinct word once."""
+    """A tokenizer that adds no special tokens and, where that gives the same ids, encodes each distinct word once.
+
+    It remembers the first words that it meets, among which are the frequent ones, for later batches.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = self._token_lengths() if self._splits_at_blanks() else None
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.LargeStringArray) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers. Texts must not be null."""
@@ -35,9 +41,18 @@ class Encoder:
             return [np.array(encoding.ids, np.uint32) for encoding in encodings]
         words, first_words = _split_words(texts)
         coded = words.dictionary_encode()
-        ids = self._encode_words(coded.dictionary).take(coded.indices)
+        ids = self._look_up(coded.dictionary).take(coded.indices)
         return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[first_words[1:]])
 
+    def _look_up(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        places = pc.index_in(words, self._known_words)
+        unknown = words.filter(places.is_null())
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(unknown)])
+        new_places = np.arange(len(self._known_ids), len(ids), dtype=np.int32)
+        if len(self._known_words) < _WORDS_REMEMBERED:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, unknown]), ids
+        return ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
+
     def _encode_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
         """Encode words in lines, joined wherever the tokenizer would cut them apart again.
 
@@ -53,7 +68,7 @@ class Encoder:
         return pa.LargeListArray.from_arrays(ends, ids)
 
     def _splits_at_blanks(self) -> bool:
-        """Whether tokens cover the text byte for byte and never reach across the blank that starts a word."""
+        """Whether tokens cover the text byte for byte and never reach across the start of a word."""
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
         return (
             self._tokenizer.normalizer is None
@@ -61,7 +76,7 @@ class Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and all(self._tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
-            and all(token.content.isascii() and " " not in token.content for token in added)
+            and all(token.content.isascii() and set(token.content).isdisjoint(" \n,.") for token in added)
             and not any(token.lstrip or token.rstrip for token in added)
         )
 
@@ -83,10 +98,16 @@ def _split_words(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.nd
 
 
 def _starts_word(characters: np.ndarray) -> np.ndarray:
-    """Where a blank lies next to a visible ASCII character. A byte-level tokenizer always cuts before such a blank."""
+    """Places at which a byte-level tokenizer always cuts, whatever surrounds them.
+
+    They lie before white space that follows a visible ASCII character, before a blank that precedes one, and
+    between a small letter and a comma or full stop.
+    """
     visible = (characters > ord(" ")) & (characters <= ord("~"))
+    before, here = characters[:-2], characters[1:-1]
+    ends_clause = ((here == ord(",")) | (here == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
     starts = np.zeros(len(characters) + 1, bool)
-    starts[1:-2] = (characters[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+    starts[1:-2] = (here == ord(" ")) & (visible[:-2] | visible[2:]) | (here == ord("\n")) & visible[:-2] | ends_clause
     return starts
 
 
