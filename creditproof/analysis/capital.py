@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from statistics import NormalDist
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditproof.analysis.exposure import could_draw, raw_ccf, undrawn
 from creditproof.analysis.populations import has_outcome, is_default
-from creditproof.analysis.restatements import VERSION_ORDER
+from creditproof.analysis.restatements import VERSION_ORDER, latest_in_layout
 from creditproof.config import STANDARD_POLICY, Policy
-from creditproof.functions.distributions import normal_cdf, with_normal_quantile
 from creditproof.functions.labels import quarter_label, quarter_number, tidy_label
 from creditproof.functions.numeric import clamp, finite
 from creditproof.operators.joins import as_of_join, lookup_join
-from creditproof.operators.rows import latest_per_key
+from creditproof.operators.kernels import stressed_default_rate
 from creditproof.sources.workspace import materialize
 
 # The constants of the supervisory formula: assets per unit of capital with the scaling factor, and the confidence.
 _ASSETS_PER_CAPITAL = 12.5 * 1.06
-_STRESS = NormalDist().inv_cdf(0.999)
+_CONFIDENCE = 0.999
 _USUAL_MATURITY = 2.5
 
 _IDENTITY = ("facility_id", "obs_quarter", "record_id", "segment", "asset_class")
@@ -65,7 +63,7 @@ def capital_impact(
         "rwa_realized": ("true_weight", "true_lgd", "true_ead"),
     }
     return (
-        _with_risk_weight(corrected, "true_pd", "true_weight")
+        corrected.withColumn("true_weight", _risk_weight(F.col("true_pd")))
         .groupBy("segment", "asset_class", "obs_quarter")
         .agg(
             F.count("*").alias("n_facilities"),
@@ -80,7 +78,7 @@ def capital_impact(
 def _weighted_positions(portfolio: DataFrame, terms: DataFrame, lgd_estimates: DataFrame, policy: Policy) -> DataFrame:
     """The quarterly positions with their outcomes. The calendar bounds their number, so no facility is a hot key."""
     dated = portfolio.dropna(subset="obs_date").withColumn("quarter", quarter_number("obs_date"))
-    snapshots = latest_per_key(dated, ["facility_id", "quarter"], ["obs_date", *VERSION_ORDER])
+    snapshots = latest_in_layout(dated, ["facility_id"], ["facility_id", "quarter"], ["obs_date", *VERSION_ORDER])
     estimates = (
         lgd_estimates.where(F.col("predicted_lgd").between(0, 1) & F.col("estimate_date").isNotNull())
         .groupBy("facility_id", "estimate_date")
@@ -99,7 +97,7 @@ def _weighted_positions(portfolio: DataFrame, terms: DataFrame, lgd_estimates: D
             "maturity": F.coalesce(years_left, F.lit(_USUAL_MATURITY)),
         }
     )
-    return _with_risk_weight(positions, "pd", "weight").select(
+    return positions.withColumn("weight", _risk_weight(F.col("pd"))).select(
         *_IDENTITY,
         *["pd", "lgd", "ead", "maturity", "weight", _assets("weight", "lgd", "ead").alias("rwa")],
         *["default_12m", "realized_lgd", "credit_limit", "current_drawn", "predicted_ccf", "ead_at_default"],
@@ -117,9 +115,15 @@ def _assets(weight: str, lgd: str, ead: str) -> Column:
     return F.col(weight) * F.col(lgd) * F.col(ead)
 
 
-def _with_risk_weight(rows: DataFrame, pd_column: str, name: str) -> DataFrame:
-    """Add the assets per unit of exposure and of LGD: the default rate of a one-in-a-thousand year beyond the PD."""
-    pd, asset_class = F.col(pd_column), F.col("asset_class")
+def _risk_weight(pd: Column) -> Column:
+    """The assets per unit of exposure and of LGD, from the default rate of a one-in-a-thousand year beyond the PD."""
+
+    # Spark has no normal distribution, and spelt out in columns it makes a stage too large for the JVM to compile.
+    @F.arrow_udf("double")
+    def stressed(pds: pa.Array, correlations: pa.Array) -> pa.Array:
+        return stressed_default_rate(pds, correlations, _CONFIDENCE)
+
+    asset_class = F.col("asset_class")
     correlation = (
         F.when(asset_class == "CORPORATE", 0.12 + 0.12 * F.exp(-50 * pd))
         .when(asset_class == "MORTGAGE", 0.15)
@@ -128,8 +132,5 @@ def _with_risk_weight(rows: DataFrame, pd_column: str, name: str) -> DataFrame:
     )
     slope = (0.11852 - 0.05478 * F.log(pd)) ** 2
     for_maturity = (1 + (F.col("maturity") - _USUAL_MATURITY) * slope) / (1 - 1.5 * slope)
-    adjustment = F.when(asset_class == "CORPORATE", for_maturity).when(correlation.isNotNull(), 1.0)
-    stressed_quantile = (F.col(name) + F.sqrt(correlation) * _STRESS) / F.sqrt(1 - correlation)
-    unexpected = F.when(pd == 1, 0.0).otherwise(normal_cdf(F.col(name)) - pd)
-    stressed = with_normal_quantile(rows, pd_column, name).withColumn(name, stressed_quantile)
-    return stressed.withColumn(name, _ASSETS_PER_CAPITAL * adjustment * unexpected)
+    adjustment = F.when(asset_class == "CORPORATE", for_maturity).otherwise(1.0)
+    return _ASSETS_PER_CAPITAL * adjustment * (stressed(pd, correlation) - pd)

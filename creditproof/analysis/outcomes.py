@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditproof.analysis.restatements import VERSION_ORDER, current_snapshots
+from creditproof.analysis.restatements import VERSION_ORDER, latest_in_layout
 from creditproof.analysis.workout import economic_lgd
 from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.labels import month_number
@@ -51,10 +51,11 @@ def validation_sample(
         F.when(F.col("is_closed"), finite("economic_lgd")).alias("realized_lgd"),
         F.when(F.col("is_closed"), months).alias("recovery_months"),
     )
+    snapshots = latest_in_layout(portfolio.dropna(subset="obs_date").drop(*outcomes), ["facility_id"])
     defaulted = F.col("in_horizon")
     flag = F.when(defaulted, 1).when(F.datediff(F.lit(as_of), "obs_date") >= policy.horizon_days, 0)
     return (
-        with_next_default(current_snapshots(portfolio.drop(*outcomes)), cases, policy, skewed=False)
+        with_next_default(snapshots, cases, policy, skewed=False)
         .withColumns({name: F.when(defaulted, F.col(name)) for name in outcomes})
         .withColumns({"default_12m": flag, "predicted_pd": finite("predicted_pd")})
         .select(*portfolio.columns, "default_id")

@@ -11,6 +11,7 @@ from creditproof.config import STANDARD_POLICY, Policy
 from creditproof.functions.grading import rag_of_bias
 from creditproof.functions.numeric import finite
 from creditproof.operators.auc import pd_cells, pd_performance
+from creditproof.operators.joins import salts_needed
 from creditproof.operators.ranges import balanced_cuts
 from creditproof.operators.rows import latest_per_key
 
@@ -27,6 +28,19 @@ def current_snapshots(portfolio: DataFrame) -> DataFrame:
     return latest_per_key(portfolio.where(F.col("obs_date").isNotNull()), SNAPSHOT_KEY, VERSION_ORDER)
 
 
+def latest_in_layout(
+    rows: DataFrame, layout: Sequence[str], key: Sequence[str] = SNAPSHOT_KEY, order: Sequence[str] = VERSION_ORDER
+) -> DataFrame:
+    """The latest row of each ``key``, partitioned by the coarser ``layout`` that the next join or write needs.
+
+    That spares the full rows a second shuffle. Facilities with too many rows for one task are reduced first.
+    """
+    n_salts = salts_needed(rows, ["facility_id"])
+    if n_salts is not None:
+        rows = rows.where(n_salts == 1).union(latest_per_key(rows.where(n_salts > 1), key, order))
+    return latest_per_key(rows.repartition(*layout), list(dict.fromkeys([*layout, *key])), order)
+
+
 def correction_fault() -> Column:
     """Why a correction cannot be applied; null if it can."""
     known_type = F.col("change_type").isin(_UPSERT, _DELETE).eqNullSafe(True)

@@ -130,7 +130,7 @@ def psi_between(
     on_edges = lookup_join(values, edges, ["variable"]).select(*sides, score_bin(F.col("ceilings"), policy))
     binned = {
         Binning.INDEPENDENT: groups.select(*sides, F.col("rank_group").alias("score_bin"), "n"),
-        Binning.BASE_EDGES: on_edges.withColumn("n", F.lit(1)),
+        Binning.BASE_EDGES: on_edges.groupBy(*on_edges.columns).agg(F.count("*").alias("n")),
     }
     compared = (
         union_all(*(rows.withColumn("binning", F.lit(binning.name)) for binning, rows in binned.items()))

@@ -19,6 +19,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CHUNK_ROWS = 512
 # A far outlier holds the slope back for about as many steps as its logarithm.
 _MOST_NEWTON_STEPS = 3_000
+# With this step and this many nodes the midpoint rule for the normal distribution is exact to rounding.
+_NORMAL_STEP, _NORMAL_NODES = 0.7, 13
+_QUANTILE_STEPS = 4
 
 
 def count_ordered_pairs(cells: pd.DataFrame, strip_keys: list[str]) -> pd.DataFrame:
@@ -178,3 +181,29 @@ class _PoissonDraws:
         times = self._times.take(reduce(np.bitwise_xor, parts))
         times[:, 0] = 1
         return times
+
+
+def stressed_default_rate(pds: pa.Array, correlations: pa.Array, confidence: float) -> pa.Array:
+    """The default rate that Vasicek's one-factor model stays below with this confidence; null for a null input."""
+    p, correlation = (values.to_numpy(zero_copy_only=False) for values in (pds, correlations))
+    with np.errstate(all="ignore"):
+        shocked = normal_quantile(p) + np.sqrt(correlation) * normal_quantile(np.array(confidence))
+        rates = np.where((p == 0) | (p == 1), p, normal_cdf(shocked / np.sqrt(1 - correlation)))
+    return pa.array(rates, mask=np.isnan(rates + correlation))
+
+
+def normal_cdf(x: np.ndarray) -> np.ndarray:
+    """The standard normal distribution, by the midpoint rule with a pole correction (Matta and Reichel, 1971)."""
+    nodes, square, pole = ((np.arange(_NORMAL_NODES) + 0.5) * _NORMAL_STEP) ** 2, x * x, 2 * np.pi / _NORMAL_STEP
+    integral = sum(np.exp(-node / 2) / (node + square) for node in nodes)
+    return np.where(x < -pole, 0.0, 1 / (1 + np.exp(-pole * x))) - 2 / pole * x * np.exp(-square / 2) * integral
+
+
+def normal_quantile(p: np.ndarray) -> np.ndarray:
+    """The inverse of :func:`normal_cdf`: Pólya's approximation, refined by Newton steps on the tail's logarithm."""
+    tail = np.minimum(p, 1 - p)
+    x = -np.sqrt(-np.pi / 2 * np.log(4 * tail * (1 - tail)))
+    for _ in range(_QUANTILE_STEPS):
+        reached = normal_cdf(x)
+        x = x - np.log(reached / tail) * reached * np.sqrt(2 * np.pi) * np.exp(x * x / 2)
+    return np.where(p > 0.5, -x, x)

@@ -9,15 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from creditproof.analysis.restatements import (
-    SNAPSHOT_KEY,
-    VERSION_ORDER,
-    apply_corrections,
-    correction_fault,
-    current_snapshots,
-)
-from creditproof.operators.joins import salts_needed
-from creditproof.operators.rows import latest_per_key
+from creditproof.analysis.restatements import apply_corrections, correction_fault, latest_in_layout
 from creditproof.session import in_parallel, task_count
 from creditproof.sources.schemas import SCHEMAS
 from creditproof.sources.tables import table_path, write_table
@@ -55,12 +47,8 @@ class CorrectedPortfolio:
     def store_initial(self, portfolio: DataFrame) -> None:
         """Store the latest delivered version of every dated snapshot."""
         self._append(self.spark.range(1, numPartitions=1).select(F.lit(None).cast("int").alias(_MONTH)), _STALE)
-        layout, n_salts = self._layout(), salts_needed(portfolio, SNAPSHOT_KEY)
-        rows = portfolio.dropna(subset="obs_date")
-        if n_salts is not None:
-            rows = rows.where(n_salts == 1).union(current_snapshots(rows.where(n_salts > 1)))
-        laid_out = rows.withColumns(layout).repartition(*layout)
-        self._write_months(latest_per_key(laid_out, [*layout, *SNAPSHOT_KEY], VERSION_ORDER), _INITIAL, "static")
+        rows = portfolio.dropna(subset="obs_date").withColumns(layout := self._layout())
+        self._write_months(latest_in_layout(rows, list(layout)), _INITIAL, "static")
 
     def merge(self, corrections: DataFrame) -> DataFrame:
         """Record the corrections not seen before, bring the corrected table up to date and return it."""

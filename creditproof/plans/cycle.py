@@ -39,10 +39,11 @@ def run_cycle(
     validation date, which a rerun replaces.
     """
     report = Report(portfolio.sparkSession, out_dir)
-    models = terms.select("facility_id", "model_name")
-    assigned = lookup_join(portfolio.drop("model_name"), models, ["facility_id"], "left")
+    key = key or ("facility_id", roles.obs_date)
+    unused = [name for name, kind in portfolio.dtypes if kind == "string" and name not in (*key, *vars(roles).values())]
+    assigned = lookup_join(portfolio.drop(*unused), terms.select("facility_id", "model_name"), ["facility_id"], "left")
     rows = scratch_table(assigned.fillna(UNASSIGNED, ["model_name"]))
-    tables = assess(Book(rows, roles, policy, key or ("facility_id", roles.obs_date), by=["model_name"]), as_of)
+    tables = assess(Book(rows, roles, policy, key, by=["model_name"]), as_of)
     report.write(tables)
     extended = _extend_history(history, tables["findings"], table_path(out_dir, "finding_history"), as_of)
     return follow_up(tables["findings"], extended, tables["dq_record_summary"].select("model_name"), as_of)

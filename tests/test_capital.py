@@ -4,11 +4,11 @@ import math
 from collections import defaultdict
 from statistics import NormalDist, fmean
 
+import numpy as np
 import pytest
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
-from creditproof.functions.distributions import normal_cdf, with_normal_quantile
+from creditproof.operators.kernels import normal_cdf, normal_quantile
 from creditproof.queries import losses
 from creditproof.queries.statements import statement
 from tests.compare import assert_no_cross_join, assert_same_rows, run_sql
@@ -79,13 +79,11 @@ def corrected_assets(segment):
         yield r, (1, own, *(assets(r, *variant) for variant in variants))
 
 
-def test_normal_distribution_and_its_inverse(spark):
+def test_normal_distribution_and_its_inverse():
     shares = [1e-15, 1e-6, 0.0003, 0.02, 0.3, 0.499999, 0.5, 0.7, 0.999, 1 - 1e-15]
-    rows = with_normal_quantile(spark.createDataFrame(zip([*shares, 0.0, 1.0, 2.0, None]), "p double"), "p", "x")
-    found = rows.select("x", normal_cdf(F.col("x")).alias("p")).collect()
-    assert found[-4:] == [(None, None)] * 4
-    assert [row.x for row in found[:-4]] == pytest.approx(list(map(NORMAL.inv_cdf, shares)), rel=1e-13, abs=1e-15)
-    assert [row.p for row in found[:-4]] == pytest.approx(shares, rel=1e-13, abs=0)
+    quantiles = normal_quantile(np.array(shares))
+    assert quantiles == pytest.approx(list(map(NORMAL.inv_cdf, shares)), rel=1e-13, abs=1e-15)
+    assert normal_cdf(quantiles) == pytest.approx(shares, rel=1e-13, abs=0)
 
 
 def test_facility_rwa(spark, data_dir):
