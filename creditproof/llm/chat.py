@@ -111,9 +111,12 @@ def _hashed_sentences() -> Column:
 
     def sentences(paragraph: Column) -> Column:
         blankless = F.replace(F.regexp_replace(paragraph, "^[0-9]+:", ""), F.lit(" "))
-        parts = F.array_remove(F.split(F.regexp_replace(F.lower(blankless), _IGNORED_CHARACTERS, ""), _SENTENCE_END), "")
+        normalised = F.regexp_replace(F.lower(blankless), _IGNORED_CHARACTERS, "")
         depth = F.substring_index(paragraph, ":", 1).cast("int").alias("level")
-        return F.transform(parts, lambda s: F.struct(depth, F.xxhash64(s).alias("passage"), F.length(s).alias("weight")))
+        return F.transform(
+            F.array_remove(F.split(normalised, _SENTENCE_END), ""),
+            lambda sentence: F.struct(depth, F.xxhash64(sentence).alias("passage"), F.length(sentence).alias("weight")),
+        )
 
     lines = F.split(F.replace("text", F.lit("\r")), "\n")
     paragraphs = F.split(F.array_join(F.zip_with(lines, F.array_prepend(lines, ""), unwrapped), ""), "\n")
@@ -139,7 +142,7 @@ def _place_in_branches(links: DataFrame) -> DataFrame:
     ranked = with_group_minimum(answers, "answered", "seq", first_answer=F.col("seq"))
     opens = F.col("reply_to").isNull() | (F.col("seq") > F.col("first_answer"))
     branch = F.when(opens, F.col("seq")).otherwise(F.col("reply_to"))
-    places = ranked.select(*_MESSAGE, branch.alias("branch"), (~opens).cast("bigint").alias("depth"), opens.alias("done"))
+    places = ranked.select(*_MESSAGE, branch, (~opens).cast("bigint"), opens).toDF(*_MESSAGE, "branch", "depth", "done")
     while not (open_rows := (places := scratch_table(places)).where(~F.col("done"))).isEmpty():
         seen = places.toDF("thread", "branch", "further_branch", "further_depth", "further_done")
         advanced = open_rows.join(seen, ["thread", "branch"])

@@ -71,10 +71,18 @@ class DigestIndex:
                 F.count("*").alias("group_size"),
             )
         )
-        new_entries = self.unseen(texts).select("digest", "first_id")
-        new_entries.repartition(self.n_buckets, "digest").write.insertInto(self._table)
+        self._append(self.unseen(texts).select("digest", "first_id"))
 
         holders = texts.join(self.entries().hint("merge"), "digest")
         kept = (F.col("row_no") == F.col("first_row_no")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
         judged = salted_join(rows, holders, ["digest"])
         return judged.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest", "row_key")
+
+    def compact_into(self, folder: str, n_buckets: int | None = None) -> DigestIndex:
+        """Copy the index, to which every batch adds a file per bucket, into a new one with a single file per bucket."""
+        compacted = DigestIndex(self._spark, folder, n_buckets or self.n_buckets)
+        compacted._append(compacted.unseen(self.entries()))
+        return compacted
+
+    def _append(self, entries: DataFrame) -> None:
+        entries.repartition(self.n_buckets, "digest").write.insertInto(self._table)

@@ -159,7 +159,8 @@ def _top_up(rounded: DataFrame) -> DataFrame:
     """Round up one more document per source: that whose size comes closest to the words which are still lacking."""
     rows = materialize(rounded.withColumn("row_no", F.monotonically_increasing_id()))
     gap = F.first("target") - F.sum(F.col("copies") * F.col("size"))
-    undrawn = lookup_join(rows.where("copies < rate"), _compact(rows.groupBy("source").agg(gap.alias("gap"))), ["source"])
+    gaps = _compact(rows.groupBy("source").agg(gap.alias("gap")))
+    undrawn = lookup_join(rows.where("copies < rate"), gaps, ["source"])
     closest = F.min_by("row_no", F.struct(F.abs(F.col("size") - F.col("gap")), "turn", "row_no"))
     chosen = _compact(undrawn.where("size < 2 * gap").groupBy("source").agg(closest.alias("chosen")))
     copies = F.col("copies") + F.col("row_no").eqNullSafe(F.col("chosen")).cast("int")

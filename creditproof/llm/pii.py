@@ -51,7 +51,7 @@ def find_personal_data(
 
     discovered = lookup_join(mentions.where(~F.col("by_format")).drop("kind"), accepted, ["value"])
     spans = mentions.where("by_format").withColumn("confidence", F.lit(1.0)).unionByName(discovered)
-    rank = F.coalesce(F.nullif(F.array_position(F.lit(list(FORMATS)), F.col("kind")), F.lit(0)), F.lit(len(FORMATS) + 1))
+    rank = F.array_position(F.array_append(F.lit(list(FORMATS)), F.col("kind")), F.col("kind"))
     ranked = F.struct(rank, F.struct("kind", "start", "end", "by_format", "confidence").alias("span"))
     found = spans.groupBy("row_key").agg(F.sort_array(F.collect_list(ranked))["span"].alias("spans"))
     every_row = docs.select("doc_id", row_key()).join(found, "row_key", "left")
@@ -59,7 +59,7 @@ def find_personal_data(
 
 
 def bootstrap(edges: DataFrame, seeds: DataFrame, min_confidence: float, generations: int) -> DataFrame:
-    """Spread the kinds of ``(kind, value)`` seeds over a ``(pattern, value)`` graph; returns values with ``confidence``.
+    """Spread the kinds of ``(kind, value)`` seeds over a ``(pattern, value)`` graph, each with a ``confidence``.
 
     A pattern's confidence is the lower Wilson bound of the share of its distinct values that are of one kind,
     each weighted by its own confidence. So a pattern needs both precision and support. Patterns that reach

@@ -1,9 +1,12 @@
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words FROM documents
+), placed AS (
+    SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM texts
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 6)) AS place,
-        unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS phrase
-    FROM texts
+    SELECT doc_id, place, string_agg(word, ' ') OVER eight AS phrase
+    FROM placed
+    WINDOW eight AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY count(*) OVER eight = 8
 ), repeats AS (
     SELECT doc_id, count(DISTINCT covered) AS n
     FROM (
@@ -22,7 +25,7 @@ WITH texts AS (
     GROUP BY doc_id
 ), top_words AS (
     SELECT doc_id, max(times) AS n
-    FROM (SELECT doc_id, word, count(*) AS times FROM (SELECT doc_id, unnest(words) AS word FROM texts) GROUP BY ALL)
+    FROM (SELECT doc_id, word, count(*) AS times FROM placed GROUP BY ALL)
     GROUP BY doc_id
 )
 SELECT doc_id,

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tests.compare import run_sql
 
 # Names that operators use for their own columns.
-CLASHING_NAMES = """row_key row row_no place copies copy kept digest keep_id size rate target fingerprint bucket host path
-    rule verdict scores language luck group start length content cuts spans value kind seq thread _salt count""".split()
+CLASHING_NAMES = """
+    row_key row row_no place copies copy kept digest keep_id size rate target fingerprint bucket shard host path
+    rule verdict scores language luck start length content cuts spans value kind seq thread message _salt count
+""".split()
 
 
 def prose(seed: int, n_words: int = 60, letters: str = "aeinorstlu") -> str:

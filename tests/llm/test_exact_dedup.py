@@ -36,6 +36,15 @@ def test_index_is_sorted_and_merged_without_a_shuffle(spark, tmp_path):
     assert len(files) == 8 and all(stored == sorted(stored) for _, stored in files)
 
 
+def test_compaction_leaves_one_file_per_bucket(spark, tmp_path):
+    index = DigestIndex(spark, f"{tmp_path}/grown", n_buckets=2)
+    for first in (0, 50):
+        index.add(batch(spark, {i: str(i) for i in range(first, first + 50)}))
+    compacted = index.compact_into(f"{tmp_path}/compacted", n_buckets=3)
+    assert (len(index.entries().inputFiles()), len(compacted.entries().inputFiles())) == (4, 3)
+    assert_same_rows(compacted.entries().collect(), index.entries().collect())
+
+
 def test_odd_rows(spark, odd_docs, tmp_path):
     empty_texts = [(1, 1, 3, True), (2, 1, 3, False), (None, 1, 3, False)]
     pairs = [(4, 4, 2, True), (None, 4, 2, False), (5, 5, 2, True), (5, 5, 2, False)]

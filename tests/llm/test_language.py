@@ -15,12 +15,14 @@ GERMAN, FRENCH, EITHER = "aba bab abb baa aab bba", "xyx yxy xyy yxx xxy yyx", "
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_text_model(documents(spark, [(1, f"{GERMAN} {EITHER}", "DE ", ""), (2, f"{FRENCH} {EITHER}", "fr", "")]))
+    labelled = [(1, f"{GERMAN} {EITHER}", "DE ", ""), (2, f"{FRENCH} {EITHER}", "fr", "")]
+    return train_text_model(documents(spark, labelled))
 
 
 def identify(spark, model, pages, **options):
     rows = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string")
-    return [(row.language, row.kept) for row in sorted(identify_languages(page_evidence(rows), model, **options).collect())]
+    judged = identify_languages(page_evidence(rows), model, **options)
+    return [(row.language, row.kept) for row in sorted(judged.collect())]
 
 
 def test_held_out_documents(spark, sample_dir):
@@ -64,15 +66,17 @@ def test_host_prior_leans_on_the_domain_until_the_host_has_its_own_evidence(spar
 
 
 def test_odd_rows(odd_docs):
-    judged = identify_languages(document_evidence(odd_docs), train_text_model(odd_docs)).where("doc_id IS DISTINCT FROM 8")
+    judged = identify_languages(document_evidence(odd_docs), train_text_model(odd_docs))
     letterless = [(doc_id, "und", 0.0, False) for doc_id in (1, 2, 3, None)]
-    assert_same_rows(judged.drop("row_key").collect(), letterless + [(i, "en", 1.0, True) for i in (4, 5, 5, 5, None, 7)])
+    english = [(doc_id, "en", 1.0, True) for doc_id in (4, 5, 5, 5, None, 7)]
+    assert_same_rows([row[:4] for row in judged.collect() if row.doc_id != 8], letterless + english)
 
 
 def test_no_rows_or_no_labels(no_docs, odd_docs):
     untrained = train_text_model(no_docs)
     assert identify_languages(document_evidence(no_docs), untrained).collect() == []
-    assert {row[1:4:2] for row in identify_languages(document_evidence(odd_docs), untrained).collect()} == {("und", False)}
+    judged = identify_languages(document_evidence(odd_docs), untrained)
+    assert {(row.language, row.kept) for row in judged.collect()} == {("und", False)}
 
 
 def test_too_many_labels_are_an_error(spark):

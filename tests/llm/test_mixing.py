@@ -43,7 +43,8 @@ def standard_mix(docs, **options):
 def test_sample_corpus_in_any_partitioning(spark, sample_dir):
     mixed = queries.source_mix(spark, sample_dir).collect()
     assert_meets_targets(mixed, sample_rows(sample_dir))
-    assert_same_rows(standard_mix(read_corpus(spark, sample_dir).repartition(5)).drop("rate", "row_key").collect(), mixed)
+    dealt_anew = standard_mix(read_corpus(spark, sample_dir).repartition(5))
+    assert_same_rows(dealt_anew.drop("rate", "row_key").collect(), mixed)
 
 
 def test_odd_rows(odd_docs):
@@ -59,7 +60,8 @@ def test_no_rows_or_no_words(spark, no_docs):
 def test_rates_are_exponential_in_the_size_and_solve_the_constraints(spark):
     sources = ["hot"] * 600 + ["mild"] * 200 + ["nearly full"] * 100 + ["unwanted"] * 100
     docs = documents(spark, [(i, "w " * (1 + i % 50), None, source) for i, source in enumerate(sources)])
-    weights = spark.createDataFrame([("hot", 255), ("mild", 450), ("nearly full", 295), ("absent", 9)], ["source", "weight"])
+    shares = [("hot", 255), ("mild", 450), ("nearly full", 295), ("absent", 9)]
+    weights = spark.createDataFrame(shares, ["source", "weight"])
     mixed = mixing.mix(docs, weights).drop("row_key").toPandas()
     assert mixed[mixed.source == "unwanted"].taken.sum() == 0
     for _, own in mixed[mixed.source != "unwanted"].groupby("source"):

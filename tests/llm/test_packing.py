@@ -21,7 +21,7 @@ from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, sample_rows
 
 DEFINITION = Path(default_tokenizer()).read_text(encoding="utf-8")
 TOKENIZER, ENCODER = Tokenizer.from_str(DEFINITION), Encoder(DEFINITION)
-FRAGMENTS = [*"   \n\t\r\x00\x1c\x85\u00a0\u3000aé1.!'\U0001f600", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\t\r\x00\x1c\x85\u00a0\u3000aé1.,!'\U0001f600", "'s", "the", "<|endoftext|>"]
 
 
 def token_bytes(text):
@@ -52,7 +52,8 @@ def test_encoding_by_distinct_words_gives_the_tokenizers_ids(texts):
 
 
 def test_other_kinds_of_tokenizer_see_whole_texts():
-    definition = json.dumps(json.loads(DEFINITION) | {"normalizer": {"type": "Strip", "strip_left": True, "strip_right": True}})
+    stripping = {"type": "Strip", "strip_left": True, "strip_right": True}
+    definition = json.dumps(json.loads(DEFINITION) | {"normalizer": stripping})
     (ids,) = Encoder(definition).encode(pa.array([" two words "], pa.large_string()))
     assert ids.tolist() == TOKENIZER.encode("two words").ids
 
@@ -99,5 +100,6 @@ def test_partitioning_does_not_matter(odd_docs):
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     word = TOKENIZER.token_to_id("Ġa")
     for n_words, padding in ((3, []), (4, [9, 9, 9])):
-        (sequence,) = to_sequences(pack(documents(spark, numbered([" a" * n_words])), sequence_length=8), 8, 9).collect()
+        pieces = pack(documents(spark, numbered([" a" * n_words])), sequence_length=8)
+        (sequence,) = to_sequences(pieces, sequence_length=8, padding_id=9).collect()
         assert np.frombuffer(sequence.ids, "<u4").tolist() == [word] * n_words + [0] + padding

@@ -54,7 +54,8 @@ def test_sample_corpus(spark, sample_dir):
 
 def test_odd_rows_and_jumbled_formats(spark):
     dice = random.Random(4)
-    fragments = [*"@@..-+ ()\n1a\U0001f600é", "255", "256", "007", "1.2.3.4", "a@b.c", "4111 1111-1111 1111", "+1 555 0100 22"]
+    fragments = [*"@@..-+ ()\n1a\U0001f600é", "255", "256", "007"]
+    fragments += ["1.2.3.4", "a@b.c", "4111 1111-1111 1111", "+1 555 0100 22"]
     rows = ODD_ROWS + numbered("".join(dice.choices(fragments, k=25)) for _ in range(400))
     rows += [rows[-1], (None, "a@b.c+d@e.f", None, None)]
     found = find_personal_data(documents(spark, rows)).collect()

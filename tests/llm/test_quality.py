@@ -26,8 +26,8 @@ def test_each_rule_catches_its_junk_and_spares_prose():
 
 
 def test_rules_are_ordered_by_rejections_per_cost(spark):
-    def after_work(rounds, rule):
-        return lambda text: hashlib.pbkdf2_hmac("sha256", b"", b"", rounds) and rule(int(text.content))
+    def after_work(iterations, rule):
+        return lambda text: hashlib.pbkdf2_hmac("sha256", b"", b"", iterations) and rule(int(text.content))
 
     rules = {
         "useless": after_work(100, lambda number: False),
@@ -35,7 +35,8 @@ def test_rules_are_ordered_by_rejections_per_cost(spark):
         "redundant": after_work(1_000, lambda number: number < 10),
         "bargain": after_work(100, lambda number: number < 50),
     }
-    assert order_rules(documents(spark, numbered(map(str, range(100)))), rules) == ["bargain", "slow", "useless", "redundant"]
+    numbers = documents(spark, numbered(map(str, range(100))))
+    assert order_rules(numbers, rules) == ["bargain", "slow", "useless", "redundant"]
 
 
 def test_later_rules_do_not_see_rejected_documents(spark, monkeypatch):

@@ -17,6 +17,8 @@ from creditproof.llm.suffix_sort import SuffixArray
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, sample_rows
 
+FRAGMENTS = [b"\1", b"\xff", b"a" * 7, b"a" * 100]
+
 
 def brute_force(rows, length):
     contents = [(text or "").encode() for _, text, *_ in rows]
@@ -36,7 +38,7 @@ def assert_like_brute_force(spark, rows, length=200, **options):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([b"\1", b"\xff", b"a" * 7, b"a" * 100]), max_size=6).map(b"".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=6).map(b"".join), min_size=1))
 def test_deep_shallow_sort_orders_strings_and_measures_their_prefixes(strings):
     array = SuffixArray(strings)
     assert [strings[number] for number in array.order] == sorted(strings)

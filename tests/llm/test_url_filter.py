@@ -22,7 +22,8 @@ def test_sharded_list_agrees_with_trying_every_rule(spark):
     dice = random.Random(1)
 
     def address():
-        return ".".join(dice.choices("abc", k=dice.randint(1, 4))), "/" + "".join(dice.choices("xé/", k=dice.randrange(5)))
+        host = ".".join(dice.choices("abc", k=dice.randint(1, 4)))
+        return host, "/" + "".join(dice.choices("xé/", k=dice.randrange(5)))
 
     rules, urls = {address(): dice.choice(["allow", "block"]) for _ in range(150)}, [address() for _ in range(400)]
     expected = []
