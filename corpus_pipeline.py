@@ -7,6 +7,8 @@ empty, long ones are processed whole, and no documents give no rows. The operato
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from creditproof.llm.mixing import cyclic_weights, mix
 from creditproof.llm.packing import pack
 from creditproof.llm.queries import SOURCE_WEIGHTS
 from creditproof.llm.simhash import near_duplicates
+from creditproof.session import build_session
 from creditproof.sources.tables import table_path
 from creditproof.sources.workspace import exists, output_folder
 
@@ -68,3 +71,18 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
             stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the stages' tables")
+    options, spark = parser.parse_args(), build_session()
+    run(spark, options.data, options.output)
+    for name, _ in STAGES:
+        print(f"{name:20}{spark.read.parquet(table_path(options.output, name)).count():15,} rows")
+
+
+if __name__ == "__main__":
+    main()
