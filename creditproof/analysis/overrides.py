@@ -30,7 +30,7 @@ def final_pd() -> Column:
 
 def override_summary(portfolio: DataFrame) -> DataFrame:
     """Default rate and mean PD before and after, in percent, of overridden and of other accounts."""
-    return pooled_summary(override_totals(portfolio))
+    return pooled_summary(outcome_totals(portfolio, [_status()], final_pd=final_pd()))
 
 
 def override_direction(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
@@ -39,20 +39,24 @@ def override_direction(portfolio: DataFrame, policy: Policy = STANDARD_POLICY) -
 
 
 def override_totals(portfolio: DataFrame, policy: Policy = STANDARD_POLICY, by: Sequence[str] = ()) -> DataFrame:
-    """Outcome totals with the ``final_pd``, per group and ``direction``, which is null without an override."""
+    """Outcome totals with the ``final_pd``, per group, ``override_status`` and, of overrides, ``direction``."""
     model_pd = finite("predicted_pd")
     direction = (
         F.when(final_pd() < model_pd * policy.immaterial_override.lower, "Risk Downgraded")
         .when(final_pd() > model_pd * policy.immaterial_override.upper, "Risk Upgraded")
         .otherwise("No Material Change")
     )
-    return outcome_totals(portfolio, [*by, F.when(is_overridden(), direction).alias("direction")], final_pd=final_pd())
+    groups = [*by, _status(), F.when(is_overridden(), direction).alias("direction")]
+    return outcome_totals(portfolio, groups, final_pd=final_pd())
+
+
+def _status() -> Column:
+    return F.when(is_overridden(), "Overridden").otherwise("Not Overridden").alias("override_status")
 
 
 def pooled_summary(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """:func:`override_summary` of each group, from :func:`override_totals`."""
-    status = F.when(F.col("direction").isNotNull(), "Overridden").otherwise("Not Overridden")
-    return totals.groupBy(*by, status.alias("override_status")).agg(
+    return totals.groupBy(*by, "override_status").agg(
         pooled_rows().alias("n_accounts"),
         F.sum("flag_sum").alias("n_defaults"),
         pooled_percent("flag").alias("default_rate_pct"),

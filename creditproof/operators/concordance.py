@@ -25,6 +25,7 @@ from creditproof.operators.scopes import keep_overall, with_overall
 from creditproof.session import in_parallel, task_count
 
 _RANGES_PER_BLOCK = 128
+_MOST_STRIP_ROWS = 1_000_000
 
 
 def somers_d(defaults: DataFrame, predicted: str, realized: str) -> DataFrame:
@@ -43,7 +44,8 @@ def concordance(rows: DataFrame, x: str, y: str, by: Sequence[str], strip_rows:
 
     Both columns must be finite. Strips are not cut smaller than about ``strip_rows`` rows.
     """
-    x_cuts, y_cuts = in_parallel(rows.sparkSession, [partial(balanced_cuts, rows, axis, strip_rows) for axis in (x, y)])
+    cuttings = [partial(balanced_cuts, rows, axis, strip_rows, _MOST_STRIP_ROWS) for axis in (x, y)]
+    x_cuts, y_cuts = in_parallel(rows.sparkSession, cuttings)
     strip_keys = [*by, "view", "strip"]
     # Many small groups make many tiny strips, so strips are counted in bundles of about one range's size.
     n_bundles = 2 * (len(x_cuts) + len(y_cuts)) + task_count(rows.sparkSession)

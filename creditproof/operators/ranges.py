@@ -36,24 +36,30 @@ def magnitude_range(value: Column, per_doubling: float) -> Column:
     return F.when(value > 0, distance).when(value < 0, -distance).when(value == 0, 0)
 
 
-def balanced_cuts(rows: DataFrame, value: str, min_rows: int | None = None) -> list[float]:
+def balanced_cuts(rows: DataFrame, value: str, min_rows: int | None = None, max_rows: float = math.inf) -> list[float]:
     """Points that cut the finite values of a column into ranges of similar size, from one scan.
 
     There are several ranges for every task of the cluster, unless they would get under ``min_rows`` rows.
+    If they would get over ``max_rows``, a second scan cuts as many as the rows call for.
     """
     n_tasks = task_count(rows.sparkSession)
     n_ranges = min(max(_RANGES_PER_TASK * n_tasks, _FEWEST_RANGES), _MOST_RANGES)
     # Coalescing bounds the number of sketches to merge by the size of the cluster, not of the data.
     values = rows.select(finite(value).cast("double").alias("value")).coalesce(n_tasks)
-    shares = double_array([i / n_ranges for i in range(1, n_ranges)])
-    quantiles = F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("value", 2 * n_ranges), shares)
+    quantiles = F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("value", 2 * n_ranges), _even_shares(n_ranges))
     n_rows, cuts = values.agg(F.count("value"), F.when(F.count("value") > 0, quantiles).alias("cuts")).first()
     if not n_rows:
         return []
+    if (n_needed := math.ceil(n_rows / max_rows)) > n_ranges:
+        return sorted(set(values.agg(F.percentile_approx("value", _even_shares(n_needed), 4 * n_needed)).first()[0]))
     step = math.ceil(n_ranges * (min_rows or MIN_RANGE_ROWS) / n_rows)
     return sorted(set(cuts[step - 1 :: step]))
 
 
+def _even_shares(n_ranges: int) -> Column:
+    return double_array([i / n_ranges for i in range(1, n_ranges)])
+
+
 def with_range(rows: DataFrame, value: str, cuts: Sequence[float], name: str = RANGE) -> DataFrame:
     """Add the number of distinct ``cuts`` at or below each row's finite value; null for a null value."""
     if not cuts:

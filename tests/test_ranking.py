@@ -113,3 +113,8 @@ def test_concordance_counts_each_pair_once_across_many_strips(spark, monkeypatch
     found = concordance.concordance(rows, "x", "y", ["group"], strip_rows=40).first()
     agreement = np.sign(np.subtract.outer(x, x))[np.subtract.outer(y, y) > 0]
     assert found[1:] == (len(x), agreement.size, (agreement > 0).sum(), (agreement < 0).sum())
+
+
+def test_number_of_ranges_follows_the_rows_where_their_size_is_bounded(spark):
+    cuts = ranges.balanced_cuts(spark.range(200_000), "id", max_rows=20)
+    assert len(cuts) > 9_000 and np.diff([0, *cuts, 200_000]).max() <= 40
