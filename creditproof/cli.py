@@ -18,7 +18,7 @@ from creditproof.session import build_session
 from creditproof.sources.report import FORMATS
 from creditproof.sources.tables import write_table
 
-# Results that grow with the data are only previewed; those of validation runs are listed in full.
+# Results that grow with the data are only previewed; those of a single validation are listed in full.
 _ROWS_PREVIEWED = 50
 # The options that set a parameter of a query, each with the name of that parameter as its ``dest``.
 _QUERY_OPTIONS = {
@@ -87,7 +87,8 @@ def _query(options: argparse.Namespace) -> None:
     result = query(build_session(), options.data, **arguments)
     if options.output:
         result = write_table(result, options.output, options.name)
-    _show(result, None if query.__module__ == runs.__name__ else _ROWS_PREVIEWED)
+    is_one_run = query.__module__ == runs.__name__ and query is not runs.run_validation_cycle
+    _show(result, None if is_one_run else _ROWS_PREVIEWED)
 
 
 def _query_arguments(options: argparse.Namespace) -> dict[str, object]:
