@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditproof.llm.corpus import LARGEST_ID, whole_text
 from creditproof.operators.joins import salted_join, with_group_minimum
+from creditproof.operators.ranges import sum_before
 from creditproof.operators.rows import latest_per_key
 from creditproof.sources.workspace import scratch_table
 
@@ -17,7 +18,8 @@ _IGNORED_CHARACTERS = r"[^a-z\p{L}\p{N}.!?]+"
 _QUOTATION = r"(?md)^(?:[ \t]*+>.*\n?|.*\bwrote:\s*?\n(?=[ \t]*+>))"
 _WHITE_SPACE = " \t\r\n"
 
-_TURNS_PER_BLOCK = 4_096
+_TURNS_PER_BLOCK = 1_024
+_CELL_BITS = 12
 _MESSAGE = ["thread", "seq"]
 
 
@@ -85,14 +87,24 @@ def _column_of(parsed: DataFrame, name: str) -> DataFrame:
 
 
 def _number_messages(keys: DataFrame) -> DataFrame:
-    """Give the distinct messages of each ``thread`` a gapless ``seq``, sorting only within blocks of turns."""
-    turn, tie_break = F.col("message.turn"), F.col("message.tie_break")
-    block = F.coalesce(F.floor(turn / _TURNS_PER_BLOCK), LARGEST_ID - F.pmod(tie_break, _TURNS_PER_BLOCK))
-    rows = keys.withColumns({"thread": F.struct("message.conv_id"), "block": block})
-    n_before = F.sum("count").over(Window.partitionBy("thread").orderBy("block")) - F.col("count")
-    offsets = rows.groupBy("thread", "block").count().select("thread", "block", n_before.alias("n_before"))
-    place = F.row_number().over(Window.partitionBy("thread", "block").orderBy(turn, tie_break)) - 1
-    return rows.join(offsets, ["thread", "block"]).select("message", "thread", (F.col("n_before") + place).alias("seq"))
+    """Give the distinct messages of each ``thread`` a gapless ``seq``.
+
+    A thread is cut into blocks of turns, and a turn into cells by its messages' hashes. Only a cell's messages are
+    sorted, and counts supply the rest, so neither a huge thread nor a crowded turn meets in one task.
+    """
+    turn, tie_break = F.coalesce("message.turn", F.lit(LARGEST_ID)), F.col("message.tie_break")
+    cell = F.struct(turn, F.shiftright(tie_break, 64 - _CELL_BITS))
+    rows = keys.withColumn("thread", F.struct("message.conv_id"))
+    rows = rows.withColumns({"block": F.floor(turn / _TURNS_PER_BLOCK), "cell": cell})
+
+    def n_before(part: str, *whole: str) -> Column:
+        return sum_before("count", Window.partitionBy(*whole).orderBy(part))
+
+    blocks = rows.groupBy("thread", "block").count().withColumn("first", n_before("block", "thread")).drop("count")
+    cells = rows.groupBy("thread", "block", "cell").count().join(blocks, ["thread", "block"])
+    cells = cells.select("thread", "cell", (F.col("first") + n_before("cell", "thread", "block")).alias("first"))
+    place = F.row_number().over(Window.partitionBy("thread", "cell").orderBy(tie_break, "message")) - 1
+    return rows.join(cells, ["thread", "cell"]).select("message", "thread", (F.col("first") + place).alias("seq"))
 
 
 def _hashed_sentences() -> Column:

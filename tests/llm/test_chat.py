@@ -64,6 +64,12 @@ def test_odd_rows(spark):
     assert_same_rows(format_chats(linked(spark, rows), messages_per_part=2).collect(), expected)
 
 
+def test_crowded_turns_are_numbered_in_order_without_gaps(spark):
+    turns = [-1] * 150 + [7] * 150 + [None] * 150
+    found = linked(spark, [(1, turn, "user", f"text {number}") for number, turn in enumerate(turns)])
+    assert sorted(found.select("seq", "turn").collect()) == list(enumerate(turns))
+
+
 def test_no_rows(spark):
     assert format_chats(linked(spark, [])).collect() == []
 
