@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 _WORDS_PER_CALL = 200
-_WORDS_REMEMBERED = 500_000
+_BYTES_REMEMBERED = 8 * 2**20
 
 
 def default_tokenizer() -> str:
@@ -49,7 +49,7 @@ class Encoder:
         unknown = words.filter(places.is_null())
         ids = pa.concat_arrays([self._known_ids, self._encode_words(unknown)])
         new_places = np.arange(len(self._known_ids), len(ids), dtype=np.int32)
-        if len(self._known_words) < _WORDS_REMEMBERED:
+        if self._known_words.nbytes < _BYTES_REMEMBERED:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, unknown]), ids
         return ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
 
