@@ -106,6 +106,17 @@ def test_correction_rebuilds_only_its_own_month_also_after_a_stop(spark, tmp_pat
     assert untouched and set(tmp_path.glob("*/obs_month=202201/*")) == untouched
 
 
+def test_merge_that_leaves_no_rows_in_the_months_it_touches(spark, tmp_path):
+    stored, day = CorrectedPortfolio(spark, str(tmp_path)), date(2022, 1, 1)
+    stored.store_initial(portfolio(spark, obs_date=[day]))
+    assert stored.merge(frame(spark, "portfolio_corrections", [])).count() == 1
+    deletion = {"correction_id": 1, "facility_id": 0, "obs_date": day, "change_type": "D"}
+    assert stored.merge(frame(spark, "portfolio_corrections", [deletion])).isEmpty()
+    # As if a merge had been stopped right after noting its month.
+    spark.sql("SELECT 203001 AS obs_month").write.parquet(f"{tmp_path}/stale_months.parquet", mode="append")
+    assert stored.merge(frame(spark, "portfolio_corrections", [])).isEmpty()
+
+
 def test_snapshots_with_very_many_copies_and_versions(spark, tmp_path):
     day, tables = date(2022, 1, 1), awkward_tables()
     record_ids = [-1] * 900 + [-2] * 900 + list(range(-900, -2))
