@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditproof.llm.corpus import LARGEST_ID, whole_text
-from creditproof.operators.joins import salted_join, with_group_minimum
+from creditproof.operators.joins import lookup_join, salted_join, salts_needed
 from creditproof.operators.ranges import sum_before
 from creditproof.operators.rows import latest_per_key
 from creditproof.sources.workspace import scratch_table
@@ -20,7 +20,10 @@ _WHITE_SPACE = " \t\r\n"
 
 _TURNS_PER_BLOCK = 1_024
 _CELL_BITS = 12
+_LONGEST_RUN = 1_024
 _MESSAGE = ["thread", "seq"]
+_CELL = ["thread", "block", "cell"]
+_RUN = ["thread", "run"]
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -40,11 +43,14 @@ def link_replies(messages: DataFrame) -> DataFrame:
     length. An empty table gives no rows, and other columns are ignored.
     """
     parsed = scratch_table(_parse(messages))
-    numbers = scratch_table(_number_messages(parsed.select("message").distinct()))
+    numbers = _number_messages(parsed.select("message"))
     previous = F.when(F.col("seq") > 0, F.col("seq") - 1)
     links = numbers.join(_quoted_origins(_column_of(parsed, "sentences").join(numbers, "message")), _MESSAGE, "left")
-    links = scratch_table(links.withColumn("reply_to", F.coalesce("origin", previous)).drop("origin"))
-    placed = _column_of(parsed, "text").join(links.join(_place_in_branches(links), _MESSAGE), "message")
+    links = scratch_table(_with_runs(links.withColumn("reply_to", F.coalesce("origin", previous)).drop("origin")))
+    places = links.join(_continuing_runs(links), _RUN, "left").withColumns(
+        {"branch": F.coalesce("branch", "run"), "depth": F.zeroifnull("depth") + F.col("seq") - F.col("run")}
+    )
+    placed = _column_of(parsed, "text").join(places, "message")
     return placed.select("message.*", "text", "seq", "reply_to", "quote_level", "branch", "depth").drop("tie_break")
 
 
@@ -89,22 +95,26 @@ def _column_of(parsed: DataFrame, name: str) -> DataFrame:
 def _number_messages(keys: DataFrame) -> DataFrame:
     """Give the distinct messages of each ``thread`` a gapless ``seq``.
 
-    A thread is cut into blocks of turns, and a turn into cells by its messages' hashes. Only a cell's messages are
-    sorted, and counts supply the rest, so neither a huge thread nor a crowded turn meets in one task.
+    A thread is cut into blocks of turns. A block is one cell unless it is crowded; then each turn is cut into cells
+    by its messages' hashes. Only a cell's messages are sorted, and counts supply the rest, so neither a huge thread
+    nor a crowded turn meets in one task. Most threads are a single cell, which needs no offset.
     """
     turn, tie_break = F.coalesce("message.turn", F.lit(LARGEST_ID)), F.col("message.tie_break")
-    cell = F.struct(turn, F.shiftright(tie_break, 64 - _CELL_BITS))
-    rows = keys.withColumn("thread", F.struct("message.conv_id"))
-    rows = rows.withColumns({"block": F.floor(turn / _TURNS_PER_BLOCK), "cell": cell})
+    rows = keys.withColumns({"thread": F.struct("message.conv_id"), "block": F.floor(turn / _TURNS_PER_BLOCK)})
+    n_salts = salts_needed(rows, ["thread", "block"])
+    crowded = F.lit(False) if n_salts is None else n_salts > 1
+    cell = F.when(crowded, F.struct(turn, F.shiftright(tie_break, 64 - _CELL_BITS)))
+    place = F.row_number().over(Window.partitionBy(*_CELL).orderBy(turn, tie_break, "message")) - 1
+    placed = scratch_table(rows.distinct().withColumn("cell", cell).withColumn("place", place))
 
     def n_before(part: str, *whole: str) -> Column:
         return sum_before("count", Window.partitionBy(*whole).orderBy(part))
 
-    blocks = rows.groupBy("thread", "block").count().withColumn("first", n_before("block", "thread")).drop("count")
-    cells = rows.groupBy("thread", "block", "cell").count().join(blocks, ["thread", "block"])
-    cells = cells.select("thread", "cell", (F.col("first") + n_before("cell", "thread", "block")).alias("first"))
-    place = F.row_number().over(Window.partitionBy("thread", "cell").orderBy(tie_break, "message")) - 1
-    return rows.join(cells, ["thread", "cell"]).select("message", "thread", (F.col("first") + place).alias("seq"))
+    blocks = placed.groupBy("thread", "block").count().withColumn("first", n_before("block", "thread")).drop("count")
+    cells = placed.groupBy(*_CELL).count().join(blocks, ["thread", "block"])
+    cells = cells.select(*_CELL, (F.col("first") + n_before("cell", "thread", "block")).alias("first"))
+    shifted = lookup_join(placed, scratch_table(cells.where("first > 0")), _CELL, "left")
+    return shifted.select("message", "thread", (F.zeroifnull("first") + F.col("place")).alias("seq"))
 
 
 def _hashed_sentences() -> Column:
@@ -145,19 +155,30 @@ def _quoted_origins(numbered: DataFrame) -> DataFrame:
     return votes.agg(F.sum("weight").alias("weight")).groupBy(*_MESSAGE).agg(best, F.min("level").alias("quote_level"))
 
 
-def _place_in_branches(links: DataFrame) -> DataFrame:
-    """Each message's ``branch`` and ``depth``, by pointer jumping: every pass doubles the distance looked back.
+def _with_runs(links: DataFrame) -> DataFrame:
+    """Add the ``seq`` that begins each message's ``run``: a bounded stretch in which each answers the one before."""
+    seq = F.col("seq")
+    begins = (seq % _LONGEST_RUN == 0) | (F.col("reply_to") < seq - 1)
+    so_far = Window.partitionBy("thread", F.floor(seq / _LONGEST_RUN)).orderBy("seq")
+    return links.withColumn("run", F.max(F.when(begins, seq)).over(so_far))
+
 
-    A branch is a chain, so no two messages ever look at the same one and the joins have no hot keys.
+def _continuing_runs(links: DataFrame) -> DataFrame:
+    """The ``branch`` and starting ``depth`` of each run that is the first to answer another run's last message.
+
+    All other runs open a branch. These are traced to theirs by pointer jumping: every pass doubles the distance
+    looked back. A branch is a chain, so no two runs ever look at the same one and the joins have no hot keys.
     """
-    answers = links.withColumn("answered", F.struct("thread", "reply_to"))
-    ranked = with_group_minimum(answers, "answered", "seq", first_answer=F.col("seq"))
-    opens = F.col("reply_to").isNull() | (F.col("seq") > F.col("first_answer"))
-    branch = F.when(opens, F.col("seq")).otherwise(F.col("reply_to"))
-    places = ranked.select(*_MESSAGE, branch, (~opens).cast("bigint"), opens).toDF(*_MESSAGE, "branch", "depth", "done")
-    while not (open_rows := (places := scratch_table(places)).where(~F.col("done"))).isEmpty():
-        seen = places.toDF("thread", "branch", "further_branch", "further_depth", "further_done")
-        advanced = open_rows.join(seen, ["thread", "branch"])
-        further = "further_branch", F.col("depth") + F.col("further_depth"), "further_done"
-        places = places.where("done").union(advanced.select(*_MESSAGE, *further))
-    return places.drop("done")
+    heads = links.where("seq = run").groupBy("thread", F.col("reply_to").alias("last")).agg(F.min("run").alias("run"))
+    tails = links.groupBy("thread", F.col("run").alias("branch")).agg(F.max("seq").alias("last"))
+    depth = (F.col("last") - F.col("branch") + 1).alias("depth")
+    jumps = heads.join(tails, ["thread", "last"]).select(*_RUN, "branch", depth, F.lit(False).alias("done"))
+    further = (
+        F.coalesce("further_branch", "branch"),
+        F.col("depth") + F.zeroifnull("further_depth"),
+        F.coalesce("further_done", F.lit(True)),
+    )
+    while not (open_runs := (jumps := scratch_table(jumps)).where(~F.col("done"))).isEmpty():
+        seen = jumps.toDF("thread", "branch", "further_branch", "further_depth", "further_done")
+        jumps = jumps.where("done").union(open_runs.join(seen, ["thread", "branch"], "left").select(*_RUN, *further))
+    return jumps.drop("done")

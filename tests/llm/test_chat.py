@@ -70,6 +70,15 @@ def test_crowded_turns_are_numbered_in_order_without_gaps(spark):
     assert sorted(found.select("seq", "turn").collect()) == list(enumerate(turns))
 
 
+def test_long_thread_and_interleaved_branches(spark):
+    quoting = [f"> {prose(turn - 2, 8)}\n{prose(turn, 8)}" for turn in range(40)]
+    rows = [(1, turn, "user", "Go on.") for turn in range(2_500)]
+    rows += [(2, turn, "user", text) for turn, text in enumerate(quoting)]
+    expected = [(1, seq, 0, seq) for seq in range(2_500)] + [(2, 0, 0, 0)]
+    expected += [(2, seq, 0, seq // 2 + 1) if seq % 2 else (2, seq, 2, seq // 2 - 1) for seq in range(1, 40)]
+    assert_same_rows(linked(spark, rows).select("conv_id", "seq", "branch", "depth").collect(), expected)
+
+
 def test_no_rows(spark):
     assert format_chats(linked(spark, [])).collect() == []
 
