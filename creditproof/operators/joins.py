@@ -28,11 +28,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     A small lookup is broadcast, so ``rows`` are not shuffled; a large one gets a :func:`salted_join`.
     The lookup is measured first, so it should be stored or materialized.
     """
-    if _size_in_bytes(lookup) <= BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return _null_safe_join(rows, F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, how)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored or materialized table is measured to be small enough to broadcast."""
+    return (table.agg(F.sum(_bytes_of(F.struct(*table.columns), table.schema))).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like :func:`lookup_join`, but always by a shuffle, in which the rows of hot keys are spread over many tasks.
 
@@ -113,10 +118,6 @@ def _null_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    return table.agg(F.sum(_bytes_of(F.struct(*table.columns), table.schema))).first()[0] or 0
-
-
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     """About what a value takes in memory: a word, and the content of a text, array or struct."""
     word = F.lit(_WORD_BYTES).cast("bigint")
