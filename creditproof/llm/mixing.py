@@ -20,6 +20,8 @@ from creditproof.sources.workspace import materialize
 _TOLERANCE = 1e-6
 _MOST_NEWTON_STEPS = 100
 _ROWS_PER_TASK = 200_000
+# Per pass that improves the rounding, the share of its target that a source may miss without taking part.
+_TOLERATED_GAPS = (0.0, 0.002, 0.002, 0.002, 0.002)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -51,7 +53,7 @@ def mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_copies: in
     tilts = solve_tilts(histogram, source_targets(histogram, weights, budget, max_copies), max_copies)
     rated = lookup_join(rows, tilts, ["source"]).withColumn("rate", _rate(max_copies))
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    rounded = _top_up(_round_rates(rated, seed))
+    rounded = _close_gaps(_round_rates(rated, seed))
     return rounded.select("doc_id", "size", "source_size", "target", taken, "copies", "rate", "source", "row_key")
 
 
@@ -155,16 +157,26 @@ def _round_rates(rated: DataFrame, seed: int) -> DataFrame:
     return decided.withColumn("copies", (whole + F.when(F.col("drawn"), 1).otherwise(0)).cast("int"))
 
 
-def _top_up(rounded: DataFrame) -> DataFrame:
-    """Round up one more document per source: that whose size comes closest to the words which are still lacking."""
-    rows = materialize(rounded.withColumn("row_no", F.monotonically_increasing_id()))
-    gap = F.first("target") - F.sum(F.col("copies") * F.col("size"))
-    gaps = _compact(rows.groupBy("source").agg(gap.alias("gap")))
-    undrawn = lookup_join(rows.where("copies < rate"), gaps, ["source"])
-    closest = F.min_by("row_no", F.struct(F.abs(F.col("size") - F.col("gap")), "turn", "row_no"))
-    chosen = _compact(undrawn.where("size < 2 * gap").groupBy("source").agg(closest.alias("chosen")))
-    copies = F.col("copies") + F.col("row_no").eqNullSafe(F.col("chosen")).cast("int")
-    return lookup_join(rows, chosen, ["source"], "left").withColumn("copies", copies)
+def _close_gaps(rounded: DataFrame) -> DataFrame:
+    """In each of a few passes, round one document per source the other way: that whose size best closes its gap.
+
+    Every move brings a source nearer to its target. Sources of many documents need only the first pass.
+    """
+    rows = rounded.withColumn("row_no", F.monotonically_increasing_id())
+    gap, size, copies = F.col("gap"), F.col("size"), F.col("copies")
+    step = F.signum(gap).cast("int")
+    helps = (step * (F.col("rate") - copies) > 0) & (size < 2 * F.abs(gap))
+    best = F.min_by(F.struct("row_no", step.alias("step")), F.struct(F.abs(size - F.abs(gap)), "turn", "row_no"))
+    for tolerated in _TOLERATED_GAPS:
+        rows = materialize(rows)
+        gaps = rows.groupBy("source", "target").agg((F.col("target") - F.sum(copies * size)).alias("gap"))
+        gaps = _compact(gaps.where(F.abs(gap) > tolerated * F.col("target")).drop("target"))
+        moves = _compact(lookup_join(rows, gaps, ["source"]).where(helps).groupBy("source").agg(best.alias("move")))
+        if moves.isEmpty():
+            break
+        moved = F.when(F.col("row_no") == F.col("move.row_no"), copies + F.col("move.step")).otherwise(copies)
+        rows = lookup_join(rows, moves, ["source"], "left").withColumn("copies", moved).drop("move")
+    return rows
 
 
 def _compact(rows: DataFrame) -> DataFrame:
