@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from creditproof.llm.corpus import XXHASH_SEED, url_host, url_path
-from creditproof.sources.workspace import materialize, shared_folder, write_file
+from creditproof.sources.workspace import scratch_table, shared_folder, write_file
 
 VERDICTS = ("allow", "block")
 
@@ -39,12 +39,14 @@ class DigestArray:
         """The position and the entry of each of ``names`` that is stored.
 
         Binary search finds the entries with a name's key; one counts only if its stored name is the same.
+        Keys outside the array's range are not searched, so a list costs one search however many arrays it has.
         """
-        slots, ends = self._keys.searchsorted(keys, "left"), self._keys.searchsorted(keys, "right")
+        inside = np.flatnonzero((self._keys[0] <= keys) & (keys <= self._keys[-1]))
+        slots, ends = (self._keys.searchsorted(keys[inside], side) for side in ("left", "right"))
         while (probing := np.flatnonzero(slots < ends)).size:
-            entries = self._entries.take(slots[probing])
-            confirmed = pc.equal(entries["name"], names.take(probing))
-            yield from zip(pc.filter(probing, confirmed).to_pylist(), entries.filter(confirmed).to_pylist())
+            entries, positions = self._entries.take(slots[probing]), inside[probing]
+            confirmed = pc.equal(entries["name"], names.take(positions))
+            yield from zip(pc.filter(positions, confirmed).to_pylist(), entries.filter(confirmed).to_pylist())
             slots[probing] += 1
 
 
@@ -52,9 +54,10 @@ def compile_rules(rules: DataFrame, shard_bytes: int = 32 * 2**20) -> list[str]:
     """Turn ``(rule, verdict)`` rows into digest arrays, ship them to the executors and return their file names.
 
     A rule is a host and a path, like ``example.org/ads/``. Beside the rules, each host gets an entry that
-    lists the lengths of its rules' paths. The arrays are built one at a time, about ``shard_bytes`` each, and
-    stay on the executors' disks, so a list may be larger than any one memory. Null rules are skipped; a rule
-    listed both ways blocks; a verdict other than ``allow`` or ``block`` is an error.
+    lists the lengths of its rules' paths. The entries are sorted once, and each array is a range of their keys,
+    of about ``shard_bytes``. Arrays are built one at a time and stay on the executors' disks, so a list may be
+    larger than any one memory. Null rules are skipped; a rule listed both ways blocks; a verdict other than
+    ``allow`` or ``block`` is an error.
     """
     spark = rules.sparkSession
     rules = rules.where(F.col("rule").isNotNull())
@@ -66,11 +69,11 @@ def compile_rules(rules: DataFrame, shard_bytes: int = 32 * 2**20) -> list[str]:
         rules.select(host.alias("name"), F.length(path).alias("path_length")), allowMissingColumns=True
     )
     merged = listed.groupBy("name").agg(F.max("verdict").alias("verdict"), F.collect_set("path_length").alias("paths"))
-    entries = materialize(merged.withColumn("key", F.xxhash64("name")))
-    n_bytes = entries.agg(F.sum(F.octet_length("name") + _ENTRY_OVERHEAD_BYTES)).first()[0] or 0
+    entries = scratch_table(merged.withColumn("key", F.xxhash64("name")).orderBy("key"))
+    n_bytes = entries.agg(F.sum(F.octet_length("name") + _ENTRY_OVERHEAD_BYTES)).first()[0] or 1
     n_shards, files = math.ceil(n_bytes / shard_bytes), []
-    for shard in range(n_shards):
-        table = entries.where(F.pmod("key", F.lit(n_shards)) == shard).orderBy("key").toArrow()
+    for low, high in pairwise(shard * 2**64 // n_shards - 2**63 for shard in range(n_shards + 1)):
+        table = entries.where(F.col("key").between(low, high - 1)).orderBy("key").toArrow()
         if table.num_rows:
             files.append(f"url-rules-{uuid.uuid4().hex}.arrow")
             spark.sparkContext.addFile(write_file(spark, f"{shared_folder(spark)}/{files[-1]}", to_file(table)))
