@@ -21,14 +21,14 @@ def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
     return np.stack(planes).view("<u8")
 
 
-def close_pairs(fingerprints: np.ndarray, tiles: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In portions, the positions of the unsigned ``fingerprints`` within ``radius`` of an earlier one of their tile.
+def close_pairs(fingerprints: np.ndarray, buckets: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions, the positions of unsigned ``fingerprints`` within ``radius`` of an earlier one of their bucket.
 
-    ``tiles`` must be sorted. A block of 64 may reach into the tile before; a close pair found there is as true
+    ``buckets`` must be sorted. A block of 64 may reach into the bucket before; a close pair found there is as true
     as any other, so it is returned too.
     """
     planes, positions = bit_planes(fingerprints), np.arange(len(fingerprints))
-    n_blocks = positions // _LANES - tiles.searchsorted(tiles) // _LANES + 1
+    n_blocks = positions // _LANES - buckets.searchsorted(buckets) // _LANES + 1
     ends = n_blocks.cumsum()
     for start in range(0, n_blocks.sum(), _BLOCKS_PER_PASS):
         comparisons = np.arange(start, min(start + _BLOCKS_PER_PASS, ends[-1]))
@@ -41,12 +41,12 @@ def close_pairs(fingerprints: np.ndarray, tiles: np.ndarray, radius: int) -> Ite
         yield queries[survivors[hits]], blocks[survivors[hits]] * _LANES + lanes
 
 
-def spanning_links(fingerprints: np.ndarray, tiles: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+def spanning_links(fingerprints: np.ndarray, buckets: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Links ``(high, low)`` that connect what the close pairs connect, at most one per signed fingerprint."""
-    order = np.argsort(tiles)
+    order = np.argsort(buckets)
     distinct, node = np.unique(fingerprints[order], return_inverse=True)
     root = np.arange(len(distinct))
-    for first, second in close_pairs(fingerprints[order].view(np.uint64), tiles[order], radius):
+    for first, second in close_pairs(fingerprints[order].view(np.uint64), buckets[order], radius):
         first, second = node[first], node[second]
         while (apart := root[first] != root[second]).any():
             first, second = root[first[apart]], root[second[apart]]

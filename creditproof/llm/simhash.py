@@ -2,18 +2,20 @@
 
 If the 64 bits are cut into ``n`` bands, fingerprints within distance ``r`` agree in at least ``n - r`` of them.
 So every choice of that many bands is a table of buckets, and each close pair shares a bucket in some table.
-Buckets are searched by bit-sliced comparison, and the links are joined into components. No link is missed.
+A crowded bucket is cut again in the same way, on the bits in which its members differ. Buckets are searched by
+bit-sliced comparison, and the links are joined into components. No link is missed.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -21,7 +23,8 @@ from creditproof.llm.bit_slices import BITS, spanning_links
 from creditproof.llm.components import component_roots
 from creditproof.llm.corpus import XXHASH_SEED, in_shards, map_text, row_key
 from creditproof.operators.joins import lookup_join, salted_join, with_group_minimum
-from creditproof.sources.workspace import materialize
+from creditproof.operators.rows import union_all
+from creditproof.sources.workspace import materialize, scratch_table
 
 _USUAL_BUCKET = 2_048
 _MOST_AGREEING_BANDS = 4
@@ -72,37 +75,60 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     )
 
 
-def close_links(distinct: DataFrame, radius: int, slice_size: int = 8_192) -> DataFrame:
+def close_links(distinct: DataFrame, radius: int, bucket_size: int = 8_192) -> DataFrame:
     """Links ``(high, low)`` that connect the distinct values of ``fingerprint`` as all pairs within ``radius`` would.
 
-    A bucket of more than ``slice_size`` fingerprints is cut into slices, and every two slices form a tile that
-    is searched by itself. Tasks return spanning links, never the pairs.
+    Only the members of one of the :func:`small_buckets` are compared. Tasks return spanning links, never the pairs.
     """
     if not 0 <= radius < BITS:
         raise ValueError(f"The distance must be from 0 to {BITS - 1} bits")
-    n_fingerprints = distinct.count()
-    masks = table_masks(n_fingerprints, radius)
-    masked = distinct.withColumn("mask", F.explode(F.lit(masks).cast("array<bigint>")))
-    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    members = masked.select("fingerprint", bucket.alias("bucket"))
-
-    crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > slice_size))
-    n_slices = F.coalesce(F.ceil(F.col("count") / slice_size), F.lit(1))
-    own, other = F.pmod(F.xxhash64("fingerprint"), n_slices), F.col("other")
-    tiled = (
-        lookup_join(members, crowded, ["bucket"], "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-        .where((other != own) | (n_slices == 1))
-        .select("fingerprint", F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"))
-    )
-    n_rows = n_fingerprints * len(masks) + (crowded.agg(F.sum(F.col("count") * n_slices)).first()[0] or 0)
-    n_shards = max(math.ceil(n_rows / _ROWS_PER_SHARD), distinct.sparkSession.sparkContext.defaultParallelism)
 
     def link_shard(shard: pa.Table) -> pa.Table:
-        high, low = spanning_links(shard["fingerprint"].to_numpy(), shard["tile"].to_numpy(), radius)
+        high, low = spanning_links(shard["fingerprint"].to_numpy(), shard["bucket"].to_numpy(), radius)
         return pa.table({"high": high, "low": low})
 
-    return in_shards(tiled, F.col("tile"), n_shards).applyInArrow(link_shard, "high bigint, low bigint")
+    def search(members: DataFrame) -> DataFrame:
+        n_cores = members.sparkSession.sparkContext.defaultParallelism
+        n_shards = max(math.ceil(members.count() / _ROWS_PER_SHARD), n_cores)
+        return in_shards(members, F.col("bucket"), n_shards).applyInArrow(link_shard, "high bigint, low bigint")
+
+    return union_all(*map(search, small_buckets(distinct, radius, bucket_size)))
+
+
+def small_buckets(distinct: DataFrame, radius: int, bucket_size: int) -> Iterator[DataFrame]:
+    """Tables of ``(fingerprint, bucket)`` such that every pair within ``radius`` shares a bucket in one of them.
+
+    A bucket has at most ``bucket_size`` members, or ``2 ** radius`` if that is more. The bits that vary in a larger
+    one are dealt into ``radius + 1`` bands. A close pair agrees in one of them, so each band cuts the bucket into
+    smaller ones for the next table. Every cut fixes more of the 64 bits, which bounds the number of tables.
+    """
+    masks = F.lit(table_masks(distinct.count(), radius)).cast("array<bigint>")
+    masked = distinct.withColumn("mask", F.explode(masks))
+    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    while True:
+        members = masked.select("fingerprint", bucket)
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), varying)
+        crowded = sizes.where((F.col("n") > bucket_size) & (F.bit_count("varying") > radius))
+        crowded = scratch_table(crowded.select("bucket", _finer_masks(F.col("varying"), radius + 1).alias("masks")))
+        if crowded.isEmpty():
+            yield members
+            return
+        placed = lookup_join(members, crowded, ["bucket"], "left")
+        yield placed.where(F.col("masks").isNull()).drop("masks")
+        masked = scratch_table(placed.select("fingerprint", F.explode("masks").alias("mask")).distinct())
+
+
+def _finer_masks(varying: Column, n_bands: int) -> Column:
+    """Deal the set bits of ``varying`` into bands in turn; each mask has one band and all bits that do not vary."""
+    single_bits = F.lit((1 << np.arange(BITS, dtype=np.uint64)).view(np.int64).tolist())
+    bits = F.filter(single_bits, lambda bit: bit.bitwiseAND(varying) != 0)
+
+    def mask(band: Column) -> Column:
+        dealt = F.filter(bits, lambda _, place: place % n_bands == band)
+        return F.aggregate(dealt, F.bitwise_not(varying), lambda fixed, bit: fixed.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(n_bands - 1)), mask)
 
 
 def table_masks(n_fingerprints: int, radius: int) -> list[int]:

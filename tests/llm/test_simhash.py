@@ -2,6 +2,7 @@
 
 import random
 import string
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from xxhash import xxh64_intdigest
 from creditproof.llm import queries
 from creditproof.llm.bit_slices import close_pairs
 from creditproof.llm.components import component_roots
-from creditproof.llm.simhash import close_links, fingerprint, near_duplicates, table_masks
+from creditproof.llm.simhash import close_links, fingerprint, near_duplicates, small_buckets, table_masks
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, sample_rows, words_of
 
@@ -67,11 +68,26 @@ def test_some_table_is_blind_to_any_four_bits(n_fingerprints):
 def test_crowded_buckets_lose_no_link(spark):
     values = random_walk(600)
     signed = np.array(values, np.uint64).view(np.int64).tolist()
-    links = close_links(spark.createDataFrame(zip(signed), "fingerprint bigint").checkpoint(), 4, slice_size=5)
+    links = close_links(spark.createDataFrame(zip(signed), "fingerprint bigint").checkpoint(), 4, bucket_size=5)
     roots = dict(component_roots(links).collect())
     assert [roots.get(value, value) for value in signed] == smallest_reachable(signed, all_close_pairs(values, 4))
 
 
+def test_dense_cluster_is_cut_into_small_buckets_that_hold_every_close_pair(spark):
+    dice = random.Random(5)
+    values = list({sum(1 << bit for bit in range(3, 64, 3) if dice.random() < 0.3) for _ in range(2_000)})
+    signed = np.array(values, np.uint64).view(np.int64).tolist()
+    tables = list(small_buckets(spark.createDataFrame(zip(signed), "fingerprint bigint").checkpoint(), 4, 100))
+    buckets_of = defaultdict(set)
+    for number, table in enumerate(tables):
+        members = table.collect()
+        assert all(size <= 100 for size in Counter(bucket for _, bucket in members).values())
+        for value, bucket in members:
+            buckets_of[value].add((number, bucket))
+    assert len(tables) > 2
+    assert all(buckets_of[signed[a]] & buckets_of[signed[b]] for a, b in all_close_pairs(values, 4))
+
+
 def test_long_chain_is_one_component(spark):
     nodes = random.Random(1).sample(range(300), 300)
     links = spark.createDataFrame([(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])], "high long, low long")
