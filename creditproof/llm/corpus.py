@@ -6,13 +6,16 @@ import string
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import AtomicType, DataType
 
+from creditproof.operators.joins import fits_broadcast
+from creditproof.operators.rows import latest_per_key
 from creditproof.session import task_count
 from creditproof.sources.tables import table_path
+from creditproof.sources.workspace import scratch_table
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -85,12 +88,23 @@ def hash_sample(docs: DataFrame, size: int) -> DataFrame:
 def take_documents(docs: DataFrame, verdicts: DataFrame, copies: Column) -> DataFrame:
     """Apply an operator's ``verdicts``: each row of ``docs`` as many times as ``copies`` says, true being once.
 
-    Rows that agree in ``doc_id`` and text count as one document, whose verdicts add up. All columns of
-    ``docs`` pass through, whatever their names.
+    Only the verdicts that change something are joined. If they are few enough to broadcast, the texts stay where
+    they are; otherwise, or if there are repeated rows to merge, the texts are shuffled once.
+
+    Rows that agree in ``doc_id`` and text count as one document, whose verdicts add up; null counts as zero. A row
+    without a verdict stays as it is. All columns of ``docs`` pass through, whatever their names.
     """
-    wanted = verdicts.groupBy("row_key").agg(F.sum(copies.cast("int")).alias("copies")).where("copies > 0")
-    comparable = [F.col("row")[field.name] for field in docs.schema if isinstance(field.dataType, AtomicType)]
-    place = F.row_number().over(Window.partitionBy("row_key").orderBy(F.xxhash64(*comparable)))
-    distinct = docs.select(row_key(), F.struct("*").alias("row")).withColumn("place", place).where("place = 1")
-    taken = distinct.join(wanted, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return taken.select("row.*")
+    totals = verdicts.groupBy("row_key").agg(
+        F.zeroifnull(F.sum(copies.cast("int"))).alias("copies"), (F.count("*") > 1).alias("repeated")
+    )
+    changes = scratch_table(totals.where("copies != 1 OR repeated"))
+    # Keys that differ in type, if only in nullability, would make the join shuffle the merged rows again.
+    key = row_key().cast(changes.schema["row_key"].dataType)
+    rows = docs.select(key.alias("row_key"), F.struct("*").alias("row"))
+    if not changes.where("repeated").isEmpty():
+        comparable = [F.col("row")[field.name] for field in docs.schema if isinstance(field.dataType, AtomicType)]
+        rows = latest_per_key(rows.withColumn("tie_break", F.xxhash64(*comparable)), ["row_key"], ["tie_break"])
+    changes = changes.drop("repeated")
+    judged = rows.join(changes.hint("broadcast" if fits_broadcast(changes) else "merge"), "row_key", "left")
+    taken = judged.fillna({"copies": 1}).where("copies > 0")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
