@@ -160,13 +160,14 @@ def _round_rates(rated: DataFrame, seed: int) -> DataFrame:
 def _close_gaps(rounded: DataFrame) -> DataFrame:
     """In each of a few passes, round one document per source the other way: that whose size best closes its gap.
 
-    Every move brings a source nearer to its target. Sources of many documents need only the first pass.
+    Every move brings a source nearer to its target. Rounding down loses text, so it must at least halve the gap.
+    Sources of many documents need only the first pass.
     """
     rows = rounded.withColumn("row_no", F.monotonically_increasing_id())
     gap, size, copies = F.col("gap"), F.col("size"), F.col("copies")
-    step = F.signum(gap).cast("int")
-    helps = (step * (F.col("rate") - copies) > 0) & (size < 2 * F.abs(gap))
-    best = F.min_by(F.struct("row_no", step.alias("step")), F.struct(F.abs(size - F.abs(gap)), "turn", "row_no"))
+    step, remaining = F.signum(gap).cast("int"), F.abs(size - F.abs(gap))
+    helps = (step * (F.col("rate") - copies) > 0) & (remaining < F.when(gap > 0, gap).otherwise(-gap / 2))
+    best = F.min_by(F.struct("row_no", step.alias("step")), F.struct(remaining, "turn", "row_no"))
     for tolerated in _TOLERATED_GAPS:
         rows = materialize(rows)
         gaps = rows.groupBy("source", "target").agg((F.col("target") - F.sum(copies * size)).alias("gap"))

@@ -47,6 +47,13 @@ def test_sample_corpus_in_any_partitioning(spark, sample_dir):
     assert_same_rows(dealt_anew.drop("rate", "row_key").collect(), mixed)
 
 
+def test_few_sources_of_the_sample_corpus_miss_their_target_noticeably(spark, sample_dir):
+    by_source = queries.source_mix(spark, sample_dir).toPandas().groupby("source")
+    missed = (by_source.taken.sum() / by_source.target.first() - 1).abs()
+    assert missed.max() < 0.03
+    assert missed.quantile(0.9) < 0.005
+
+
 def test_odd_rows(odd_docs):
     assert_meets_targets(standard_mix(odd_docs).collect(), ODD_ROWS)
 
