@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +15,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 _WORDS_PER_CALL = 200
 _BYTES_REMEMBERED = 8 * 2**20
+_BYTES_PER_PORTION = 2 * 2**20
 
 
 def default_tokenizer() -> str:
@@ -39,6 +41,14 @@ class Encoder:
         if self._token_bytes is None:
             encodings = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
             return [np.array(encoding.ids, np.uint32) for encoding in encodings]
+        encoded = []
+        for portion in _portions(texts):
+            encoded += self._encode_by_words(portion)
+            # Arrow's pool would keep the work space, many times the portion's size, for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
+        return encoded
+
+    def _encode_by_words(self, texts: pa.LargeStringArray) -> list[np.ndarray]:
         words, first_words = _split_words(texts)
         coded = words.dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)
@@ -87,6 +97,13 @@ class Encoder:
         return lengths
 
 
+def _portions(texts: pa.LargeStringArray) -> Iterator[pa.LargeStringArray]:
+    """Copies of consecutive whole texts, about ``_BYTES_PER_PORTION`` at a time."""
+    _, bounds = _buffers(texts)
+    cuts = np.flatnonzero(np.diff(bounds[:-1] // _BYTES_PER_PORTION, prepend=-1, append=-1))
+    return (pa.concat_arrays([texts[start:end]]) for start, end in pairwise(cuts))
+
+
 def _split_words(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
     """The words of all texts, without copying them, and the number of each text's first word."""
     characters, bounds = _buffers(texts)

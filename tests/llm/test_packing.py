@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from creditproof.llm import queries
+from creditproof.llm import queries, tokenizing
 from creditproof.llm.packing import first_fit_decreasing, pack, to_sequences
 from creditproof.llm.tokenizing import Encoder, default_tokenizer
 from tests.compare import assert_same_rows
@@ -51,6 +51,13 @@ def test_encoding_by_distinct_words_gives_the_tokenizers_ids(texts):
     assert [ids.tolist() for ids in found] == [TOKENIZER.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize("texts", [[], [""], ["", prose(1, 3), prose(2, 50), "", prose(3, 4), "a", ""]], ids=len)
+def test_small_portions_give_the_same_ids(texts, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_BYTES_PER_PORTION", 16)
+    encoded = ENCODER.encode(pa.array(["left out", *texts], pa.large_string())[1:])
+    assert [ids.tolist() for ids in encoded] == [TOKENIZER.encode(text).ids for text in texts]
+
+
 def test_other_kinds_of_tokenizer_see_whole_texts():
     stripping = {"type": "Strip", "strip_left": True, "strip_right": True}
     definition = json.dumps(json.loads(DEFINITION) | {"normalizer": stripping})
