@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from creditproof.llm.corpus import XXHASH_SEED, url_host, url_path
+from creditproof.operators.joins import salted_join
 from creditproof.sources.workspace import scratch_table, shared_folder, write_file
 
 VERDICTS = ("allow", "block")
@@ -50,14 +52,23 @@ class DigestArray:
             slots[probing] += 1
 
 
-def compile_rules(rules: DataFrame, shard_bytes: int = 32 * 2**20) -> list[str]:
-    """Turn ``(rule, verdict)`` rows into digest arrays, ship them to the executors and return their file names.
+@dataclass(frozen=True)
+class RuleList:
+    """The stored ``entries`` of a list, and the ``files`` of its digest arrays unless it is too large to ship."""
+
+    entries: DataFrame
+    files: Sequence[str] | None
+
+
+def compile_rules(rules: DataFrame, shard_bytes: int = 32 * 2**20, max_shipped_bytes: int = 2**30) -> RuleList:
+    """Turn ``(rule, verdict)`` rows into digest arrays and ship them to the executors.
 
     A rule is a host and a path, like ``example.org/ads/``. Beside the rules, each host gets an entry that
     lists the lengths of its rules' paths. The entries are sorted once, and each array is a range of their keys,
-    of about ``shard_bytes``. Arrays are built one at a time and stay on the executors' disks, so a list may be
-    larger than any one memory. Null rules are skipped; a rule listed both ways blocks; a verdict other than
-    ``allow`` or ``block`` is an error.
+    of about ``shard_bytes``. Arrays are built one at a time and stay on the executors' disks. A list that measures
+    more than ``max_shipped_bytes`` is not shipped; it stays a table, to which the addresses are then joined.
+
+    Null rules are skipped; a rule listed both ways blocks; a verdict other than ``allow`` or ``block`` is an error.
     """
     spark = rules.sparkSession
     rules = rules.where(F.col("rule").isNotNull())
@@ -71,13 +82,15 @@ def compile_rules(rules: DataFrame, shard_bytes: int = 32 * 2**20) -> list[str]:
     merged = listed.groupBy("name").agg(F.max("verdict").alias("verdict"), F.collect_set("path_length").alias("paths"))
     entries = scratch_table(merged.withColumn("key", F.xxhash64("name")).orderBy("key"))
     n_bytes = entries.agg(F.sum(F.octet_length("name") + _ENTRY_OVERHEAD_BYTES)).first()[0] or 1
+    if n_bytes > max_shipped_bytes:
+        return RuleList(entries, None)
     n_shards, files = math.ceil(n_bytes / shard_bytes), []
     for low, high in pairwise(shard * 2**64 // n_shards - 2**63 for shard in range(n_shards + 1)):
         table = entries.where(F.col("key").between(low, high - 1)).orderBy("key").toArrow()
         if table.num_rows:
             files.append(f"url-rules-{uuid.uuid4().hex}.arrow")
             spark.sparkContext.addFile(write_file(spark, f"{shared_folder(spark)}/{files[-1]}", to_file(table)))
-    return files
+    return RuleList(entries, files)
 
 
 def to_file(entries: pa.Table) -> bytes:
@@ -88,8 +101,8 @@ def to_file(entries: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def filter_urls(pages: DataFrame, rule_files: Sequence[str], default: str = "allow") -> DataFrame:
-    """Judge each ``(page_id, url)`` by rules from :func:`compile_rules`, without a shuffle.
+def filter_urls(pages: DataFrame, rules: RuleList, default: str = "allow") -> DataFrame:
+    """Judge each ``(page_id, url)`` by rules from :func:`compile_rules`; a shipped list needs no shuffle.
 
     A rule fits its host and all subdomains where the address's path starts with the rule's. The longest rule
     wins, and of equally long ones that with the longer host. Returns ``page_id``, ``host``, ``path``, ``rule``
@@ -98,17 +111,39 @@ def filter_urls(pages: DataFrame, rule_files: Sequence[str], default: str = "all
     A null address or one without ``://`` has an empty host and path. Addresses may be of any length. Rows with
     null or repeated ids are judged like any other, an empty table gives no rows, and other columns are ignored.
     """
+    parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    judged = _join_entries(parsed, rules.entries) if rules.files is None else _probe_files(parsed, rules.files)
+    return judged.select(*parsed.columns, "winner.rule", F.coalesce("winner.verdict", F.lit(default)).alias("verdict"))
+
+
+def _probe_files(addresses: DataFrame, files: Sequence[str]) -> DataFrame:
+    """Add the ``winner`` of each address, by binary search in the shipped arrays."""
 
     @F.arrow_udf("rule string, verdict string")
     def winning_rule(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        arrays = [DigestArray(SparkFiles.get(name)) for name in rule_files]
+        arrays = [DigestArray(SparkFiles.get(name)) for name in files]
         for hosts, paths in batches:
             winners = _winning_rules(arrays, hosts.to_pylist(), paths.to_pylist())
             yield pa.array(winners, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
 
-    parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    judged = parsed.withColumn("winner", winning_rule("host", "path"))
-    return judged.select(*parsed.columns, "winner.rule", F.coalesce("winner.verdict", F.lit(default)).alias("verdict"))
+    return addresses.withColumn("winner", winning_rule("host", "path"))
+
+
+def _join_entries(addresses: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the same ``winner`` by two joins, which are salted because most addresses share a few domains."""
+    numbered = scratch_table(addresses.withColumn("row_no", F.monotonically_increasing_id()))
+    host, name, length = F.col("host"), F.col("name"), F.col("length")
+    n_labels = F.sequence(F.lit(1), F.least(F.regexp_count(host, F.lit(r"\.")) + 1, F.lit(_MOST_LABELS)))
+    parents = F.transform(n_labels, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+    domains = numbered.select("row_no", "path", F.explode(F.array_union(parents, F.array(host))).alias("name"))
+
+    listed = salted_join(domains, entries.select("name", F.explode("paths").alias("length")), ["name"])
+    candidates = listed.where(length <= F.length("path")).select(
+        "row_no", F.length(name).alias("host_length"), F.concat(name, F.left("path", length)).alias("name")
+    )
+    fitting = salted_join(scratch_table(candidates), entries.select("name", "verdict"), ["name"])
+    longest = F.max_by(F.struct(name.alias("rule"), "verdict"), F.struct(F.length(name), "host_length"))
+    return numbered.join(fitting.groupBy("row_no").agg(longest.alias("winner")), "row_no", "left")
 
 
 def _winning_rules(arrays: list[DigestArray], hosts: list[str], paths: list[str]) -> list[tuple[str, str] | None]:

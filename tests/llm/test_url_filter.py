@@ -11,14 +11,17 @@ from creditproof.llm.url_filter import DigestArray, compile_rules, filter_urls,
 from tests.compare import assert_same_rows
 from tests.llm.corpus import CLASHING_NAMES, physical_plan
 
+shipped_and_joined = pytest.mark.parametrize("bound", [2**20, 0], ids=["shipped", "joined"])
+
 
 def judge(spark, urls, rules, **options):
     pages = spark.createDataFrame(urls, "page_id bigint, url string")
-    files = compile_rules(spark.createDataFrame(rules, "rule string, verdict string"), **options)
-    return filter_urls(pages.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra"))), files, default="block")
+    compiled = compile_rules(spark.createDataFrame(rules, "rule string, verdict string"), **options)
+    return filter_urls(pages.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra"))), compiled, default="block")
 
 
-def test_sharded_list_agrees_with_trying_every_rule(spark):
+@shipped_and_joined
+def test_sharded_list_agrees_with_trying_every_rule(spark, bound):
     dice = random.Random(1)
 
     def address():
@@ -32,8 +35,9 @@ def test_sharded_list_agrees_with_trying_every_rule(spark):
         best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
         expected.append((page_id, host, path, best and "".join(best), rules.get(best, "block")))
     pages = [(page_id, f"https://{host.upper()}{path}?q") for page_id, (host, path) in enumerate(urls)]
-    judged = judge(spark, pages, [("".join(rule), verdict) for rule, verdict in rules.items()], shard_bytes=3_000)
-    assert "Exchange" not in physical_plan(judged)
+    listed, n_files = [("".join(rule), verdict) for rule, verdict in rules.items()], len(spark.sparkContext.listFiles)
+    judged = judge(spark, pages, listed, shard_bytes=3_000, max_shipped_bytes=bound)
+    assert ("Exchange" not in physical_plan(judged)) == (len(spark.sparkContext.listFiles) > n_files) == (bound > 0)
     assert_same_rows(judged.collect(), expected)
 
 
@@ -43,17 +47,20 @@ def test_colliding_keys_are_told_apart_by_their_names(tmp_path):
     assert {position: entry["name"] for position, entry in found} == {0: "z", 2: "x", 4: "w"}
 
 
-def test_odd_rows_and_rules(spark):
+@shipped_and_joined
+def test_odd_rows_and_rules(spark, bound):
     rules = [("A.org/", "allow"), ("a.org/", "block"), (None, None), ("b.org", "allow")]
-    judged = judge(spark, [(None, None), (1, "x://a.org/"), (1, "x://a.org/"), (2, "x://b.org"), (3, "")], rules)
+    urls = [(None, None), (1, "x://a.org/"), (1, "x://a.org/"), (2, "x://b.org"), (3, "")]
+    judged = judge(spark, urls, rules, max_shipped_bytes=bound)
     blocked_twice = [(1, "a.org", "/", "a.org/", "block")] * 2
     others = [(None, "", "", None, "block"), (2, "b.org", "", "b.org", "allow"), (3, "", "", None, "block")]
     assert_same_rows(judged.collect(), blocked_twice + others)
 
 
-def test_no_rows_or_no_rules(spark):
-    assert judge(spark, [], [("org/", "allow")]).collect() == []
-    assert judge(spark, [(1, "x://org/")], []).collect() == [(1, "org", "/", None, "block")]
+@shipped_and_joined
+def test_no_rows_or_no_rules(spark, bound):
+    assert judge(spark, [], [("org/", "allow")], max_shipped_bytes=bound).collect() == []
+    assert judge(spark, [(1, "x://org/")], [], max_shipped_bytes=bound).collect() == [(1, "org", "/", None, "block")]
 
 
 def test_unknown_verdict_is_an_error(spark):
