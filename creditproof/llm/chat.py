@@ -11,11 +11,11 @@ from creditproof.operators.ranges import sum_before
 from creditproof.operators.rows import latest_per_key
 from creditproof.sources.workspace import scratch_table
 
-_QUOTE_MARKS = r"^[> \t]*"
+_QUOTE_MARKS = "> \t"
 _SENTENCE_END = r"[.!?]"
 _IGNORED_CHARACTERS = r"[^a-z\p{L}\p{N}.!?]+"
 # A quoted line, or the "... wrote:" line that introduces one.
-_QUOTATION = r"(?md)^(?:[ \t]*+>.*\n?|.*\bwrote:\s*?\n(?=[ \t]*+>))"
+_QUOTATION = r"(?md)^(?:[ \t]*+>.*\n?|.*wrote:(?<=\bwrote:)\s*?\n(?=[ \t]*+>))"
 _WHITE_SPACE = " \t\r\n"
 
 _TURNS_PER_BLOCK = 1_024
@@ -24,6 +24,8 @@ _LONGEST_RUN = 1_024
 _MESSAGE = ["thread", "seq"]
 _CELL = ["thread", "block", "cell"]
 _RUN = ["thread", "run"]
+# The hash comes first, because sorting is fastest when the leading key is a number.
+_PASSAGE = ["passage", "thread"]
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -81,6 +83,7 @@ def format_chats(linked: DataFrame, messages_per_part: int = 64) -> DataFrame:
 def _parse(messages: DataFrame) -> DataFrame:
     """Reduce each row to a ``message`` key, its own ``text`` and its hashed ``sentences``, so quotes never move."""
     rows = messages.withColumns({"role": F.coalesce("role", F.lit("unknown")), "text": whole_text()})
+    rows = rows.withColumn("lines", _lines_by_level())
     # Structs are equal even where their fields are null, so joins on them keep null ids and turns.
     message = F.struct("conv_id", "turn", "role", F.xxhash64("role", "text").alias("tie_break"))
     own_words = F.btrim(F.regexp_replace("text", _QUOTATION, ""), F.lit(_WHITE_SPACE))
@@ -117,39 +120,43 @@ def _number_messages(keys: DataFrame) -> DataFrame:
     return shifted.select("message", "thread", (F.zeroifnull("first") + F.col("place")).alias("seq"))
 
 
-def _hashed_sentences() -> Column:
-    """Each sentence's quote ``level`` (0 for the author's own), normalised ``passage`` hash and ``weight``."""
+def _lines_by_level() -> Column:
+    """Each line's quote ``level`` (0 for the author's own) and its ``body`` without marks and blanks."""
+
+    def parsed(line: Column) -> Column:
+        body = F.ltrim(line, F.lit(_QUOTE_MARKS))
+        marks = F.substring(line, 1, F.octet_length(line) - F.octet_length(body))
+        return F.struct(F.length(F.replace(marks, F.lit("\t"))).alias("level"), body.alias("body"))
 
-    def level(line: Column) -> Column:
-        return F.length(F.translate(F.regexp_extract(line, _QUOTE_MARKS, 0), " \t", ""))
+    return F.transform(F.split(F.replace(F.replace("text", F.lit("\r")), F.lit(" ")), "\n"), parsed)
 
-    def body(line: Column) -> Column:
-        return F.regexp_replace(line, _QUOTE_MARKS, "")
 
-    def unwrapped(line: Column, previous: Column) -> Column:
-        continues = (level(line) == level(previous)) & (body(previous) != "")
-        opening = F.concat(F.lit("\n"), level(line).cast("string"), F.lit(":"))
-        return F.concat(F.when(continues, " ").otherwise(opening), body(line))
+def _hashed_sentences() -> Column:
+    """The sentences of the column ``lines``, each with its ``level``, normalised ``passage`` hash and ``weight``."""
+
+    def unwrapped(line: Column, place: Column) -> Column:
+        previous = F.get("lines", place - 1)
+        continues = (line["level"] == previous["level"]) & (previous["body"] != "")
+        opening = F.concat(F.lit("\n"), line["level"].cast("string"), F.lit(":"))
+        return F.when(continues, line["body"]).otherwise(F.concat(opening, line["body"]))
 
     def sentences(paragraph: Column) -> Column:
-        blankless = F.replace(F.regexp_replace(paragraph, "^[0-9]+:", ""), F.lit(" "))
-        normalised = F.regexp_replace(F.lower(blankless), _IGNORED_CHARACTERS, "")
+        normalised = F.regexp_replace(F.lower(F.substr(paragraph, F.instr(paragraph, ":"))), _IGNORED_CHARACTERS, "")
         depth = F.substring_index(paragraph, ":", 1).cast("int").alias("level")
         return F.transform(
             F.array_remove(F.split(normalised, _SENTENCE_END), ""),
             lambda sentence: F.struct(depth, F.xxhash64(sentence).alias("passage"), F.length(sentence).alias("weight")),
         )
 
-    lines = F.split(F.replace("text", F.lit("\r")), "\n")
-    paragraphs = F.split(F.array_join(F.zip_with(lines, F.array_prepend(lines, ""), unwrapped), ""), "\n")
-    return F.flatten(F.transform(paragraphs, sentences))
+    paragraphs = F.split(F.array_join(F.transform("lines", unwrapped), ""), "\n")
+    return F.flatten(F.transform(F.array_remove(paragraphs, ""), sentences))
 
 
 def _quoted_origins(numbered: DataFrame) -> DataFrame:
     """For each message with a traceable quote, the ``origin`` that it answers and the ``quote_level`` showing that."""
     sentences = scratch_table(numbered.select(*_MESSAGE, F.inline("sentences")))
-    originals = sentences.where("level = 0").groupBy("thread", "passage").agg(F.min("seq").alias("origin"))
-    traced = salted_join(sentences.where("level > 0"), originals, ["thread", "passage"])
+    originals = sentences.where("level = 0").groupBy(*_PASSAGE).agg(F.min("seq").alias("origin"))
+    traced = salted_join(sentences.where("level > 0"), originals, _PASSAGE)
     votes = traced.where("origin < seq").groupBy(*_MESSAGE, "level", "origin")
     best = F.max_by("origin", F.struct(-F.col("level"), "weight", "origin")).alias("origin")
     return votes.agg(F.sum("weight").alias("weight")).groupBy(*_MESSAGE).agg(best, F.min("level").alias("quote_level"))
