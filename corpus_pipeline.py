@@ -8,6 +8,7 @@ empty, long ones are processed whole, and no documents give no rows. The operato
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,9 @@ from creditproof.llm.mixing import cyclic_weights, mix
 from creditproof.llm.packing import pack
 from creditproof.llm.queries import SOURCE_WEIGHTS
 from creditproof.llm.simhash import near_duplicates
+from creditproof.llm.stages import stored_stage
 from creditproof.session import build_session
-from creditproof.sources.tables import table_path
-from creditproof.sources.workspace import exists, output_folder
+from creditproof.sources.workspace import output_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,29 +60,32 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run all stages on the folder's documents and return the packed pieces.
+    """Run all stages on the folder's documents, as :func:`store_stages` does, and return the packed pieces."""
+    return spark.read.parquet(store_stages(spark, sf_dir, out_dir)[-1])
 
-    Each stage is stored as a Parquet table in ``out_dir``, by default a new folder under ``spark.checkpoint.dir``.
-    Started again with the same ``out_dir``, the run resumes after the last stage that was completed.
+
+def store_stages(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> list[str]:
+    """Write each stage as a Parquet table, which the next one reads, and return the tables' paths.
+
+    They lie in ``out_dir``, by default a new folder under ``spark.checkpoint.dir``. Started again with the same
+    ``out_dir``, the run resumes after the last stage that was completed. If the documents have changed since,
+    that is an error, and the run needs a new folder.
     """
-    folder, docs = output_folder(spark, out_dir), read_corpus(spark, sf_dir)
+    folder, docs, paths = output_folder(spark, out_dir), read_corpus(spark, sf_dir), []
     for name, stage in STAGES:
-        path = table_path(folder, name)
-        if not exists(spark, f"{path}/_SUCCESS"):
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
-        docs = spark.read.parquet(path)
-    return docs
+        paths.append(stored_stage(docs, partial(stage, spark, docs, sf_dir), folder, name))
+        docs = spark.read.parquet(paths[-1])
+    return paths
 
 
 def main() -> None:
-    """Run the pipeline from the command line and print how many rows each stage left."""
+    """Run the pipeline from the command line and print each stage's rows and table."""
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="the folder for the stages' tables")
     options, spark = parser.parse_args(), build_session()
-    run(spark, options.data, options.output)
-    for name, _ in STAGES:
-        print(f"{name:20}{spark.read.parquet(table_path(options.output, name)).count():15,} rows")
+    for path in store_stages(spark, options.data, options.output):
+        print(f"{spark.read.parquet(path).count():15,} rows in {path}")
 
 
 if __name__ == "__main__":
