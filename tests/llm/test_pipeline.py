@@ -40,6 +40,36 @@ def test_run_applies_each_stage_and_resumes(spark, sample_dir, tmp_path):
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_stopped_run_resumes_but_never_on_changed_input(spark, odd_docs, tmp_path, monkeypatch):
+    calls, leftover = [], tmp_path / "out/second.parquet/part-0"
+
+    def stage(spark, docs, sf_dir):
+        calls.append(docs)
+        if len(calls) == 2:
+            leftover.parent.mkdir()
+            leftover.write_text("half a file, made up for the test")
+            raise InterruptedError
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    writer = odd_docs.select("doc_id", "text").write.mode("append")
+    writer.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == len(ODD_ROWS)
+    assert len(calls) == 3
+    assert leftover.exists()
+
+    writer.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(FileExistsError, match="other input"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+
+
+def test_run_on_no_rows(spark, no_docs, tmp_path):
+    no_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stage_on_odd_rows(spark, odd_docs, name, stage):
     result = stage(spark, odd_docs, "")
