@@ -22,6 +22,7 @@ _TURNS_PER_BLOCK = 1_024
 _CELL_BITS = 12
 _LONGEST_RUN = 1_024
 _MESSAGE = ["thread", "seq"]
+_QUOTE = [*_MESSAGE, "level"]
 _CELL = ["thread", "block", "cell"]
 _RUN = ["thread", "run"]
 # The hash comes first, because sorting is fastest when the leading key is a number.
@@ -32,9 +33,10 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """Find the message that each ``(conv_id, turn, role, text)`` answers, and strip the quotes from its text.
 
     Lines that start with ``>`` are quotes, nested by their number of marks. Quoted sentences are matched, whatever
-    their case, punctuation and line breaks, with the first message of the conversation that said them itself.
-    A message answers the earlier one that it quotes most at the outermost level that can be traced, the later of
-    two on a tie, or else the one just before it. The first answer continues a branch; each further one opens its own.
+    their case, punctuation and line breaks, with every earlier message of the conversation that said them itself.
+    A quote comes from the message whose own words it repeats in full, or else from the one that holds most of it,
+    the later of two on a tie. A message answers the origin of its outermost quote that can be traced, or else the
+    one just before it. The first answer continues a branch; each further one opens its own.
 
     Returns a row per distinct message: ``conv_id``, ``turn``, ``role``, ``text``, ``seq`` (its number in the
     conversation), ``reply_to`` (a ``seq``), ``quote_level`` (null if linked by order), ``branch`` (the ``seq`` that
@@ -47,7 +49,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     parsed = scratch_table(_parse(messages))
     numbers = _number_messages(parsed.select("message"))
     previous = F.when(F.col("seq") > 0, F.col("seq") - 1)
-    links = numbers.join(_quoted_origins(_column_of(parsed, "sentences").join(numbers, "message")), _MESSAGE, "left")
+    links = numbers.join(_quoted_origins(parsed, numbers), _MESSAGE, "left")
     links = scratch_table(_with_runs(links.withColumn("reply_to", F.coalesce("origin", previous)).drop("origin")))
     places = links.join(_continuing_runs(links), _RUN, "left").withColumns(
         {"branch": F.coalesce("branch", "run"), "depth": F.zeroifnull("depth") + F.col("seq") - F.col("run")}
@@ -132,7 +134,10 @@ def _lines_by_level() -> Column:
 
 
 def _hashed_sentences() -> Column:
-    """The sentences of the column ``lines``, each with its ``level``, normalised ``passage`` hash and ``weight``."""
+    """The sentences of the column ``lines``, each with its ``level``, normalised ``passage`` hash and ``weight``.
+
+    ``introduces`` marks those of a paragraph that ends in "wrote:".
+    """
 
     def unwrapped(line: Column, place: Column) -> Column:
         previous = F.get("lines", place - 1)
@@ -143,23 +148,94 @@ def _hashed_sentences() -> Column:
     def sentences(paragraph: Column) -> Column:
         normalised = F.regexp_replace(F.lower(F.substr(paragraph, F.instr(paragraph, ":"))), _IGNORED_CHARACTERS, "")
         depth = F.substring_index(paragraph, ":", 1).cast("int").alias("level")
+        introduces = paragraph.endswith("wrote:").alias("introduces")
         return F.transform(
             F.array_remove(F.split(normalised, _SENTENCE_END), ""),
-            lambda sentence: F.struct(depth, F.xxhash64(sentence).alias("passage"), F.length(sentence).alias("weight")),
+            lambda said: F.struct(depth, F.xxhash64(said).alias("passage"), F.length(said).alias("weight"), introduces),
         )
 
     paragraphs = F.split(F.array_join(F.transform("lines", unwrapped), ""), "\n")
     return F.flatten(F.transform(F.array_remove(paragraphs, ""), sentences))
 
 
-def _quoted_origins(numbered: DataFrame) -> DataFrame:
+def _whole_passages() -> Column:
+    """One ``passage`` hash of all ``sentences`` of each ``level``. Own words also get one without introductions."""
+
+    def whole(level: Column, sentences: Column) -> Column:
+        hashes = F.filter(sentences, lambda sentence: sentence["level"] == level)["passage"]
+        return F.struct(level.alias("level"), F.xxhash64(hashes).alias("passage"))
+
+    by_level = F.transform(F.array_distinct("sentences.level"), lambda level: whole(level, F.col("sentences")))
+    bare = whole(F.lit(0), F.filter("sentences", lambda sentence: ~sentence["introduces"]))
+    return F.array_union(by_level, F.array(bare))
+
+
+def _quoted_origins(parsed: DataFrame, numbers: DataFrame) -> DataFrame:
     """For each message with a traceable quote, the ``origin`` that it answers and the ``quote_level`` showing that."""
-    sentences = scratch_table(numbered.select(*_MESSAGE, F.inline("sentences")))
-    originals = sentences.where("level = 0").groupBy(*_PASSAGE).agg(F.min("seq").alias("origin"))
-    traced = salted_join(sentences.where("level > 0"), originals, _PASSAGE)
-    votes = traced.where("origin < seq").groupBy(*_MESSAGE, "level", "origin")
-    best = F.max_by("origin", F.struct(-F.col("level"), "weight", "origin")).alias("origin")
-    return votes.agg(F.sum("weight").alias("weight")).groupBy(*_MESSAGE).agg(best, F.min("level").alias("quote_level"))
+
+    def listed(passages: Column) -> DataFrame:
+        numbered = _column_of(parsed.withColumn("passages", passages), "passages").join(numbers, "message")
+        return numbered.select(*_MESSAGE, F.inline("passages"))
+
+    wholes = _with_latest_holder(scratch_table(listed(_whole_passages())))
+    settled = F.count("origin").over(Window.partitionBy(*_MESSAGE).orderBy("level")) > 0
+    quotes = scratch_table(wholes.select(*_QUOTE, "origin", settled.alias("settled")))
+    origins = quotes.where("origin IS NOT NULL").drop("settled")
+    if not (partial := quotes.where("NOT settled")).isEmpty():
+        sentences = listed(F.col("sentences")).groupBy(*_QUOTE, "passage").agg(F.sum("weight").alias("weight"))
+        origins = origins.unionByName(_best_holders(partial, scratch_table(sentences)))
+    outermost = F.min_by("origin", "level").alias("origin")
+    return origins.groupBy(*_MESSAGE).agg(outermost, F.min("level").alias("quote_level"))
+
+
+def _with_latest_holder(passages: DataFrame) -> DataFrame:
+    """The quoted passages, each with the ``n_holders`` that said it earlier and the last of these as ``origin``.
+
+    Messages look back within a block and get the rest from the blocks' totals, so a passage that a whole thread
+    shares is neither paired up nor gathered in one task.
+    """
+    holder, keys = F.when(F.col("level") == 0, F.col("seq")), [*_PASSAGE, "block"]
+    rows = passages.withColumn("block", F.floor(F.col("seq") / _TURNS_PER_BLOCK))
+    in_block = Window.partitionBy(*keys).orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*_PASSAGE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*keys).agg(F.max(holder).alias("last"), F.count(holder).alias("n"))
+    carried = blocks.select(*keys, F.max("last").over(before).alias("last"), F.sum("n").over(before).alias("n"))
+    origin = F.coalesce(F.max(holder).over(in_block), "last").alias("origin")
+    n_holders = (F.count(holder).over(in_block) + F.zeroifnull("n")).alias("n_holders")
+    traced = rows.join(carried.where("n > 0"), keys, "left").select(*passages.columns, origin, n_holders)
+    return traced.where("level > 0")
+
+
+def _best_holders(quotes: DataFrame, sentences: DataFrame) -> DataFrame:
+    """For each of ``quotes``, the earlier message that holds the greatest weight of its sentences, as ``origin``.
+
+    The latest holders of a quote's rarest and commonest sentence set a mark. A sentence is joined to all its holders
+    only if it could beat that mark together with all commoner ones. The others, such as a footer, are just looked
+    up in the messages found that way, which gives the same winner as comparing every pair.
+    """
+    own = sentences.where("level = 0")
+    said = own.select(*_PASSAGE, F.col("seq").alias("origin"))
+    quoted = _with_latest_holder(own.unionByName(sentences.join(quotes.select(*_QUOTE), _QUOTE, "semi")))
+    quoted = scratch_table(quoted.where("n_holders > 0").withColumnRenamed("origin", "latest"))
+
+    def held(candidates: DataFrame, sought: DataFrame) -> DataFrame:
+        pairs = candidates.select(*_QUOTE, "origin").distinct().join(sought, _QUOTE)
+        return pairs.join(said, [*_PASSAGE, "origin"], "semi").select(*_QUOTE, "origin", "weight")
+
+    def winners(votes: DataFrame) -> DataFrame:
+        totals = votes.groupBy(*_QUOTE, "origin").agg(F.sum("weight").alias("weight"))
+        return totals.groupBy(*_QUOTE).agg(F.max(F.struct("weight", "origin")).alias("best"))
+
+    extremes = F.array(*(pick("latest", F.struct("n_holders", "passage")) for pick in (F.min_by, F.max_by)))
+    likely = quoted.groupBy(*_QUOTE).agg(extremes.alias("origins")).withColumn("origin", F.explode("origins"))
+    marks = scratch_table(winners(held(likely, quoted)))
+    reach = F.sum("weight").over(Window.partitionBy(*_QUOTE).orderBy(F.desc("n_holders"), F.desc("passage")))
+    could_win = F.struct(F.col("reach").alias("weight"), F.col("latest").alias("origin")) > F.col("best")
+    ranked = scratch_table(quoted.withColumn("reach", reach).join(marks, _QUOTE).withColumn("could_win", could_win))
+    rivals = salted_join(ranked.where("could_win"), said, _PASSAGE).where("origin < seq")
+    rivals = scratch_table(rivals.select(*_QUOTE, "origin", "weight"))
+    contested = winners(rivals.unionByName(held(rivals, ranked.where("NOT could_win"))))
+    return marks.unionByName(contested).groupBy(*_QUOTE).agg(F.max("best")["origin"].alias("origin"))
 
 
 def _with_runs(links: DataFrame) -> DataFrame:

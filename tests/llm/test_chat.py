@@ -46,6 +46,28 @@ def test_which_quote_decides(spark):
     assert found.collect() == list(cases.values())
 
 
+def test_shared_footer_does_not_hide_the_quoted_message(spark):
+    footer = f"{prose(-1, 40)}. {prose(-2, 40)}."
+    own = [f"Point {turn}. Reason {turn}. {footer}" for turn in range(1_100)]
+    own += [f"{own[5]} And more.", own[7]]
+    quotes = {own[3]: 3, own[5]: 5, own[7]: 1_101, f"Reason 9. {footer}": 9, footer: 1_101}
+    texts = [f"Kim wrote:\n> never archived\n{text}" for text in own] + [f"> {quote}\nAgreed." for quote in quotes]
+    found = linked(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)]).where("quote_level = 1")
+    assert [row.reply_to for row in found.orderBy("seq").collect()] == list(quotes.values())
+
+
+def test_origins_equal_a_comparison_of_all_pairs(spark):
+    dice, pool = random.Random(5), [f"{prose(number, 1 + number % 4)}." for number in range(14)]
+    own, quotes = ([dice.sample(pool, dice.randint(1, 5)) for _ in range(150)] for _ in range(2))
+    rows, expected = [], []
+    for turn, quote in enumerate(quotes):
+        rows.append((1, turn, "user", f"> {' '.join(quote)}\n{' '.join(own[turn])}"))
+        weights = [sum(len(said.replace(" ", "")) - 1 for said in quote if said in words) for words in own[:turn]]
+        votes = [(own[seq] == quote, weight, seq) for seq, weight in enumerate(weights) if weight]
+        expected += [(turn, max(votes)[2])] if votes else []
+    assert_same_rows(linked(spark, rows).where("quote_level = 1").select("seq", "reply_to").collect(), expected)
+
+
 def test_odd_rows(spark):
     long_text = "Line.\n" * 20_000 + "End."
     rows = [
