@@ -61,8 +61,9 @@ def find_personal_data(
 def bootstrap(edges: DataFrame, seeds: DataFrame, min_confidence: float, generations: int) -> DataFrame:
     """Spread the kinds of ``(kind, value)`` seeds over a ``(pattern, value)`` graph, each with a ``confidence``.
 
-    A pattern's confidence is the lower Wilson bound of the share of its distinct values that are of one kind,
-    each weighted by its own confidence. So a pattern needs both precision and support. Patterns that reach
+    A pattern's confidence is the lower Wilson bound of the share of its known values that are of one kind,
+    each weighted by its own confidence. Unknown values are unlabelled, not misses: they lower it only where they so
+    swamp the hits that RlogF, ``hits / values * log2(hits)``, falls below one. Patterns that reach
     ``min_confidence`` pass it to all their values, which may vouch for further patterns. This stops when no value
     is added, or after ``generations`` steps from the seeds, since meaning drifts with each. Seeds keep their kind,
     and ties go to the kind that is last in the alphabet.
@@ -72,9 +73,7 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, min_confidence: float, generat
     accepted = scratch_table(_best_kinds(seeds.withColumn("confidence", F.lit(1.0))))
     n_accepted = accepted.count()
     for _ in range(generations):
-        support = lookup_join(edges, accepted, ["value"]).groupBy("pattern", "kind").agg(F.sum("confidence").alias("n"))
-        confidence = _wilson_lower_bound(F.col("n"), F.col("n_values")).alias("confidence")
-        scored = support.join(degrees, "pattern").select("pattern", "kind", confidence)
+        scored = _scored_patterns(lookup_join(edges, accepted, ["value"]), degrees)
         trusted = scratch_table(scored.where(F.col("confidence") >= min_confidence))
         proposed = lookup_join(edges, trusted, ["pattern"]).drop("pattern")
         accepted, n_before = scratch_table(_best_kinds(accepted.unionByName(proposed))), n_accepted
@@ -83,6 +82,13 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, min_confidence: float, generat
     return accepted
 
 
+def _scored_patterns(known_edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    support = known_edges.groupBy("pattern", "kind").agg(F.sum("confidence").alias("hits"), F.count("*").alias("n"))
+    hits, n_known = F.col("hits"), F.sum("n").over(Window.partitionBy("pattern"))
+    confidence = _wilson_lower_bound(hits, n_known) * F.least(hits / F.col("n_values") * F.log2(hits), F.lit(1.0))
+    return support.join(degrees, "pattern").select("pattern", "kind", confidence.alias("confidence"))
+
+
 def _best_kinds(proposals: DataFrame) -> DataFrame:
     return proposals.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best")).select("value", "best.*")
 

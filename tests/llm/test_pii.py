@@ -83,6 +83,13 @@ def test_contexts_lead_to_unseen_identifiers_and_those_to_further_contexts(spark
     assert discoveries(spark, texts) == sorted(first_generation + [("phone", "555.0199")] * 2)
 
 
+def test_unseen_identifiers_may_outnumber_the_seeds_unless_these_are_strays(spark):
+    local_numbers = [f"(020) 555-{i:04}" for i in range(1_000)]
+    texts = [f"Please ring {number}." for number in [*(f"+44 20 5550 {i:04}" for i in range(400)), *local_numbers]]
+    texts += [f"Order +44 20 5550 {i:04}." for i in range(20)] + [f"Order 2024-{i:04}." for i in range(1_000)]
+    assert discoveries(spark, texts) == [("phone", number) for number in local_numbers]
+
+
 def test_own_seeds_and_assigned_secrets(spark):
     texts = [*(f"Patient no. P-{i:05}." for i in range(31)), 'password = "made0up1"']
     seeds = spark.createDataFrame([("patient", f"P-{i:05}") for i in range(29)], ["kind", "value"])
