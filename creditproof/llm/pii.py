@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ _WILSON_Z = 3.0
 
 
 def find_personal_data(
-    docs: DataFrame, seeds: DataFrame | None = None, min_confidence: float = 0.5, generations: int = 4
+    docs: DataFrame, seeds: DataFrame | None = None, min_confidence: float = 0.5, generations: int | None = None
 ) -> DataFrame:
     """The spans of personal data in each ``(doc_id, text)``.
 
@@ -58,21 +60,21 @@ def find_personal_data(
     return every_row.select("doc_id", "row_key", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def bootstrap(edges: DataFrame, seeds: DataFrame, min_confidence: float, generations: int) -> DataFrame:
+def bootstrap(edges: DataFrame, seeds: DataFrame, min_confidence: float, generations: int | None = None) -> DataFrame:
     """Spread the kinds of ``(kind, value)`` seeds over a ``(pattern, value)`` graph, each with a ``confidence``.
 
     A pattern's confidence is the lower Wilson bound of the share of its known values that are of one kind,
     each weighted by its own confidence. Unknown values are unlabelled, not misses: they lower it only where they so
     swamp the hits that RlogF, ``hits / values * log2(hits)``, falls below one. Patterns that reach
     ``min_confidence`` pass it to all their values, which may vouch for further patterns. This stops when no value
-    is added, or after ``generations`` steps from the seeds, since meaning drifts with each. Seeds keep their kind,
+    is added, or after ``generations`` steps from the seeds if the caller sets such a limit. Seeds keep their kind,
     and ties go to the kind that is last in the alphabet.
     """
     edges = scratch_table(edges.distinct())
     degrees = scratch_table(edges.groupBy("pattern").agg(F.count("*").alias("n_values")))
     accepted = scratch_table(_best_kinds(seeds.withColumn("confidence", F.lit(1.0))))
     n_accepted = accepted.count()
-    for _ in range(generations):
+    for _ in itertools.count() if generations is None else range(generations):
         scored = _scored_patterns(lookup_join(edges, accepted, ["value"]), degrees)
         trusted = scratch_table(scored.where(F.col("confidence") >= min_confidence))
         proposed = lookup_join(edges, trusted, ["pattern"]).drop("pattern")

@@ -90,6 +90,13 @@ def test_unseen_identifiers_may_outnumber_the_seeds_unless_these_are_strays(spar
     assert discoveries(spark, texts) == [("phone", number) for number in local_numbers]
 
 
+def test_contexts_are_followed_until_nothing_is_added(spark):
+    steps = [[f"id{step}-{i:04}" for i in range(300)] for step in range(6)]
+    texts = [f"{word} {value}" for step, word in enumerate("abcde") for value in steps[step] + steps[step + 1]]
+    seeds = spark.createDataFrame([("id", value) for value in steps[0]], ["kind", "value"])
+    assert set(discoveries(spark, texts, seeds=seeds)) == {("id", value) for values in steps for value in values}
+
+
 def test_own_seeds_and_assigned_secrets(spark):
     texts = [*(f"Patient no. P-{i:05}." for i in range(31)), 'password = "made0up1"']
     seeds = spark.createDataFrame([("patient", f"P-{i:05}") for i in range(29)], ["kind", "value"])
