@@ -25,10 +25,18 @@ _CANDIDATE_FORMAT = (
     r"(?<![\w.+@/-])(?:[(+]?[0-9][\x20().0-9-]*[0-9](?![\w@]|[./-]\w)|(?=[A-Za-z_.+/-]*+[0-9@])[\w.+@/-]*\w)"
 )
 _SHORTEST_CANDIDATE = 6
-_ASSIGNED_SECRET = r"""(?i)(?:token|secret|password|api[_ -]?key)["']?\s*[:=]\s*["']?\z"""
+_SECRET_NAME = r"""(?i)(?:token|secret|password|api[_ -]?key)["']?\s*[:=]"""
+_ASSIGNED_SECRET = _SECRET_NAME + r"""\s*["']?\z"""
+# All that stands in quotes, or else the next token of the line without the punctuation that closes it.
+_ASSIGNED_VALUE = (
+    _SECRET_NAME + r"""[=>]*+(?:\s*+["']|[ \t]*+)((?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|[^\s"']*[^\s"'.,;:)\]}])"""
+)
+_TOKEN = r"[\w\p{L}@](?:[\w\p{L}\p{M}.+@/-]*[\w\p{L}\p{M}])?"
+_RUN = r"[a-z\p{L}]++|[0-9]++"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _CONTEXT_CHARS = 64
 _WILSON_Z = 3.0
+_SPAN = ["row_key", "start", "end"]
 
 
 def find_personal_data(
@@ -38,7 +46,12 @@ def find_personal_data(
 
     Valid matches of ``FORMATS`` are always reported. They seed :func:`bootstrap`, together with values assigned
     to a name like ``password`` (kind ``secret``) and with any known ``(kind, value)`` in ``seeds``. Identifiers that
-    it accepts are reported wherever they stand, unless they overlap such a match. Returns a row per input row:
+    it accepts are reported wherever they stand, unless they overlap such a match. Seeds and assigned values may
+    consist of any characters. A plain token, one that is short or has no digit or ``@``, is also accepted from a
+    trusted pattern that has at least half of its mentions, which keeps ordinary words out; it never gets a kind of
+    ``FORMATS``.
+
+    Returns a row per input row:
     ``doc_id``, ``row_key`` and ``spans``, each with ``kind``, ``start`` and exclusive ``end`` in code points,
     ``by_format`` and ``confidence``. Spans are ordered by kind, those of ``FORMATS`` first, and then by start.
 
@@ -46,10 +59,10 @@ def find_personal_data(
     spans like any other; repeats add no evidence. An empty table gives no rows, and other columns are ignored.
     """
     mentions = scratch_table(_mentions(docs))
-    known = mentions.select("kind", "value")
-    known = known if seeds is None else known.unionByName(seeds.select("kind", "value"))
-    edges = mentions.select("value", F.explode("patterns").alias("pattern"))
-    accepted = bootstrap(edges, known.dropna(), min_confidence, generations)
+    named = _assigned_secrets(docs)
+    named = named if seeds is None else named.unionByName(seeds.select("kind", "value"))
+    named = scratch_table(named.dropna().where(F.trim("value") != "").distinct())
+    mentions, accepted = _bootstrap_corpus(docs, mentions, named, min_confidence, generations)
 
     discovered = lookup_join(mentions.where(~F.col("by_format")).drop("kind"), accepted, ["value"])
     spans = mentions.where("by_format").withColumn("confidence", F.lit(1.0)).unionByName(discovered)
@@ -70,18 +83,105 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, min_confidence: float, generat
     is added, or after ``generations`` steps from the seeds if the caller sets such a limit. Seeds keep their kind,
     and ties go to the kind that is last in the alphabet.
     """
-    edges = scratch_table(edges.distinct())
+    edges = edges.select("pattern", "value", F.lit(False).alias("plain"), F.lit(True).alias("typical"))
+    return _spread(edges.distinct(), seeds, min_confidence, generations)[0]
+
+
+def _spread(
+    edges: DataFrame, seeds: DataFrame, min_confidence: float, generations: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The accepted values, and the patterns that were trusted on the way. Only ``typical`` edges pass a kind on."""
+    edges = scratch_table(edges)
+    patterns = edges.select("pattern").limit(0)
     degrees = scratch_table(edges.groupBy("pattern").agg(F.count("*").alias("n_values")))
     accepted = scratch_table(_best_kinds(seeds.withColumn("confidence", F.lit(1.0))))
     n_accepted = accepted.count()
     for _ in itertools.count() if generations is None else range(generations):
         scored = _scored_patterns(lookup_join(edges, accepted, ["value"]), degrees)
         trusted = scratch_table(scored.where(F.col("confidence") >= min_confidence))
-        proposed = lookup_join(edges, trusted, ["pattern"]).drop("pattern")
+        patterns = patterns.union(trusted.select("pattern"))
+        proposed = lookup_join(edges.where("typical"), trusted, ["pattern"])
+        proposed = proposed.where(~(F.col("plain") & F.col("kind").isin(*FORMATS))).select(*accepted.columns)
         accepted, n_before = scratch_table(_best_kinds(accepted.unionByName(proposed))), n_accepted
         if (n_accepted := accepted.count()) == n_before:
             break
-    return accepted
+    return accepted, patterns
+
+
+def _bootstrap_corpus(
+    docs: DataFrame, mentions: DataFrame, named: DataFrame, min_confidence: float, generations: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """All mentions that matter, and the accepted values.
+
+    Plain tokens are too many to list, so only those of accepted values and trusted patterns are fetched. They are
+    evidence too, for or against, so the bootstrap starts afresh until the search finds no more.
+    """
+    known = mentions.select("kind", "value").dropna().unionByName(named)
+    mentions, searched = mentions.withColumn("plain", F.lit(False)), None
+    while True:
+        accepted, patterns = _spread(_edges(mentions), known, min_confidence, generations)
+        values = mentions.where("plain").select("value").distinct().join(accepted, "value", "semi")
+        leads = values.union(named.select("value")).unionByName(patterns, allowMissingColumns=True).distinct()
+        wanted, searched = scratch_table(leads if searched is None else leads.subtract(searched)), leads
+        if wanted.isEmpty() or (found := scratch_table(_further_mentions(docs, wanted, mentions))).isEmpty():
+            return mentions.drop("plain"), accepted
+        mentions = mentions.unionByName(found)
+
+
+def _edges(mentions: DataFrame) -> DataFrame:
+    """Each ``(pattern, value)``. It is ``typical`` unless the value is ``plain`` and mostly stands elsewhere."""
+    listed = mentions.select("value", "plain", F.explode("patterns").alias("pattern"))
+    edges = listed.groupBy("pattern", "value").agg(F.every("plain").alias("plain"), F.count("*").alias("n"))
+    totals = scratch_table(mentions.where("plain").groupBy("value").count())
+    typical = (~F.col("plain") | (2 * F.col("n") >= F.col("count"))).alias("typical")
+    return lookup_join(edges, totals, ["value"], "left").select("pattern", "value", "plain", typical)
+
+
+def _assigned_secrets(docs: DataFrame) -> DataFrame:
+    assigning = docs.where(F.col("text").contains("=") | F.col("text").contains(":"))
+    values = F.explode(F.regexp_extract_all("text", F.lit(_ASSIGNED_VALUE), 1))
+    return assigning.select(F.lit("secret").alias("kind"), values.alias("value"))
+
+
+def _further_mentions(docs: DataFrame, wanted: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The places of each ``wanted`` ``value`` and the tokens in each wanted ``pattern`` that ``mentions`` lack."""
+    finder, in_order = F.col("finder"), Window.partitionBy("row_key", "finder").orderBy("pos")
+    values, gaps = F.regexp_extract_all("text", finder, 0).alias("value"), F.split("text", finder).alias("gap")
+    matches = _placed(_searches(docs, wanted).select("row_key", "finder", values, gaps))
+    # The gaps between tokens hold no words, so their context takes in the neighbouring tokens.
+    earlier = F.collect_list(F.concat("before", "value")).over(in_order.rowsBetween(-2, -1))
+    later = F.collect_list(F.concat("value", "after")).over(in_order.rowsBetween(1, 2))
+    before = F.concat_ws("", F.when(finder == _TOKEN, earlier), "before")
+    after = F.concat_ws("", "after", F.when(finder == _TOKEN, later))
+    matches = matches.withColumns({"before": before, "after": after, "token": finder == _TOKEN})
+    matches = scratch_table(matches.select(*_SPAN, "value", "token", _context_patterns().alias("patterns")))
+
+    tokens = matches.where("token").withColumn("pattern", F.explode("patterns"))
+    tokens = lookup_join(tokens, wanted.select("pattern").dropna(), ["pattern"]).drop("pattern").distinct()
+    found = matches.where("NOT token").unionByName(tokens)
+    found = found.withColumns({"by_format": F.lit(False), "plain": F.lit(True)})
+    token = F.col("token")
+    is_new = F.every(token.isNotNull()).over(Window.partitionBy(*_SPAN))
+    blocked = F.when(token, _overlaps(~token.eqNullSafe(True))).otherwise(_overlaps(F.col("by_format")))
+    both = mentions.unionByName(found, allowMissingColumns=True).repartition("row_key")
+    return both.withColumn("added", is_new & ~blocked).where("added").select(*mentions.columns)
+
+
+def _searches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each text with every ``finder`` worth running on it: it has the longest run of letters or digits sought."""
+
+    def runs(text: Column) -> Column:
+        return F.array_union(F.regexp_extract_all(F.lower(text), F.lit(_RUN), 0), F.array(F.lit("")))
+
+    sized = F.transform(runs(F.coalesce("value", "pattern")), lambda run: F.struct(F.length(run), run.alias("run")))
+    escaped = F.replace("value", F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+    literal = F.concat(F.lit(r"(?<![\w\p{L}])\Q"), escaped, F.lit(r"\E(?![\w\p{L}])"))
+    finders = wanted.select(F.array_max(sized)["run"].alias("run"), F.coalesce(literal, F.lit(_TOKEN)).alias("finder"))
+    texts = docs.select(row_key(), "text")
+    present = texts.select("row_key", F.explode_outer(runs(F.col("text"))).alias("run"))
+    needed = lookup_join(present, scratch_table(finders.distinct()), ["run"]).groupBy("row_key")
+    needed = scratch_table(needed.agg(F.collect_set("finder").alias("finders")))
+    return lookup_join(texts, needed, ["row_key"]).select("row_key", "text", F.explode("finders").alias("finder"))
 
 
 def _scored_patterns(known_edges: DataFrame, degrees: DataFrame) -> DataFrame:
@@ -104,16 +204,20 @@ def _mentions(docs: DataFrame) -> DataFrame:
     """The valid matches of the formats and the candidates clear of them, with their context patterns."""
     finder, by_format = F.col("finder"), F.col("by_format")
     matches = _matches(docs).where(_is_valid(finder, F.col("value"))).withColumn("by_format", finder != _CANDIDATE)
-    of_document = Window.partitionBy("row_key")
-    # A match overlaps a candidate if it starts no later and ends after the candidate's start, or starts inside it.
-    reached = F.max(F.when(by_format, F.col("end"))).over(of_document.orderBy("start"))
-    upcoming = F.min(F.when(by_format, F.col("start"))).over(of_document.orderBy(F.desc("start")))
-    overlaps = F.coalesce((reached > F.col("start")) | (upcoming < F.col("end")), F.lit(False))
-    clear = matches.withColumn("overlaps", overlaps).where("by_format OR NOT overlaps")
+    clear = matches.withColumn("overlaps", _overlaps(by_format)).where("by_format OR NOT overlaps")
     kind = F.when(by_format, finder).when(F.col("before").rlike(_ASSIGNED_SECRET), "secret").alias("kind")
     return clear.select("row_key", "start", "end", "value", "by_format", kind, _context_patterns().alias("patterns"))
 
 
+def _overlaps(blocking: Column) -> Column:
+    """Whether a span shares a character with a ``blocking`` one of its document."""
+    of_document = Window.partitionBy("row_key")
+    # A match overlaps a candidate if it starts no later and ends after the candidate's start, or starts inside it.
+    reached = F.max(F.when(blocking, F.col("end"))).over(of_document.orderBy("start"))
+    upcoming = F.min(F.when(blocking, F.col("start"))).over(of_document.orderBy(F.desc("start")))
+    return F.coalesce((reached > F.col("start")) | (upcoming < F.col("end")), F.lit(False))
+
+
 def _matches(docs: DataFrame) -> DataFrame:
     """Every leftmost, non-overlapping match of each finder. Its position follows from the text between the matches."""
 
@@ -124,8 +228,12 @@ def _matches(docs: DataFrame) -> DataFrame:
 
     searches = [search(*finder) for finder in (FORMATS | {_CANDIDATE: _CANDIDATE_FORMAT}).items()]
     found = docs.where(F.col("text").rlike("[0-9@]")).select(row_key(), "text")
-    found = found.select("row_key", F.inline(F.array(*searches))).where(F.size("value") > 0)
-    found = found.withColumn("next_gap", F.slice("gap", 2, F.size("value")))
+    return _placed(found.select("row_key", F.inline(F.array(*searches))))
+
+
+def _placed(found: DataFrame) -> DataFrame:
+    """A row per match, from each finder's arrays of matches (``value``) and of the text between them (``gap``)."""
+    found = found.where(F.size("value") > 0).withColumn("next_gap", F.slice("gap", 2, F.size("value")))
     listed = found.select("row_key", "finder", F.posexplode(F.arrays_zip("value", "gap", "next_gap")))
     matches = listed.where("col.value IS NOT NULL").select(
         "row_key",

@@ -104,5 +104,20 @@ def test_own_seeds_and_assigned_secrets(spark):
     assert discoveries(spark, texts, seeds=seeds) == expected
 
 
+def test_seeds_and_assigned_values_may_have_any_characters(spark):
+    texts = ['password = "correcthorse"', "Try correcthorse, not correcthorses.", "secret: 'a b$c'", "(token=xyz)."]
+    texts += ["Ask Zoë Lee, or kim at kim@example.org."]
+    seeds = spark.createDataFrame([("name", "Zoë Lee"), ("handle", "kim")], ["kind", "value"])
+    secrets = [("secret", value) for value in ("a b$c", "correcthorse", "correcthorse", "xyz")]
+    assert discoveries(spark, texts, seeds=seeds) == [("handle", "kim"), ("name", "Zoë Lee"), *secrets]
+
+
+def test_trusted_patterns_find_plain_tokens_but_not_ordinary_words(spark):
+    names = [f"K{first}{second}" for first in "aeiou" for second in "bcdfghjk"]
+    texts = [*(f"Dear {name}," for name in names), "Dear all,", "That is all.", "We all agree."]
+    seeds = spark.createDataFrame([("name", name) for name in names[:20]], ["kind", "value"])
+    assert discoveries(spark, texts, seeds=seeds) == [("name", name) for name in names]
+
+
 def test_no_rows(no_docs):
     assert find_personal_data(no_docs).collect() == []
