@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import string
 import time
 from collections import Counter
@@ -65,6 +66,11 @@ class Text:
         """The bytes in those lines."""
         return sum(len(line) * (times - 1) for line, times in self.lines.items())
 
+    @property
+    def n_echoed_words(self) -> int:
+        """The words that equal the word before."""
+        return sum(map(operator.eq, self.words, self.words[1:]))
+
     @cached_property
     def n_repeat_words(self) -> int:
         """The words in any window of eight that occurs more than once, its first occurrence included."""
@@ -90,6 +96,7 @@ RULES: Mapping[str, Rule] = {
     "repeated_passages": lambda text: 100 * text.n_repeat_words > MAX_REPEAT_PERCENT * text.n_words,
     "repeated_lines": lambda text: text.dup_line_bytes > 0.3 * len(text.content),
     "one_word_dominates": lambda text: max(Counter(text.words).values(), default=0) > 0.4 * text.n_words,
+    "echoed_words": lambda text: 100 * text.n_echoed_words > MAX_REPEAT_PERCENT * text.n_words,
     "symbols": lambda text: text.n_symbols > 0.1 * text.n_words,
     "shouting": lambda text: text.count(string.ascii_uppercase.encode()) > 0.4 * text.word_chars,
     "mostly_digits": lambda text: text.count(string.digits.encode()) > 0.5 * text.word_chars,

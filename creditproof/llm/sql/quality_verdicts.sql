@@ -27,6 +27,10 @@ WITH texts AS (
     SELECT doc_id, max(times) AS n
     FROM (SELECT doc_id, word, count(*) AS times FROM placed GROUP BY ALL)
     GROUP BY doc_id
+), echoes AS (
+    SELECT doc_id, count(*) AS n
+    FROM (FROM placed QUALIFY word = lag(word) OVER (PARTITION BY doc_id ORDER BY place))
+    GROUP BY doc_id
 )
 SELECT doc_id,
     len(words) AS n_words,
@@ -38,6 +42,7 @@ SELECT doc_id,
     NOT base_failed
         AND coalesce(surplus_lines.n_bytes, 0) <= 0.3::DOUBLE * strlen(body)
         AND coalesce(top_words.n, 0) <= 0.4::DOUBLE * n_words
+        AND 100 * coalesce(echoes.n, 0) <= 30 * n_words
         AND n_symbols <= 0.1::DOUBLE * n_words
         AND len(regexp_extract_all(body, '[A-Z]')) <= 0.4::DOUBLE * word_chars
         AND len(regexp_extract_all(body, '[0-9]')) <= 0.5::DOUBLE * word_chars
@@ -46,3 +51,4 @@ FROM texts
 LEFT JOIN repeats USING (doc_id)
 LEFT JOIN surplus_lines USING (doc_id)
 LEFT JOIN top_words USING (doc_id)
+LEFT JOIN echoes USING (doc_id)

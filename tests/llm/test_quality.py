@@ -13,6 +13,7 @@ JUNK = {
     "repeated_passages": f"{prose(1, 20)} {prose(2, 10)} {prose(1, 20)}",
     "repeated_lines": "".join(f"{prose(i, 2)}\nshare this page now\n" for i in range(20)),
     "one_word_dominates": " buy ".join(prose(1).split()),
+    "echoed_words": " ".join(word for word in prose(1, 20).split() for _ in range(5)),
     "symbols": prose(1).replace(" ", "### ", 10),
     "shouting": prose(1).upper(),
     "mostly_digits": prose(1, letters="0123456789a"),
@@ -25,6 +26,13 @@ def test_each_rule_catches_its_junk_and_spares_prose():
         assert rejects(Text(JUNK[name].encode())) and not rejects(Text(prose(1).encode())), name
 
 
+def test_words_said_several_times_in_a_row_are_rejected(spark):
+    # Made-up junk, and prose with one doubled word.
+    texts = [" ".join(word for word in prose(1, 20).split() for _ in range(times)) for times in range(5, 9)]
+    judged = judge_quality(documents(spark, numbered([*texts, f"{prose(1)} that that"]))).orderBy("doc_id")
+    assert [row.rejected_by for row in judged.collect()] == ["echoed_words"] * 4 + [None]
+
+
 def test_rules_are_ordered_by_rejections_per_cost(spark):
     def after_work(iterations, rule):
         return lambda text: hashlib.pbkdf2_hmac("sha256", b"", b"", iterations) and rule(int(text.content))
