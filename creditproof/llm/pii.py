@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditproof.llm.corpus import row_key
-from creditproof.operators.joins import lookup_join
+from creditproof.llm.phrases import possible_holders
+from creditproof.operators.joins import lookup_join, sparse_join
 from creditproof.sources.workspace import scratch_table
 
 # The strict formats. Possessive quantifiers and look-behinds keep the search linear and off the stack.
@@ -32,7 +33,10 @@ _ASSIGNED_VALUE = (
     _SECRET_NAME + r"""[=>]*+(?:\s*+["']|[ \t]*+)((?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|[^\s"']*[^\s"'.,;:)\]}])"""
 )
 _TOKEN = r"[\w\p{L}@](?:[\w\p{L}\p{M}.+@/-]*[\w\p{L}\p{M}])?"
-_RUN = r"[a-z\p{L}]++|[0-9]++"
+_GAP_AND_TOKEN = rf"\G[^\w\p{{L}}@]*+({_TOKEN})"
+# A value never starts or ends inside a word, so a text that holds it has the same units in a row.
+_UNIT = r"[\w\p{L}]++|\S"
+_LETTERS = r"\p{L}+"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _CONTEXT_CHARS = 64
 _WILSON_Z = 3.0
@@ -145,20 +149,9 @@ def _assigned_secrets(docs: DataFrame) -> DataFrame:
 
 def _further_mentions(docs: DataFrame, wanted: DataFrame, mentions: DataFrame) -> DataFrame:
     """The places of each ``wanted`` ``value`` and the tokens in each wanted ``pattern`` that ``mentions`` lack."""
-    finder, in_order = F.col("finder"), Window.partitionBy("row_key", "finder").orderBy("pos")
-    values, gaps = F.regexp_extract_all("text", finder, 0).alias("value"), F.split("text", finder).alias("gap")
-    matches = _placed(_searches(docs, wanted).select("row_key", "finder", values, gaps))
-    # The gaps between tokens hold no words, so their context takes in the neighbouring tokens.
-    earlier = F.collect_list(F.concat("before", "value")).over(in_order.rowsBetween(-2, -1))
-    later = F.collect_list(F.concat("value", "after")).over(in_order.rowsBetween(1, 2))
-    before = F.concat_ws("", F.when(finder == _TOKEN, earlier), "before")
-    after = F.concat_ws("", "after", F.when(finder == _TOKEN, later))
-    matches = matches.withColumns({"before": before, "after": after, "token": finder == _TOKEN})
-    matches = scratch_table(matches.select(*_SPAN, "value", "token", _context_patterns().alias("patterns")))
-
-    tokens = matches.where("token").withColumn("pattern", F.explode("patterns"))
-    tokens = lookup_join(tokens, wanted.select("pattern").dropna(), ["pattern"]).drop("pattern").distinct()
-    found = matches.where("NOT token").unionByName(tokens)
+    places = scratch_table(_places_of(docs, wanted.select("value").dropna()))
+    tokens = scratch_table(_tokens_in(docs, wanted.select("pattern").dropna()))
+    found = places.withColumn("token", F.lit(False)).unionByName(tokens.withColumn("token", F.lit(True)))
     found = found.withColumns({"by_format": F.lit(False), "plain": F.lit(True)})
     token = F.col("token")
     is_new = F.every(token.isNotNull()).over(Window.partitionBy(*_SPAN))
@@ -167,21 +160,56 @@ def _further_mentions(docs: DataFrame, wanted: DataFrame, mentions: DataFrame) -
     return both.withColumn("added", is_new & ~blocked).where("added").select(*mentions.columns)
 
 
-def _searches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each text with every ``finder`` worth running on it: it has the longest run of letters or digits sought."""
+def _places_of(docs: DataFrame, values: DataFrame) -> DataFrame:
+    """Where each ``value`` stands, other than inside a word. It is sought only in the texts that may hold it."""
+    holders = possible_holders(docs, values.toDF("phrase"), lambda text: F.regexp_extract_all(text, F.lit(_UNIT), 0))
+    needed = scratch_table(holders.groupBy("row_key").agg(F.collect_set("phrase").alias("values")))
+    sought = _with_texts(docs, needed).select("row_key", "text", F.explode("values").alias("finder"))
+    escaped = F.replace("finder", F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+    literal = F.concat(F.lit(r"(?<![\w\p{L}])\Q"), escaped, F.lit(r"\E(?![\w\p{L}])"))
+    found = sought.withColumns({"value": F.regexp_extract_all("text", literal, 0), "gap": F.split("text", literal)})
+    return _with_patterns(_placed(found)).select(*_SPAN, "value", "patterns")
 
-    def runs(text: Column) -> Column:
-        return F.array_union(F.regexp_extract_all(F.lower(text), F.lit(_RUN), 0), F.array(F.lit("")))
 
-    sized = F.transform(runs(F.coalesce("value", "pattern")), lambda run: F.struct(F.length(run), run.alias("run")))
-    escaped = F.replace("value", F.lit(r"\E"), F.lit(r"\E\\E\Q"))
-    literal = F.concat(F.lit(r"(?<![\w\p{L}])\Q"), escaped, F.lit(r"\E(?![\w\p{L}])"))
-    finders = wanted.select(F.array_max(sized)["run"].alias("run"), F.coalesce(literal, F.lit(_TOKEN)).alias("finder"))
-    texts = docs.select(row_key(), "text")
-    present = texts.select("row_key", F.explode_outer(runs(F.col("text"))).alias("run"))
-    needed = lookup_join(present, scratch_table(finders.distinct()), ["run"]).groupBy("row_key")
-    needed = scratch_table(needed.agg(F.collect_set("finder").alias("finders")))
-    return lookup_join(texts, needed, ["row_key"]).select("row_key", "text", F.explode("finders").alias("finder"))
+def _tokens_in(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The tokens that stand in any ``pattern``. The others are dropped in the task that cuts their text."""
+
+    def words(text: Column) -> Column:
+        # The lower case of a sigma depends on what follows it, which a context may have lost.
+        return F.regexp_extract_all(F.replace(F.lower(text), F.lit("ς"), F.lit("σ")), F.lit(_LETTERS), 0)
+
+    sides = F.transform(F.split("pattern", " ?_ ?"), lambda side: F.struct(F.length(side), side.alias("side")))
+    phrases = patterns.select(F.array_max(sides)["side"].alias("phrase")).distinct()
+    needed = scratch_table(possible_holders(docs, phrases, words).select("row_key").distinct())
+    # The outer form implies no filter, into which the optimizer would copy the work of making the patterns.
+    tokens = _tokens(_with_texts(docs, needed)).withColumn("pattern", F.explode_outer("patterns"))
+    return sparse_join(tokens, patterns, "pattern").drop("pattern").distinct()
+
+
+def _with_texts(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    return sparse_join(docs.select(row_key(), "text"), needed, "row_key", store=False)
+
+
+def _tokens(texts: DataFrame) -> DataFrame:
+    """Every token with its span and context patterns, which follow from its own row without a shuffle."""
+    pieces, values = (F.regexp_extract_all("text", F.lit(_GAP_AND_TOKEN), group) for group in (0, 1))
+    cut = texts.select("row_key", pieces.alias("pieces"), values.alias("value"))
+    # Counting each piece's characters down to one marks its end; a running sum would copy its array at every step.
+    countdown = F.flatten(F.transform("pieces", lambda piece: F.sequence(F.length(piece), F.lit(1))))
+    ends = F.array_compact(F.transform(countdown, lambda n_left, index: F.when(n_left == 1, index + 1)))
+    # The gaps between tokens hold no words, so their context takes in the neighbouring tokens.
+    padded = F.concat(F.lit(["", ""]), "pieces")
+    shifts = {"far_left": -2, "near_left": -1, "near_right": 1, "far_right": 2}
+    neighbours = [F.slice(padded, 3 + shift, F.size("pieces")).alias(name) for name, shift in shifts.items()]
+    tokens = cut.select("row_key", F.inline(F.arrays_zip("value", ends.alias("end"), *neighbours))).select(
+        "row_key",
+        (F.col("end") - F.length("value")).cast("bigint").alias("start"),
+        F.col("end").cast("bigint"),
+        "value",
+        F.concat_ws("", "far_left", "near_left").alias("before"),
+        F.concat_ws("", "near_right", "far_right").alias("after"),
+    )
+    return _with_patterns(tokens).select(*_SPAN, "value", "patterns")
 
 
 def _scored_patterns(known_edges: DataFrame, degrees: DataFrame) -> DataFrame:
@@ -206,7 +234,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
     matches = _matches(docs).where(_is_valid(finder, F.col("value"))).withColumn("by_format", finder != _CANDIDATE)
     clear = matches.withColumn("overlaps", _overlaps(by_format)).where("by_format OR NOT overlaps")
     kind = F.when(by_format, finder).when(F.col("before").rlike(_ASSIGNED_SECRET), "secret").alias("kind")
-    return clear.select("row_key", "start", "end", "value", "by_format", kind, _context_patterns().alias("patterns"))
+    return _with_patterns(clear).select("row_key", "start", "end", "value", "by_format", kind, "patterns")
 
 
 def _overlaps(blocking: Column) -> Column:
@@ -260,17 +288,16 @@ def _is_valid(finder: Column, value: Column) -> Column:
     )
 
 
-def _context_patterns() -> Column:
-    """The words around a mention in four widths, like ``call me _``; case and punctuation do not count."""
-    left, right = (F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), 0) for side in ("before", "after"))
-    far_left, near_left = (F.try_element_at(left, F.lit(index)) for index in (-2, -1))
-    near_right, far_right = (F.try_element_at(right, F.lit(index)) for index in (1, 2))
+def _with_patterns(matches: DataFrame) -> DataFrame:
+    """Add the words around a mention in four widths, like ``call me _``; case and punctuation do not count."""
+    left, right = (F.regexp_extract_all(F.lower(side), F.lit(_LETTERS), 0) for side in ("before", "after"))
+    far_left, near_left = (F.try_element_at("left", F.lit(index)) for index in (-2, -1))
+    near_right, far_right = (F.try_element_at("right", F.lit(index)) for index in (1, 2))
     blank = F.lit(" ")
-    return F.array_compact(
-        F.array(
-            F.concat(near_left, F.lit(" _")),
-            F.concat(far_left, blank, near_left, F.lit(" _")),
-            F.concat(near_left, F.lit(" _ "), near_right),
-            F.concat(F.lit("_ "), near_right, blank, far_right),
-        )
+    patterns = F.array(
+        F.concat(near_left, F.lit(" _")),
+        F.concat(far_left, blank, near_left, F.lit(" _")),
+        F.concat(near_left, F.lit(" _ "), near_right),
+        F.concat(F.lit("_ "), near_right, blank, far_right),
     )
+    return matches.withColumns({"left": left, "right": right}).withColumn("patterns", F.array_compact(patterns))

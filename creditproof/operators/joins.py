@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,12 +13,15 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from creditproof.operators.ranges import with_sorted_position
 from creditproof.session import task_count
-from creditproof.sources.workspace import materialize
+from creditproof.sources.workspace import materialize, scratch_table
 
 # A lookup table is broadcast only if it was measured to be no larger than this.
 BROADCAST_BYTES = 16 * 2**20
 
 _FEWEST_HOT_ROWS = 200
+# A Bloom filter has up to so many words of 64 bits, and each key sets so many bits in one of them.
+_FILTER_WORDS = 2**19
+_FILTER_BITS = 4
 _SALT = "_salt"
 _WORD_BYTES = 8
 
@@ -33,6 +37,25 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted_join(rows, lookup, keys, how)
 
 
+def sparse_join(rows: DataFrame, lookup: DataFrame, key: str, *, store: bool = True) -> DataFrame:
+    """An inner :func:`lookup_join` for very many ``rows`` of which few have a partner. The keys must be of one type.
+
+    If the lookup is too large to broadcast, a Bloom filter of its keys is sent instead, and only the rows that pass
+    are shuffled for the exact join. That reads them more than once, so ``store`` them unless they are cheap to make.
+    """
+    if fits_broadcast(lookup):
+        return _null_safe_join(rows, F.broadcast(lookup), [key], "inner")
+    hashed = F.col("_hash")
+    word = F.pmod(F.shiftright(hashed, 6 * _FILTER_BITS), F.lit(_FILTER_WORDS))
+    places = [F.shiftright(hashed, 6 * index).bitwiseAND(63).cast("int") for index in range(_FILTER_BITS)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    mask = reduce(lambda others, bit: others.bitwiseOR(bit), bits)
+    bloom = lookup.withColumn("_hash", F.xxhash64(key)).groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    passed = rows.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(bloom), may_match, "semi").drop("_hash")
+    return salted_join(scratch_table(passed) if store else passed, lookup, [key])
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored or materialized table is measured to be small enough to broadcast."""
     return (table.agg(F.sum(_bytes_of(F.struct(*table.columns), table.schema))).first()[0] or 0) <= BROADCAST_BYTES

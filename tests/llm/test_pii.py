@@ -3,11 +3,16 @@
 import hashlib
 import random
 import re
+from collections import Counter
+
+import pyarrow.parquet as pq
+import pytest
 
 from creditproof.llm import queries
 from creditproof.llm.pii import find_personal_data
+from creditproof.sources import workspace
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, numbered, sample_rows
+from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, sample_rows
 
 
 def digits(value):
@@ -41,6 +46,22 @@ def discoveries(spark, texts, **options):
     return sorted((s.kind, texts[row.doc_id][s.start : s.end]) for row in found for s in row.spans if not s.by_format)
 
 
+@pytest.fixture
+def largest_scratch_column(monkeypatch, tmp_path):
+    """Tells the most values, those in arrays included, that one column of an intermediate table has held."""
+
+    def measure():
+        sizes = Counter()
+        for path in tmp_path.glob("scratch-*/*.parquet"):
+            for group in pq.read_metadata(path).to_dict()["row_groups"]:
+                sizes.update({(path.parent, part["path_in_schema"]): part["num_values"] for part in group["columns"]})
+        return max(sizes.values())
+
+    shared_folder = workspace.shared_folder
+    monkeypatch.setattr(workspace, "shared_folder", lambda spark: shared_folder(spark) and str(tmp_path))
+    return measure
+
+
 def test_sample_corpus(spark, sample_dir):
     found = {row.doc_id: row for row in queries.personal_data(spark, sample_dir).collect()}
     for doc_id, text, *_ in sample_rows(sample_dir):
@@ -119,5 +140,28 @@ def test_trusted_patterns_find_plain_tokens_but_not_ordinary_words(spark):
     assert discoveries(spark, texts, seeds=seeds) == [("name", name) for name in names]
 
 
+def test_secrets_with_parts_in_common_are_not_each_sought_in_every_text(spark, largest_scratch_column):
+    secrets = [prefix + "c".join(f"{i:03}") for prefix in ("ab", "madeup-testing-key-") for i in range(150)]
+    texts = [text for secret in secrets for text in (f"token={secret}", f"({secret})")]
+    assert discoveries(spark, texts) == sorted([("secret", secret) for secret in secrets] * 2)
+    assert largest_scratch_column() <= 2 * len(texts)
+
+
+def test_tokens_outside_trusted_patterns_are_not_stored(spark, largest_scratch_column):
+    names = [f"K{first}{second}" for first in "aeiou" for second in "bcdfghjk"]
+    texts = [f"\U0001f600 {prose(i, 500)}. Dear {name}, {prose(100 + i)}" for i, name in enumerate(names)]
+    seeds = spark.createDataFrame([("name", name) for name in names[:20]], ["kind", "value"])
+    assert discoveries(spark, texts, seeds=seeds) == [("name", name) for name in names]
+    assert largest_scratch_column() <= 4 * len(texts)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_values_too_many_to_broadcast_are_all_found(spark):
+    secrets = ["xyz", "***", "two words", r"a\Eb", "ΟΔΟΣ", "one of the made-up phrases"]
+    texts = [text for secret in secrets for text in (f'password = "{secret}"', f"{secret}:it is")]
+    texts += ["xyzzy ** two, words", "one of the made-up phrase"]
+    assert discoveries(spark, texts) == sorted([("secret", secret) for secret in secrets] * 2)
+
+
 def test_no_rows(no_docs):
     assert find_personal_data(no_docs).collect() == []

@@ -5,7 +5,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from creditproof.operators.joins import as_of_join, lookup_join, salts_needed, with_group_minimum
+from creditproof.operators import joins
+from creditproof.operators.joins import as_of_join, lookup_join, salts_needed, sparse_join, with_group_minimum
 from creditproof.operators.rows import repeat_rows
 
 N_ROWS = 24_000
@@ -36,6 +37,22 @@ def test_large_lookup_spreads_the_hot_key_and_loses_nothing(spark, skewed):
     assert max(task_sizes(joined)) < N_ROWS / 8
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("store", [True, False])
+def test_sparse_join_is_exact_even_if_its_filter_is_full(spark, skewed, monkeypatch, store):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 1)
+    lookup = spark.range(3_000).select(F.nullifzero("id").alias("key"))
+    counts = dict(sparse_join(skewed, lookup, "key", store=store).groupBy("key").count().collect())
+    assert counts == {None: N_ROWS // 3} | {key: 1 for key in range(3_000) if key % 3}
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_sparse_join_shuffles_few_rows_without_a_partner(spark, monkeypatch):
+    monkeypatch.setattr(joins, "salted_join", lambda shuffled, *_: shuffled)
+    shuffled = {row.id for row in sparse_join(spark.range(N_ROWS), spark.range(1_000), "id").collect()}
+    assert shuffled >= set(range(1_000)) and len(shuffled) < 1_010
+
+
 def test_only_hot_keys_get_salts_however_many_partitions_there_are(spark, skewed, monkeypatch):
     monkeypatch.setattr("creditproof.operators.joins.task_count", lambda _: 8_000)
     assert salts_needed(spark.range(399_000), ["id"]) is None
